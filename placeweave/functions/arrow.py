@@ -1,0 +1,16 @@
+"""Calling a NumPy kernel on Arrow batches."""
+
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def arrow_call(function: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
+    """Apply ``function`` to the columns batch by batch.
+
+    Arrow keeps 64-bit cell ids exact where pandas would turn them into floats. The call is declared
+    non-deterministic only so that the optimizer does not copy it into later filters and run it twice.
+    """
+    return F.arrow_udf(function, result_type).asNondeterministic()(*columns)

@@ -1,0 +1,62 @@
+"""Choosing task counts and join strategies from the size of the data."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from placeweave.sources.scratch import materialize_measured
+
+# A join side is broadcast if its rows take at most this much memory. Beyond it both sides are shuffled, and
+# adaptive execution splits the partitions of hot keys.
+BROADCAST_BYTES = 128 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which starts from file sizes and costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame, *keys: Column | str, bytes_per_task: int = 8 << 20) -> DataFrame:
+    """Deal rows out over all cores before a step that costs much more than reading them.
+
+    Detailed outlines sit together in few files, and adaptive execution would keep them in few tasks because
+    it sees only their bytes.
+    """
+    spark = rows.sparkSession
+    by_size = min(estimated_bytes(rows) // bytes_per_task, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, by_size), *keys)
+
+
+def spread_if_narrow(rows: DataFrame) -> DataFrame:
+    """Use all cores for costly per-row work on an input of few files. A large input is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * (1 << 19) else rows
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store the smaller side of a join, measure it on the way, and mark it for broadcast only if it fits."""
+    stored, measured = materialize_measured(rows, size=total_bytes(rows))
+    return hint_by_size(stored, measured["size"])
+
+
+def hint_by_size(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    return rows.hint("broadcast" if measured_bytes <= BROADCAST_BYTES else "merge")
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the memory that the rows take in Spark's row format."""
+    sizes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return F.expr(f"coalesce(sum(16L + {sizes}), 0)")
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if not isinstance(kind, ArrayType):
+        return "8"
+    each = _bytes("element", kind.elementType)
+    if "element" in each:
+        return f"24 + coalesce(aggregate({value}, 0L, (total, element) -> total + {each}), 0)"
+    return f"24 + coalesce(array_size({value}), 0) * ({each})"

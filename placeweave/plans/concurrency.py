@@ -1,0 +1,14 @@
+"""Running independent Spark actions side by side."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run the steps at once, so that small jobs do not leave the cluster idle, and return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,0 +1,42 @@
+"""Working storage in the cluster's shared checkpoint folder, where it outlives lost executors."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="placeweave-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/{context.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows once and read them back.
+
+    This cuts the lineage, lets several consumers share one computation, and tells the optimizer the true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some aggregates taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored, measured = materialize_measured(rows, rows_written=F.count("*"))
+    return stored, measured["rows_written"]
