@@ -1,8 +1,8 @@
 """Storing places and areas so that lookups skip most of the data, in place of database indexes.
 
-Rows are laid out along a Z-order curve, so the minima and maxima that Parquet keeps for every row group and page
-rule out everything far from a window. Countries and regions follow the geography, and Bloom filters catch the
-stray addresses that blur their ranges. Categories and levels do not follow it, so they get folders.
+Parquet keeps the minimum and maximum of every row group and page, so a lookup skips well on whatever the rows are
+sorted by. No single order serves all lookups, so each table is stored twice: whole, along a Z-order curve, and
+without its bulky columns, in the order of its attributes.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,13 @@ from placeweave.functions.tiles import FINEST_LEVEL, index_of
 from placeweave.sources.store import StoredTable
 
 CATEGORY_BUCKETS = 16
-ROW_GROUP_BYTES = 16 << 20
+BULKY_COLUMNS = ("geometry", "websites", "emails", "phones", "sources", "bbox")
+PARQUET_OPTIONS = {
+    "parquet.block.size": str(16 << 20),
+    # Division ids are random, so no order of the other columns narrows their range.
+    "parquet.bloom.filter.enabled#division_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
 
 Window = tuple[float, float, float, float]
 
@@ -25,52 +31,64 @@ class SpatialStore:
     """The flat places and divisions tables under one folder. Windows are ``(xmin, xmax, ymin, ymax)``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._places = StoredTable(spark, f"{path}/places", options=_options(["primary_country", "primary_region"]))
-        self._areas = StoredTable(spark, f"{path}/divisions", options=_options(["country", "region", "division_id"]))
+        self.places_by_position, self.places_by_attribute, self.areas_by_position, self.areas_by_attribute = (
+            StoredTable(spark, f"{path}/{table}_by_{order}", options=PARQUET_OPTIONS)
+            for table in ("places", "areas")
+            for order in ("position", "attribute")
+        )
 
     def write_places(self, places: DataFrame) -> None:
-        rows = with_position(places).withColumn("category_bucket", _bucket(F.col("basic_category")))
-        self._places.replace(_along_curve(rows, "category_bucket", "lon", "lat"), ["category_bucket"])
+        self.places_by_position.replace(_along_curve(with_position(places), "lon", "lat"))
+        rows = self.places_by_position.read().withColumn("category_bucket", _bucket(F.col("basic_category")))
+        _write_sorted(self.places_by_attribute, rows, "category_bucket", "basic_category", "primary_country", "primary_region")
 
     def write_areas(self, divisions: DataFrame) -> None:
         rows = divisions.withColumn("size", measures()).select(*divisions.columns, *(f"size.{side}" for side in BOX))
-        self._areas.replace(_along_curve(rows, "admin_level", "(xmin + xmax) / 2", "(ymin + ymax) / 2"), ["admin_level"])
+        self.areas_by_position.replace(_along_curve(rows, "(xmin + xmax) / 2", "(ymin + ymax) / 2"))
+        _write_sorted(self.areas_by_attribute, self.areas_by_position.read(), "admin_level", "country", "region")
 
     def places(self, window: Window | None = None, **equal: object) -> DataFrame:
         """The places inside the window, edges included, whose named columns have the given values."""
-        rows = self._places.read()
+        if window is not None:
+            return _matching(_in_window(self.places_by_position.read(), ("lon", "lon", "lat", "lat"), window), equal)
+        rows = self.places_by_attribute.read()
         if "basic_category" in equal:
             rows = rows.where(F.col("category_bucket") == _bucket(F.lit(equal["basic_category"])))
-        return _matching(rows, ("lon", "lon", "lat", "lat"), window, equal).drop("category_bucket")
+        return _matching(rows, equal).drop("category_bucket")
 
     def areas(self, window: Window | None = None, **equal: object) -> DataFrame:
         """The areas whose envelope overlaps or touches the window and whose named columns have the given values."""
-        return _matching(self._areas.read(), BOX, window, equal)
-
-
-def _options(bloom_columns: Sequence[str]) -> dict[str, str]:
-    blooms = {f"parquet.bloom.filter.enabled#{name}": "true" for name in bloom_columns}
-    return {"parquet.block.size": str(ROW_GROUP_BYTES), "parquet.bloom.filter.adaptive.enabled": "true", **blooms}
+        if window is not None:
+            return _matching(_in_window(self.areas_by_position.read(), BOX, window), equal)
+        return _matching(self.areas_by_attribute.read(), equal)
 
 
 def _bucket(category: Column) -> Column:
     return F.pmod(F.hash(category), F.lit(CATEGORY_BUCKETS))
 
 
-def _along_curve(rows: DataFrame, folder_column: str, lon: str, lat: str) -> DataFrame:
+def _in_order(rows: DataFrame, *columns: str) -> DataFrame:
+    # The id lets a crowd of rows with equal values be split over several files.
+    return rows.repartitionByRange(*columns, "id").sortWithinPartitions(*columns, "id")
+
+
+def _along_curve(rows: DataFrame, lon: str, lat: str) -> DataFrame:
     # Reading binary digits as base-4 digits puts a gap between the bits, so two numbers can be interleaved.
     x, y = (f"bigint(conv(bin({index_of(axis, FINEST_LEVEL)}), 4, 10))" for axis in (lon, lat))
-    # The id lets a crowd of rows at one point be split over several files.
-    order = (folder_column, "curve", "id")
-    keyed = rows.withColumn("curve", F.expr(f"{x} + 2 * {y}"))
-    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("curve")
+    return _in_order(rows.withColumn("curve", F.expr(f"{x} + 2 * {y}")), "curve").drop("curve")
 
 
-def _matching(rows: DataFrame, extent: Sequence[str], window: Window | None, equal: dict[str, object]) -> DataFrame:
-    for name, value in equal.items():
-        rows = rows.where(F.col(name) == value)
-    if window is None:
-        return rows
+def _write_sorted(table: StoredTable, rows: DataFrame, folder_column: str, *columns: str) -> None:
+    table.replace(_in_order(rows.drop(*BULKY_COLUMNS), folder_column, *columns), [folder_column])
+
+
+def _in_window(rows: DataFrame, extent: Sequence[str], window: Window) -> DataFrame:
     west, east, south, north = map(F.col, extent)
     xmin, xmax, ymin, ymax = window
     return rows.where((east >= xmin) & (west <= xmax) & (north >= ymin) & (south <= ymax))
+
+
+def _matching(rows: DataFrame, equal: dict[str, object]) -> DataFrame:
+    for name, value in equal.items():
+        rows = rows.where(F.col(name) == value)
+    return rows.drop(*BULKY_COLUMNS)
