@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placeweave.functions.arrow import arrow_call
+from placeweave.functions.evaluation import arrow_call
 from placeweave.kernels.hexgrid import HOME_FACES, PENTAGONS, boundaries, cells_at, centres, neighbours
 from placeweave.kernels.wkb import encode_polygon
 

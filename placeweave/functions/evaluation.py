@@ -1,4 +1,4 @@
-"""Calling a NumPy kernel on Arrow batches."""
+"""Controlling how often, and where, an expression is evaluated."""
 
 from collections.abc import Callable
 
@@ -14,3 +14,12 @@ def arrow_call(function: Callable[..., pa.Array], result_type: str, *columns: Co
     non-deterministic only so that the optimizer does not copy it into later filters and run it twice.
     """
     return F.arrow_udf(function, result_type).asNondeterministic()(*columns)
+
+
+def computed_once(value: Column) -> Column:
+    """The same value, as a whole column of a ``select`` or ``withColumn``.
+
+    When the optimizer pushes a filter down, it copies the expression behind every mention of a column. It
+    does not look through a generator, and exploding a single element costs next to nothing.
+    """
+    return F.explode(F.array(value))

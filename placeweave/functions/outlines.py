@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from placeweave.functions.arrow import arrow_call
+from placeweave.functions.evaluation import arrow_call
 from placeweave.kernels.arrays import envelopes, offsets
 from placeweave.kernels.offset import grow
 from placeweave.kernels.simplify import simplify, simplify_keeping_topology

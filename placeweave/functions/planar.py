@@ -20,6 +20,11 @@ def box_of_points() -> str:
     return box("min(lon)", "max(lon)", "min(lat)", "max(lat)")
 
 
+def box_of_boxes(inner: str) -> str:
+    """Aggregate: the smallest box around the boxes of a group."""
+    return box(f"min({inner}.xmin)", f"max({inner}.xmax)", f"min({inner}.ymin)", f"max({inner}.ymax)")
+
+
 def holds(outer: str, lon: str = "lon", lat: str = "lat") -> str:
     return f"({outer}.xmin <= {lon} AND {lon} <= {outer}.xmax AND {outer}.ymin <= {lat} AND {lat} <= {outer}.ymax)"
 

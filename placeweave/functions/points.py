@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.functions.arrow import arrow_call
+from placeweave.functions.evaluation import arrow_call
 from placeweave.kernels.wkb import POINT_HEADERS, decode_points
 
 

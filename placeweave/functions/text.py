@@ -12,8 +12,9 @@ def without_nul(text: Column | str) -> Column:
 def compact_json(value: Column | str) -> Column:
     """A list or struct as JSON text that keeps null fields and has no NULs."""
     text = F.to_json(value, {"ignoreNullFields": "false"})
-    # Escaped backslashes are matched too, so that the text `\u0000` spelled out is not taken for a NUL.
-    return F.regexp_replace(text, r"(\\\\)|\\u0000", "$1")
+    # Escaped backslashes are set aside meanwhile, so that an escape that is spelled out is not taken for a NUL.
+    backslash, placeholder = F.lit(r"\\"), F.lit("\0")
+    return F.replace(F.replace(F.replace(text, backslash, placeholder), F.lit(r"\u0000")), placeholder, backslash)
 
 
 def folded_name(name: Column | str) -> Column:

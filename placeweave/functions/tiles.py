@@ -35,8 +35,8 @@ def level_of(tile: str) -> str:
     return f"int(shiftright({tile}, {2 * KEY_BITS}))"
 
 
-def parent_of(tile: str) -> str:
-    return key(f"{level_of(tile)} - 1", *(_coarsened(index, "1") for index in _column_and_row(tile)))
+def ancestor_of(tile: str, levels_up: str = "1") -> str:
+    return key(f"{level_of(tile)} - {levels_up}", *(_coarsened(index, levels_up) for index in _column_and_row(tile)))
 
 
 def tile_box(tile: str) -> str:
@@ -49,7 +49,7 @@ def pixel_of(level: str) -> str:
     """The point's pixel in the raster of its tile at that level, numbered row by row."""
     spare_bits = f"{LEVEL_BITS} * ({FINEST_LEVEL} - {level}) - {PIXELS.bit_length() - 1}"
     x, y = (f"(shiftright({index_of(axis, FINEST_LEVEL)}, {spare_bits}) & {PIXELS - 1})" for axis in ("lon", "lat"))
-    return f"({y} * {PIXELS} + {x})"
+    return f"int({y} * {PIXELS} + {x})"
 
 
 def level_for(extent: str, levels: Sequence[int], tiles_across: int = 3) -> str:
@@ -64,8 +64,13 @@ def each_level(levels: Iterable[int]) -> str:
 
 def with_point_tiles(points: DataFrame, levels: Iterable[int]) -> DataFrame:
     """Repeat each point once per level, with the ``tile`` that holds it."""
-    return points.selectExpr("*", f"{each_level(levels)} AS tile_level").selectExpr(
-        "* EXCEPT (tile_level)", f"{tile_at('tile_level')} AS tile"
+    column, row = (_coarsened(index, f"{FINEST_LEVEL} - tile_level") for index in ("finest_column", "finest_row"))
+    return (
+        points.selectExpr(
+            "*", f"{index_of('lon', FINEST_LEVEL)} AS finest_column", f"{index_of('lat', FINEST_LEVEL)} AS finest_row"
+        )
+        .selectExpr("*", f"{each_level(levels)} AS tile_level")
+        .selectExpr("* EXCEPT (finest_column, finest_row, tile_level)", f"{key('tile_level', column, row)} AS tile")
     )
 
 

@@ -15,18 +15,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from placeweave.kernels.arrays import envelopes, expand, floor, offsets
+from placeweave.kernels.arrays import cross, envelopes, expand, floor, offsets, segment_distance
 from placeweave.kernels.wkb import Outlines
 
 WORLD = 1024.0
 SPLIT = 8
 KEY_BITS = 28
 OUTLINE_LEVELS = range(2, 7)
-PIXELS = 32
+PIXELS = 16
+BANDS = 8
+MAX_OUTLINES = 4
 UNDECIDED = 255
 
 _FAR = 1e6
 _SLACK = 1e-9
+# The owner is the number of the polygon times MAX_OUTLINES, plus the number of its outline.
+_EDGE_RECORD = np.dtype([("low", "<c16"), ("high", "<c16"), ("owner", "<i4")])
 
 
 def side(level: int) -> float:
@@ -77,7 +81,7 @@ class _Tiles(NamedTuple):
 def cut(outlines: Outlines, margins: list[float], edges_per_tile: int) -> Iterator[tuple[np.ndarray, list[pa.Array]]]:
     """Tile areas that have one outline per margin, in consecutive rows.
 
-    Yields, per level, the area of each tile and the columns tile, inside, raster and parts.
+    Yields, per level, the area of each tile and the columns tile, inside, raster and bands.
     ``inside`` has bit ``2 * v`` set where outline ``v`` covers the whole tile.
     """
     shells = outlines.shells()
@@ -109,7 +113,28 @@ def cut(outlines: Outlines, margins: list[float], edges_per_tile: int) -> Iterat
         done, tiles = tiles.where(~again), tiles.where(again)
         key = pa.array(done.level << 2 * KEY_BITS | done.column << KEY_BITS | done.row)
         inside = pa.array(done.inside, pa.int32())
-        yield done.area, [key, inside, _rasters(done, edges, variant), _parts(done, edges, variant, margin)]
+        yield done.area, [key, inside, _rasters(done, edges, variant), _bands(done, edges, variant, margin)]
+
+
+def locate(points: np.ndarray, bands: pa.Array, margins: list[float]) -> np.ndarray:
+    """Test each point against the edges of its band; a null band gives 0.
+
+    For outline ``v``, bit ``2 * v`` says that the point is inside a polygon, and the next bit that it is on an edge
+    or within the margin of one.
+    """
+    rows = np.flatnonzero(bands.is_valid())
+    _, starts, packed = bands.take(rows).cast(pa.large_binary()).buffers()
+    row = np.repeat(rows, np.diff(np.frombuffer(starts, np.int64, len(rows) + 1)) // _EDGE_RECORD.itemsize)
+    edges, point = np.frombuffer(packed, _EDGE_RECORD, len(row)), points[row]
+    low, high, variant = edges["low"], edges["high"], edges["owner"] % MAX_OUTLINES
+
+    crossing = (low.imag <= point.imag) & (point.imag < high.imag) & (cross(high - low, point - low) > 0)
+    close = segment_distance(point, low, high) <= np.take(margins, variant)
+    pieces = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(edges["owner"], prepend=-1))
+    states = np.logical_xor.reduceat(crossing, pieces) + 2 * np.logical_or.reduceat(close, pieces)
+    hits = np.zeros(len(points), np.int64)
+    np.bitwise_or.at(hits, row[pieces], states << 2 * variant[pieces])
+    return hits
 
 
 def _split(tiles: _Tiles, edges: _Edges, variant: np.ndarray) -> _Tiles:
@@ -203,26 +228,29 @@ def _rasters(tiles: _Tiles, edges: _Edges, variant: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets(pieces > 0) * merged.shape[1], merged.ravel())
 
 
-def _parts(tiles: _Tiles, edges: _Edges, variant: np.ndarray, margin: np.ndarray) -> pa.Array:
-    """For each tile, its polygons with their kept and stand-in edges."""
+def _bands(tiles: _Tiles, edges: _Edges, variant: np.ndarray, margin: np.ndarray) -> pa.Array:
+    """For each band of latitude of each tile that has edges: the edges that reach it, as packed records."""
     flip_piece, height = _parity_flips(tiles, edges)
     odd_piece = np.flatnonzero(tiles.piece_odd)
     feet = _FAR + 1j * np.concatenate([height, np.full(len(odd_piece), -_FAR)])
+    low = np.concatenate([edges.low[tiles.entry_edge], feet])
+    high = np.concatenate([edges.high[tiles.entry_edge], np.full(len(feet), _FAR + 1j * _FAR)])
     piece = np.concatenate([tiles.entry_piece, flip_piece, odd_piece])
-    order = np.argsort(piece, kind="stable")
-    low = np.concatenate([edges.low[tiles.entry_edge], feet])[order]
-    high = np.concatenate([edges.high[tiles.entry_edge], np.full(len(feet), _FAR + 1j * _FAR)])[order]
-    listed = pa.StructArray.from_arrays([low.real, low.imag, high.real, high.imag], ["x1", "y1", "x2", "y2"])
-    polygons = pa.StructArray.from_arrays(
-        [
-            pa.array(2 * variant[tiles.piece_polygon], pa.int32()),
-            pa.array(margin[tiles.piece_polygon], pa.float64()),
-            pa.ListArray.from_arrays(offsets(np.bincount(piece, minlength=len(tiles.piece_tile))), listed),
-        ],
-        ["shift", "margin", "edges"],
+    tile, polygon, size = tiles.piece_tile[piece], tiles.piece_polygon[piece], side(tiles.level)
+
+    south, reach = tiles.row[tile] * size - WORLD / 2, margin[polygon] + _SLACK
+    edge, band = expand(
+        np.maximum(floor((low.imag - reach - south) * (BANDS / size)), 0),
+        np.minimum(floor((high.imag + reach - south) * (BANDS / size)), BANDS - 1),
     )
-    by_tile = polygons.take(np.argsort(tiles.piece_tile, kind="stable"))
-    return pa.ListArray.from_arrays(offsets(np.bincount(tiles.piece_tile, minlength=len(tiles.area))), by_tile)
+    has_edges = np.bincount(tiles.piece_tile, minlength=len(tiles.area)) > 0
+    band += (_ranks(has_edges)[tile] * BANDS)[edge]
+    edge = edge[np.argsort(band * len(variant) + polygon[edge], kind="stable")]
+    records = np.rec.fromarrays([low, high, (polygon * MAX_OUTLINES + variant[polygon])], _EDGE_RECORD).take(edge)
+    starts = offsets(np.bincount(band, minlength=has_edges.sum() * BANDS)) * _EDGE_RECORD.itemsize
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(records.view(np.uint8))]
+    packed = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+    return pa.ListArray.from_arrays(offsets(has_edges) * BANDS, packed.cast(pa.binary()))
 
 
 def _ranks(chosen: np.ndarray) -> np.ndarray:

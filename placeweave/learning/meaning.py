@@ -1,9 +1,9 @@
 """Searching places by meaning rather than spelling.
 
-A word's vector is the mix of categories of the places that carry it in their name or category, so "grill" and
-"kitchen" point the same way although they share no letters. A text stands for its most telling word, the one
-with the most concentrated mix, and a place adds its own category to that. Searches and places are first reduced
-to these few meanings, so the vectors to compare grow with the vocabulary and not with the tables.
+A word's *sense* is the mix of categories of the places that carry it in their name or category, so "grill" and
+"kitchen" point the same way although they share no letters. A text has the sense of its most telling word, the
+one with the most concentrated mix, and a place adds its own category to that. Senses are rounded, so there are
+few of them, and searches and places are reduced to their senses before any vectors are compared.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,66 +13,70 @@ from placeweave.functions.text import word_list
 from placeweave.operators.ranking import top_k
 from placeweave.sources.scratch import materialize
 
-# A word needs this share of the categorized places, and this many, to get a vector. That bounds the vocabulary.
-MIN_WORD_SHARE = 1e-4
+# A word needs this many categorized places to get a sense, and counts as less telling the closer it is to that.
 MIN_WORD_PLACES = 5
 # Smaller shares of a word's mix are noise, and dropping them keeps the vectors sparse.
-MIN_CATEGORY_SHARE = 0.1
+MIN_CATEGORY_SHARE = 0.15
 
 
-def word_vectors(places: DataFrame) -> DataFrame:
-    """Unit vectors as rows of ``word``, ``dimension`` and ``weight``, with how ``telling`` the word is."""
-    labelled = places.where("basic_category IS NOT NULL")
+def word_senses(places: DataFrame) -> DataFrame:
+    """Per ``word``: how ``telling`` it is, its ``vector`` of categories and weights, and a hash of that as ``sense``."""
     text = F.concat_ws(" ", "name", "basic_category")
-    uses = labelled.select(F.explode(word_list(text)).alias("word"), F.col("basic_category").alias("dimension"))
+    uses = places.select(F.explode(word_list(text)).alias("word"), F.col("basic_category").alias("dimension"))
     per_word = Window.partitionBy("word")
-    needed = F.greatest(labelled.select(F.count("*")).scalar() * MIN_WORD_SHARE, F.lit(MIN_WORD_PLACES))
     return (
-        uses.groupBy("word", "dimension")
+        uses.where("dimension IS NOT NULL")
+        .groupBy("word", "dimension")
         .count()
-        .withColumn("places", F.sum("count").over(per_word))
+        .withColumns({"places": F.sum("count").over(per_word), "most": F.max("count").over(per_word)})
         .withColumn("share", F.expr(f"count / (places + {MIN_WORD_PLACES})"))
-        .where((F.col("places") >= needed) & (F.col("share") >= MIN_CATEGORY_SHARE))
-        .withColumn("telling", F.sqrt(F.expr("sum(share * share)").over(per_word)))
-        .selectExpr("word", "dimension", "share / telling AS weight", "round(telling, 12) AS telling")
+        .where(f"places >= {MIN_WORD_PLACES} AND share >= {MIN_CATEGORY_SHARE}")
+        .groupBy("word")
+        .agg(
+            F.max("share").alias("telling"),
+            F.expr("sort_array(collect_list(struct(dimension, round(count / most, 1) AS weight))) AS vector"),
+        )
+        .withColumn("sense", F.xxhash64("vector"))
     )
 
 
-def search_by_meaning(places: DataFrame, searches: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+def search_by_meaning(places: DataFrame, searches: DataFrame, words: DataFrame, k: int) -> DataFrame:
     """For each search with a known word, the ``k`` places of greatest cosine ``similarity``, the most trusted first."""
     trust = [F.desc_nulls_last("confidence"), "id"]
-    meaning = F.struct("word", "basic_category").alias("meaning")
-    described = _with_telling_word(places, "name", ["id", "basic_category", "confidence"], vectors)
-    finalists = materialize(top_k(described.select("id", "confidence", meaning), ["meaning"], trust, k, "standing"))
+    described = _with_sense(places, "name", ["id", "basic_category", "confidence"], words)
+    described = described.select("id", "confidence", F.struct("sense", "basic_category").alias("meaning"))
+    finalists = materialize(top_k(described, ["meaning"], trust, k, "standing"))
+    asked = materialize(_with_sense(searches, "term", ["search_id"], words))
 
+    senses = _normalized(words.select("sense", F.inline("vector")).distinct(), "sense")
     meanings = finalists.where("standing = 1").select("meaning", "meaning.*")
+    from_name = meanings.join(senses, "sense").select("meaning", "dimension", "weight")
     from_category = meanings.where("basic_category IS NOT NULL").selectExpr("meaning", "basic_category", "1D")
-    place_vectors = (
-        meanings.join(vectors, "word")
-        .select("meaning", "dimension", "weight")
-        .union(from_category)
-        .groupBy("meaning", "dimension")
-        .agg(F.sum("weight").alias("part"))
-        .selectExpr("meaning", "dimension", "part / sqrt(sum(part * part) OVER (PARTITION BY meaning)) AS part")
-    )
-    asked = materialize(_with_telling_word(searches, "term", ["search_id"], vectors))
+    summed = from_name.union(from_category).groupBy("meaning", "dimension").agg(F.sum("weight").alias("weight"))
     scores = (
-        vectors.join(asked, "word", "left_semi")
-        .join(place_vectors, "dimension")
-        .groupBy("word", "meaning")
-        .agg(F.expr("round(sum(weight * part), 9) AS similarity"))
+        senses.join(asked, "sense", "left_semi")
+        .join(_normalized(summed, "meaning").withColumnRenamed("weight", "place_weight"), "dimension")
+        .groupBy("sense", "meaning")
+        .agg(F.expr("round(sum(weight * place_weight), 9) AS similarity"))
     )
-    answers = top_k(scores.join(finalists, "meaning"), ["word"], [F.desc("similarity"), *trust], k, "match_rank")
-    return asked.join(answers, "word").selectExpr(
+    # Every meaning has at least one place, so only the k closest and their ties can contribute.
+    closeness = F.rank().over(Window.partitionBy("sense").orderBy(F.desc("similarity")))
+    closest = scores.withColumn("closeness", closeness).where(f"closeness <= {k}").join(finalists, "meaning")
+    answers = top_k(closest, ["sense"], [F.desc("similarity"), *trust], k, "match_rank")
+    return asked.join(answers, "sense").selectExpr(
         "search_id", "match_rank", "id AS place_id", "meaning.basic_category", "similarity"
     )
 
 
-def _with_telling_word(rows: DataFrame, text: str, keys: list[str], vectors: DataFrame) -> DataFrame:
-    """The ``keys`` and the most telling ``word`` of the text; null if none has a vector."""
+def _normalized(vectors: DataFrame, key: str) -> DataFrame:
+    return vectors.withColumn("weight", F.expr(f"weight / sqrt(sum(weight * weight) OVER (PARTITION BY {key}))"))
+
+
+def _with_sense(rows: DataFrame, text: str, keys: list[str], words: DataFrame) -> DataFrame:
+    """The ``keys`` and the ``sense`` of the text; null if none of its words has one."""
     return (
         rows.select(*keys, F.explode_outer(word_list(text)).alias("word"))
-        .join(vectors.select("word", "telling").distinct(), "word", "left")
+        .join(words, "word", "left")
         .groupBy(*keys)
-        .agg(F.expr("max(if(telling IS NULL, NULL, struct(telling, word))).word AS word"))
+        .agg(F.expr("max(struct(telling, sense)).sense AS sense"))
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.outlines import measures, simplified
 from placeweave.functions.points import located
-from placeweave.operators.containment import MAX_OUTLINES, Outline, covered, covering, on_boundary
+from placeweave.kernels.tiling import MAX_OUTLINES
+from placeweave.operators.containment import Outline, covered, covering, on_boundary
 from placeweave.operators.sizing import spread
 from placeweave.sources.scratch import materialize
 

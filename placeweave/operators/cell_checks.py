@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placeweave.functions import planar
 from placeweave.functions.cells import cells_containing, centre, is_cell, outline, parse_cell
+from placeweave.functions.evaluation import computed_once
 from placeweave.functions.outlines import edge_runs
 from placeweave.functions.points import point_hex, position_of, with_srid
 from placeweave.operators.clustering import RESOLUTIONS, adaptive_cells, leaf_counts, with_ancestors
@@ -16,9 +17,8 @@ from placeweave.operators.sizing import lookup_table
 
 def with_cell_ids(stored: DataFrame) -> DataFrame:
     """Turn the hex text in ``cell`` into a long; null where it names no cell."""
-    # The one-element explode parses the text once; later filters would otherwise get a copy for each mention.
-    parsed = stored.withColumn("cell", F.explode(F.array(parse_cell("cell"))))
-    return parsed.withColumn("cell", F.when(is_cell("cell"), F.col("cell")))
+    parsed = stored.withColumn("cell", computed_once(parse_cell("cell")))
+    return parsed.withColumn("cell", computed_once(F.when(is_cell("cell"), F.col("cell"))))
 
 
 def overlaps(cells: DataFrame) -> DataFrame:

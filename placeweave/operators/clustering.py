@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeweave.functions.cells import ancestor, cell_at, child_of, digit, resolution, resolution_of
+from placeweave.functions.evaluation import computed_once
 from placeweave.functions.points import position_of
 from placeweave.operators.ranking import top_k
 from placeweave.sources.scratch import materialize
@@ -53,7 +54,7 @@ def families(leaves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def clusters_in(threshold: int) -> Column:
     """Over a row of ``families``: the children that are clusters, with ``cell``, ``res`` and ``place_count``."""
-    return F.expr(f"filter({_children()}, child -> {_is_split(threshold)} AND {_fits('child', threshold)})")
+    return F.expr(f"if({_is_split(threshold)}, filter({_children()}, child -> {_fits('child', threshold)}), array())")
 
 
 def adaptive_cells(leaves: DataFrame, thresholds: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +79,7 @@ def leaf_clusters(leaves: DataFrame, threshold: int) -> DataFrame:
     return (
         fine.join(coarse, "block")
         .selectExpr("leaf", "concat(coarse_totals, totals, array(place_count)) AS level_counts")
-        .selectExpr("*", f"1 + {too_full} AS res")
+        .withColumn("res", computed_once(F.expr(f"1 + {too_full}")))
         .select("leaf", ancestor("leaf", "res").alias("cell"), "res", "level_counts")
     )
 

@@ -13,20 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placeweave.functions import planar
-from placeweave.functions.outlines import EDGES_FIELD
+from placeweave.functions.evaluation import arrow_call, computed_once
+from placeweave.functions.points import located
 from placeweave.functions.tiles import level_of, pixel_of, tile_box, with_point_tiles
-from placeweave.kernels.tiling import OUTLINE_LEVELS, UNDECIDED, cut
+from placeweave.kernels.tiling import BANDS, MAX_OUTLINES, OUTLINE_LEVELS, PIXELS, UNDECIDED, cut, locate
 from placeweave.kernels.wkb import chunks, decode_outlines
 from placeweave.operators.sizing import estimated_bytes, hint_by_size, spread, total_bytes
 from placeweave.sources.scratch import materialize_measured
 
-MAX_OUTLINES = 4
 EDGES_PER_TILE = 128
 # Fewer points than this are shuffled outright, which is cheaper than storing and measuring the tiles.
-FEW_POINTS_BYTES = 16 << 20
+FEW_POINTS_BYTES = 4 << 20
 
-_TILE_FIELDS = f"tile long, inside int, raster array<long>, parts array<struct<shift int, margin double, {EDGES_FIELD}>>"
+_TILE_FIELDS = "tile long, inside int, raster array<long>, bands array<binary>"
 
 
 @dataclass(frozen=True)
@@ -122,24 +121,28 @@ def outline_tiles(areas: DataFrame, outlines: Sequence[Outline], carry: Sequence
 def _match(
     points: DataFrame, tiles: DataFrame, levels: Sequence[int], outlines: Sequence[Outline], on: Sequence[str]
 ) -> DataFrame:
-    """Join on the tile, read the answer from its raster, and count edge crossings only for undecided pixels."""
-    pixel = pixel_of(level_of("tile"))
-    known = f"coalesce(int(shiftright(get(raster, int({pixel} div 8)), 8 * int({pixel} % 8)) & 255), inside)"
-    reach = max(outline.margin for outline in outlines)
-    level_with = f"edge.y1 <= lat + {reach}D AND lat - {reach}D <= edge.y2" if reach else "edge.y1 <= lat AND lat <= edge.y2"
-    state = f"""aggregate(filter(part.edges, edge -> {level_with}), 0, (state, edge) -> CASE
-        WHEN {planar.edge_distance("edge")} <= part.margin THEN state | 2
-        WHEN edge.y1 <= lat AND lat < edge.y2 AND {planar.turn("edge")} > 0 THEN state ^ 1
-        ELSE state END)"""
-    counted = f"aggregate(parts, inside, (bits, part) -> bits | shiftleft({state}, part.shift))"
-    # The one-element explodes keep the optimizer from folding these steps into the join condition, where the
-    # interpreted lambdas would take the join out of generated code and be evaluated twice.
+    """Join on the tile, read the answer from its raster, and count edge crossings only for undecided pixels.
+
+    The count is left to NumPy because Spark interprets lambdas over arrays, which is many times slower.
+    """
+    margins = [float(outline.margin) for outline in outlines]
+
+    def count_crossings(lon: pa.Array, lat: pa.Array, bands: pa.Array) -> pa.Array:
+        return pa.array(locate(lon.to_numpy() + 1j * lat.to_numpy(), bands, margins), pa.int32())
+
+    known = "coalesce(int(shiftright(get(raster, shiftright(pixel, 3)), 8 * (pixel & 7)) & 255), inside)"
+    band = f"if(known = {UNDECIDED}, bands[int(pixel div {PIXELS * PIXELS // BANDS})], NULL)"
     return (
-        with_point_tiles(points, levels)
+        with_point_tiles(located(points), levels)
         .join(tiles, ["tile", *on])
-        .selectExpr("* EXCEPT (tile, raster)", f"explode(array({known})) AS known")
+        .withColumn("pixel", F.expr(pixel_of(level_of("tile"))))
+        .withColumn("known", computed_once(F.expr(known)))
         .where("known != 0")
-        .withColumn("parts", F.expr(f"if(known = {UNDECIDED}, parts, NULL)"))
-        .selectExpr("* EXCEPT (inside, parts, known)", f"explode(array(if(parts IS NULL, known, {counted}))) AS hits")
+        .withColumn("band", computed_once(F.expr(band)))
+        .withColumn("hits", arrow_call(count_crossings, "int", "lon", "lat", "band"))
+        .selectExpr(
+            "* EXCEPT (tile, inside, raster, bands, pixel, known, band, hits)",
+            f"if(known = {UNDECIDED}, inside | hits, known) AS hits",
+        )
         .where("hits != 0")
     )

@@ -2,7 +2,7 @@
 
 DBSCAN works on a grid (Gunawan, 2013) whose squares are so small that all places of one square are near each
 other. A square with enough places therefore needs no distances at all, and clusters are chains of squares.
-Places are compared one by one only where one of the two squares holds few.
+Places at one position are one *spot*, and spots are compared one by one only where one of two squares holds few.
 """
 
 from functools import reduce
@@ -18,12 +18,13 @@ from placeweave.operators.proximity import in_own_square, in_squares_around
 from placeweave.operators.sizing import lookup_table
 from placeweave.sources.scratch import materialize, materialize_measured
 
-# Squares with more places than this are linked to each other through boxes around their places.
-PLACES_PER_SQUARE = 64
+# Squares with more spots than this are linked to each other through boxes around their spots.
+SPOTS_PER_SQUARE = 64
 # The side of a square as a share of the radius; just under one over the square root of two.
 _SQUARE_SIDE = 0.7
 # Each step cuts boxes 4 by 4. After this many they are narrower than the precision of a coordinate.
 _REFINEMENTS = 22
+_SPOT = ("lon", "lat", "first_id")
 
 
 def density_clusters(places: DataFrame, radius: float, min_places: int) -> DataFrame:
@@ -31,36 +32,29 @@ def density_clusters(places: DataFrame, radius: float, min_places: int) -> DataF
 
     A border place near several clusters takes the smallest id.
     """
-    points = materialize(
-        located(places).selectExpr("id", "lon", "lat", f"{_square(radius * _SQUARE_SIDE, 0)} AS square")
-    )
-    filled = points.groupBy("square").agg(F.count("*").alias("crowd")).where(F.col("crowd") >= min_places)
-    points = points.join(lookup_table(filled), "square", "left")
-    thin = materialize(
-        _near(points.where("crowd IS NULL"), points, radius)
-        .groupBy(*points.columns)
-        .agg((F.count("*") >= min_places).alias("is_core"))
-    )
-    cores = points.where("crowd IS NOT NULL").unionByName(thin.where("is_core").drop("is_core"))
+    positions = located(places).select("id", "lon", "lat")
+    spots = positions.groupBy("lon", "lat").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    spots = materialize(spots.withColumn("square", F.expr(_square(radius * _SQUARE_SIDE, 0))))
+    cores, others = _cores(spots, radius, min_places)
 
-    few = F.coalesce("crowd", F.lit(0)) <= PLACES_PER_SQUARE
-    links = _near(cores.where(few), cores, radius).selectExpr("square AS a", "other.square AS b")
+    few = F.coalesce("crowd", F.lit(0)) <= SPOTS_PER_SQUARE
+    links = _near(cores.where(few), cores.select("lon", "lat", "square"), radius).selectExpr("square AS a", "other.square AS b")
     links = links.union(_links_between_crowds(cores.where(~few), radius))
     labels = connected_components(links.selectExpr(f"{_packed('a')} AS a", f"{_packed('b')} AS b"))
-    cores = materialize(cores.join(labels, F.expr(f"node = {_packed('square')}")).select("id", "lon", "lat", "component"))
-    cores = cores.join(lookup_table(cores.groupBy("component").agg(F.min("id").alias("cluster_id"))), "component")
+    cores = materialize(cores.join(labels, F.expr(f"node = {_packed('square')}")).select(*_SPOT, "component"))
+    cores = cores.join(lookup_table(cores.groupBy("component").agg(F.min("first_id").alias("cluster_id"))), "component")
 
-    others = thin.where("NOT is_core")
     attached = (
-        _near(others, cores, radius)
-        .select("id", "other.cluster_id")
-        .unionByName(others.select("id"), allowMissingColumns=True)
-        .groupBy("id")
+        _near(others, cores.select("lon", "lat", "cluster_id"), radius)
+        .select(*_SPOT, "other.cluster_id")
+        .unionByName(others, allowMissingColumns=True)
+        .groupBy(*_SPOT)
         .agg(F.min("cluster_id").alias("cluster_id"))
     )
-    return cores.selectExpr("id AS place_id", "'core' AS role", "cluster_id").union(
-        attached.selectExpr("id", "if(cluster_id IS NULL, 'noise', 'border')", "cluster_id")
+    verdicts = cores.selectExpr("lon", "lat", "'core' AS role", "cluster_id").union(
+        attached.selectExpr("lon", "lat", "if(cluster_id IS NULL, 'noise', 'border')", "cluster_id")
     )
+    return positions.join(verdicts, ["lon", "lat"]).selectExpr("id AS place_id", "role", "cluster_id")
 
 
 def dense_regions(places: DataFrame, res: int, min_places: int) -> DataFrame:
@@ -76,6 +70,19 @@ def dense_regions(places: DataFrame, res: int, min_places: int) -> DataFrame:
     return labelled.join(lookup_table(regions), "component").drop("component")
 
 
+def _cores(spots: DataFrame, radius: float, min_places: int) -> tuple[DataFrame, DataFrame]:
+    """The core spots and the others. ``crowd`` is the number of spots in a square that is full by itself."""
+    squares = spots.groupBy("square").agg(F.count("*").alias("crowd"), F.sum("copies").alias("places"))
+    marked = spots.join(lookup_table(squares.where(F.col("places") >= min_places).drop("places")), "square", "left")
+    thin = materialize(
+        _near(marked.where("crowd IS NULL"), spots.select("lon", "lat", "copies"), radius)
+        .groupBy(*marked.columns)
+        .agg((F.sum("other.copies") >= min_places).alias("is_core"))
+    )
+    cores = marked.where("crowd IS NOT NULL").unionByName(thin.where("is_core").drop("is_core"))
+    return materialize(cores), thin.where("NOT is_core").select(*_SPOT)
+
+
 def _near(probes: DataFrame, others: DataFrame, radius: float) -> DataFrame:
     """Pair each probe with every row within the radius, itself included, as the struct ``other``."""
     filed = in_own_square(others.selectExpr("struct(*) AS other"), "other", radius)

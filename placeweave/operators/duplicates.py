@@ -10,28 +10,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions import planar
+from placeweave.functions.evaluation import computed_once
 from placeweave.functions.points import located
 from placeweave.functions.text import words
 from placeweave.operators.components import connected_components
 from placeweave.operators.proximity import in_own_square, in_squares_around
 from placeweave.operators.ranking import TRUST_ORDER
-from placeweave.operators.similarity import similar_nearby, with_sketch
-from placeweave.operators.sizing import lookup_table
+from placeweave.operators.similarity import SKETCH, similar_nearby, with_sketch
+from placeweave.operators.sizing import lookup_table, spread_if_narrow
 from placeweave.sources.scratch import materialize
 
 MAX_DISTANCE = 0.001
 MIN_SIMILARITY = 0.6
 
+_LISTING = ["lon", "lat", "words"]
+
 
 class _Links(NamedTuple):
-    members: DataFrame  # id, confidence, listing, copies
-    pairs: DataFrame  # listing, other, other_copies, similarity; in both directions
+    members: DataFrame
+    listings: DataFrame
+    pairs: DataFrame
 
 
 def best_matches(places: DataFrame, max_distance: float = MAX_DISTANCE, min_score: float = MIN_SIMILARITY) -> DataFrame:
     """For each place with a match: how many it has, and the most similar one; ties go to the smaller id."""
-    members, pairs = _link(places, max_distance, min_score)
-    across = pairs.selectExpr("listing", "other_copies AS matches", "struct(-similarity AS distance, other AS id) AS best")
+    members, _, pairs = _link(places, max_distance, min_score)
+    both_ways = "stack(2, probe_id, target_id, target_copies, target_id, probe_id, probe_copies) AS (listing, id, matches)"
+    across = pairs.selectExpr(both_ways, "-similarity AS distance").selectExpr(
+        "listing", "matches", "struct(distance, id) AS best"
+    )
     within = members.where("id != listing").selectExpr("listing", "1L AS matches", "id AS second")
     per_listing = (
         across.unionByName(within, allowMissingColumns=True)
@@ -50,9 +57,9 @@ def duplicate_groups(
     places: DataFrame, max_distance: float = MAX_DISTANCE, min_score: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Chains of matches as groups, each named after its smallest id, with the most trusted record marked as kept."""
-    members, pairs = _link(places, max_distance, min_score)
-    copied = members.where("id = listing AND copies > 1").selectExpr("listing AS a", "listing AS b")
-    labels = connected_components(pairs.where("listing < other").selectExpr("listing AS a", "other AS b").union(copied))
+    members, listings, pairs = _link(places, max_distance, min_score)
+    copied = listings.where("copies > 1").selectExpr("listing AS a", "listing AS b")
+    labels = connected_components(copied.union(pairs.select("probe_id", "target_id")))
     linked = materialize(members.join(labels.withColumnRenamed("node", "listing"), "listing"))
     groups = linked.groupBy("component").agg(
         F.min("id").alias("group_id"), F.count("*").alias("group_size"), F.expr(f"min({TRUST_ORDER}).id AS kept_id")
@@ -63,21 +70,24 @@ def duplicate_groups(
 
 
 def _link(places: DataFrame, max_distance: float, min_score: float) -> _Links:
-    named = materialize(
-        located(places).select("id", "confidence", F.struct("lon", "lat").alias("point"), words("name").alias("words"))
+    named = located(places).select("id", "confidence", "lon", "lat", computed_once(words("name")).alias("words"))
+    named = named.where("words IS NOT NULL")
+    counted = named.groupBy(*_LISTING).agg(F.min("id").alias("listing"), F.count("*").alias("copies"))
+    listings = materialize(with_sketch(spread_if_narrow(counted)))
+    probes, targets = (
+        listings.selectExpr(
+            f"listing AS {side}_id", f"copies AS {side}_copies", f"struct(lon, lat) AS {side}_point", "grams", *SKETCH
+        )
+        for side in ("probe", "target")
     )
-    counted = named.groupBy("point", "words").agg(F.min("id").alias("listing"), F.count("*").alias("copies"))
-    listings = materialize(with_sketch(counted))
     pairs = similar_nearby(
-        listings.selectExpr("listing AS probe_id", "point AS origin", "words", "sketch"),
-        listings.withColumnRenamed("listing", "target_id"),
-        lambda rows: in_squares_around(rows, "origin", max_distance),
-        lambda rows: in_own_square(rows, "point", max_distance),
-        f"probe_id != target_id AND {planar.distance('origin', 'point')} <= {max_distance!r}D",
+        probes,
+        targets,
+        lambda rows: in_squares_around(rows, "probe_point", max_distance),
+        lambda rows: in_own_square(rows, "target_point", max_distance),
+        f"{planar.distance('probe_point', 'target_point')} <= {max_distance!r}D",
         min_score,
+        one_way=True,
     )
-    members = named.join(listings.where("copies > 1"), ["point", "words"], "left")
-    return _Links(
-        members.selectExpr("id", "confidence", "coalesce(listing, id) AS listing", "coalesce(copies, 1) AS copies"),
-        pairs.selectExpr("probe_id AS listing", "target_id AS other", "copies AS other_copies", "similarity"),
-    )
+    members = named.join(listings.where("copies > 1"), _LISTING, "left")
+    return _Links(members.selectExpr("id", "confidence", "coalesce(listing, id) AS listing"), listings, pairs)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.functions import planar
+from placeweave.functions.evaluation import computed_once
 from placeweave.functions.points import located
 from placeweave.functions.text import words
 from placeweave.functions.tiles import with_point_tiles
@@ -48,11 +49,11 @@ def similar_names_in_windows(
     places: DataFrame, searches: DataFrame, k: int, min_score: float = MIN_SIMILARITY
 ) -> DataFrame:
     """For each search, the ``k`` places in its window whose ``name`` is most like its ``term``."""
-    probes = search_windows(searches, "box").select(F.col("search_id").alias("probe_id"), "box", words("term").alias("words"))
-    named = spread_if_narrow(located(places).selectExpr("id AS target_id", "lon", "lat", "name"))
+    probes = search_windows(searches, "box").selectExpr("search_id AS probe_id", "box", "term AS text")
+    targets = spread_if_narrow(located(places).selectExpr("id AS target_id", "lon", "lat", "name AS text"))
     pairs = similar_nearby(
-        materialize(with_sketch(probes)),
-        materialize(with_sketch(named.withColumn("words", words("name")).drop("name"))),
+        _sketched(probes),
+        _sketched(targets),
         lambda rows: box_tiles(rows, _WINDOW_LEVELS),
         lambda rows: with_point_tiles(rows, _WINDOW_LEVELS),
         planar.holds("box"),
@@ -61,6 +62,11 @@ def similar_names_in_windows(
     return _best(pairs, "search_id", k)
 
 
+def _sketched(rows: DataFrame) -> DataFrame:
+    worded = rows.withColumn("words", computed_once(words("text"))).where("words IS NOT NULL")
+    return materialize(with_sketch(worded).drop("text", "words"))
+
+
 def _best(pairs: DataFrame, probe_column: str, k: int) -> DataFrame:
     ranked = top_k(pairs, ["probe_id"], [F.desc("similarity"), "target_id"], k, "match_rank")
     return ranked.selectExpr(f"probe_id AS {probe_column}", "match_rank", "target_id AS place_id", "similarity")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeweave.functions.evaluation import computed_once
 from placeweave.functions.text import folded_name
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
@@ -33,4 +34,4 @@ def frequent_names(places: DataFrame, min_share: float) -> DataFrame:
 
 
 def _named(places: DataFrame) -> DataFrame:
-    return places.withColumn("name", F.explode(F.array(folded_name("name")))).where("name IS NOT NULL")
+    return places.withColumn("name", computed_once(folded_name("name"))).where("name IS NOT NULL")

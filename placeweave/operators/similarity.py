@@ -10,36 +10,39 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placeweave.functions.evaluation import computed_once
 from placeweave.functions.text import jaccard, trigrams
 from placeweave.sources.scratch import materialize, materialize_counted
 
-# A target is compared with every probe of its tile only if there are at most this many.
-PROBES_PER_TILE = 512
+# The rows of a tile are compared directly only if one of the two sides has at most this many there.
+ROWS_PER_TILE = 1024
+SKETCH = ("size", "low", "high")
 
 _ROUNDING = 1e-9
 
 
 def with_sketch(rows: DataFrame) -> DataFrame:
-    """Add the ``sketch`` of the trigrams of ``words`` to distinct rows. Rows without words drop out."""
-    bits = rows.select("*", F.explode(trigrams("words")).alias("gram")).withColumn("bit", F.expr("hash(gram) & 127"))
-    sketch = """struct(int(count(*)) AS size, bit_or(if(bit < 64, shiftleft(1L, bit), 0)) AS low,
-        bit_or(if(bit < 64, 0, shiftleft(1L, bit - 64))) AS high) AS sketch"""
-    return bits.groupBy(*rows.columns).agg(F.expr(sketch))
+    """Add the 64-bit hashes of the trigrams of ``words`` as ``grams``, and their sketch."""
+
+    def half(parity: str) -> str:
+        return f"aggregate(grams, 0L, (bits, gram) -> bits | shiftleft({parity} & 1, int(shiftright(gram, 58))))"
+
+    hashed = rows.withColumn("grams", F.transform(trigrams("words"), lambda gram: F.xxhash64(gram)))
+    return hashed.selectExpr("*", "size(grams) AS size", f"{half('gram')} AS low", f"{half('~gram')} AS high")
 
 
 def similar_everywhere(probes: DataFrame, targets: DataFrame, min_score: float) -> DataFrame:
     """``probe_id``, ``target_id`` and ``similarity`` for a few probes, by counting the trigrams that they share."""
 
     def postings(rows: DataFrame, side: str) -> DataFrame:
-        # Exploding the one list keeps the optimizer from deriving a filter that extracts the trigrams again.
-        sets = rows.select(f"{side}_id", F.explode(F.array(trigrams("words"))).alias("grams"))
+        sets = rows.select(f"{side}_id", computed_once(trigrams("words")).alias("grams"))
         return sets.selectExpr(f"{side}_id", f"size(grams) AS {side}_size", "explode(grams) AS gram")
 
     sizes = F.col("probe_size"), F.col("target_size")
     return (
         postings(targets, "target")
         .join(postings(probes, "probe"), "gram")
-        .where(F.least(*sizes) >= min_score * F.greatest(*sizes) - _ROUNDING)
+        .where(_sizes_allow(min_score))
         .groupBy("probe_id", "target_id", *sizes)
         .agg(jaccard(F.count("*"), *sizes).alias("similarity"))
         .where(F.col("similarity") >= min_score)
@@ -54,62 +57,72 @@ def similar_nearby(
     file_targets: Callable[[DataFrame], DataFrame],
     nearby: str,
     min_score: float,
+    one_way: bool = False,
 ) -> DataFrame:
     """The pairs that meet the SQL condition ``nearby`` and score at least ``min_score``, which is above 0.
 
-    Both sides have ``words``, ``sketch`` and their id, ``probe_id`` or ``target_id``, and are read several times.
-    The two functions add a ``tile`` to each side, such that a nearby pair shares exactly one. The result has the
-    other columns of both sides and ``similarity``.
+    Both sides come from ``with_sketch``, have their id as ``probe_id`` or ``target_id``, and are read several
+    times. The two functions add a ``tile`` to each side, such that a nearby pair shares exactly one. If the sides
+    are the same rows, ``one_way`` gives each pair once. The result has the sides' other columns and ``similarity``.
     """
-    filed_probes = file_probes(probes).withColumnRenamed("sketch", "probe_sketch")
-    filed_targets = file_targets(targets).withColumnRenamed("sketch", "target_sketch")
-
-    def plausible(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-        pairs = right.drop("words").join(left.drop("words"), list(keys))
-        return pairs.where(_could_reach(min_score) & F.expr(nearby)).select("probe_id", "target_id")
-
-    crowded, crowds = materialize_counted(filed_probes.groupBy("tile").count().where(F.col("count") > PROBES_PER_TILE))
-    if crowds:
-        postings = _postings(filed_targets.join(crowded, "tile", "left_semi"), "target_id")
-        rarest = _rarest(_postings(filed_probes.join(crowded, "tile", "left_semi"), "probe_id"), postings, min_score)
-        elsewhere = plausible(filed_probes.join(crowded, "tile", "left_anti"), filed_targets, "tile")
-        candidates = plausible(rarest, postings, "tile", "gram").distinct().unionByName(elsewhere)
-    else:
-        candidates = plausible(filed_probes, filed_targets, "tile")
-
-    def texts(rows: DataFrame, side: str) -> DataFrame:
-        return rows.selectExpr("* EXCEPT (words, sketch)", f"words AS {side}_words", f"sketch.size AS {side}_size")
-
-    shared = F.size(F.array_intersect(trigrams("probe_words"), trigrams("target_words")))
-    score = jaccard(shared, F.col("probe_size"), F.col("target_size"))
+    probes = probes.withColumnsRenamed({name: f"probe_{name}" for name in SKETCH})
+    targets = targets.withColumnsRenamed({name: f"target_{name}" for name in SKETCH})
+    condition, min_shared = _sketches_allow(min_score) & _sizes_allow(min_score) & F.expr(nearby), min_score
+    if one_way:
+        # With the smaller set as the probe, a match must share more of it.
+        condition &= F.expr("probe_size < target_size OR probe_size = target_size AND probe_id < target_id")
+        min_shared = 2 * min_score / (1 + min_score)
+
+    score = jaccard(F.size(F.array_intersect("grams", "probe_grams")), F.col("probe_size"), F.col("target_size"))
     return (
-        materialize(candidates)
-        .join(texts(probes, "probe"), "probe_id")
-        .join(texts(targets, "target"), "target_id")
-        .withColumn("similarity", F.explode(F.array(score)))
+        _candidates(file_probes(probes), file_targets(targets), condition, min_shared)
+        .join(targets, "target_id")
+        .join(probes.withColumnRenamed("grams", "probe_grams"), "probe_id")
+        .withColumn("similarity", computed_once(score))
         .where(F.col("similarity") >= min_score)
-        .drop("probe_words", "probe_size", "target_words", "target_size")
+        .drop("grams", "probe_grams", *(f"{side}_{name}" for side in ("probe", "target") for name in SKETCH))
     )
 
 
-def _could_reach(min_score: float) -> Column:
+def _sizes_allow(min_score: float) -> Column:
+    return F.expr("least(probe_size, target_size)") >= F.expr("greatest(probe_size, target_size)") * min_score - _ROUNDING
+
+
+def _sketches_allow(min_score: float) -> Column:
     """Every bit in which two sketches differ stands for a trigram that only one side has."""
-    differing = F.expr("bit_count(probe_sketch.low ^ target_sketch.low) + bit_count(probe_sketch.high ^ target_sketch.high)")
-    return differing <= F.expr("probe_sketch.size + target_sketch.size") * ((1 - min_score) / (1 + min_score)) + _ROUNDING
+    differing = F.expr("bit_count(probe_low ^ target_low) + bit_count(probe_high ^ target_high)")
+    return differing <= F.expr("probe_size + target_size") * ((1 - min_score) / (1 + min_score)) + _ROUNDING
+
+
+def _candidates(probes: DataFrame, targets: DataFrame, condition: Column, min_shared: float) -> DataFrame:
+    def plausible(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        return left.drop("grams").join(right.drop("grams"), list(keys)).where(condition).select("probe_id", "target_id")
+
+    def full_tiles(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("tile").count().where(F.col("count") > ROWS_PER_TILE).select("tile")
+
+    busy, busy_tiles = materialize_counted(full_tiles(probes))
+    if not busy_tiles:
+        return plausible(targets, probes, "tile")
+    crowded = materialize(full_tiles(targets.join(busy, "tile", "left_semi")))
+    postings = _postings(targets.join(crowded, "tile", "left_semi"), "target_id")
+    rarest = _rarest(_postings(probes.join(crowded, "tile", "left_semi"), "probe_id"), postings, min_shared)
+    elsewhere = plausible(targets.join(crowded, "tile", "left_anti"), probes.join(crowded, "tile", "left_anti"), "tile")
+    return plausible(postings, rarest, "tile", "gram").distinct().union(elsewhere)
 
 
 def _postings(filed: DataFrame, id_column: str) -> DataFrame:
     # The rows of a crowd tend to sit in one file, so they are dealt out before being multiplied.
-    return filed.repartition(id_column).withColumn("gram", F.explode(trigrams("words"))).drop("words")
+    return filed.repartition(id_column).withColumn("gram", F.explode("grams")).drop("grams")
 
 
-def _rarest(probe_postings: DataFrame, target_postings: DataFrame, min_score: float) -> DataFrame:
-    """A match shares at least ``min_score`` of a probe's trigrams, so one fewer than that can be left out."""
+def _rarest(probe_postings: DataFrame, target_postings: DataFrame, min_shared: float) -> DataFrame:
+    """A match has at least the share ``min_shared`` of a probe's trigrams, so one fewer than that can be left out."""
     frequencies = target_postings.groupBy("tile", "gram").agg(F.count("*").alias("frequency"))
-    commonest_first = Window.partitionBy("tile", "probe_id").orderBy(F.desc("frequency"), "gram")
+    commonest_first = Window.partitionBy("probe_id", "tile").orderBy(F.desc("frequency"), "gram")
     return (
         probe_postings.join(frequencies, ["tile", "gram"])
-        .withColumn("frequency", F.row_number().over(commonest_first))
-        .where(F.col("frequency") >= F.col("probe_sketch.size") * min_score - _ROUNDING)
-        .drop("frequency")
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(F.col("rank") >= F.col("probe_size") * min_shared - _ROUNDING)
+        .drop("frequency", "rank")
     )

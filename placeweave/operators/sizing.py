@@ -8,7 +8,7 @@ from placeweave.sources.scratch import materialize_measured
 
 # A join side is broadcast if its rows take at most this much memory. Beyond it both sides are shuffled, and
 # adaptive execution splits the partitions of hot keys.
-BROADCAST_BYTES = 128 << 20
+BROADCAST_BYTES = 256 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from placeweave.functions import planar
 from placeweave.functions.outlines import measures
 from placeweave.functions.points import located
-from placeweave.functions.tiles import FINEST_LEVEL, level_of, parent_of, with_box_tiles, with_point_tiles
+from placeweave.functions.tiles import FINEST_LEVEL, ancestor_of, level_of, with_box_tiles, with_point_tiles
 from placeweave.operators.boxes import straddling
 from placeweave.operators.ranking import TRUST_ORDER
+from placeweave.operators.sizing import lookup_table
 from placeweave.sources.scratch import materialize
 
 # A tile with more positions than this is looked at through its children.
@@ -64,23 +65,34 @@ def window_shares(points: DataFrame, windows: DataFrame, merges: Mapping[str, Ca
     ``merges`` gives, for each value column of the points, the aggregate that combines two partial results.
     """
     merged = [merge(name).alias(name) for name, merge in merges.items()]
-    extent = [F.count("*").alias("positions"), F.expr(planar.box_of_points()).alias("box")]
-    is_crowded = f"positions > {POSITIONS_PER_TILE} AND {level_of('tile')} < {FINEST_LEVEL}"
-
     positions = materialize(points.groupBy("lon", "lat").agg(*merged))
-    crowded = materialize(with_point_tiles(positions, _LEVELS[:-1]).groupBy("tile").agg(*extent).where(is_crowded))
-    in_crowds = with_point_tiles(positions, _LEVELS[1:]).join(
-        crowded.selectExpr("tile AS parent"), F.expr(f"parent = {parent_of('tile')}"), "left_semi"
+    crowded = with_point_tiles(positions, _LEVELS[:-1]).groupBy("tile").count().where(f"count > {POSITIONS_PER_TILE}")
+    filed = _in_uncrowded_tile(positions, lookup_table(crowded.select("tile")))
+    tiles = materialize(
+        filed.groupBy("tile")
+        .agg(F.expr(planar.box_of_points()).alias("box"), *merged)
+        .selectExpr("*", f"explode(sequence(0, {level_of('tile')} - {_LEVELS[0]})) AS levels_up")
+        .groupBy(F.expr(ancestor_of("tile", "levels_up")).alias("tile"))
+        .agg(F.expr(planar.box_of_boxes("box")).alias("box"), F.expr("max(levels_up) > 0 AS is_crowded"), *merged)
     )
-    filed = with_point_tiles(positions, _LEVELS[:1]).unionByName(in_crowds)
-    tiles = filed.groupBy("tile").agg(*extent, *merged).withColumn("parent", F.expr(parent_of("tile")))
 
     windows = windows.select("search_id", "window")
     opened = with_box_tiles(windows, _LEVELS[0] - 1, "window").unionByName(
-        straddling(windows, crowded).select("search_id", "window", "tile")
+        straddling(windows, tiles.where("is_crowded").select("tile", "box")).drop("box")
+    )
+    met = (
+        opened.withColumnRenamed("tile", "parent")
+        .join(tiles.withColumn("parent", F.expr(ancestor_of("tile"))), "parent")
+        .where(planar.overlap("window", "box"))
+        .withColumn("is_whole", F.expr(planar.encloses("window", "box")))
     )
-    met = opened.withColumnRenamed("tile", "parent").join(tiles, "parent").where(planar.overlap("window", "box"))
-    whole = met.where(planar.encloses("window", "box"))
-    cut = met.where(f"NOT {planar.encloses('window', 'box')} AND NOT ({is_crowded})").select("search_id", "window", "tile")
+    cut = met.where("NOT is_whole AND NOT is_crowded").select("search_id", "window", "tile")
     single = cut.join(filed, "tile").where(planar.holds("window"))
-    return whole.select("search_id", *merges).unionByName(single.select("search_id", *merges))
+    return met.where("is_whole").select("search_id", *merges).union(single.select("search_id", *merges))
+
+
+def _in_uncrowded_tile(positions: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add the coarsest ``tile`` of each position that is not crowded."""
+    opened = crowded.withColumnRenamed("tile", "parent")
+    inner = with_point_tiles(positions, _LEVELS[1:]).join(opened, F.expr(f"parent = {ancestor_of('tile')}"), "left_semi")
+    return with_point_tiles(positions, _LEVELS[:1]).union(inner).join(crowded, "tile", "left_anti")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeweave.learning.meaning import search_by_meaning, word_vectors
+from placeweave.learning.meaning import search_by_meaning, word_senses
 from placeweave.operators import lookups, name_search, nearest, windows
 from placeweave.operators.flatten import flatten_divisions, flatten_places
 from placeweave.sources.scratch import materialize
@@ -55,7 +55,7 @@ def name_search_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each search, the five places closest in meaning to its term, with word vectors learned from the places."""
     places = flatten_places(read_places(spark, data_dir))
-    return search_by_meaning(places, _searches(spark, data_dir), materialize(word_vectors(places)), k=5)
+    return search_by_meaning(places, _searches(spark, data_dir), materialize(word_senses(places)), k=5)
 
 
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:

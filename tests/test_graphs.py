@@ -27,9 +27,9 @@ def test_components_of_nothing(spark):
     assert connected_components(frame(spark, "a string, b string", [])).count() == 0
 
 
-@pytest.mark.parametrize("probes_per_tile", [3, 10_000])
-def test_duplicates(spark, monkeypatch, probes_per_tile):
-    monkeypatch.setattr(similarity, "PROBES_PER_TILE", probes_per_tile)
+@pytest.mark.parametrize("rows_per_tile", [3, 10_000])
+def test_duplicates(spark, monkeypatch, rows_per_tile):
+    monkeypatch.setattr(similarity, "ROWS_PER_TILE", rows_per_tile)
     rng = random.Random(2)
     positions = scattered(rng, 600, spreads=(0.0005, 0.003)) + [(-0.01 + 0.0009 * n, 0.0) for n in range(30)]
     syllables = ["mol", "bra", "tir", " ", " Grill", "é"]
@@ -53,9 +53,9 @@ def test_duplicates(spark, monkeypatch, probes_per_tile):
     assert rows(duplicates.duplicate_groups(places)) == sorted(expected)
 
 
-@pytest.mark.parametrize("places_per_square", [5, 10_000])
-def test_density_clusters(spark, monkeypatch, places_per_square):
-    monkeypatch.setattr(density, "PLACES_PER_SQUARE", places_per_square)
+@pytest.mark.parametrize("spots_per_square", [5, 10_000])
+def test_density_clusters(spark, monkeypatch, spots_per_square):
+    monkeypatch.setattr(density, "SPOTS_PER_SQUARE", spots_per_square)
     rng = random.Random(4)
     positions = scattered(rng, 900, 0.0, 0.0, spreads=(0.004, 0.02))
     # Three dense diagonal streets; the second is just near enough to the first, and the third just too far.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placeweave.learning import labels
 from placeweave.learning.area_types import area_types
-from placeweave.learning.meaning import search_by_meaning, word_vectors
+from placeweave.learning.meaning import search_by_meaning, word_senses
 from placeweave.operators.flatten import place_columns
 from placeweave.plans.warehouse import Warehouse
 from placeweave.queries import models, quality
@@ -63,7 +63,7 @@ def test_search_by_meaning_finds_places_that_share_no_word_with_the_term(spark):
     records = [place(f"{word}{n}", name=f"X{n}{word} {word}", basic_category=kind, confidence=trust) for word, kind, trust in kinds for n in range(8)]
     places = place_columns(frame(spark, "raw_places", [*records, place("unlabelled", name="Salon", confidence=0.5), place("blank")]))
     searches = frame(spark, "map_searches", enumerate(["a GRILL!", "beauty", "unheard of", None]))
-    found = rows(search_by_meaning(places, searches, word_vectors(places), 9))
+    found = rows(search_by_meaning(places, searches, word_senses(places), 9))
     assert [row[2] for row in found] == [*(f"Kitchen{n}" for n in range(8)), "Grill0", *(f"Salon{n}" for n in range(8)), "unlabelled"]
     assert {row[4] for row in found} == {1.0}
 

@@ -104,9 +104,9 @@ def test_nearest_places(places, searches):
     assert rows(nearest.nearest_places(places, searches, 5, 0.1)) == expected
 
 
-@pytest.mark.parametrize("probes_per_tile", [0, 8, 10_000])
-def test_similar_names_in_windows(places, searches, monkeypatch, probes_per_tile):
-    monkeypatch.setattr(similarity, "PROBES_PER_TILE", probes_per_tile)
+@pytest.mark.parametrize("rows_per_tile", [0, 8, 10_000])
+def test_similar_names_in_windows(places, searches, monkeypatch, rows_per_tile):
+    monkeypatch.setattr(similarity, "ROWS_PER_TILE", rows_per_tile)
     expected = [match for s in SEARCHES for match in best_by_name(s["search_id"], s["term"], visible(s), 40)]
     assert rows(name_search.similar_names_in_windows(places, searches, 40)) == expected
 
