@@ -82,7 +82,7 @@ def resolution(cell: str) -> Column:
 
 def ancestor(cell: str, res: int | str) -> Column:
     """The cell's ancestor at ``res``, a number or SQL text; at the cell's own resolution, the cell itself."""
-    return F.expr(f"({cell} & {~(15 << 52)}L) | shiftleft(bigint({res}), 52) | {_unused_digits(res)}")
+    return F.expr(ancestor_of(cell, res))
 
 
 def digit(cell: str, res: int | str) -> Column:
@@ -95,6 +95,11 @@ def resolution_of(cell: str) -> str:
     return f"int(shiftright({cell}, 52) & 15)"
 
 
+def ancestor_of(cell: str, res: int | str) -> str:
+    """SQL text for ``ancestor``."""
+    return f"(({cell} & {~(15 << 52)}L) | shiftleft(bigint({res}), 52) | {_unused_digits(res)})"
+
+
 def child_of(cell: str, which: int) -> str:
     """SQL text for the cell's child with the digit ``which``."""
     return f"({cell} + {1 << 52}L - shiftleft({7 - which}L, {_unused_bits(f'{resolution_of(cell)} + 1')}))"

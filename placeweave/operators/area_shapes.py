@@ -1,11 +1,10 @@
 """Tables of outlines: their measures, their cheaper stand-ins, and the large complex ones worth studying."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeweave.functions.outlines import buffered, measures, simplified, simplified_keeping_topology
 from placeweave.operators.containment import Outline
-from placeweave.operators.ranking import top_k
 from placeweave.operators.sizing import spread
 
 # Degrees, for simplifying and for growing; about a kilometre.
@@ -29,7 +28,9 @@ def with_measures(divisions: DataFrame, min_points: int = COMPLEX_POINTS) -> Dat
 def largest_relations(divisions: DataFrame, k: int, min_points: int = COMPLEX_POINTS) -> DataFrame:
     """The ``k`` largest complex boundary relations, numbered by ``case_rank``."""
     relations = with_measures(divisions.where("osm_id LIKE 'r%'"), min_points).where("is_complex_relation")
-    return top_k(relations.select("id", "osm_id", "class", "name", "points", "area"), [], [F.desc("area"), "id"], k, "case_rank")
+    order = (F.desc("area"), "id")
+    largest = relations.select("id", "osm_id", "class", "name", "points", "area").orderBy(*order).limit(k)
+    return largest.withColumn("case_rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def most_detailed(divisions: DataFrame) -> str | None:

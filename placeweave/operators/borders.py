@@ -13,7 +13,7 @@ from placeweave.functions.points import located
 from placeweave.operators.boxes import overlapping_boxes
 from placeweave.operators.containment import covering
 from placeweave.operators.nearest import nearest
-from placeweave.operators.sizing import spread
+from placeweave.operators.sizing import splittable, spread
 from placeweave.sources.scratch import materialize
 
 _RUN_LEVELS = range(2, 6)
@@ -50,7 +50,7 @@ def offshore(places: DataFrame, areas: DataFrame) -> DataFrame:
         "id", "division_id", "class = 'land' AS is_land", "geometry"
     )
     coastal = areas.groupBy("division_id").agg(F.expr("any(is_land) AND NOT every(is_land) AS has_both"))
-    areas = areas.join(coastal.where("has_both"), "division_id", "left_semi")
+    areas = areas.join(splittable(coastal.where("has_both")), "division_id", "left_semi")
     afloat = (
         covering(located(places).selectExpr("id AS place_id", "lon", "lat"), areas)
         .groupBy("division_id", "place_id", "lon", "lat")

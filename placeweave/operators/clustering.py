@@ -20,6 +20,7 @@ LEAF_RES = 10
 RESOLUTIONS = range(1, LEAF_RES + 1)
 DIGITS = range(7)
 _BLOCK_RES = 5
+_TOTAL = " + ".join(f"children[{which}]" for which in DIGITS)
 
 
 def with_leaf(places: DataFrame) -> DataFrame:
@@ -38,18 +39,40 @@ def leaf_counts(places: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def pyramid(leaves: DataFrame) -> DataFrame:
     """Every non-empty cell of every resolution, with the places and the leaves under it."""
-    cells = _at_every_resolution(leaves).groupBy(ancestor("leaf", "res").alias("cell"), "res")
-    return cells.agg(F.sum("place_count").alias("place_count"), F.count("*").alias("leaves"))
+    return (
+        _by_block(leaves)
+        .selectExpr("*", f"explode(sequence(1, {LEAF_RES})) AS res")
+        .groupBy(ancestor("leaf", "res").alias("cell"), "res")
+        .agg(F.sum("place_count").alias("place_count"), F.count("*").alias("leaves"))
+    )
 
 
-def families(leaves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every ``parent`` above the leaves, with the place counts of its seven ``children``.
+def families(leaves: DataFrame, by: Sequence[str] = (), above: int | None = None) -> DataFrame:
+    """Every ``parent`` over the leaves, with the place counts of its seven ``children``.
 
     Whether a cell is a cluster depends only on its own count and its parent's, so one such row decides it.
+    Parents that hold no more than ``above`` places may be left out.
     """
-    steps = _at_every_resolution(leaves, by).withColumn("digit", digit("leaf", "res"))
-    counts = ", ".join(f"sum(if(digit = {which}, place_count, 0))" for which in DIGITS)
-    return steps.groupBy(*by, ancestor("leaf", "res - 1").alias("parent")).agg(F.expr(f"array({counts}) AS children"))
+
+    def sums(term: str) -> Column:
+        return F.expr(f"array({', '.join(f'sum({term.format(which)})' for which in DIGITS)}) AS children")
+
+    within_blocks = (
+        _by_block(leaves, by)
+        .selectExpr("*", f"explode(sequence({_BLOCK_RES + 1}, {LEAF_RES})) AS res")
+        .withColumn("digit", digit("leaf", "res"))
+        .groupBy(*by, "block", ancestor("leaf", "res - 1").alias("parent"))
+        .agg(sums("if(digit = {}, place_count, 0)"))
+        .where("true" if above is None else f"parent = block OR {_TOTAL} > {above}")
+    )
+    # The row of a block also hands its total up to the coarser cells; resolution 0 stands for the row itself.
+    return (
+        within_blocks.selectExpr("*", f"{_TOTAL} AS total")
+        .selectExpr("*", f"explode(sequence(0, if(parent = block, {_BLOCK_RES}, 0))) AS res")
+        .withColumn("digit", digit("block", "res"))
+        .groupBy(*by, F.when(F.col("res") > 0, ancestor("block", "res - 1")).otherwise(F.col("parent")).alias("parent"))
+        .agg(sums("CASE WHEN res = 0 THEN children[{0}] WHEN digit = {0} THEN total ELSE 0 END"))
+    )
 
 
 def clusters_in(threshold: int) -> Column:
@@ -60,7 +83,7 @@ def clusters_in(threshold: int) -> Column:
 def adaptive_cells(leaves: DataFrame, thresholds: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """``threshold``, ``cell``, ``res`` and ``place_count`` of every cluster. All thresholds share one pass."""
     return (
-        families(leaves, by)
+        families(leaves, by, above=min(thresholds))
         .withColumn("threshold", F.explode(F.lit(sorted(set(thresholds))).cast("array<int>")))
         .where(_is_split("threshold"))
         .selectExpr(*by, "threshold", f"explode({_children()}) AS child")
@@ -164,18 +187,16 @@ def _children() -> str:
 
 
 def _is_split(threshold: int | str) -> str:
-    total = " + ".join(f"children[{which}]" for which in DIGITS)
-    return f"({resolution_of('parent')} = 0 OR {total} > {threshold})"
+    return f"({resolution_of('parent')} = 0 OR {_TOTAL} > {threshold})"
 
 
 def _fits(cell: str, threshold: int | str) -> str:
     return f"({cell}.place_count > 0 AND ({cell}.place_count <= {threshold} OR {cell}.res = {LEAF_RES}))"
 
 
-def _at_every_resolution(leaves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    # With the leaves of a block in one task, their ten copies are summed up before the next shuffle.
-    together = leaves.repartition(*by, ancestor("leaf", _BLOCK_RES))
-    return together.selectExpr("*", f"explode(sequence(1, {LEAF_RES})) AS res")
+def _by_block(leaves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """With the leaves of a ``block`` in one task, their ancestors are summed up before the next shuffle."""
+    return leaves.withColumn("block", ancestor("leaf", _BLOCK_RES)).repartition(*by, "block")
 
 
 def _ancestor_totals(cells: DataFrame, cell: str, resolutions: Sequence[int]) -> DataFrame:

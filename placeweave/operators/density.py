@@ -15,7 +15,7 @@ from placeweave.functions.cells import adjacent, cell_at
 from placeweave.functions.points import located, position_of
 from placeweave.operators.components import connected_components
 from placeweave.operators.proximity import in_own_square, in_squares_around
-from placeweave.operators.sizing import lookup_table
+from placeweave.operators.sizing import splittable
 from placeweave.sources.scratch import materialize, materialize_measured
 
 # Squares with more spots than this are linked to each other through boxes around their spots.
@@ -42,7 +42,7 @@ def density_clusters(places: DataFrame, radius: float, min_places: int) -> DataF
     links = links.union(_links_between_crowds(cores.where(~few), radius))
     labels = connected_components(links.selectExpr(f"{_packed('a')} AS a", f"{_packed('b')} AS b"))
     cores = materialize(cores.join(labels, F.expr(f"node = {_packed('square')}")).select(*_SPOT, "component"))
-    cores = cores.join(lookup_table(cores.groupBy("component").agg(F.min("first_id").alias("cluster_id"))), "component")
+    cores = cores.join(splittable(cores.groupBy("component").agg(F.min("first_id").alias("cluster_id"))), "component")
 
     attached = (
         _near(others, cores.select("lon", "lat", "cluster_id"), radius)
@@ -67,13 +67,13 @@ def dense_regions(places: DataFrame, res: int, min_places: int) -> DataFrame:
     regions = labelled.groupBy("component").agg(
         F.min("cell").alias("region_id"), F.count("*").alias("region_cells"), F.sum("place_count").alias("region_places")
     )
-    return labelled.join(lookup_table(regions), "component").drop("component")
+    return labelled.join(splittable(regions), "component").drop("component")
 
 
 def _cores(spots: DataFrame, radius: float, min_places: int) -> tuple[DataFrame, DataFrame]:
     """The core spots and the others. ``crowd`` is the number of spots in a square that is full by itself."""
     squares = spots.groupBy("square").agg(F.count("*").alias("crowd"), F.sum("copies").alias("places"))
-    marked = spots.join(lookup_table(squares.where(F.col("places") >= min_places).drop("places")), "square", "left")
+    marked = spots.join(splittable(squares.where(F.col("places") >= min_places).drop("places")), "square", "left")
     thin = materialize(
         _near(marked.where("crowd IS NULL"), spots.select("lon", "lat", "copies"), radius)
         .groupBy(*marked.columns)

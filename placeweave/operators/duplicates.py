@@ -17,7 +17,7 @@ from placeweave.operators.components import connected_components
 from placeweave.operators.proximity import in_own_square, in_squares_around
 from placeweave.operators.ranking import TRUST_ORDER
 from placeweave.operators.similarity import SKETCH, similar_nearby, with_sketch
-from placeweave.operators.sizing import lookup_table, spread_if_narrow
+from placeweave.operators.sizing import splittable, spread_if_narrow
 from placeweave.sources.scratch import materialize
 
 MAX_DISTANCE = 0.001
@@ -47,7 +47,7 @@ def best_matches(places: DataFrame, max_distance: float = MAX_DISTANCE, min_scor
     )
     first_copy = "if(second IS NULL, NULL, struct(-1D AS distance, if(id = listing, second, listing) AS id))"
     return (
-        members.join(lookup_table(per_listing), "listing")
+        members.join(splittable(per_listing), "listing")
         .selectExpr("id AS place_id", "matches", f"least(best, {first_copy}) AS best")
         .selectExpr("place_id", "matches", "best.id AS best_match_id", "-best.distance AS similarity")
     )
@@ -64,7 +64,7 @@ def duplicate_groups(
     groups = linked.groupBy("component").agg(
         F.min("id").alias("group_id"), F.count("*").alias("group_size"), F.expr(f"min({TRUST_ORDER}).id AS kept_id")
     )
-    return linked.join(lookup_table(groups), "component").selectExpr(
+    return linked.join(splittable(groups), "component").selectExpr(
         "id AS place_id", "group_id", "group_size", "id = kept_id AS is_kept"
     )
 

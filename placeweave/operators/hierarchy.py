@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.outlines import shell_vertices
 from placeweave.operators.containment import covering
-from placeweave.operators.sizing import spread
+from placeweave.operators.sizing import splittable, spread
 from placeweave.sources.scratch import materialize, materialize_measured
 
 
@@ -27,7 +27,7 @@ def ancestry(areas: DataFrame) -> DataFrame:
         )
         paths, measured = materialize_measured(shortest, longest=F.max("distance"))
         reach, longest = 2 * reach, measured["longest"]
-    known = areas.selectExpr("division_id AS ancestor_id", "true AS known").distinct()
+    known = splittable(areas.selectExpr("division_id AS ancestor_id", "true AS known").distinct())
     return paths.join(known, "ancestor_id", "left").selectExpr(*paths.columns, "known IS NOT NULL AS ancestor_known")
 
 
@@ -57,7 +57,8 @@ def vertices_outside_parent(areas: DataFrame) -> DataFrame:
     """For each area and each area of its parent division: its distinct shell vertices, and those not covered."""
     drawn = areas.where("geometry IS NOT NULL")
     children = drawn.selectExpr("id AS area_id", "parent_division_id AS link", "geometry").where("link IS NOT NULL")
-    parents = drawn.selectExpr("id AS parent_area_id", "division_id AS link", "geometry").join(children, "link", "left_semi")
+    parents = drawn.selectExpr("id AS parent_area_id", "division_id AS link", "geometry")
+    parents = parents.join(splittable(children.select("link").distinct()), "link", "left_semi")
     children = materialize(spread(children, "area_id").select("area_id", "link", shell_vertices().alias("points")))
     inside = (
         covering(children.select("area_id", "link", F.inline("points")), parents, on=["link"])

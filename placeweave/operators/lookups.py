@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.operators.ranking import TRUST_ORDER
+from placeweave.operators.sizing import splittable
 
 
 def place_lookups(places: DataFrame, searches: DataFrame) -> DataFrame:
@@ -57,4 +58,4 @@ def _under_every_filter(rows: DataFrame, filters: Sequence[str]) -> DataFrame:
 
 
 def _answered(searches: DataFrame, answers: DataFrame, filters: Sequence[str]) -> DataFrame:
-    return searches.select("search_id", F.struct(*filters).alias("asked")).join(answers, "asked", "left")
+    return searches.select("search_id", F.struct(*filters).alias("asked")).join(splittable(answers), "asked", "left")

@@ -11,6 +11,7 @@ from placeweave.functions.tiles import FINEST_LEVEL, with_box_tiles, with_point_
 from placeweave.kernels.tiling import WORLD, side
 from placeweave.operators.boxes import points_in_boxes
 from placeweave.operators.ranking import top_k
+from placeweave.operators.sizing import splittable
 from placeweave.sources.scratch import materialize
 
 
@@ -41,7 +42,7 @@ def nearest(
     sure = f"least(min(if(targets >= {k}, {farthest}, NULL)), if(sum(targets) >= {k}, max({farthest}), NULL))"
     circles = (
         with_box_tiles(around, "level", "box")
-        .join(occupied, ["tile", *on], "left")
+        .join(splittable(occupied), ["tile", *on], "left")
         .groupBy(*queries.columns, "level")
         .agg(F.expr(sure).alias("radius"))
         .groupBy(*queries.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.evaluation import computed_once
 from placeweave.functions.text import jaccard, trigrams
+from placeweave.operators.sizing import splittable
 from placeweave.sources.scratch import materialize, materialize_counted
 
 # The rows of a tile are compared directly only if one of the two sides has at most this many there.
@@ -121,7 +122,7 @@ def _rarest(probe_postings: DataFrame, target_postings: DataFrame, min_shared: f
     frequencies = target_postings.groupBy("tile", "gram").agg(F.count("*").alias("frequency"))
     commonest_first = Window.partitionBy("probe_id", "tile").orderBy(F.desc("frequency"), "gram")
     return (
-        probe_postings.join(frequencies, ["tile", "gram"])
+        probe_postings.join(splittable(frequencies), ["tile", "gram"])
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") >= F.col("probe_size") * min_shared - _ROUNDING)
         .drop("frequency", "rank")

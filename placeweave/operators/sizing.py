@@ -33,6 +33,15 @@ def spread_if_narrow(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * (1 << 19) else rows
 
 
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its keys whose other side may have hot keys.
+
+    Adaptive execution splits hot partitions only where both sides come straight from a shuffle, which an aggregate
+    on the join keys does not. This also shows it the aggregate's true size, so that it can broadcast a small one.
+    """
+    return aggregated.hint("rebalance")
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Store the smaller side of a join, measure it on the way, and mark it for broadcast only if it fits."""
     stored, measured = materialize_measured(rows, size=total_bytes(rows))

@@ -4,10 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placeweave.functions.cells import ancestor_of
+from placeweave.operators.area_shapes import with_measures
+from placeweave.operators.clustering import with_leaf
 from placeweave.sources.filesystem import Folder
 from placeweave.sources.store import StoredTable
 
 CLUSTERINGS = "clusterings"
+_DERIVED_COLUMNS = {"places": with_leaf, "divisions": with_measures}
 
 
 class Warehouse:
@@ -23,7 +27,16 @@ class Warehouse:
         return [name for name in self._root.names() if self.table(name).exists()]
 
     def sql(self, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Run Spark SQL over the tables under their own names. Parameters are written ``:name``."""
+        """Run Spark SQL over the tables under their own names. Parameters are written ``:name``.
+
+        ``places`` also has ``lon``, ``lat`` and its resolution-10 cell as ``leaf``, and ``divisions`` has its
+        ``points``, ``area`` and envelope. They cost nothing unless used. ``cell_parent(cell, res)`` gives an ancestor.
+        """
         for name in self.table_names():
-            self.table(name).read().createOrReplaceTempView(f"`{name}`")
+            rows = self.table(name).read()
+            rows.transform(_DERIVED_COLUMNS.get(name, lambda same: same)).createOrReplaceTempView(f"`{name}`")
+        self.spark.sql(
+            "CREATE OR REPLACE TEMPORARY FUNCTION cell_parent(cell BIGINT, res INT) RETURNS BIGINT"
+            f" RETURN {ancestor_of('cell', 'res')}"
+        )
         return self.spark.sql(query, dict(parameters or {}))

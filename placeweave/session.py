@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of hot keys even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Many steps multiply their rows right after a shuffle, so even small partitions deserve a task of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams and iterations repeat the same plans, whose generated code should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

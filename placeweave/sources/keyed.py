@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placeweave.operators.sizing import splittable
 from placeweave.sources.store import WHOLE, StoredTable
 
 MAX_CHANGE_PARTS = 8
@@ -42,6 +43,9 @@ class KeyedTable:
             self._table.put(uuid.uuid4().hex, self._winners(self._stacked(changes)), instead_of=changes)
         self._table.put(uuid.uuid4().hex, rows, notes=None if batch_id is None else {"batch_id": batch_id})
 
+    def last_batch(self) -> DataFrame:
+        return self._table.read(self._table.parts()[-1:])
+
     def read(self) -> DataFrame:
         parts = self._table.parts()
         if len(parts) <= 1:
@@ -54,7 +58,8 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``keys``, whose columns must follow from the key."""
-        return self._winners(self._stacked(self._table.parts()).join(keys, keys.columns, "left_semi"))
+        wanted = splittable(keys.distinct())
+        return self._winners(self._stacked(self._table.parts()).join(wanted, keys.columns, "left_semi"))
 
     def _stacked(self, parts: Sequence[str]) -> DataFrame:
         layers = (self._table.read([part]).withColumn("layer", F.lit(layer)) for layer, part in enumerate(parts))

@@ -28,7 +28,7 @@ class BorderCrossings(StreamJob):
         edits = placements(batch).select(*_EDIT, "lon", "lat")
         matches = self._countries.covering(edits).unionByName(edits, allowMissingColumns=True)
         self._edits.upsert(matches.groupBy(*_EDIT).agg(F.min("country").alias("country")), batch_id)
-        verdicts = with_previous_edit(self._edits.lookup(batch.select("place_id").distinct())).selectExpr(
+        verdicts = with_previous_edit(self._edits.lookup(batch.select("place_id"))).selectExpr(
             "edit_id",
             "place_id",
             "previous.edit_id AS previous_edit_id",

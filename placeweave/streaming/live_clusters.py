@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeweave.functions.cells import cell_text
-from placeweave.operators.clustering import DIGITS, clusters_in, families, leaf_counts, with_leaf
+from placeweave.functions.cells import ancestor, cell_text, digit
+from placeweave.operators.clustering import DIGITS, LEAF_RES, clusters_in, families, leaf_counts, with_leaf
 from placeweave.operators.edits import VERSION, screened, winning_edits
 from placeweave.sources.keyed import KeyedTable
-from placeweave.sources.scratch import materialize
 from placeweave.streaming.job import StreamJob
 
 
@@ -24,18 +23,16 @@ class LiveClusters(StreamJob):
         self._leaves = KeyedTable(spark, f"{path}/place_leaves", ["id"])
         self._families = KeyedTable(spark, f"{path}/clustering", ["parent"])
         if not self._families.exists():
-            unedited = ("timestamp(NULL) AS last_edited_at", "bigint(NULL) AS last_edit_id")
+            unedited = ("timestamp(NULL) AS last_edited_at", "bigint(NULL) AS last_edit_id", "bigint(NULL) AS old_leaf")
             self._leaves.create(with_leaf(places).selectExpr("id", "leaf", *unedited))
             self._families.create(self._with_clusters(families(leaf_counts(self._leaves.read()))))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._leaves.has_batch(batch_id):
-            return
-        # The leaves are stored last, so a batch that is repeated after a failure still finds the same moves.
-        moves = materialize(self._moves(batch))
+        # The moves are stored first, with the leaves they come from, so a batch that broke off can be completed.
+        if not self._leaves.has_batch(batch_id):
+            self._leaves.upsert(self._moves(batch), batch_id)
         if not self._families.has_batch(batch_id):
-            self._families.upsert(self._changed_families(moves), batch_id)
-        self._leaves.upsert(moves.drop("old_leaf"), batch_id)
+            self._families.upsert(self._changed_families(self._leaves.last_batch()), batch_id)
 
     def read(self) -> DataFrame:
         return self._families.read().select(F.inline("clusters")).withColumn("cell", cell_text("cell"))
@@ -43,7 +40,7 @@ class LiveClusters(StreamJob):
     def _moves(self, edits: DataFrame) -> DataFrame:
         """The edits that are newer than what is stored, with the leaf that their place leaves."""
         edited = with_leaf(winning_edits(screened(edits))).select("id", "leaf", *VERSION)
-        known = self._leaves.lookup(edits.selectExpr("place_id AS id").distinct())
+        known = self._leaves.lookup(edits.selectExpr("place_id AS id"))
         return (
             edited.join(known.select("id", F.col("leaf").alias("old_leaf"), F.struct(*VERSION).alias("old")), "id", "left")
             .where(F.col("old").isNull() | (F.struct(*VERSION) > F.col("old")))
@@ -51,11 +48,14 @@ class LiveClusters(StreamJob):
         )
 
     def _changed_families(self, moves: DataFrame) -> DataFrame:
-        steps = moves.selectExpr("stack(2, leaf, 1, old_leaf, -1) AS (leaf, step)").where("leaf IS NOT NULL")
-        changes = families(steps.groupBy("leaf").agg(F.sum("step").alias("place_count")).where("place_count != 0"))
-        before = self._families.lookup(changes.select("parent")).selectExpr("parent", "children AS before")
-        sums = ", ".join(f"children[{which}] + coalesce(before[{which}], 0)" for which in DIGITS)
-        return self._with_clusters(changes.join(before, "parent", "left").selectExpr("parent", f"array({sums}) AS children"))
+        moved = moves.where("NOT leaf <=> old_leaf")
+        steps = moved.selectExpr("stack(2, leaf, 1, old_leaf, -1) AS (leaf, step)").where("leaf IS NOT NULL")
+        changes = steps.selectExpr("*", f"explode(sequence(1, {LEAF_RES})) AS res").select(
+            ancestor("leaf", "res - 1").alias("parent"), digit("leaf", "res").alias("digit"), "step"
+        )
+        before = self._families.lookup(changes.select("parent")).select("parent", F.posexplode("children"))
+        sums = ", ".join(f"sum(if(digit = {which}, step, 0))" for which in DIGITS)
+        return self._with_clusters(changes.union(before).groupBy("parent").agg(F.expr(f"array({sums}) AS children")))
 
     def _with_clusters(self, family_rows: DataFrame) -> DataFrame:
         return family_rows.withColumn("clusters", clusters_in(self._threshold))

@@ -17,7 +17,9 @@ def test_from_import_to_studies_and_export(spark, tmp_path):
     main(["import", warehouse, source])
     assert rows(result_of("places-in", "disc").select("id")) == [("in",)]
     assert rows(result_of("cluster", "--thresholds", "1").select("total_cells")) == [(2,)]
-    assert rows(result_of("sql", "SELECT count(*) AS n FROM clusterings WHERE threshold = :bound", "bound=1")) == [(2,)]
+    statement = """SELECT id, lon, (SELECT max(points) FROM divisions) AS points
+        FROM places JOIN clusterings ON cell = lower(hex(cell_parent(leaf, 1))) WHERE threshold = :bound"""
+    assert rows(result_of("sql", statement, "bound=1")) == [("in", 1, 1001), ("out", 50, 1001)]
     assert rows(result_of("containment-study", str(tmp_path / "a"), "--continue").select("exact_total")) == [(1,)]
     assert rows(result_of("cluster-study", str(tmp_path / "b"), "--thresholds", "5").select("counts_match")) == [(True,)]
 

@@ -122,6 +122,7 @@ def test_patterns(spark, monkeypatch):
     names = ["Café", "CAFE", "100%", "a_b", "a\nb", "a😀b", "back\\slash", "", None]
     cases = [
         ("like", "a_b", ["a_b", "a\nb", "a😀b"]),
+        ("like", "_😀_", ["a😀b"]),
         ("like", "a\\_b", ["a_b"]),
         ("like", "%\\%", ["100%"]),
         ("like", "%\\\\%", ["back\\slash"]),
