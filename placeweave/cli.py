@@ -44,7 +44,8 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build and store the adaptive clusterings of some thresholds."""
     store = Warehouse(spark, args.warehouse).table(CLUSTERINGS)
-    return cell_stats.totals(build_clusterings(_read(spark, args, "places"), args.thresholds, store)).orderBy("threshold")
+    stored = build_clusterings(_read(spark, args, "places"), args.thresholds, store)
+    return cell_stats.totals(stored).orderBy("threshold")
 
 
 def _cluster_study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -141,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, "warehouse", "statement").add_argument("parameters", nargs="*", metavar="NAME=VALUE")
 
     listing = "\n".join(f"{name}\n    {function.__doc__}" for name, function in _ready_made().items())
-    querying = command("query", _query, "data_dir", epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
+    querying = command(
+        "query", _query, "data_dir", epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     querying.add_argument("name", choices=_ready_made(), metavar="name")
     return parser

@@ -77,12 +77,12 @@ def adjacent(cell: Column | str, res: int) -> Column:
 
 
 def resolution(cell: str) -> Column:
-    return F.expr(resolution_of(cell))
+    return F.expr(resolution_sql(cell))
 
 
 def ancestor(cell: str, res: int | str) -> Column:
     """The cell's ancestor at ``res``, a number or SQL text; at the cell's own resolution, the cell itself."""
-    return F.expr(ancestor_of(cell, res))
+    return F.expr(ancestor_sql(cell, res))
 
 
 def digit(cell: str, res: int | str) -> Column:
@@ -90,19 +90,19 @@ def digit(cell: str, res: int | str) -> Column:
     return F.expr(f"int(shiftright({cell}, {_unused_bits(res)}) & 7)")
 
 
-def resolution_of(cell: str) -> str:
+def resolution_sql(cell: str) -> str:
     """SQL text for a cell's resolution."""
     return f"int(shiftright({cell}, 52) & 15)"
 
 
-def ancestor_of(cell: str, res: int | str) -> str:
+def ancestor_sql(cell: str, res: int | str) -> str:
     """SQL text for ``ancestor``."""
     return f"(({cell} & {~(15 << 52)}L) | shiftleft(bigint({res}), 52) | {_unused_digits(res)})"
 
 
-def child_of(cell: str, which: int) -> str:
+def child_sql(cell: str, which: int) -> str:
     """SQL text for the cell's child with the digit ``which``."""
-    return f"({cell} + {1 << 52}L - shiftleft({7 - which}L, {_unused_bits(f'{resolution_of(cell)} + 1')}))"
+    return f"({cell} + {1 << 52}L - shiftleft({7 - which}L, {_unused_bits(f'{resolution_sql(cell)} + 1')}))"
 
 
 def cell_text(cell: Column | str) -> Column:
@@ -117,7 +117,7 @@ def parse_cell(text: str) -> Column:
 
 def is_cell(cell: str) -> Column:
     """Whether an id names a cell: a known base cell, no 7 among its digits, and no first step 1 off a pentagon."""
-    res, base = resolution_of(cell), f"(shiftright({cell}, 45) & 127)"
+    res, base = resolution_sql(cell), f"(shiftright({cell}, 45) & 127)"
     digits = f"shiftright({cell} & {(1 << 45) - 1}L, {_unused_bits(res)})"
     ones = int("1" * 15, 8)
     has_seven = f"({digits} & shiftright({digits}, 1) & shiftright({digits}, 2) & {ones}L) != 0"

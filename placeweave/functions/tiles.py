@@ -1,14 +1,14 @@
 """The square tiles that turn spatial predicates into equi-joins.
 
 Level 0 is one tile of 1024 degrees and each level cuts it 8 by 8: level 2 has 16 degrees, level 5 about 3.5 km,
-level 8 about 7 m. A key packs level, column and row into one long. The functions take and return SQL text.
+level 8 about 7 m. A key packs level, column and row into one long. Expressions are given as SQL text.
 """
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from placeweave.functions.planar import box
+from placeweave.functions import planar
 from placeweave.kernels.tiling import KEY_BITS, PIXELS, SPLIT, WORLD, side
 
 FINEST_LEVEL = 8
@@ -42,7 +42,8 @@ def ancestor_of(tile: str, levels_up: str = "1") -> str:
 def tile_box(tile: str) -> str:
     """The square that a tile stands for."""
     size = f"{WORLD}D / shiftleft(1L, {LEVEL_BITS} * {level_of(tile)})"
-    return box(*(f"({index} + {end}) * {size} - {WORLD / 2}D" for index in _column_and_row(tile) for end in (0, 1)))
+    sides = (f"({index} + {end}) * {size} - {WORLD / 2}D" for index in _column_and_row(tile) for end in (0, 1))
+    return planar.box(*sides)
 
 
 def pixel_of(level: str) -> str:
@@ -62,6 +63,10 @@ def each_level(levels: Iterable[int]) -> str:
     return f"explode(array({', '.join(map(str, levels))}))"
 
 
+def each_index(low: str, high: str, level: int | str) -> str:
+    return f"explode(sequence({index_of(low, level)}, {index_of(high, level)}))"
+
+
 def with_point_tiles(points: DataFrame, levels: Iterable[int]) -> DataFrame:
     """Repeat each point once per level, with the ``tile`` that holds it."""
     column, row = (_coarsened(index, f"{FINEST_LEVEL} - tile_level") for index in ("finest_column", "finest_row"))
@@ -76,13 +81,9 @@ def with_point_tiles(points: DataFrame, levels: Iterable[int]) -> DataFrame:
 
 def with_box_tiles(boxes: DataFrame, level: int | str, box: str) -> DataFrame:
     """Repeat each row once per ``tile`` of the level that its struct column ``box`` overlaps."""
-
-    def each_index(low: str, high: str) -> str:
-        return f"explode(sequence({index_of(f'{box}.{low}', level)}, {index_of(f'{box}.{high}', level)}))"
-
     return (
-        boxes.selectExpr("*", f"{each_index('xmin', 'xmax')} AS tile_column")
-        .selectExpr("*", f"{each_index('ymin', 'ymax')} AS tile_row")
+        boxes.selectExpr("*", f"{each_index(f'{box}.xmin', f'{box}.xmax', level)} AS tile_column")
+        .selectExpr("*", f"{each_index(f'{box}.ymin', f'{box}.ymax', level)} AS tile_row")
         .selectExpr("* EXCEPT (tile_column, tile_row)", f"{key(level, 'tile_column', 'tile_row')} AS tile")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeweave.operators.geocoding import category_counts
-from placeweave.sources.scratch import materialize, materialize_measured
+from placeweave.scratch import materialize, materialize_measured
 from placeweave.sources.store import StoredTable
 
 
@@ -25,7 +25,8 @@ def area_types(places: DataFrame, areas: DataFrame, types: int, min_places: int,
     mixes = (
         shares.groupBy("area_id", "places")
         .agg(F.map_from_entries(F.collect_list(F.struct("basic_category", "share"))).alias("shares"))
-        .select("area_id", "places", F.transform(categories, lambda name: F.zeroifnull(F.col("shares")[name])).alias("mix"))
+        .withColumn("mix", F.transform(categories, lambda name: F.zeroifnull(F.col("shares")[name])))
+        .drop("shares")
     )
     typed = _cluster(materialize(mixes), types) if measured["categories"] else mixes.withColumn("type_id", F.lit(0))
     by_category = typed.withColumn("basic_category", categories).select(

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.sources.scratch import materialize_measured
+from placeweave.scratch import materialize_measured
 from placeweave.sources.store import StoredTable
 
 logger = logging.getLogger(__name__)

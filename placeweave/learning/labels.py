@@ -38,7 +38,10 @@ def learn_rules(examples: DataFrame, clues: Column, doubt: float) -> DataFrame:
         .groupBy("clue", "actual")
         .count()
         .groupBy("clue")
-        .agg(F.expr("min(struct(-count, actual)).actual AS label"), (F.max("count") / (F.sum("count") + doubt)).alias("score"))
+        .agg(
+            F.expr("min(struct(-count, actual)).actual AS label"),
+            (F.max("count") / (F.sum("count") + doubt)).alias("score"),
+        )
     )
 
 

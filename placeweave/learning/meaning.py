@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.text import word_list
 from placeweave.operators.ranking import top_k
-from placeweave.sources.scratch import materialize
+from placeweave.scratch import materialize
 
 # A word needs this many categorized places to get a sense, and counts as less telling the closer it is to that.
 MIN_WORD_PLACES = 5
@@ -20,7 +20,7 @@ MIN_CATEGORY_SHARE = 0.15
 
 
 def word_senses(places: DataFrame) -> DataFrame:
-    """Per ``word``: how ``telling`` it is, its ``vector`` of categories and weights, and a hash of that as ``sense``."""
+    """Per ``word``: how ``telling`` it is, its ``vector`` of category weights, and a hash of that as ``sense``."""
     text = F.concat_ws(" ", "name", "basic_category")
     uses = places.select(F.explode(word_list(text)).alias("word"), F.col("basic_category").alias("dimension"))
     per_word = Window.partitionBy("word")

@@ -11,11 +11,13 @@ from placeweave.functions.outlines import measures, simplified
 from placeweave.functions.points import located
 from placeweave.kernels.tiling import MAX_OUTLINES
 from placeweave.operators.containment import Outline, covered, covering, on_boundary
-from placeweave.operators.sizing import spread
-from placeweave.sources.scratch import materialize
+from placeweave.scratch import materialize
+from placeweave.sizing import spread
 
 
-def place_area_pairs(places: DataFrame, areas: DataFrame, outline: Outline = Outline(), *keep: str) -> DataFrame:
+def place_area_pairs(
+    places: DataFrame, areas: DataFrame, outline: Outline = Outline(), keep: Sequence[str] = ()
+) -> DataFrame:
     """``place_id`` and ``area_id`` of every match, and the columns of the area named in ``keep``."""
     points = located(places).selectExpr("id AS place_id", "lon", "lat")
     pairs = covering(points, areas.selectExpr("id AS area_id", "geometry", *keep), [outline])
@@ -82,7 +84,9 @@ def _sweep(points: DataFrame, areas: DataFrame, tolerances: Sequence[float]) ->
     )
 
 
-def _per_area(points: DataFrame, areas: DataFrame, outlines: Sequence[Outline], counts: Mapping[str, Column]) -> DataFrame:
+def _per_area(
+    points: DataFrame, areas: DataFrame, outlines: Sequence[Outline], counts: Mapping[str, Column]
+) -> DataFrame:
     """Aggregate the matches of every area; those without any get zeros."""
     areas = areas.withColumnRenamed("id", "area_id")
     found = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.outlines import buffered, measures, simplified, simplified_keeping_topology
 from placeweave.operators.containment import Outline
-from placeweave.operators.sizing import spread
+from placeweave.sizing import spread
 
 # Degrees, for simplifying and for growing; about a kilometre.
 TOLERANCE = 0.01
@@ -53,7 +53,8 @@ def grow(areas: DataFrame, distance: float = TOLERANCE) -> DataFrame:
     """Each outline grown by ``distance``, with the exact envelope of that growth."""
     grown = spread(areas, "id").select("id", buffered("geometry", distance).alias("geometry"), measures().alias("size"))
     outwards = {"xmin": -distance, "xmax": distance, "ymin": -distance, "ymax": distance}
-    return grown.select("id", "geometry", *((F.col("size")[side] + step).alias(side) for side, step in outwards.items()))
+    envelope = ((F.col("size")[side] + step).alias(side) for side, step in outwards.items())
+    return grown.select("id", "geometry", *envelope)
 
 
 def _reshaped(areas: DataFrame, shape: Column) -> DataFrame:

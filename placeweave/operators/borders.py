@@ -13,8 +13,8 @@ from placeweave.functions.points import located
 from placeweave.operators.boxes import overlapping_boxes
 from placeweave.operators.containment import covering
 from placeweave.operators.nearest import nearest
-from placeweave.operators.sizing import splittable, spread
-from placeweave.sources.scratch import materialize
+from placeweave.scratch import materialize
+from placeweave.sizing import splittable, spread
 
 _RUN_LEVELS = range(2, 6)
 
@@ -40,8 +40,11 @@ def neighbours(areas: DataFrame) -> DataFrame:
     )
     vertices = areas.select("id", "subtype", shells().alias("shells")).select("id", "subtype", F.inline("shells"))
     nested = covering(vertices, areas.withColumnRenamed("id", "other_id"), on=["subtype"])
-    pairs = touching.unionByName(nested.where("id != other_id").select(touching.columns))
-    return pairs.selectExpr("least(id, other_id) AS area_id", "greatest(id, other_id) AS neighbour_id", "subtype").distinct()
+    return (
+        touching.union(nested.where("id != other_id").select(touching.columns))
+        .selectExpr("least(id, other_id) AS area_id", "greatest(id, other_id) AS neighbour_id", "subtype")
+        .distinct()
+    )
 
 
 def offshore(places: DataFrame, areas: DataFrame) -> DataFrame:

@@ -9,10 +9,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from placeweave.functions import planar
-from placeweave.functions.tiles import each_level, index_of, key, level_for, tile_at, with_box_tiles, with_point_tiles
+from placeweave.functions.tiles import (
+    each_index,
+    each_level,
+    index_of,
+    key,
+    level_for,
+    tile_at,
+    with_box_tiles,
+    with_point_tiles,
+)
 
 _LANE_LEVELS = range(1, 8)
 _STRETCH_LEVEL = 3
+_WINDOW_SIDES = """stack(4,
+    'west', 0, window.xmin, window.xmin, window.ymin, window.ymax,
+    'east', 0, window.xmax, window.xmax, window.ymin, window.ymax,
+    'south', 1, window.ymin, window.ymin, window.xmin, window.xmax,
+    'north', 1, window.ymax, window.ymax, window.xmin, window.xmax
+) AS (side, axis, low, high, start, stop)"""
+_BOX_SPANS = """stack(2,
+    0, box.xmin, box.xmax, box.ymin, box.ymax,
+    1, box.ymin, box.ymax, box.xmin, box.xmax
+) AS (axis, low, high, start, stop)"""
 
 
 def box_tiles(boxes: DataFrame, levels: Sequence[int]) -> DataFrame:
@@ -52,34 +71,29 @@ def straddling(windows: DataFrame, boxes: DataFrame) -> DataFrame:
     Such a box is cut by a side of the window. Sides and boxes therefore meet in lanes, which are single tile
     columns or rows divided into stretches, and the boxes in a window's interior are never looked at.
     """
-
-    def in_lanes(rows: DataFrame, lanes: str) -> DataFrame:
-        stretches = f"sequence({index_of('start', _STRETCH_LEVEL)}, {index_of('stop', _STRETCH_LEVEL)})"
-        spread_out = rows.selectExpr("*", f"explode({lanes}) AS lane").selectExpr("*", f"explode({stretches}) AS stretch")
-        return spread_out.selectExpr("* EXCEPT (level, lane, stop)", f"{key('level', 'lane', 'axis')} AS lane")
-
-    sides = windows.selectExpr(
-        "*",
-        """stack(4, 0, 0, window.xmin, window.ymin, window.ymax, 1, 0, window.xmax, window.ymin, window.ymax,
-            2, 1, window.ymin, window.xmin, window.xmax, 3, 1, window.ymax, window.xmin, window.xmax)
-            AS (side, axis, at, start, stop)""",
-    ).selectExpr("*", f"{each_level(_LANE_LEVELS)} AS level")
-    spans = boxes.selectExpr(
-        "*",
-        """stack(2, 0, box.xmin, box.xmax, box.ymin, box.ymax, 1, box.ymin, box.ymax, box.xmin, box.xmax)
-            AS (axis, low, high, start, stop)""",
-    ).selectExpr("*", f"{level_for('high - low', _LANE_LEVELS, 2)} AS level")
-    first_cutting_side = """CASE WHEN box.xmin < window.xmin THEN 0 WHEN box.xmax > window.xmax THEN 1
-        WHEN box.ymin < window.ymin THEN 2 WHEN box.ymax > window.ymax THEN 3 END"""
+    sides = windows.selectExpr("*", _WINDOW_SIDES).selectExpr("*", f"{each_level(_LANE_LEVELS)} AS level")
+    spans = boxes.selectExpr("*", _BOX_SPANS).selectExpr("*", f"{level_for('high - low', _LANE_LEVELS, 2)} AS level")
+    # A pair counts once: for the first side that cuts the box, in the first stretch that the two share.
+    first_cutting_side = """CASE WHEN box.xmin < window.xmin THEN 'west' WHEN box.xmax > window.xmax THEN 'east'
+        WHEN box.ymin < window.ymin THEN 'south' WHEN box.ymax > window.ymax THEN 'north' END"""
     return (
-        in_lanes(sides, f"array({index_of('at', 'level')})")
+        _in_lanes(sides)
         .withColumnRenamed("start", "side_start")
-        .join(in_lanes(spans, f"sequence({index_of('low', 'level')}, {index_of('high', 'level')})"), ["lane", "stretch"])
+        .join(_in_lanes(spans), ["lane", "stretch"])
         .where(f"{planar.overlap('window', 'box')} AND side = {first_cutting_side}")
         .where(f"stretch = {index_of('greatest(side_start, start)', _STRETCH_LEVEL)}")
         .select(*windows.columns, *boxes.columns)
     )
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    """Repeat each row for the lanes from ``low`` to ``high`` and their stretches from ``start`` to ``stop``."""
+    return (
+        rows.selectExpr("*", f"{each_index('low', 'high', 'level')} AS lane")
+        .selectExpr("*", f"{each_index('start', 'stop', _STRETCH_LEVEL)} AS stretch")
+        .selectExpr("* EXCEPT (axis, level, lane, low, high, stop)", f"{key('level', 'lane', 'axis')} AS lane")
+    )
+
+
 def _own_level(box: str, levels: Sequence[int]) -> str:
     return level_for(f"greatest({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin)", levels)

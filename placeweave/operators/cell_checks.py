@@ -12,7 +12,7 @@ from placeweave.functions.outlines import edge_runs
 from placeweave.functions.points import point_hex, position_of, with_srid
 from placeweave.operators.clustering import RESOLUTIONS, adaptive_cells, leaf_counts, with_ancestors
 from placeweave.operators.history import next_release
-from placeweave.operators.sizing import lookup_table
+from placeweave.sizing import lookup_table
 
 
 def with_cell_ids(stored: DataFrame) -> DataFrame:
@@ -49,10 +49,8 @@ def places_in_cells(places: DataFrame, cells: DataFrame) -> DataFrame:
     was counted in, several, or none.
     """
     point = position_of(places)
-    indexed = places.select(
-        F.col("id").alias("place_id"), "geometry", point.alias("point"), cells_containing(point, RESOLUTIONS).alias("cells")
-    )
-    candidates = indexed.select("place_id", "geometry", "point.*", F.explode("cells").alias("cell"))
+    indexed = places.withColumns({"point": point, "cells": cells_containing(point, RESOLUTIONS)})
+    candidates = indexed.selectExpr("id AS place_id", "geometry", "point.*", "explode(cells) AS cell")
     return candidates.join(lookup_table(cells), "cell")
 
 
@@ -75,7 +73,9 @@ def boundary_mismatches(places: DataFrame, cells: DataFrame) -> DataFrame:
         .agg(F.any_value("edges").alias("edges"))
     )
     outside = suspects.where(f"NOT {planar.ring_covers('edges')}")
-    return outside.select(*cells.columns, "place_id", "center_lon", "center_lat", with_srid(point_hex()).alias("place_geom"))
+    return outside.select(
+        *cells.columns, "place_id", "center_lon", "center_lat", with_srid(point_hex()).alias("place_geom")
+    )
 
 
 def drift(archive: DataFrame, releases: Sequence[str], threshold: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placeweave.functions.cells import cell_at, centre, outline, resolution
 from placeweave.functions.outlines import measures, shells
 from placeweave.operators.containment import covering
-from placeweave.operators.sizing import spread
+from placeweave.sizing import spread
 
 # Every resolution-0 cell, pentagons included, holds a circle of this many degrees around its centre.
 _LEAST_INRADIUS = 6.5

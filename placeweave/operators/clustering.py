@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeweave.functions.cells import ancestor, cell_at, child_of, digit, resolution, resolution_of
+from placeweave.functions.cells import ancestor, cell_at, child_sql, digit, resolution, resolution_sql
 from placeweave.functions.evaluation import computed_once
 from placeweave.functions.points import position_of
 from placeweave.operators.ranking import top_k
-from placeweave.sources.scratch import materialize
+from placeweave.scratch import materialize
 
 LEAF_RES = 10
 RESOLUTIONS = range(1, LEAF_RES + 1)
@@ -179,7 +179,7 @@ def with_ancestors(cells: DataFrame) -> DataFrame:
 
 def _children() -> str:
     described = (
-        f"""struct({child_of("parent", which)} AS cell, {resolution_of("parent")} + 1 AS res,
+        f"""struct({child_sql("parent", which)} AS cell, {resolution_sql("parent")} + 1 AS res,
             children[{which}] AS place_count)"""
         for which in DIGITS
     )
@@ -187,7 +187,7 @@ def _children() -> str:
 
 
 def _is_split(threshold: int | str) -> str:
-    return f"({resolution_of('parent')} = 0 OR {_TOTAL} > {threshold})"
+    return f"({resolution_sql('parent')} = 0 OR {_TOTAL} > {threshold})"
 
 
 def _fits(cell: str, threshold: int | str) -> str:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.sources.scratch import materialize, materialize_counted
+from placeweave.scratch import materialize, materialize_counted
 
 # A task merges this many Arrow batches at a time, about two million edges.
 BATCHES_PER_MERGE = 200
@@ -22,7 +22,7 @@ BATCHES_PER_MERGE = 200
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the edges ``(a, b)`` with a ``component``, which is one of its nodes."""
     kind = edges.schema["a"].dataType.simpleString()
-    edges, labellings = _prioritized(edges, 0).distinct(), []
+    edges, labellings = _prioritized(edges.distinct(), 0), []
     for seed in count(1):
         seen = materialize(edges.mapInArrow(_merge_locally, f"node {kind}, root {kind}"))
         labels = seen.groupBy("node").agg(F.min("root").alias("component"))

@@ -35,8 +35,11 @@ def count_faults(rows: DataFrame, key: str, faults: Mapping[str, Column], by: Se
         "repeated_ids": f"if(`{key}` IS NULL, 0, copies - 1)",
         **{name: name for name in faults},
     }
-    counted = per_key.groupBy(*by).agg(*(F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in totals.items()))
-    return counted.withColumn("loadable", F.expr(" + ".join(["null_ids", "repeated_ids", *faults]) + " = 0"))
+    return (
+        per_key.groupBy(*by)
+        .agg(*(F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in totals.items()))
+        .withColumn("loadable", F.expr(" + ".join(["null_ids", "repeated_ids", *faults])) == 0)
+    )
 
 
 def enforce(rows: DataFrame, table: str, key: str, faults: Mapping[str, Column]) -> int:
@@ -44,5 +47,6 @@ def enforce(rows: DataFrame, table: str, key: str, faults: Mapping[str, Column])
     counts = count_faults(rows, key, faults).first().asDict()
     loadable, row_count = counts.pop("loadable"), counts.pop("row_count")
     if not loadable:
-        raise ConstraintError(f"{table} cannot be loaded: " + ", ".join(f"{n} {rule}" for rule, n in counts.items() if n))
+        broken = ", ".join(f"{count} {rule}" for rule, count in counts.items() if count)
+        raise ConstraintError(f"{table} cannot be loaded: {broken}")
     return row_count

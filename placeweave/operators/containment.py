@@ -18,8 +18,8 @@ from placeweave.functions.points import located
 from placeweave.functions.tiles import level_of, pixel_of, tile_box, with_point_tiles
 from placeweave.kernels.tiling import BANDS, MAX_OUTLINES, OUTLINE_LEVELS, PIXELS, UNDECIDED, cut, locate
 from placeweave.kernels.wkb import chunks, decode_outlines
-from placeweave.operators.sizing import estimated_bytes, hint_by_size, spread, total_bytes
-from placeweave.sources.scratch import materialize_measured
+from placeweave.scratch import materialize_measured
+from placeweave.sizing import estimated_bytes, hint_by_size, spread, total_bytes
 
 EDGES_PER_TILE = 128
 # Fewer points than this are shuffled outright, which is cheaper than storing and measuring the tiles.
@@ -70,7 +70,9 @@ def covering(
 class OutlineIndex:
     """The tiles of some areas, stored once for large or repeated joins."""
 
-    def __init__(self, areas: DataFrame, outlines: Sequence[Outline] = (Outline(),), carry: Sequence[str] | None = None):
+    def __init__(
+        self, areas: DataFrame, outlines: Sequence[Outline] = (Outline(),), carry: Sequence[str] | None = None
+    ):
         tiles, square = outline_tiles(areas, outlines, carry), tile_box("tile")
         tiles, measured = materialize_measured(
             tiles,

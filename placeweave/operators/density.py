@@ -7,19 +7,19 @@ Places at one position are one *spot*, and spots are compared one by one only wh
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions import planar
 from placeweave.functions.cells import adjacent, cell_at
 from placeweave.functions.points import located, position_of
 from placeweave.operators.components import connected_components
-from placeweave.operators.proximity import in_own_square, in_squares_around
-from placeweave.operators.sizing import splittable
-from placeweave.sources.scratch import materialize, materialize_measured
+from placeweave.operators.proximity import in_own_square, in_squares_around, square_key
+from placeweave.scratch import materialize, materialize_measured
+from placeweave.sizing import splittable
 
 # Squares with more spots than this are linked to each other through boxes around their spots.
-SPOTS_PER_SQUARE = 64
+SPOTS_PER_SQUARE = 128
 # The side of a square as a share of the radius; just under one over the square root of two.
 _SQUARE_SIDE = 0.7
 # Each step cuts boxes 4 by 4. After this many they are narrower than the precision of a coordinate.
@@ -33,19 +33,15 @@ def density_clusters(places: DataFrame, radius: float, min_places: int) -> DataF
     A border place near several clusters takes the smallest id.
     """
     positions = located(places).select("id", "lon", "lat")
-    spots = positions.groupBy("lon", "lat").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    spots = materialize(spots.withColumn("square", F.expr(_square(radius * _SQUARE_SIDE, 0))))
-    cores, others = _cores(spots, radius, min_places)
-
-    few = F.coalesce("crowd", F.lit(0)) <= SPOTS_PER_SQUARE
-    links = _near(cores.where(few), cores.select("lon", "lat", "square"), radius).selectExpr("square AS a", "other.square AS b")
-    links = links.union(_links_between_crowds(cores.where(~few), radius))
-    labels = connected_components(links.selectExpr(f"{_packed('a')} AS a", f"{_packed('b')} AS b"))
-    cores = materialize(cores.join(labels, F.expr(f"node = {_packed('square')}")).select(*_SPOT, "component"))
-    cores = cores.join(splittable(cores.groupBy("component").agg(F.min("first_id").alias("cluster_id"))), "component")
-
+    spots = materialize(
+        positions.groupBy("lon", "lat")
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("square", F.expr(square_key(*_column_and_row(radius))))
+    )
+    cores, others = _find_cores(spots, radius, min_places)
+    cores = _name_clusters(cores, radius)
     attached = (
-        _near(others, cores.select("lon", "lat", "cluster_id"), radius)
+        _near(others, cores, radius)
         .select(*_SPOT, "other.cluster_id")
         .unionByName(others, allowMissingColumns=True)
         .groupBy(*_SPOT)
@@ -59,28 +55,50 @@ def density_clusters(places: DataFrame, radius: float, min_places: int) -> DataF
 
 def dense_regions(places: DataFrame, res: int, min_places: int) -> DataFrame:
     """The cells with at least ``min_places``, joined into regions along shared sides."""
-    cells = places.select(cell_at(position_of(places), res).alias("cell")).where("cell IS NOT NULL")
-    dense = materialize(cells.groupBy("cell").agg(F.count("*").alias("place_count")).where(f"place_count >= {min_places}"))
-    around = dense.select(F.col("cell").alias("a"), F.array_append(adjacent("cell", res), F.col("cell")).alias("cells"))
-    links = around.selectExpr("a", "explode(cells) AS b").join(dense.selectExpr("cell AS b"), "b", "left_semi")
+    dense = materialize(
+        places.select(cell_at(position_of(places), res).alias("cell"))
+        .groupBy("cell")
+        .agg(F.count("*").alias("place_count"))
+        .where(f"cell IS NOT NULL AND place_count >= {min_places}")
+    )
+    links = (
+        dense.withColumn("around", adjacent("cell", res))
+        .selectExpr("cell AS a", "explode(array_append(around, cell)) AS b")
+        .join(dense.selectExpr("cell AS b"), "b", "left_semi")
+    )
     labelled = dense.join(connected_components(links).withColumnRenamed("node", "cell"), "cell")
     regions = labelled.groupBy("component").agg(
-        F.min("cell").alias("region_id"), F.count("*").alias("region_cells"), F.sum("place_count").alias("region_places")
+        F.min("cell").alias("region_id"),
+        F.count("*").alias("region_cells"),
+        F.sum("place_count").alias("region_places"),
     )
     return labelled.join(splittable(regions), "component").drop("component")
 
 
-def _cores(spots: DataFrame, radius: float, min_places: int) -> tuple[DataFrame, DataFrame]:
+def _find_cores(spots: DataFrame, radius: float, min_places: int) -> tuple[DataFrame, DataFrame]:
     """The core spots and the others. ``crowd`` is the number of spots in a square that is full by itself."""
     squares = spots.groupBy("square").agg(F.count("*").alias("crowd"), F.sum("copies").alias("places"))
-    marked = spots.join(splittable(squares.where(F.col("places") >= min_places).drop("places")), "square", "left")
+    full = materialize(squares.where(F.col("places") >= min_places).drop("places"))
     thin = materialize(
-        _near(marked.where("crowd IS NULL"), spots.select("lon", "lat", "copies"), radius)
-        .groupBy(*marked.columns)
+        _near(spots.join(full, "square", "left_anti"), spots.select("lon", "lat", "copies"), radius)
+        .groupBy(*spots.columns)
         .agg((F.sum("other.copies") >= min_places).alias("is_core"))
     )
-    cores = marked.where("crowd IS NOT NULL").unionByName(thin.where("is_core").drop("is_core"))
-    return materialize(cores), thin.where("NOT is_core").select(*_SPOT)
+    cores = spots.join(full, "square").unionByName(thin.where("is_core"), allowMissingColumns=True)
+    return cores, thin.where("NOT is_core").select(*_SPOT)
+
+
+def _name_clusters(cores: DataFrame, radius: float) -> DataFrame:
+    """The position and ``cluster_id`` of every core spot."""
+    is_crowded = F.expr(f"(crowd > {SPOTS_PER_SQUARE}) IS TRUE")
+    cores, measured = materialize_measured(cores, crowded=F.count_if(is_crowded))
+    near = _near(cores.where(~is_crowded), cores.select("lon", "lat", "square"), radius)
+    links = near.selectExpr("square AS a", "other.square AS b")
+    if measured["crowded"]:
+        links = links.union(_links_between_crowds(cores.where(is_crowded), radius))
+    cores = cores.join(connected_components(links).withColumnRenamed("node", "square"), "square")
+    names = cores.groupBy("component").agg(F.min("first_id").alias("cluster_id"))
+    return materialize(cores.join(splittable(names), "component").select("lon", "lat", "cluster_id"))
 
 
 def _near(probes: DataFrame, others: DataFrame, radius: float) -> DataFrame:
@@ -90,44 +108,45 @@ def _near(probes: DataFrame, others: DataFrame, radius: float) -> DataFrame:
     return pairs.where(f"{planar.distance('struct(lon, lat)', 'other')} <= {radius!r}D")
 
 
-def _links_between_crowds(points: DataFrame, radius: float) -> DataFrame:
-    """The pairs of squares that hold two near points, found without pairing the points.
+def _links_between_crowds(spots: DataFrame, radius: float) -> DataFrame:
+    """The pairs of squares that hold two near spots, found without pairing the spots.
 
     Two boxes are linked if a sample from each is near, and dismissed if their gap is too wide. Only the pairs
     in between are cut into smaller boxes and looked at again.
     """
-    side = radius * _SQUARE_SIDE
-    steps = ", ".join(f"struct({x} AS x, {y} AS y)" for x in range(3) for y in range(-2, 3) if (x, y) >= (0, 0))
+    steps = ", ".join(square_key(f"{x}L", f"{y}L") for x in range(3) for y in range(-2, 3) if (x, y) >= (0, 0))
     undecided = (
-        points.selectExpr("square AS a")
+        spots.selectExpr("square AS a")
         .distinct()
-        .selectExpr("a", f"inline(array({steps}))")
-        .selectExpr("a", "struct(a.x + x AS x, a.y + y AS y) AS b")
-        .selectExpr("a", "b", "a AS a_part", "b AS b_part")
+        .selectExpr("a", f"explode(array({steps})) AS step")
+        .selectExpr("a", "a + step AS b", "a AS a_whole", "a + step AS b_whole")
     )
+    is_linked = F.expr(f"bool_or({planar.distance('a_sample', 'b_sample')} <= {radius!r}D) AS is_linked")
     links = []
     for depth in range(1, _REFINEMENTS + 1):
-        parts = points.groupBy(F.expr(_square(side, depth - 1)), F.expr(_square(side, depth))).agg(
+        parts = spots.groupBy(_part(radius, depth - 1), _part(radius, depth)).agg(
             F.expr(planar.box_of_points()), F.expr("struct(min(lon) AS lon, min_by(lat, lon) AS lat)")
         )
-        pairs = undecided.withColumnsRenamed({"a_part": "a_whole", "b_part": "b_whole"})
-        for end in "ab":
-            pairs = pairs.join(parts.toDF(f"{end}_whole", f"{end}_part", f"{end}_box", f"{end}_sample"), f"{end}_whole")
-        pairs = pairs.where(f"{planar.gap('a_box', 'b_box')} <= {radius!r}D")
-        near = F.expr(f"bool_or({planar.distance('a_sample', 'b_sample')} <= {radius!r}D) AS is_linked")
-        verdicts, measured = materialize_measured(pairs.groupBy("a", "b").agg(near), open=F.expr("count_if(NOT is_linked)"))
+        pairs = (
+            undecided.join(parts.toDF("a_whole", "a_part", "a_box", "a_sample"), "a_whole")
+            .join(parts.toDF("b_whole", "b_part", "b_box", "b_sample"), "b_whole")
+            .where(f"{planar.gap('a_box', 'b_box')} <= {radius!r}D")
+        )
+        verdicts, measured = materialize_measured(
+            pairs.groupBy("a", "b").agg(is_linked), still_open=F.expr("count_if(NOT is_linked)")
+        )
         links.append(verdicts.where("is_linked").select("a", "b"))
-        if not measured["open"]:
+        if not measured["still_open"]:
             break
         still_open = pairs.join(verdicts.where("NOT is_linked"), ["a", "b"], "left_semi")
-        undecided = materialize(still_open.select("a", "b", "a_part", "b_part"))
+        undecided = materialize(still_open.selectExpr("a", "b", "a_part AS a_whole", "b_part AS b_whole"))
     return reduce(DataFrame.union, links)
 
 
-def _square(side: float, depth: int) -> str:
-    x, y = (f"floor({axis} / {side!r}D * {4**depth}D)" for axis in ("lon", "lat"))
-    return f"struct({x} AS x, {y} AS y)"
+def _column_and_row(radius: float, depth: int = 0) -> list[str]:
+    return [f"floor({axis} / {radius * _SQUARE_SIDE!r}D * {4**depth}D)" for axis in ("lon", "lat")]
 
 
-def _packed(square: str) -> str:
-    return f"(shiftleft({square}.x, 32) + {square}.y)"
+def _part(radius: float, depth: int) -> Column:
+    """Which part of its square a spot lies in after that many refinements."""
+    return F.expr(f"struct({', '.join(_column_and_row(radius, depth))})" if depth else "square")

@@ -17,8 +17,8 @@ from placeweave.operators.components import connected_components
 from placeweave.operators.proximity import in_own_square, in_squares_around
 from placeweave.operators.ranking import TRUST_ORDER
 from placeweave.operators.similarity import SKETCH, similar_nearby, with_sketch
-from placeweave.operators.sizing import splittable, spread_if_narrow
-from placeweave.sources.scratch import materialize
+from placeweave.scratch import materialize
+from placeweave.sizing import splittable, spread_if_narrow
 
 MAX_DISTANCE = 0.001
 MIN_SIMILARITY = 0.6
@@ -35,7 +35,10 @@ class _Links(NamedTuple):
 def best_matches(places: DataFrame, max_distance: float = MAX_DISTANCE, min_score: float = MIN_SIMILARITY) -> DataFrame:
     """For each place with a match: how many it has, and the most similar one; ties go to the smaller id."""
     members, _, pairs = _link(places, max_distance, min_score)
-    both_ways = "stack(2, probe_id, target_id, target_copies, target_id, probe_id, probe_copies) AS (listing, id, matches)"
+    both_ways = """stack(2,
+        probe_id, target_id, target_copies,
+        target_id, probe_id, probe_copies
+    ) AS (listing, id, matches)"""
     across = pairs.selectExpr(both_ways, "-similarity AS distance").selectExpr(
         "listing", "matches", "struct(distance, id) AS best"
     )

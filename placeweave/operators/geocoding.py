@@ -47,10 +47,15 @@ def category_rollup(places: DataFrame, areas: DataFrame) -> DataFrame:
     """Places per category in each region, country and the world, by the region area that covers them."""
     regions = areas.where("subtype = 'region'").selectExpr("struct(id, country, region) AS area", "geometry")
     points = with_position(places).select("id", "basic_category", "lon", "lat")
-    finest = _per_place(points, regions, F.min("area").alias("area")).groupBy("area.country", "area.region", "basic_category")
-    levels = "stack(3, 'region', country, region, 'country', country, NULL, 'world', NULL, NULL) AS (level, country, region)"
+    levels = """stack(3,
+        'region', country, region,
+        'country', country, NULL,
+        'world', NULL, NULL
+    ) AS (level, country, region)"""
     return (
-        finest.count()
+        _per_place(points, regions, F.min("area").alias("area"))
+        .groupBy("area.country", "area.region", "basic_category")
+        .count()
         .selectExpr(levels, "basic_category", "count")
         .groupBy("level", "country", "region", "basic_category")
         .agg(F.sum("count").alias("places"))
@@ -78,7 +83,8 @@ def top_categories(places: DataFrame, areas: DataFrame, k: int) -> DataFrame:
     return (
         top_k(counts, ["area_id"], [F.desc("places"), "basic_category"], k, "category_rank")
         .join(worldwide, "basic_category")
-        .selectExpr("area_id", "category_rank", "admin_level", "basic_category", "places", "share / world_share AS lift")
+        .withColumn("lift", F.col("share") / F.col("world_share"))
+        .select("area_id", "category_rank", "admin_level", "basic_category", "places", "lift")
     )
 
 

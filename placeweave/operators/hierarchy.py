@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.outlines import shell_vertices
 from placeweave.operators.containment import covering
-from placeweave.operators.sizing import splittable, spread
-from placeweave.sources.scratch import materialize, materialize_measured
+from placeweave.scratch import materialize, materialize_measured
+from placeweave.sizing import splittable, spread
 
 
 def ancestry(areas: DataFrame) -> DataFrame:
@@ -33,17 +33,18 @@ def ancestry(areas: DataFrame) -> DataFrame:
 
 def completeness(areas: DataFrame) -> DataFrame:
     """Per country and subtype: the areas without a parent, their own parent, with an unknown one, or linked."""
-    parents = areas.selectExpr("division_id AS parent_division_id", "country")
+    parents = areas.selectExpr("division_id AS parent_division_id", "true AS is_known").distinct()
+    parent_countries = areas.selectExpr("division_id AS parent_division_id", "country", "true AS is_home").distinct()
     children = areas.groupBy(
         "country", "subtype", "parent_division_id", F.expr("parent_division_id <=> division_id AS is_own")
     ).count()
     status = """CASE WHEN parent_division_id IS NULL THEN 'no_parent' WHEN is_own THEN 'own_parent'
         WHEN is_known THEN 'linked' ELSE 'unknown_parent' END"""
     conditions = {name: f"status = '{name}'" for name in ("no_parent", "own_parent", "unknown_parent", "linked")}
-    conditions["foreign_parent"] = "status = 'linked' AND country IS NOT NULL AND shares_country IS NULL"
+    conditions["foreign_parent"] = "status = 'linked' AND country IS NOT NULL AND is_home IS NULL"
     return (
-        children.join(parents.selectExpr("parent_division_id", "true AS is_known").distinct(), "parent_division_id", "left")
-        .join(parents.selectExpr("*", "true AS shares_country").distinct(), ["parent_division_id", "country"], "left")
+        children.join(parents, "parent_division_id", "left")
+        .join(parent_countries, ["parent_division_id", "country"], "left")
         .withColumn("status", F.expr(status))
         .groupBy("country", "subtype")
         .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.operators.ranking import TRUST_ORDER
-from placeweave.operators.sizing import splittable
+from placeweave.sizing import splittable
 
 
 def place_lookups(places: DataFrame, searches: DataFrame) -> DataFrame:

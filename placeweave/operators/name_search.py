@@ -17,9 +17,9 @@ from placeweave.functions.tiles import with_point_tiles
 from placeweave.operators.boxes import box_tiles
 from placeweave.operators.ranking import top_k
 from placeweave.operators.similarity import similar_everywhere, similar_nearby, with_sketch
-from placeweave.operators.sizing import spread_if_narrow
 from placeweave.operators.windows import search_windows
-from placeweave.sources.scratch import materialize
+from placeweave.scratch import materialize
+from placeweave.sizing import spread_if_narrow
 
 MIN_SIMILARITY = 0.3
 PATTERNS_PER_SCAN = 256

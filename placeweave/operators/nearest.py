@@ -11,8 +11,8 @@ from placeweave.functions.tiles import FINEST_LEVEL, with_box_tiles, with_point_
 from placeweave.kernels.tiling import WORLD, side
 from placeweave.operators.boxes import points_in_boxes
 from placeweave.operators.ranking import top_k
-from placeweave.operators.sizing import splittable
-from placeweave.sources.scratch import materialize
+from placeweave.scratch import materialize
+from placeweave.sizing import splittable
 
 
 def nearest(

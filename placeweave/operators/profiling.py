@@ -62,12 +62,11 @@ def subtype_distribution(areas: DataFrame) -> DataFrame:
 
 def source_attribution(features: DataFrame) -> DataFrame:
     """Per ``theme`` and dataset: how often the JSON in ``sources`` names it at all, first, and alone."""
-    named = features.selectExpr(
-        "theme", "explode(array(from_json(sources, 'array<struct<dataset string>>').dataset)) AS datasets"
-    )
+    datasets = F.from_json("sources", "array<struct<dataset string>>")["dataset"]
+    named = features.select("theme", datasets.alias("datasets"))
     return (
         named.selectExpr("*", "size(array_except(datasets, array(string(NULL)))) AS different")
-        .selectExpr("*", "posexplode(datasets) AS (position, dataset)")
+        .selectExpr("*", "posexplode_outer(datasets) AS (position, dataset)")
         .where("dataset IS NOT NULL")
         .withColumn("is_first_mention", F.expr("array_position(datasets, dataset) = position + 1"))
         .groupBy("theme", "dataset")
@@ -83,5 +82,6 @@ def source_attribution(features: DataFrame) -> DataFrame:
 def faulty_boxes(features: DataFrame) -> DataFrame:
     """The features whose declared ``bbox`` is missing or fails to enclose their actual extent, with the ``problem``."""
     missing = " OR ".join(f"bbox.{side} IS NULL OR isnan(bbox.{side})" for side in BOX)
-    problem = f"CASE WHEN {missing} THEN 'missing' WHEN NOT {planar.encloses('bbox', planar.box())} THEN 'not_enclosing' END"
+    enclosing = planar.encloses("bbox", planar.box())
+    problem = f"CASE WHEN {missing} THEN 'missing' WHEN NOT {enclosing} THEN 'not_enclosing' END"
     return features.withColumn("problem", F.expr(problem)).where("problem IS NOT NULL")

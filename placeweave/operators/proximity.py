@@ -7,23 +7,24 @@ other under the four that its circle can reach, so every near pair shares exactl
 from pyspark.sql import DataFrame
 
 
+def square_key(column: str, row: str) -> str:
+    return f"(shiftleft({column}, 32) + {row})"
+
+
 def in_own_square(rows: DataFrame, point: str, radius: float) -> DataFrame:
     """Add the ``tile`` that holds the struct column ``point``."""
     x, y = _in_squares(point, radius)
-    return rows.selectExpr("*", f"{_key(f'floor({x})', f'floor({y})')} AS tile")
+    return rows.selectExpr("*", f"{square_key(f'floor({x})', f'floor({y})')} AS tile")
 
 
 def in_squares_around(rows: DataFrame, point: str, radius: float) -> DataFrame:
     """Repeat each row for every ``tile`` that can hold a point within ``radius`` of its ``point``."""
     x, y = _in_squares(point, radius)
-    keys = (_key(f"floor({x} - 0.5D) + {east}", f"floor({y} - 0.5D) + {north}") for east in (0, 1) for north in (0, 1))
+    west, south = f"floor({x} - 0.5D)", f"floor({y} - 0.5D)"
+    keys = (square_key(f"{west} + {right}", f"{south} + {up}") for right in (0, 1) for up in (0, 1))
     return rows.selectExpr("*", f"explode(array({', '.join(keys)})) AS tile")
 
 
 def _in_squares(point: str, radius: float) -> tuple[str, str]:
     width = 2.001 * radius
     return f"{point}.lon / {width!r}D", f"{point}.lat / {width!r}D"
-
-
-def _key(column: str, row: str) -> str:
-    return f"(shiftleft({column}, 32) + {row})"

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.evaluation import computed_once
 from placeweave.functions.text import jaccard, trigrams
-from placeweave.operators.sizing import splittable
-from placeweave.sources.scratch import materialize, materialize_counted
+from placeweave.scratch import materialize, materialize_counted
+from placeweave.sizing import splittable
 
 # The rows of a tile are compared directly only if one of the two sides has at most this many there.
 ROWS_PER_TILE = 1024
@@ -86,7 +86,8 @@ def similar_nearby(
 
 
 def _sizes_allow(min_score: float) -> Column:
-    return F.expr("least(probe_size, target_size)") >= F.expr("greatest(probe_size, target_size)") * min_score - _ROUNDING
+    sizes = ("probe_size", "target_size")
+    return F.least(*sizes) >= F.greatest(*sizes) * min_score - _ROUNDING
 
 
 def _sketches_allow(min_score: float) -> Column:

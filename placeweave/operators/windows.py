@@ -15,8 +15,8 @@ from placeweave.functions.points import located
 from placeweave.functions.tiles import FINEST_LEVEL, ancestor_of, level_of, with_box_tiles, with_point_tiles
 from placeweave.operators.boxes import straddling
 from placeweave.operators.ranking import TRUST_ORDER
-from placeweave.operators.sizing import lookup_table
-from placeweave.sources.scratch import materialize
+from placeweave.scratch import materialize
+from placeweave.sizing import lookup_table
 
 # A tile with more positions than this is looked at through its children.
 POSITIONS_PER_TILE = 512
@@ -93,6 +93,6 @@ def window_shares(points: DataFrame, windows: DataFrame, merges: Mapping[str, Ca
 
 def _in_uncrowded_tile(positions: DataFrame, crowded: DataFrame) -> DataFrame:
     """Add the coarsest ``tile`` of each position that is not crowded."""
-    opened = crowded.withColumnRenamed("tile", "parent")
-    inner = with_point_tiles(positions, _LEVELS[1:]).join(opened, F.expr(f"parent = {ancestor_of('tile')}"), "left_semi")
+    is_parent = F.col("parent") == F.expr(ancestor_of("tile"))
+    inner = with_point_tiles(positions, _LEVELS[1:]).join(crowded.toDF("parent"), is_parent, "left_semi")
     return with_point_tiles(positions, _LEVELS[:1]).union(inner).join(crowded, "tile", "left_anti")

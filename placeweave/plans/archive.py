@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from placeweave.functions.points import with_position
 from placeweave.operators.flatten import place_columns, storable
 from placeweave.operators.history import advance_versions, fold_versions
-from placeweave.operators.sizing import lookup_table
+from placeweave.scratch import materialize
+from placeweave.sizing import lookup_table
 from placeweave.sources.releases import PLACES, ReleaseStore
-from placeweave.sources.scratch import materialize
 from placeweave.sources.store import StoredTable
 
 HISTORY_COLUMNS = ("release_name", "id", "lon", "lat", "name", "primary_country", "basic_category", "confidence")

@@ -6,11 +6,11 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeweave.concurrency import run_together
 from placeweave.functions.cells import cell_text
 from placeweave.operators import cell_checks, cell_stats
 from placeweave.operators.clustering import adaptive_cells, leaf_counts
 from placeweave.operators.ranking import top_k
-from placeweave.plans.concurrency import run_together
 from placeweave.plans.warehouse import Warehouse
 from placeweave.sources.csv_files import csv_table, read_csv
 from placeweave.sources.store import StoredTable

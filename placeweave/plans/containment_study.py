@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from placeweave.operators.area_counts import outline_totals
 from placeweave.operators.area_shapes import SHAPES, largest_relations, named_outlines
+from placeweave.scratch import materialize
 from placeweave.sources.csv_files import csv_table, read_csv
-from placeweave.sources.scratch import materialize
 from placeweave.sources.store import StoredTable
 
 CASES = 200
 CASE_SCHEMA = "id string, osm_id string, class string, name string, points int, area double"
-RESULT_SCHEMA = ", ".join(["results_file string", f"area_{CASE_SCHEMA}", *(f"{shape}_total bigint" for shape in SHAPES)])
+RESULT_SCHEMA = """results_file string, area_id string, osm_id string, class string, name string, points int,
+    area double, exact_total bigint, simplified_buffered_total bigint, topology_total bigint,
+    topology_buffered_total bigint"""
 
 
 class ContainmentStudy:

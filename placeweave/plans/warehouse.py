@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeweave.functions.cells import ancestor_of
+from placeweave.functions.cells import ancestor_sql
 from placeweave.operators.area_shapes import with_measures
 from placeweave.operators.clustering import with_leaf
 from placeweave.sources.filesystem import Folder
@@ -37,6 +37,6 @@ class Warehouse:
             rows.transform(_DERIVED_COLUMNS.get(name, lambda same: same)).createOrReplaceTempView(f"`{name}`")
         self.spark.sql(
             "CREATE OR REPLACE TEMPORARY FUNCTION cell_parent(cell BIGINT, res INT) RETURNS BIGINT"
-            f" RETURN {ancestor_of('cell', 'res')}"
+            f" RETURN {ancestor_sql('cell', 'res')}"
         )
         return self.spark.sql(query, dict(parameters or {}))

@@ -7,7 +7,7 @@ from placeweave.operators import area_counts, area_shapes, borders, geocoding
 from placeweave.operators.containment import Outline
 from placeweave.operators.flatten import flatten_divisions, flatten_places
 from placeweave.plans.containment_study import ContainmentStudy
-from placeweave.sources.scratch import scratch_folder
+from placeweave.scratch import scratch_folder
 from placeweave.sources.store import StoredTable
 from placeweave.sources.tables import read_areas, read_places, read_table
 
@@ -107,7 +107,9 @@ def covers_topology_buffered(spark: SparkSession, data_dir: str) -> DataFrame:
 def simplify_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """For three tolerances, the vertices that each area keeps and the places it loses or gains."""
     sweep = area_counts.tolerance_sweep(read_places(spark, data_dir), read_areas(spark, data_dir), [0.001, 0.01, 0.1])
-    return sweep.selectExpr("area_id", "int(round(tolerance * 1000)) AS tolerance_milli", "* EXCEPT (area_id, tolerance)")
+    return sweep.selectExpr(
+        "area_id", "int(round(tolerance * 1000)) AS tolerance_milli", "* EXCEPT (area_id, tolerance)"
+    )
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,4 +152,5 @@ def _stored(rows: DataFrame, label: str) -> DataFrame:
 def _pairs_with_stored_outlines(spark: SparkSession, data_dir: str, margin: float) -> DataFrame:
     outlines = _stored(simplify_outlines_topology(spark, data_dir), "outlines")
     outlines = outlines.withColumnRenamed("points_after", "outline_points")
-    return area_counts.place_area_pairs(read_places(spark, data_dir), outlines, Outline(margin=margin), "outline_points")
+    places = read_places(spark, data_dir)
+    return area_counts.place_area_pairs(places, outlines, Outline(margin=margin), keep=["outline_points"])

@@ -8,7 +8,7 @@ from placeweave.operators import cell_checks, cell_shapes, cell_stats, clusterin
 from placeweave.operators.density import dense_regions
 from placeweave.operators.history import release_names
 from placeweave.plans.cluster_study import THRESHOLDS, ClusterStudy, build_clusterings
-from placeweave.sources.scratch import scratch_folder
+from placeweave.scratch import scratch_folder
 from placeweave.sources.store import StoredTable
 from placeweave.sources.tables import read_places, read_table
 
@@ -19,7 +19,7 @@ MAP_THRESHOLD = 200
 def index_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place's cell at resolutions 10, 5 and 1, and the ancestors of the finest, which can differ from them."""
     point = position()
-    indexed = read_places(spark, data_dir).select("id", point.alias("point"), cells_containing(point, [10, 5, 1]).alias("cells"))
+    indexed = read_places(spark, data_dir).withColumns({"point": point, "cells": cells_containing(point, [10, 5, 1])})
     rows = indexed.selectExpr("id", "point.*", "cells[0] AS cell_10", "cells[1] AS cell_5", "cells[2] AS cell_1")
     rows = rows.withColumns({f"parent_{res}": ancestor("cell_10", res) for res in (5, 1)})
     return _as_text(rows, "cell_10", "cell_5", "cell_1", "parent_5", "parent_1")

@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeweave.concurrency import run_together
 from placeweave.functions.outlines import little_endian
 from placeweave.functions.points import point_hex, with_position, with_srid
 from placeweave.operators.constraints import count_faults, point_faults
 from placeweave.operators.flatten import flatten_divisions, flatten_places
 from placeweave.operators.history import release_changes, release_names
-from placeweave.operators.sizing import spread_if_narrow
 from placeweave.plans.archive import VersionHistory, backfill
-from placeweave.plans.concurrency import run_together
 from placeweave.plans.current_places import CurrentPlaces
 from placeweave.plans.importer import THEMES, Theme, import_release, keeping
 from placeweave.plans.warehouse import Warehouse
+from placeweave.scratch import scratch_folder
+from placeweave.sizing import spread_if_narrow
 from placeweave.sources.csv_files import read_csv, write_csv
 from placeweave.sources.database import Database, embedded_database_url
 from placeweave.sources.layout import SpatialStore
 from placeweave.sources.releases import DIVISION_AREAS, PLACES, ReleaseStore, latest_listed_release
-from placeweave.sources.scratch import scratch_folder
 from placeweave.sources.tables import CURRENT_RELEASE, read_areas, read_places, read_table
 
 DIVISION_LINKS = Theme("division_links", DIVISION_AREAS, keeping("id", "geometry", "division_id", "parent_division_id"))

@@ -7,7 +7,7 @@ from placeweave.learning.area_types import area_types
 from placeweave.operators import density
 from placeweave.operators.flatten import flatten_places, place_columns
 from placeweave.plans.warehouse import Warehouse
-from placeweave.sources.scratch import scratch_folder
+from placeweave.scratch import scratch_folder
 from placeweave.sources.tables import read_areas, read_places
 
 
@@ -23,8 +23,8 @@ def predict_locality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence learned from sources and contact details, for the held-out places and those without one."""
-    scores = _models(spark).table("confidence_score")
-    return confidence.predict_confidence(read_places(spark, data_dir), scratch_folder(spark, "confidence-model"), scores)
+    model_path, scores = scratch_folder(spark, "confidence-model"), _models(spark).table("confidence_score")
+    return confidence.predict_confidence(read_places(spark, data_dir), model_path, scores)
 
 
 def locality_types(spark: SparkSession, data_dir: str) -> DataFrame:

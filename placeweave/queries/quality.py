@@ -7,7 +7,7 @@ from placeweave.functions.outlines import BOX, measures
 from placeweave.functions.points import located
 from placeweave.operators import duplicates, geocoding, hierarchy, name_stats, profiling
 from placeweave.operators.flatten import flatten_divisions, flatten_places, place_columns
-from placeweave.sources.scratch import scratch_folder
+from placeweave.scratch import scratch_folder
 from placeweave.sources.store import StoredTable
 from placeweave.sources.tables import read_all_releases, read_areas, read_places
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placeweave.learning.meaning import search_by_meaning, word_senses
 from placeweave.operators import lookups, name_search, nearest, windows
 from placeweave.operators.flatten import flatten_divisions, flatten_places
-from placeweave.sources.scratch import materialize
+from placeweave.scratch import materialize
 from placeweave.sources.tables import read_areas, read_places, read_table
 
 

@@ -7,7 +7,8 @@ WITH files AS (
 )
 SELECT release_name, theme, feature_type, count(*) AS files, sum(size_bytes)::BIGINT AS total_bytes,
     make_timestamp(epoch_us(max(modified_at))) AS last_modified,
-    release_name IS NOT DISTINCT FROM (SELECT max(release_name) FROM files WHERE theme = 'places' AND feature_type = 'place')
+    release_name IS NOT DISTINCT FROM
+        (SELECT max(release_name) FROM files WHERE theme = 'places' AND feature_type = 'place')
         AS is_import_release
 FROM files
 GROUP BY release_name, theme, feature_type

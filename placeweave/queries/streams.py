@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeweave.sources.scratch import scratch_folder
+from placeweave.scratch import scratch_folder
 from placeweave.sources.tables import read_areas, read_places, read_table
 from placeweave.streaming.activity import AreaActivity, CellActivity
 from placeweave.streaming.border_crossings import BorderCrossings

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from placeweave.sources.scratch import materialize_measured
+from placeweave.scratch import materialize_measured
 
 # A join side is broadcast if its rows take at most this much memory. Beyond it both sides are shuffled, and
 # adaptive execution splits the partitions of hot keys.

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placeweave.operators.sizing import splittable
+from placeweave.sizing import splittable
 from placeweave.sources.store import WHOLE, StoredTable
 
 MAX_CHANGE_PARTS = 8

@@ -40,7 +40,9 @@ class SpatialStore:
     def write_places(self, places: DataFrame) -> None:
         self.places_by_position.replace(_along_curve(with_position(places), "lon", "lat"))
         rows = self.places_by_position.read().withColumn("category_bucket", _bucket(F.col("basic_category")))
-        _write_sorted(self.places_by_attribute, rows, "category_bucket", "basic_category", "primary_country", "primary_region")
+        _write_sorted(
+            self.places_by_attribute, rows, "category_bucket", "basic_category", "primary_country", "primary_region"
+        )
 
     def write_areas(self, divisions: DataFrame) -> None:
         rows = divisions.withColumn("size", measures()).select(*divisions.columns, *(f"size.{side}" for side in BOX))

@@ -56,7 +56,8 @@ class CellActivity(StreamJob):
             edits.dropDuplicates(["edit_id"])
             .groupBy("cell", self._window)
             .agg(F.count("*").alias("edits"), F.count_if("is_late").alias("late_edits"))
-            .select(cell_text("cell").alias("cell"), _utc_day("window.start").alias("window_start"), "edits", "late_edits")
+            .withColumns({"cell": cell_text("cell"), "window_start": _utc_day("window.start")})
+            .select("cell", "window_start", "edits", "late_edits")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

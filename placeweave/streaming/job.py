@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from placeweave.operators.sizing import estimated_bytes
+from placeweave.sizing import estimated_bytes
 
 # State that is never evicted outgrows the heap, so it is kept in RocksDB unless the session has chosen otherwise.
 STATE_SETTINGS = {

@@ -41,11 +41,9 @@ class LiveClusters(StreamJob):
         """The edits that are newer than what is stored, with the leaf that their place leaves."""
         edited = with_leaf(winning_edits(screened(edits))).select("id", "leaf", *VERSION)
         known = self._leaves.lookup(edits.selectExpr("place_id AS id"))
-        return (
-            edited.join(known.select("id", F.col("leaf").alias("old_leaf"), F.struct(*VERSION).alias("old")), "id", "left")
-            .where(F.col("old").isNull() | (F.struct(*VERSION) > F.col("old")))
-            .drop("old")
-        )
+        known = known.select("id", F.col("leaf").alias("old_leaf"), F.struct(*VERSION).alias("old_version"))
+        is_newer = F.col("old_version").isNull() | (F.struct(*VERSION) > F.col("old_version"))
+        return edited.join(known, "id", "left").where(is_newer).drop("old_version")
 
     def _changed_families(self, moves: DataFrame) -> DataFrame:
         moved = moves.where("NOT leaf <=> old_leaf")

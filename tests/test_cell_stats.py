@@ -11,7 +11,9 @@ LEAF = 0x8A2A1072B59FFFF
 
 def clusterings(spark, *counts):
     """One clustering per list of counts, with thresholds 0, 1, 2 and so on."""
-    return frame(spark, "threshold int, place_count long", [(n, count) for n, some in enumerate(counts) for count in some])
+    return frame(
+        spark, "threshold int, place_count long", [(n, count) for n, some in enumerate(counts) for count in some]
+    )
 
 
 def test_gini_gives_ties_one_share(spark):
@@ -26,7 +28,10 @@ def test_larger_deciles_come_first(spark):
 
 
 def test_totals_round_half_up_and_need_two_cells_for_a_spread(spark):
-    assert rows(cell_stats.totals(clusterings(spark, [1], [2, 3]))) == [(0, 1, 1, 1, None, 1, 1, 1), (1, 2, 5, 3, 1, 2, 3, 0)]
+    assert rows(cell_stats.totals(clusterings(spark, [1], [2, 3]))) == [
+        (0, 1, 1, 1, None, 1, 1, 1),
+        (1, 2, 5, 3, 1, 2, 3, 0),
+    ]
 
 
 def test_percentiles_are_close_in_rank(spark):
@@ -41,9 +46,17 @@ def test_percentiles_are_close_in_rank(spark):
 def test_overlap_check_reports_made_up_faults(spark):
     sound = [(1, parent(LEAF, 1)), (1, 0x81C6BFFFFFFFFFF), (1, 0x81C6BFFFFFFFFFF), (1, parent(LEAF, 0))]
     broken = [(2, LEAF), (2, LEAF), (2, parent(LEAF, 4)), (2, parent(LEAF, 1)), (2, None)]
-    assert rows(cell_checks.overlaps(frame(spark, "threshold int, cell long", sound + broken))) == [(1, 0, 0, 0), (2, 5, 2, 1)]
+    assert rows(
+        cell_checks.overlaps(frame(spark, "threshold int, cell long", sound + broken))
+    ) == [(1, 0, 0, 0), (2, 5, 2, 1)]
 
 
 def test_an_overfull_leftover_ancestor_stays_beside_its_merged_descendants(spark):
-    cells = frame(spark, "cell long, place_count long", [(LEAF, 2), (LEAF, 3), (parent(LEAF, 3), 9), (parent(LEAF, 0), 1)])
-    assert rows(clustering.coarsen(cells, 10)) == [(parent(LEAF, 0), 0, 1, 1), (parent(LEAF, 3), 3, 9, 1), (parent(LEAF, 4), 4, 5, 2)]
+    cells = frame(
+        spark, "cell long, place_count long", [(LEAF, 2), (LEAF, 3), (parent(LEAF, 3), 9), (parent(LEAF, 0), 1)]
+    )
+    assert rows(clustering.coarsen(cells, 10)) == [
+        (parent(LEAF, 0), 0, 1, 1),
+        (parent(LEAF, 3), 3, 9, 1),
+        (parent(LEAF, 4), 4, 5, 2),
+    ]

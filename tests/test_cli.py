@@ -7,7 +7,9 @@ from tests.test_studies import disc
 
 def test_from_import_to_studies_and_export(spark, tmp_path):
     source, warehouse = str(tmp_path / "source"), str(tmp_path / "warehouse")
-    ReleaseStore(spark, source).write(frame(spark, "raw_places", [place("in", 1, 1), place("out", 50, 1)]), "r1", PLACES)
+    ReleaseStore(spark, source).write(
+        frame(spark, "raw_places", [place("in", 1, 1), place("out", 50, 1)]), "r1", PLACES
+    )
     ReleaseStore(spark, source).write(frame(spark, "major_areas", [disc("disc", 2)]), "r1", DIVISION_AREAS)
 
     def result_of(command, *arguments):
@@ -21,11 +23,15 @@ def test_from_import_to_studies_and_export(spark, tmp_path):
         FROM places JOIN clusterings ON cell = lower(hex(cell_parent(leaf, 1))) WHERE threshold = :bound"""
     assert rows(result_of("sql", statement, "bound=1")) == [("in", 1, 1001), ("out", 50, 1001)]
     assert rows(result_of("containment-study", str(tmp_path / "a"), "--continue").select("exact_total")) == [(1,)]
-    assert rows(result_of("cluster-study", str(tmp_path / "b"), "--thresholds", "5").select("counts_match")) == [(True,)]
+    assert rows(
+        result_of("cluster-study", str(tmp_path / "b"), "--thresholds", "5").select("counts_match")
+    ) == [(True,)]
 
     url = embedded_database_url(spark)
     main(["export", warehouse, "places", url])
-    assert rows(Database(spark, url).read("places", "id").select("id", "geometry_hex"))[0] == ("in", point(1, 1).hex().upper())
+    assert rows(
+        Database(spark, url).read("places", "id").select("id", "geometry_hex")
+    )[0] == ("in", point(1, 1).hex().upper())
 
 
 def test_ready_made_query_is_printed(spark, data_dir, capsys):

@@ -17,7 +17,12 @@ RNG = random.Random(3)
 POSITIONS = scattered(RNG, 1500, spreads=(0.001, 0.02, 0.5, 10)) + [(0.0, 0.0), (0.0, 90.0), (180.0, -90.0)]
 POSITIONS += [(RNG.uniform(-180, 180), RNG.uniform(-90, 90)) for _ in range(1500)]
 RECORDS = [
-    place(f"p{n:04}", *at, basic_category=RNG.choice(["bar", "Bar", "café", None]), confidence=RNG.choice([None, 0.2, 0.9]))
+    place(
+        f"p{n:04}",
+        *at,
+        basic_category=RNG.choice(["bar", "Bar", "café", None]),
+        confidence=RNG.choice([None, 0.2, 0.9]),
+    )
     for n, at in enumerate(POSITIONS)
 ]
 
@@ -51,7 +56,9 @@ def test_the_bound_is_inclusive_and_a_leaf_may_exceed_it(spark):
 
 def test_pyramid(places):
     leaves = index(POSITIONS, 10)
-    counts, occupied = (Counter((parent(leaf, res), res) for leaf in some for res in range(1, 11)) for some in (leaves, set(leaves)))
+    counts, occupied = (
+        Counter((parent(leaf, res), res) for leaf in some for res in range(1, 11)) for some in (leaves, set(leaves))
+    )
     expected = [(*cell, counts[cell], occupied[cell]) for cell in counts]
     assert rows(clustering.pyramid(clustering.leaf_counts(places))) == sorted(expected)
 
@@ -131,10 +138,14 @@ def test_drift_between_releases(spark):
 @pytest.mark.parametrize("res", [0, 3])
 def test_cell_cover_has_every_cell_whose_centre_is_covered(spark, res):
     shapes = {"world": [[square(-180, -90, 180)], [square(0, -90, 180)]], "land": archipelago(RNG, 10, 60, 25, 60)}
-    areas = frame(spark, "major_areas", [area("undrawn"), *(area(name, geometry=multipolygon(shapes[name])) for name in shapes)])
+    areas = frame(
+        spark, "major_areas", [area("undrawn"), *(area(name, geometry=multipolygon(shapes[name])) for name in shapes)]
+    )
     grid = all_cells(res)
     middles = centres(grid).view(float)
-    expected = [(name, cell, res) for name, shape in shapes.items() for cell in grid[locate(shape, middles)[0]].tolist()]
+    expected = [
+        (name, cell, res) for name, shape in shapes.items() for cell in grid[locate(shape, middles)[0]].tolist()
+    ]
     assert rows(cell_shapes.cell_cover(areas, res)) == sorted(expected)
 
 
@@ -145,4 +156,6 @@ def test_cell_shapes(spark):
     for row in drawn:
         ((ring,),) = read_shape(row.outline)
         latitudes = [lat for _, lat in ring]
-        assert (ring[0], len(ring), min(latitudes), max(latitudes)) == (ring[-1], row.vertices + 1, row.south, row.north)
+        assert (
+            ring[0], len(ring), min(latitudes), max(latitudes)
+        ) == (ring[-1], row.vertices + 1, row.south, row.north)

@@ -5,7 +5,8 @@ from itertools import pairwise
 
 import pytest
 
-from placeweave.operators import area_counts, borders, containment, sizing
+from placeweave import sizing
+from placeweave.operators import area_counts, borders, containment
 from placeweave.operators.area_shapes import named_outlines, simplify_with_topology
 from placeweave.operators.containment import Outline, covering, on_boundary
 from placeweave.queries import areas as area_queries
@@ -15,7 +16,9 @@ from tests.builders import archipelago, area, closed, frame, multipolygon, place
 
 def snapped(shape):
     """Vertices on a binary grid, so that the middle of an edge lies on it exactly."""
-    return [[[(round(x * 2**20) / 2**20, round(y * 2**20) / 2**20) for x, y in ring] for ring in rings] for rings in shape]
+    return [
+        [[(round(x * 2**20) / 2**20, round(y * 2**20) / 2**20) for x, y in ring] for ring in rings] for rings in shape
+    ]
 
 
 RNG = random.Random(7)
@@ -68,7 +71,9 @@ def matched(shape, margin=0.0):
 def test_every_join_strategy_finds_each_pair_once(spark, areas, monkeypatch, few_points, broadcast, join):
     monkeypatch.setattr(containment, "FEW_POINTS_BYTES", few_points)
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast)
-    points = frame(spark, "n int, lon double, lat double", [(n, *at) for n, at in enumerate([*POSITIONS, (None, None)])])
+    points = frame(
+        spark, "n int, lon double, lat double", [(n, *at) for n, at in enumerate([*POSITIONS, (None, None)])]
+    )
     pairs = covering(points, areas.select("id", "geometry")).select("id", "n", on_boundary())
     assert join in plan_of(pairs)
     assert rows(pairs) == sorted(
@@ -151,8 +156,12 @@ def test_neighbours_touch_cross_or_nest(spark):
 
 def test_shore_distance_is_to_the_nearest_edge_of_any_land_area(spark, places):
     land = {"mainland": SHAPES["continent"], "far island": [[square(60, 0, 0.5)]]}
-    records = [area(name, geometry=multipolygon(shape), division_id="d") | {"class": "land"} for name, shape in land.items()]
-    records += [area(name, square(-85, -85, 170), division_id=name) | {"class": "maritime"} for name in ("d", "landless")]
+    records = [
+        area(name, geometry=multipolygon(shape), division_id="d") | {"class": "land"} for name, shape in land.items()
+    ]
+    records += [
+        area(name, square(-85, -85, 170), division_id=name) | {"class": "maritime"} for name in ("d", "landless")
+    ]
     ashore, _, distance = locate(sum(land.values(), []), POSITIONS)
     afloat = (matched([[square(-85, -85, 170)]]) & ~ashore).nonzero()[0]
     found = borders.offshore(places, frame(spark, "major_areas", records)).collect()

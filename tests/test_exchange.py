@@ -16,7 +16,23 @@ from placeweave.sources.tables import read_areas, read_places
 from tests.builders import frame, ordered, plan_of, rows
 
 # Made up to trip quoting and trimming.
-TEXTS = ["a,b", '"', 'say ""hi""', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "\n", " outer ", " ", "#x", "ケ😀", "null"]
+TEXTS = [
+    "a,b",
+    '"',
+    'say ""hi""',
+    "back\\",
+    '\\"',
+    "a\nb",
+    "a\r\nb",
+    "a\rb",
+    "\r",
+    "\n",
+    " outer ",
+    " ",
+    "#x",
+    "ケ😀",
+    "null",
+]
 
 
 def test_csv_round_trip(spark, tmp_path):

@@ -17,7 +17,11 @@ from tests.builders import area, frame, ordered, place, rows, scattered
 def test_components_of_long_chains_spread_over_many_tasks(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     nodes = random.Random(5).sample(range(10**9), 400)
-    edges = [*zip(nodes[:200], nodes[1:200]), *((nodes[200], leaf) for leaf in nodes[201:350]), *zip(nodes[350:], nodes[350:])]
+    edges = [
+        *zip(nodes[:200], nodes[1:200]),
+        *((nodes[200], leaf) for leaf in nodes[201:350]),
+        *zip(nodes[350:], nodes[350:]),
+    ]
     labels = dict(connected_components(frame(spark, "a long, b long", edges)).collect())
     smallest = {label: node for node, label in sorted(labels.items(), reverse=True)}
     assert {node: smallest[label] for node, label in labels.items()} == brute_force.components(edges)
@@ -95,7 +99,9 @@ def test_dense_regions_join_across_the_date_line_and_around_a_pentagon(spark):
 def test_ancestry_follows_long_chains_shortcuts_and_loops(spark):
     links = [(f"c{n}", f"c{n + 1}") for n in range(16)]
     links += [("x", "y"), ("y", "z"), ("z", "x"), ("x", "z"), ("x", "x"), ("x", None), (None, "x")]
-    areas = frame(spark, "major_areas", [area("a", division_id=child, parent_division_id=up) for child, up in links * 2])
+    areas = frame(
+        spark, "major_areas", [area("a", division_id=child, parent_division_id=up) for child, up in links * 2]
+    )
     expected = [(f"c{low}", f"c{high}", high - low, high < 16) for high in range(17) for low in range(high)]
     expected += [(*pair, steps, True) for pair, steps in {"xy": 1, "xz": 1, "yz": 1, "yx": 2, "zx": 1, "zy": 2}.items()]
     assert rows(hierarchy.ancestry(areas)) == sorted(expected)

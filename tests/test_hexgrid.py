@@ -45,7 +45,9 @@ def test_known_cells(lat, lon, cell):
 
 def test_known_centres_and_boundary():
     centres = hexgrid.centres(np.array([0x85283473FFFFFFF, 0x81C6BFFFFFFFFFF]))
-    assert centres == pytest.approx([-121.97637597255124 + 37.34579337536848j, -125.92680825765724 - 40.077273919792724j], abs=1e-11)
+    assert centres == pytest.approx(
+        [-121.97637597255124 + 37.34579337536848j, -125.92680825765724 - 40.077273919792724j], abs=1e-11
+    )
     points, used = hexgrid.boundaries(np.array([0x85283473FFFFFFF]))
     assert points[used] == pytest.approx(
         [
@@ -67,12 +69,16 @@ def test_whole_grid_fits_together(res):
     centres = hexgrid.centres(grid)
     assert (hexgrid.cells_at(centres.real, centres.imag, [res])[0] == grid).all()
 
-    sides = {(cell, other) for cell, around in zip(grid.tolist(), hexgrid.neighbours(grid, res).tolist()) for other in around}
+    sides = {
+        (cell, other) for cell, around in zip(grid.tolist(), hexgrid.neighbours(grid, res).tolist()) for other in around
+    }
     assert len(sides) == 6 * len(grid) - 12
     assert all(cell != other and (other, cell) in sides for cell, other in sides)
 
     points, used = hexgrid.boundaries(grid)
-    corners, bends = (np.unique(points[:, kind::2][used[:, kind::2]].round(6), return_counts=True)[1] for kind in (0, 1))
+    corners, bends = (
+        np.unique(points[:, kind::2][used[:, kind::2]].round(6), return_counts=True)[1] for kind in (0, 1)
+    )
     assert set(corners) == {3}
     assert set(bends) == ({2} if res % 2 else set())
 
@@ -86,9 +92,13 @@ def test_a_centre_indexes_back_to_its_cell(lon, lat, res):
 
 
 def test_ids_stay_exact_next_to_nulls(spark):
-    points = frame(spark, "lon double, lat double", [(-74.044444, 40.689167), (None, None), (180.0, 0.0), (-180.0, 0.0)])
+    points = frame(
+        spark, "lon double, lat double", [(-74.044444, 40.689167), (None, None), (180.0, 0.0), (-180.0, 0.0)]
+    )
     indexed = points.select("lon", cells.cell_at(F.struct("lon", "lat"), 10).alias("cell"))
-    found = {row[0]: row[1:] for row in indexed.select("*", cells.ancestor("cell", 4), cells.resolution("cell")).collect()}
+    found = {
+        row[0]: row[1:] for row in indexed.select("*", cells.ancestor("cell", 4), cells.resolution("cell")).collect()
+    }
     assert found[-74.044444] == (0x8A2A1072B59FFFF, 0x842A107FFFFFFFF, 10)
     assert found[None] == (None, None, None)
     assert found[180] == found[-180]

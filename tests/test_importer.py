@@ -51,13 +51,17 @@ def test_flattening_places(spark):
     others = [place("b", addresses=[]), place("c", addresses=[None, {"country": "XA"}]), {"id": "d"}]
     flat, *empty = rows(flatten_places(frame(spark, "raw_places", [record, *others])))
     assert flat[2:6] == (" Café ", "xa", None, "Town")
-    assert flat[8:] == (r'["ab",null,"\\u0000","\\","é\"😀\n"]', "[]", None, '[{"dataset":null,"record_id":"1"},null]', None)
+    assert flat[8:] == (
+        r'["ab",null,"\\u0000","\\","é\"😀\n"]', "[]", None, '[{"dataset":null,"record_id":"1"},null]', None
+    )
     assert empty == [(key, *[None] * 12) for key in "bcd"]
 
 
 def test_osm_id_comes_from_the_first_source(spark):
     record_ids = ["r1@2@3", "r1", "@4", None]
-    records = [area(str(n), sources=[{"record_id": value}, {"record_id": "w9@1"}]) for n, value in enumerate(record_ids)]
+    records = [
+        area(str(n), sources=[{"record_id": value}, {"record_id": "w9@1"}]) for n, value in enumerate(record_ids)
+    ]
     flat = flatten_divisions(frame(spark, "major_areas", [*records, area("x", sources=[])]))
     assert [row[2] for row in rows(flat)] == ["r1", "r1", "", None, None]
 
@@ -106,7 +110,11 @@ def test_skipping_replacing_and_recovering(spark, source, target, publish):
         (THEMES[1], place("b", geometry=polygon(square(0, 0, 1))), "not_points"),
         (THEMES[1], place("b", geometry=point(1, 1, srid=3857)), "wrong_srid"),
         (THEMES[0], area("b", geometry=polygon(square(0, 0, 1))[:-3]), "unreadable_geometry"),
-        (Theme("links", DIVISION_AREAS, keeping("division_id"), key="division_id"), area("b", division_id="d"), "null_ids"),
+        (
+            Theme("links", DIVISION_AREAS, keeping("division_id"), key="division_id"),
+            area("b", division_id="d"),
+            "null_ids",
+        ),
     ],
 )
 def test_a_made_up_fault_fails_the_load_and_publishes_nothing(spark, source, target, publish, theme, faulty, rule):
@@ -135,7 +143,11 @@ def test_backfill_sets_faulty_rows_aside_and_resumes(spark, source, target, publ
     publish("r3", PLACES, place("two", 3, 4))
     assert backfill(spark, source, history, quarantine) == ["r3"]
     assert backfill(spark, source, history, quarantine) == []
-    assert rows(history.read().select("release_name", "id", "lon")) == [("r1", "copied", 1), ("r1", "undrawn", None), ("r3", "two", 3)]
+    assert rows(history.read().select("release_name", "id", "lon")) == [
+        ("r1", "copied", 1),
+        ("r1", "undrawn", None),
+        ("r3", "two", 3),
+    ]
     assert rows(quarantine.read(["r1"]).select("id", "reason")) == [
         (None, "null_id"),
         ("far", "no_position"),

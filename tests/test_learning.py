@@ -36,15 +36,22 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     records += [place("unnamed"), place("unseen", name="Zzz")]
     store = Warehouse(spark, tmp_path)
     predictions = labels.predict_category(place_columns(frame(spark, "raw_places", records)), store)
-    assert rows(predictions.groupBy("split", "predicted").count()) == [("test", "restaurant", 50), ("unlabelled", "beauty", 2)]
+    assert rows(predictions.groupBy("split", "predicted").count()) == [
+        ("test", "restaurant", 50),
+        ("unlabelled", "beauty", 2),
+    ]
     assert rows(store.table("category_score").read()) == [("accuracy", 0.0, 50)]
 
 
 def test_area_types_recover_planted_mixes(spark, tmp_path):
     rng, kinds = random.Random(1), ["bar", "farm", "museum", "school"]
-    held = {n: rng.choices(kinds, [10 if kind == n % 4 else 1 for kind in range(4)], k=40 if n else 5) for n in range(17)}
+    held = {
+        n: rng.choices(kinds, [10 if kind == n % 4 else 1 for kind in range(4)], k=40 if n else 5) for n in range(17)
+    }
     records = [place("p", 2 * n + 0.5, 0.5, basic_category=kind) for n in held for kind in [*held[n], None]]
-    places, areas = frame(spark, "raw_places", records), frame(spark, "major_areas", [area(str(n), square(2 * n, 0, 1)) for n in held])
+    places, areas = frame(spark, "raw_places", records), frame(
+        spark, "major_areas", [area(str(n), square(2 * n, 0, 1)) for n in held]
+    )
     centres = StoredTable(spark, tmp_path)
 
     members = defaultdict(dict)
@@ -54,17 +61,27 @@ def test_area_types_recover_planted_mixes(spark, tmp_path):
     for type_id, distances in members.items():
         mixes = np.array([[held[n].count(kind) / 40 for kind in kinds] for n in distances])
         assert list(distances.values()) == pytest.approx(np.linalg.norm(mixes - mixes.mean(axis=0), axis=1))
-        assert [row[2] for row in rows(centres.read().where(F.col("type_id") == type_id))] == pytest.approx(mixes.mean(axis=0))
+        assert [
+            row[2] for row in rows(centres.read().where(F.col("type_id") == type_id))
+        ] == pytest.approx(mixes.mean(axis=0))
     assert area_types(places, areas, 4, 1000, centres).count() == 0
 
 
 def test_search_by_meaning_finds_places_that_share_no_word_with_the_term(spark):
     kinds = [("Grill", "restaurant", 0.1), ("Kitchen", "restaurant", 0.9), ("Salon", "beauty_salon", 1.0)]
-    records = [place(f"{word}{n}", name=f"X{n}{word} {word}", basic_category=kind, confidence=trust) for word, kind, trust in kinds for n in range(8)]
-    places = place_columns(frame(spark, "raw_places", [*records, place("unlabelled", name="Salon", confidence=0.5), place("blank")]))
+    records = [
+        place(f"{word}{n}", name=f"X{n}{word} {word}", basic_category=kind, confidence=trust)
+        for word, kind, trust in kinds
+        for n in range(8)
+    ]
+    places = place_columns(
+        frame(spark, "raw_places", [*records, place("unlabelled", name="Salon", confidence=0.5), place("blank")])
+    )
     searches = frame(spark, "map_searches", enumerate(["a GRILL!", "beauty", "unheard of", None]))
     found = rows(search_by_meaning(places, searches, word_senses(places), 9))
-    assert [row[2] for row in found] == [*(f"Kitchen{n}" for n in range(8)), "Grill0", *(f"Salon{n}" for n in range(8)), "unlabelled"]
+    assert [row[2] for row in found] == [
+        *(f"Kitchen{n}" for n in range(8)), "Grill0", *(f"Salon{n}" for n in range(8)), "unlabelled"
+    ]
     assert {row[4] for row in found} == {1.0}
 
 

@@ -34,7 +34,9 @@ AWKWARD_SHAPES = {
     "dense straight sides": [[closed(*((n / 4096, 0) for n in range(300)), *((0.1, n / 4096) for n in range(300)))]],
 }
 SHAPES = AWKWARD_SHAPES | {
-    f"archipelago of radius {radius} with {vertices} vertices": archipelago(random.Random(vertices), 85, -5, radius, vertices)
+    f"archipelago of radius {radius} with {vertices} vertices": archipelago(
+        random.Random(vertices), 85, -5, radius, vertices
+    )
     for radius in (0.01, 0.05, 0.3)
     for vertices in (12, 80, 600)
 }
@@ -92,8 +94,13 @@ def test_tables_keep_rows_without_an_outline(spark):
     table = frame(spark, "major_areas", [area("big", square(0, 0, 1)), area("none"), area("tiny", square(0, 0, 0.004))])
     plain = area_shapes.simplify_plainly(table).selectExpr("id", "geometry IS NULL", "points_before", "points_after")
     assert rows(plain) == [("big", False, 5, 5), ("none", True, None, None), ("tiny", True, 5, 0)]
-    assert rows(area_shapes.simplify_with_topology(table).select("id", "rings")) == [("big", 1), ("none", None), ("tiny", 1)]
-    assert rows(area_shapes.grow(table).drop("geometry"))[:2] == [("big", -0.01, 1.01, -0.01, 1.01), ("none", *[None] * 4)]
+    assert rows(
+        area_shapes.simplify_with_topology(table).select("id", "rings")
+    ) == [("big", 1), ("none", None), ("tiny", 1)]
+    assert rows(area_shapes.grow(table).drop("geometry"))[:2] == [
+        ("big", -0.01, 1.01, -0.01, 1.01),
+        ("none", *[None] * 4),
+    ]
 
 
 def test_supplied_outlines_stay_valid_and_get_much_smaller(spark, data_dir, jts):

@@ -26,7 +26,14 @@ def made_up_box():
 
 
 PLACES = [
-    place(f"p{n:04}", x, y, made_up_name(), basic_category=RNG.choice(["bar", "", None]), confidence=RNG.choice([None, 0.0, 0.7]))
+    place(
+        f"p{n:04}",
+        x,
+        y,
+        made_up_name(),
+        basic_category=RNG.choice(["bar", "", None]),
+        confidence=RNG.choice([None, 0.0, 0.7]),
+    )
     | {"lon": x, "lat": y}
     for n, (x, y) in enumerate(POSITIONS)
 ]
@@ -52,8 +59,12 @@ def visible(search):
 
 def best_by_name(key, text, candidates, k):
     wanted = brute_force.trigrams(text)
-    scores = [(-brute_force.similarity(wanted, brute_force.trigrams(p["names"]["primary"])), p["id"]) for p in candidates]
-    return [(key, rank, name, -score) for rank, (score, name) in enumerate(sorted(scores)[:k], start=1) if -score >= 0.3]
+    scores = [
+        (-brute_force.similarity(wanted, brute_force.trigrams(p["names"]["primary"])), p["id"]) for p in candidates
+    ]
+    return [
+        (key, rank, name, -score) for rank, (score, name) in enumerate(sorted(scores)[:k], start=1) if -score >= 0.3
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +99,9 @@ def test_areas_in_windows(spark, searches, monkeypatch):
         )
         for s in SEARCHES
     ]
-    assert rows(windows.areas_in_windows(frame(spark, "major_areas", [*records, area("undrawn")]), searches)) == expected
+    assert rows(
+        windows.areas_in_windows(frame(spark, "major_areas", [*records, area("undrawn")]), searches)
+    ) == expected
 
 
 def test_nearest_places(places, searches):
@@ -100,7 +113,9 @@ def test_nearest_places(places, searches):
             if search["category"] in (None, p["basic_category"])
         ]
         closest = sorted((math.sqrt(dx * dx + dy * dy), name) for dx, dy, name in offsets)[:5]
-        expected += [(search["search_id"], rank, name, d) for rank, (d, name) in enumerate(closest, start=1) if d <= 0.1]
+        expected += [
+            (search["search_id"], rank, name, d) for rank, (d, name) in enumerate(closest, start=1) if d <= 0.1
+        ]
     assert rows(nearest.nearest_places(places, searches, 5, 0.1)) == expected
 
 

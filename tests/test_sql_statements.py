@@ -29,7 +29,10 @@ def comparable(table):
         for record in table.to_pylist()
     ]
     split = [
-        (repr([None if isinstance(value, float) else value for value in record]), [v for v in record if isinstance(v, float)])
+        (
+            repr([None if isinstance(value, float) else value for value in record]),
+            [v for v in record if isinstance(v, float)],
+        )
         for record in records
     ]
     return [exact for exact, _ in sorted(split)], [value for _, floats in sorted(split) for value in floats]

@@ -3,9 +3,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from placeweave.scratch import materialize_counted, scratch_folder
 from placeweave.sources import keyed
 from placeweave.sources.keyed import KeyedTable
-from placeweave.sources.scratch import materialize_counted, scratch_folder
 from placeweave.sources.store import StoredTable
 from tests.builders import frame, rows
 

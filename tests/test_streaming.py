@@ -105,7 +105,9 @@ def test_live_clusters_equal_a_fresh_clustering(spark, run, failing_change):
     for record, at in zip(edits, spots[200:]):
         final[record["place_id"]] = None if record["is_delete"] else at
     rng.shuffle(edits)
-    job = run(lambda path: LiveClusters(spark, path, start, 6), [edits[:200], edits[150:350], edits[300:]], failing_change)
+    job = run(
+        lambda path: LiveClusters(spark, path, start, 6), [edits[:200], edits[150:350], edits[300:]], failing_change
+    )
     expected = Counter(cluster(list(filter(None, final.values())), 6))
     assert rows(job.read()) == sorted((f"{cell:x}", res, count) for (cell, res), count in expected.items())
 
@@ -118,7 +120,12 @@ def test_a_late_edit_corrects_and_withdraws_border_alerts(spark, run, countries)
         [edit(5, "q", 0, 10, 5), edit(8, "q", 1.3, *in_b)],
     ]
     job = run(lambda path: BorderCrossings(spark, path, countries), batches, failing_change=3)
-    assert rows(job.read()) == [(3, "p", 2, "XA", "XB"), (6, "q", 5, "XA", None), (8, "q", 7, None, "XB"), (9, "q", 8, "XB", "XA")]
+    assert rows(job.read()) == [
+        (3, "p", 2, "XA", "XB"),
+        (6, "q", 5, "XA", None),
+        (8, "q", 7, None, "XB"),
+        (9, "q", 8, "XB", "XA"),
+    ]
 
 
 def test_release_watch(spark, run):

@@ -25,7 +25,9 @@ def disc(key, radius, points=1001, record_id="r1@1", name=None):
 @pytest.fixture(scope="module")
 def divisions(spark):
     records = [disc("small", 1), disc("twin b", 2), disc("twin a", 2, name='A, "the"\nfirst'), area("undrawn")]
-    return flatten_divisions(frame(spark, "major_areas", [*records, disc("simple", 9, 1000), disc("way", 9, record_id="w1")]))
+    return flatten_divisions(
+        frame(spark, "major_areas", [*records, disc("simple", 9, 1000), disc("way", 9, record_id="w1")])
+    )
 
 
 def test_case_file_is_ordered_quoted_and_replaced(spark, tmp_path, divisions):
@@ -79,10 +81,17 @@ def test_cluster_study_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     finished = study.summary.folders()
     assert study.summary.parts() == ["10"]
 
-    summary = study.run(places).select("case_id", "total_cells", "over_threshold_cells", "overlapping_pairs", "counts_match")
-    assert rows(summary) == [(1, len(set(cluster(positions, 10))), 1, 0, True), (2, len(set(cluster(positions, 500))), 0, 0, True)]
+    summary = study.run(places).select(
+        "case_id", "total_cells", "over_threshold_cells", "overlapping_pairs", "counts_match"
+    )
+    assert rows(summary) == [
+        (1, len(set(cluster(positions, 10))), 1, 0, True),
+        (2, len(set(cluster(positions, 500))), 0, 0, True),
+    ]
     assert study.summary.folders([10]) == finished
-    assert rows(study.reports.sql("SELECT threshold, sum(total_places) FROM deciles GROUP BY 1")) == [(10, 90), (500, 90)]
+    assert rows(
+        study.reports.sql("SELECT threshold, sum(total_places) FROM deciles GROUP BY 1")
+    ) == [(10, 90), (500, 90)]
     assert rows(study.reports.sql("SELECT threshold, res, place_count FROM threshold_violations")) == [(10, 10, 30)]
 
 

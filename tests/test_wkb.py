@@ -50,13 +50,17 @@ def test_members_may_have_their_own_byte_order():
     assert to_little_endian(struct.pack(">BII4d", 0, 2, 2, 0, 1, 2, 3)) == struct.pack("<BII4d", 1, 2, 2, 0, 1, 2, 3)
 
 
-@pytest.mark.parametrize("damaged", [multipolygon(SHAPE)[:-1], multipolygon(SHAPE) + b"\0", b"\2\1\0\0\0", b"\1\x63\0\0\0"])
+@pytest.mark.parametrize(
+    "damaged", [multipolygon(SHAPE)[:-1], multipolygon(SHAPE) + b"\0", b"\2\1\0\0\0", b"\1\x63\0\0\0"]
+)
 def test_made_up_damage_is_unreadable(damaged):
     assert to_little_endian(damaged) is None
 
 
 def test_measures_ignore_byte_order_and_direction(spark):
-    table = frame(spark, "geometry binary", [(None,), (multipolygon(SHAPE),), (point(1, 2),), (multipolygon(SHAPE, ">"),)])
+    table = frame(
+        spark, "geometry binary", [(None,), (multipolygon(SHAPE),), (point(1, 2),), (multipolygon(SHAPE, ">"),)]
+    )
     expected = (2, 1, 15, 16.0, 0, 10, -2, 4)
     assert [row[0] for row in table.coalesce(1).select(measures()).collect()] == [None, expected, None, expected]
     assert table.select(little_endian()).distinct().count() == 3
@@ -64,7 +68,9 @@ def test_measures_ignore_byte_order_and_direction(spark):
 
 def test_hex_export_matches_an_independent_writer(spark, data_root, jts):
     folder = str(data_root / "sf0.001")
-    features = read_places(spark, folder).select("id", "geometry").union(read_areas(spark, folder).select("id", "geometry"))
+    features = read_places(spark, folder).select("id", "geometry").union(
+        read_areas(spark, folder).select("id", "geometry")
+    )
     writer = spark._jvm.org.locationtech.jts.io.WKBWriter(2, 2)
     exported = geometry_hex_export(spark, folder).join(features, "id").collect()
     assert len(exported) == features.count()
