@@ -4,5 +4,6 @@ WITH members AS (
     GROUP BY ALL
 )
 SELECT threshold, decile, len(counts) AS cells, list_min(counts) AS min_count,
-    floor(list_avg(counts) + 0.5)::BIGINT AS avg_count, list_max(counts) AS max_count, list_sum(counts)::BIGINT AS total_places
+    floor(list_avg(counts) + 0.5)::BIGINT AS avg_count, list_max(counts) AS max_count,
+        list_sum(counts)::BIGINT AS total_places
 FROM members

@@ -3,7 +3,11 @@ WITH RECURSIVE links AS (
 ), paths(visited) AS (
     SELECT [child, parent] FROM links
     UNION ALL
-    SELECT list_append(visited, parent) FROM paths JOIN links ON child = visited[-1] WHERE NOT list_contains(visited, parent)
+    SELECT list_append(visited, parent) FROM paths JOIN links ON child = visited[-1]
+    WHERE NOT list_contains(visited, parent)
 )
 SELECT *, EXISTS (SELECT 1 FROM all_areas a WHERE a.division_id = ancestor_id) AS ancestor_known
-FROM (SELECT visited[1] AS division_id, visited[-1] AS ancestor_id, min(len(visited) - 1)::INT AS distance FROM paths GROUP BY ALL)
+FROM (
+    SELECT visited[1] AS division_id, visited[-1] AS ancestor_id, min(len(visited) - 1)::INT AS distance
+    FROM paths GROUP BY ALL
+)

@@ -5,7 +5,9 @@ SELECT country, subtype, count(*) AS areas, count(*) FILTER (parent_division_id
     count(*) FILTER (is_known AND country IS NOT NULL AND NOT shares_country) AS foreign_parent
 FROM (
     SELECT *, EXISTS (SELECT 1 FROM all_areas p WHERE p.division_id = a.parent_division_id) AS is_known,
-        EXISTS (SELECT 1 FROM all_areas p WHERE p.division_id = a.parent_division_id AND p.country = a.country) AS shares_country
+        EXISTS (
+            SELECT 1 FROM all_areas p WHERE p.division_id = a.parent_division_id AND p.country = a.country
+        ) AS shares_country
     FROM all_areas a
 )
 GROUP BY country, subtype

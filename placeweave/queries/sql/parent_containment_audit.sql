@@ -9,10 +9,12 @@ WITH probes AS (
     FROM (
         SELECT *, (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1) AS turn
         FROM probes LEFT JOIN banded_edges
-            ON area_id = parent_area_id AND band = floor(lat * 16)::BIGINT AND lat BETWEEN least(y1, y2) AND greatest(y1, y2)
+            ON area_id = parent_area_id AND band = floor(lat * 16)::BIGINT
+                AND lat BETWEEN least(y1, y2) AND greatest(y1, y2)
     )
     GROUP BY child_id, parent_area_id, lon, lat
 )
-SELECT child_id AS area_id, parent_area_id, count(*)::INT AS vertices, count(*) FILTER (NOT is_covered)::INT AS outside_vertices
+SELECT child_id AS area_id, parent_area_id, count(*)::INT AS vertices,
+    count(*) FILTER (NOT is_covered)::INT AS outside_vertices
 FROM verdicts
 GROUP BY child_id, parent_area_id

@@ -1,4 +1,6 @@
-WITH earlier AS (SELECT * REPLACE (next_release AS release_name) FROM archived_states JOIN release_order USING (release_name))
+WITH earlier AS (
+    SELECT * REPLACE (next_release AS release_name) FROM archived_states JOIN release_order USING (release_name)
+)
 SELECT release_name, id,
     CASE WHEN old.id IS NULL THEN 'added' WHEN new.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
     if(change = 'changed', old.lon IS DISTINCT FROM new.lon OR old.lat IS DISTINCT FROM new.lat, NULL) AS moved,

@@ -1,4 +1,5 @@
-SELECT 'places_window' AS lookup, id FROM flat_places WHERE lon BETWEEN 84.875 AND 85.125 AND lat BETWEEN 4.875 AND 5.125
+SELECT 'places_window' AS lookup, id FROM flat_places
+WHERE lon BETWEEN 84.875 AND 85.125 AND lat BETWEEN 4.875 AND 5.125
 UNION ALL
 SELECT 'places_category', id FROM flat_places WHERE replace(basic_category, chr(0), '') = 'bakery'
 UNION ALL

@@ -1,4 +1,5 @@
-SELECT threshold, row_number() OVER (PARTITION BY threshold ORDER BY place_count DESC, cell, res)::INT AS violation_rank,
+SELECT threshold,
+    row_number() OVER (PARTITION BY threshold ORDER BY place_count DESC, cell, res)::INT AS violation_rank,
     cell, res, place_count
 FROM stored_cells
 WHERE place_count > threshold

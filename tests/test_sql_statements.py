@@ -44,7 +44,7 @@ def test_query_agrees_with_its_statement(spark, tables, name):
     statement = sql.statements()[name]
     for relation, definition in sql.shared_relations(statement).items():
         database.execute(f"CREATE TABLE IF NOT EXISTS {relation} AS {definition}")
-    expected = database.execute(statement).to_arrow_table()
+    expected = database.sql(statement).to_arrow_table()
 
     (query,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
     result = query(spark, folder).toArrow()
