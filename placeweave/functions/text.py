@@ -31,14 +31,3 @@ def words(text: Column | str) -> Column:
 def word_list(text: Column | str) -> Column:
     """The distinct lower-cased runs of letters and digits."""
     return F.array_distinct(F.regexp_extract_all(F.lower(without_nul(text)), F.lit(r"[\p{L}\p{N}]+"), 0))
-
-
-def trigrams(spaced_words: Column | str) -> Column:
-    """The distinct three-character pieces of ``words``, each word padded by two spaces before and one after."""
-    padded = F.concat(F.lit("  "), spaced_words, F.lit(" "))
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(  [^ ]|.[^ ].))."), 1))
-
-
-def jaccard(shared: Column, size: Column, other_size: Column) -> Column:
-    """Similarity of two sets, from their sizes and the size of their intersection."""
-    return shared / (size + other_size - shared)

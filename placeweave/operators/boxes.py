@@ -19,6 +19,7 @@ from placeweave.functions.tiles import (
     with_box_tiles,
     with_point_tiles,
 )
+from placeweave.sizing import is_large, lookup_table
 
 _LANE_LEVELS = range(1, 8)
 _STRETCH_LEVEL = 3
@@ -42,7 +43,8 @@ def box_tiles(boxes: DataFrame, levels: Sequence[int]) -> DataFrame:
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, levels: Sequence[int], on: Sequence[str] = ()) -> DataFrame:
     """One row per point and ``box`` that holds it."""
-    pairs = with_point_tiles(points, levels).join(box_tiles(boxes, levels), ["tile", *on])
+    filed = box_tiles(boxes, levels)
+    pairs = with_point_tiles(points, levels).join(lookup_table(filed) if is_large(points) else filed, ["tile", *on])
     return pairs.where(planar.holds("box")).drop("tile")
 
 

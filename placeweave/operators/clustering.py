@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeweave.functions.cells import ancestor, cell_at, child_sql, digit, resolution, resolution_sql
-from placeweave.functions.evaluation import computed_once
 from placeweave.functions.points import position_of
 from placeweave.operators.ranking import top_k
 from placeweave.scratch import materialize
@@ -93,24 +92,30 @@ def adaptive_cells(leaves: DataFrame, thresholds: Sequence[int], by: Sequence[st
 
 
 def leaf_clusters(leaves: DataFrame, threshold: int) -> DataFrame:
-    """For each ``leaf``: its cluster as ``cell`` and ``res``, and the ``level_counts`` of its ten ancestors."""
+    """For each ``leaf``: the ``cell``, ``res`` and ``size`` of its cluster."""
+    clusters = adaptive_cells(leaves, [threshold]).selectExpr("cell", "place_count AS size")
+    lineage = leaves.selectExpr("leaf", f"explode(sequence(1, {LEAF_RES})) AS res")
+    return lineage.withColumn("cell", ancestor("leaf", "res")).join(clusters, "cell")
+
+
+def level_counts(leaves: DataFrame) -> DataFrame:
+    """For each ``leaf``: the places under its ancestor at each of the ten resolutions."""
     leaves = leaves.withColumn("block", ancestor("leaf", _BLOCK_RES))
     blocks = leaves.groupBy("block").agg(F.sum("place_count").alias("place_count"))
-    coarse = _ancestor_totals(blocks, "block", range(1, _BLOCK_RES)).selectExpr("block", "totals AS coarse_totals")
-    fine = _ancestor_totals(leaves, "leaf", range(_BLOCK_RES, LEAF_RES))
-    too_full = " + ".join(f"int(level_counts[{res - 1}] > {threshold})" for res in RESOLUTIONS[:-1])
-    return (
-        fine.join(coarse, "block")
-        .selectExpr("leaf", "concat(coarse_totals, totals, array(place_count)) AS level_counts")
-        .withColumn("res", computed_once(F.expr(f"1 + {too_full}")))
-        .select("leaf", ancestor("leaf", "res").alias("cell"), "res", "level_counts")
-    )
+    coarse = _ancestor_totals(blocks, "block", range(1, _BLOCK_RES + 1)).selectExpr("block", "totals AS coarse")
+    fine = _ancestor_totals(leaves, "leaf", range(_BLOCK_RES + 1, LEAF_RES))
+    return fine.join(coarse, "block").selectExpr("leaf", "concat(coarse, totals, array(place_count)) AS level_counts")
 
 
 def assign_clusters(places: DataFrame, threshold: int) -> DataFrame:
     """Every place with its ``leaf``, cluster and ``level_counts``; nulls for a place without a position."""
     indexed = materialize(with_leaf(places).drop("geometry"))
-    return indexed.join(leaf_clusters(leaf_counts(indexed), threshold), "leaf", "left")
+    too_full = " + ".join(f"int(level_counts[{res - 1}] > {threshold})" for res in RESOLUTIONS[:-1])
+    return (
+        indexed.join(level_counts(leaf_counts(indexed)), "leaf", "left")
+        .withColumn("res", F.expr(f"1 + {too_full}"))
+        .withColumn("cell", ancestor("leaf", "res"))
+    )
 
 
 def category_profile(places: DataFrame, threshold: int) -> DataFrame:
@@ -138,8 +143,8 @@ def category_profile(places: DataFrame, threshold: int) -> DataFrame:
 
 def thin(places: DataFrame, threshold: int, per_cluster: int) -> DataFrame:
     """The most trusted few places of every cluster, each with the ``weight`` of the places it stands for."""
-    assigned = assign_clusters(places, threshold).where("cell IS NOT NULL")
-    sized = assigned.selectExpr("id AS place_id", "confidence", "cell", "level_counts[res - 1] AS size")
+    indexed = materialize(with_leaf(places).selectExpr("id AS place_id", "confidence", "leaf"))
+    sized = indexed.join(leaf_clusters(leaf_counts(indexed), threshold), "leaf")
     picked = top_k(sized, ["cell"], [F.desc_nulls_last("confidence"), "place_id"], per_cluster, "pick_rank")
     return picked.selectExpr("place_id", "cell", "pick_rank", f"size / least(size, {per_cluster}) AS weight")
 

@@ -19,11 +19,9 @@ from placeweave.functions.tiles import level_of, pixel_of, tile_box, with_point_
 from placeweave.kernels.tiling import BANDS, MAX_OUTLINES, OUTLINE_LEVELS, PIXELS, UNDECIDED, cut, locate
 from placeweave.kernels.wkb import chunks, decode_outlines
 from placeweave.scratch import materialize_measured
-from placeweave.sizing import estimated_bytes, hint_by_size, spread, total_bytes
+from placeweave.sizing import hint_by_size, is_large, spread, total_bytes
 
 EDGES_PER_TILE = 128
-# Fewer points than this are shuffled outright, which is cheaper than storing and measuring the tiles.
-FEW_POINTS_BYTES = 4 << 20
 
 _TILE_FIELDS = "tile long, inside int, raster array<long>, bands array<binary>"
 
@@ -62,7 +60,7 @@ def covering(
     be tested in one pass. ``on`` names further columns that must be equal, and ``carry`` the columns of the areas
     to pass on, by default all but the geometry.
     """
-    if estimated_bytes(points) > FEW_POINTS_BYTES:
+    if is_large(points):
         return OutlineIndex(areas, outlines, carry).covering(points, on)
     return _match(points, outline_tiles(areas, outlines, carry).hint("merge"), OUTLINE_LEVELS, outlines, on)
 

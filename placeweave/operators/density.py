@@ -18,7 +18,7 @@ from placeweave.operators.proximity import in_own_square, in_squares_around, squ
 from placeweave.scratch import materialize, materialize_measured
 from placeweave.sizing import splittable
 
-# Squares with more spots than this are linked to each other through boxes around their spots.
+# Two squares are compared spot by spot only if one of them has at most this many.
 SPOTS_PER_SQUARE = 128
 # The side of a square as a share of the radius; just under one over the square root of two.
 _SQUARE_SIDE = 0.7
@@ -76,27 +76,21 @@ def dense_regions(places: DataFrame, res: int, min_places: int) -> DataFrame:
 
 
 def _find_cores(spots: DataFrame, radius: float, min_places: int) -> tuple[DataFrame, DataFrame]:
-    """The core spots and the others. ``crowd`` is the number of spots in a square that is full by itself."""
-    squares = spots.groupBy("square").agg(F.count("*").alias("crowd"), F.sum("copies").alias("places"))
-    full = materialize(squares.where(F.col("places") >= min_places).drop("places"))
+    """The core spots and the others. Only those in squares that are not full have their surroundings counted."""
+    full = materialize(spots.groupBy("square").agg(F.sum("copies").alias("places")).where(f"places >= {min_places}"))
     thin = materialize(
         _near(spots.join(full, "square", "left_anti"), spots.select("lon", "lat", "copies"), radius)
         .groupBy(*spots.columns)
         .agg((F.sum("other.copies") >= min_places).alias("is_core"))
     )
-    cores = spots.join(full, "square").unionByName(thin.where("is_core"), allowMissingColumns=True)
-    return cores, thin.where("NOT is_core").select(*_SPOT)
+    cores = spots.join(full, "square", "left_semi").unionByName(thin.where("is_core").drop("is_core"))
+    return materialize(cores), thin.where("NOT is_core").select(*_SPOT)
 
 
 def _name_clusters(cores: DataFrame, radius: float) -> DataFrame:
     """The position and ``cluster_id`` of every core spot."""
-    is_crowded = F.expr(f"(crowd > {SPOTS_PER_SQUARE}) IS TRUE")
-    cores, measured = materialize_measured(cores, crowded=F.count_if(is_crowded))
-    near = _near(cores.where(~is_crowded), cores.select("lon", "lat", "square"), radius)
-    links = near.selectExpr("square AS a", "other.square AS b")
-    if measured["crowded"]:
-        links = links.union(_links_between_crowds(cores.where(is_crowded), radius))
-    cores = cores.join(connected_components(links).withColumnRenamed("node", "square"), "square")
+    labels = connected_components(_linked_squares(cores, radius)).withColumnRenamed("node", "square")
+    cores = cores.join(splittable(labels), "square")
     names = cores.groupBy("component").agg(F.min("first_id").alias("cluster_id"))
     return materialize(cores.join(splittable(names), "component").select("lon", "lat", "cluster_id"))
 
@@ -108,41 +102,60 @@ def _near(probes: DataFrame, others: DataFrame, radius: float) -> DataFrame:
     return pairs.where(f"{planar.distance('struct(lon, lat)', 'other')} <= {radius!r}D")
 
 
-def _links_between_crowds(spots: DataFrame, radius: float) -> DataFrame:
-    """The pairs of squares that hold two near spots, found without pairing the spots.
+def _linked_squares(cores: DataFrame, radius: float) -> DataFrame:
+    """The pairs of squares ``a`` and ``b`` that hold two near cores; every square is linked to itself.
 
-    Two boxes are linked if a sample from each is near, and dismissed if their gap is too wide. Only the pairs
-    in between are cut into smaller boxes and looked at again.
+    Most pairs are settled by their outermost spots or by the gap between their boxes. Of the rest, those with few
+    spots are compared spot by spot, and the others are cut into smaller parts that are looked at in the same way.
     """
     steps = ", ".join(square_key(f"{x}L", f"{y}L") for x in range(3) for y in range(-2, 3) if (x, y) >= (0, 0))
     undecided = (
-        spots.selectExpr("square AS a")
+        cores.selectExpr("square AS a")
         .distinct()
         .selectExpr("a", f"explode(array({steps})) AS step")
         .selectExpr("a", "a + step AS b", "a AS a_whole", "a + step AS b_whole")
     )
-    is_linked = F.expr(f"bool_or({planar.distance('a_sample', 'b_sample')} <= {radius!r}D) AS is_linked")
+    samples = [planar.distance(f"a_samples[{i}]", f"b_samples[{j}]") for i in range(4) for j in range(4)]
     links = []
-    for depth in range(1, _REFINEMENTS + 1):
-        parts = spots.groupBy(_part(radius, depth - 1), _part(radius, depth)).agg(
-            F.expr(planar.box_of_points()), F.expr("struct(min(lon) AS lon, min_by(lat, lon) AS lat)")
+    for depth in range(_REFINEMENTS + 1):
+        filed = cores.withColumns({"whole": _part(radius, max(depth - 1, 0)), "part": _part(radius, depth)})
+        parts = _summarize_parts(filed)
+        pairs = undecided
+        for end in "ab":
+            pairs = pairs.join(parts.toDF(*(f"{end}_{name}" for name in parts.columns)), f"{end}_whole")
+        pairs = pairs.where(f"{planar.gap('a_box', 'b_box')} <= {radius!r}D").selectExpr(
+            *("a", "b", "a_part", "b_part", "b_box"),
+            f"least({', '.join(samples)}) <= {radius!r}D AS is_linked",
+            f"least(a_spots, b_spots) > {SPOTS_PER_SQUARE} AND {depth < _REFINEMENTS} AS is_crowded",
         )
-        pairs = (
-            undecided.join(parts.toDF("a_whole", "a_part", "a_box", "a_sample"), "a_whole")
-            .join(parts.toDF("b_whole", "b_part", "b_box", "b_sample"), "b_whole")
-            .where(f"{planar.gap('a_box', 'b_box')} <= {radius!r}D")
-        )
-        verdicts, measured = materialize_measured(
-            pairs.groupBy("a", "b").agg(is_linked), still_open=F.expr("count_if(NOT is_linked)")
-        )
-        links.append(verdicts.where("is_linked").select("a", "b"))
-        if not measured["still_open"]:
+        pairs, measured = materialize_measured(pairs, crowded=F.expr("count_if(is_crowded AND NOT is_linked)"))
+        linked = pairs.where("is_linked").select("a", "b")
+        unlinked = pairs.join(linked, ["a", "b"], "left_anti") if depth else pairs.where("NOT is_linked")
+        links += [linked, _linked_by_a_spot(unlinked.where("NOT is_crowded"), filed, radius)]
+        if not measured["crowded"]:
             break
-        still_open = pairs.join(verdicts.where("NOT is_linked"), ["a", "b"], "left_semi")
-        undecided = materialize(still_open.selectExpr("a", "b", "a_part AS a_whole", "b_part AS b_whole"))
+        undecided = unlinked.where("is_crowded").selectExpr("a", "b", "a_part AS a_whole", "b_part AS b_whole")
+        cores = materialize(cores.join(undecided.selectExpr("explode(array(a, b)) AS square"), "square", "left_semi"))
     return reduce(DataFrame.union, links)
 
 
+def _summarize_parts(filed: DataFrame) -> DataFrame:
+    """Per part: its spots, their box, and as samples the ones that lie farthest towards its four corners."""
+    corners = (f"{x}lon + {y}lat" for x in "+-" for y in "+-")
+    samples = ", ".join(f"struct(max_by(lon, {corner}) AS lon, max_by(lat, {corner}) AS lat)" for corner in corners)
+    return filed.groupBy("whole", "part").agg(
+        F.count("*").alias("spots"), F.expr(f"{planar.box_of_points()} AS box"), F.expr(f"array({samples}) AS samples")
+    )
+
+
+def _linked_by_a_spot(pairs: DataFrame, filed: DataFrame, radius: float) -> DataFrame:
+    in_reach = pairs.join(filed.selectExpr("part AS a_part", "lon", "lat"), "a_part").where(
+        f"{planar.gap(planar.box('lon', 'lon', 'lat', 'lat'), 'b_box')} <= {radius!r}D"
+    )
+    is_near = F.expr(f"part = b_part AND {planar.distance('struct(lon, lat)', 'other')} <= {radius!r}D")
+    return in_reach.join(filed.selectExpr("part", "struct(lon, lat) AS other"), is_near, "left_semi").select("a", "b")
+
+
 def _column_and_row(radius: float, depth: int = 0) -> list[str]:
     return [f"floor({axis} / {radius * _SQUARE_SIDE!r}D * {4**depth}D)" for axis in ("lon", "lat")]
 

@@ -1,24 +1,21 @@
 """Records that describe the same place: close together and similarly named.
 
-Places with the same position and words are one *listing*, named after its smallest id. Only listings are compared,
-so a heap of exact copies costs no more than one place.
+Places with the same position and words are one *listing*, named after its smallest id; the others are its *copies*.
+Only listings are compared, so a heap of exact copies costs no more than one place.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions import planar
-from placeweave.functions.evaluation import computed_once
 from placeweave.functions.points import located
 from placeweave.functions.text import words
 from placeweave.operators.components import connected_components
 from placeweave.operators.proximity import in_own_square, in_squares_around
 from placeweave.operators.ranking import TRUST_ORDER
-from placeweave.operators.similarity import SKETCH, similar_nearby, with_sketch
+from placeweave.operators.similarity import SKETCH, similar_nearby, with_trigrams
 from placeweave.scratch import materialize
-from placeweave.sizing import splittable, spread_if_narrow
+from placeweave.sizing import narrowed, splittable
 
 MAX_DISTANCE = 0.001
 MIN_SIMILARITY = 0.6
@@ -26,33 +23,25 @@ MIN_SIMILARITY = 0.6
 _LISTING = ["lon", "lat", "words"]
 
 
-class _Links(NamedTuple):
-    members: DataFrame
-    listings: DataFrame
-    pairs: DataFrame
-
-
 def best_matches(places: DataFrame, max_distance: float = MAX_DISTANCE, min_score: float = MIN_SIMILARITY) -> DataFrame:
     """For each place with a match: how many it has, and the most similar one; ties go to the smaller id."""
-    members, _, pairs = _link(places, max_distance, min_score)
+    listings, copies = _listings_and_copies(places)
     both_ways = """stack(2,
-        probe_id, target_id, target_copies,
-        target_id, probe_id, probe_copies
-    ) AS (listing, id, matches)"""
-    across = pairs.selectExpr(both_ways, "-similarity AS distance").selectExpr(
-        "listing", "matches", "struct(distance, id) AS best"
-    )
-    within = members.where("id != listing").selectExpr("listing", "1L AS matches", "id AS second")
-    per_listing = (
-        across.unionByName(within, allowMissingColumns=True)
+        probe_id, target_members, struct(-similarity AS distance, target_id AS id),
+        target_id, probe_members, struct(-similarity AS distance, probe_id AS id)
+    ) AS (listing, matches, best)"""
+    per_listing = materialize(
+        _matching_listings(listings, max_distance, min_score)
+        .selectExpr(both_ways)
+        .union(copies.selectExpr("listing", "1L", "struct(-1D AS distance, id)"))
         .groupBy("listing")
-        .agg(F.sum("matches").alias("matches"), F.min("best").alias("best"), F.min("second").alias("second"))
+        .agg(F.sum("matches").alias("matches"), F.min("best").alias("best"))
     )
-    first_copy = "if(second IS NULL, NULL, struct(-1D AS distance, if(id = listing, second, listing) AS id))"
-    return (
-        members.join(splittable(per_listing), "listing")
-        .selectExpr("id AS place_id", "matches", f"least(best, {first_copy}) AS best")
-        .selectExpr("place_id", "matches", "best.id AS best_match_id", "-best.distance AS similarity")
+    per_copy = copies.join(per_listing, "listing").selectExpr(
+        "id", "matches", "least(best, struct(-1D AS distance, listing AS id))"
+    )
+    return per_listing.union(per_copy).selectExpr(
+        "listing AS place_id", "matches", "best.id AS best_match_id", "-best.distance AS similarity"
     )
 
 
@@ -60,30 +49,41 @@ def duplicate_groups(
     places: DataFrame, max_distance: float = MAX_DISTANCE, min_score: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Chains of matches as groups, each named after its smallest id, with the most trusted record marked as kept."""
-    members, listings, pairs = _link(places, max_distance, min_score)
-    copied = listings.where("copies > 1").selectExpr("listing AS a", "listing AS b")
-    labels = connected_components(copied.union(pairs.select("probe_id", "target_id")))
-    linked = materialize(members.join(labels.withColumnRenamed("node", "listing"), "listing"))
-    groups = linked.groupBy("component").agg(
-        F.min("id").alias("group_id"), F.count("*").alias("group_size"), F.expr(f"min({TRUST_ORDER}).id AS kept_id")
+    listings, copies = _listings_and_copies(places)
+    links = _matching_listings(listings, max_distance, min_score).selectExpr("probe_id AS a", "target_id AS b")
+    labels = connected_components(links.union(copies.select("listing", "listing"))).withColumnRenamed("node", "listing")
+    groups = (
+        listings.join(labels, "listing")
+        .groupBy("component")
+        .agg(F.min("listing").alias("group_id"), F.sum("members").alias("group_size"), F.min("trusted").alias("kept"))
+    )
+    members = labels.union(copies.join(splittable(labels), "listing").select("id", "component"))
+    return members.join(splittable(groups), "component").selectExpr(
+        "listing AS place_id", "group_id", "group_size", "listing = kept.id AS is_kept"
     )
-    return linked.join(splittable(groups), "component").selectExpr(
-        "id AS place_id", "group_id", "group_size", "id = kept_id AS is_kept"
+
+
+def _listings_and_copies(places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    points = located(places).select("id", "confidence", "lon", "lat", "name")
+    listings = materialize(
+        points.withColumn("words", words("name"))
+        .groupBy(*_LISTING)
+        .agg(F.min("id").alias("listing"), F.count("*").alias("members"), F.expr(f"min({TRUST_ORDER}) AS trusted"))
+        .transform(with_trigrams)
     )
+    repeated = listings.where("members > 1")
+    suspects = narrowed(points, repeated.select("lon", "lat")).withColumn("words", words("name"))
+    return listings, materialize(suspects.join(repeated, _LISTING).where("id != listing").select("id", "listing"))
 
 
-def _link(places: DataFrame, max_distance: float, min_score: float) -> _Links:
-    named = located(places).select("id", "confidence", "lon", "lat", computed_once(words("name")).alias("words"))
-    named = named.where("words IS NOT NULL")
-    counted = named.groupBy(*_LISTING).agg(F.min("id").alias("listing"), F.count("*").alias("copies"))
-    listings = materialize(with_sketch(spread_if_narrow(counted)))
+def _matching_listings(listings: DataFrame, max_distance: float, min_score: float) -> DataFrame:
     probes, targets = (
         listings.selectExpr(
-            f"listing AS {side}_id", f"copies AS {side}_copies", f"struct(lon, lat) AS {side}_point", "grams", *SKETCH
+            f"listing AS {side}_id", f"members AS {side}_members", f"struct(lon, lat) AS {side}_point", "grams", *SKETCH
         )
         for side in ("probe", "target")
     )
-    pairs = similar_nearby(
+    return similar_nearby(
         probes,
         targets,
         lambda rows: in_squares_around(rows, "probe_point", max_distance),
@@ -92,5 +92,3 @@ def _link(places: DataFrame, max_distance: float, min_score: float) -> _Links:
         min_score,
         one_way=True,
     )
-    members = named.join(listings.where("copies > 1"), _LISTING, "left")
-    return _Links(members.selectExpr("id", "confidence", "coalesce(listing, id) AS listing"), listings, pairs)

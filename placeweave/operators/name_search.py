@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.functions import planar
-from placeweave.functions.evaluation import computed_once
 from placeweave.functions.points import located
 from placeweave.functions.text import words
 from placeweave.functions.tiles import with_point_tiles
 from placeweave.operators.boxes import box_tiles
 from placeweave.operators.ranking import top_k
-from placeweave.operators.similarity import similar_everywhere, similar_nearby, with_sketch
+from placeweave.operators.similarity import similar_everywhere, similar_nearby, with_trigrams
 from placeweave.operators.windows import search_windows
 from placeweave.scratch import materialize
 from placeweave.sizing import spread_if_narrow
@@ -40,8 +39,8 @@ def match_patterns(places: DataFrame, patterns: DataFrame) -> DataFrame:
 
 def similar_names(places: DataFrame, texts: DataFrame, k: int, min_score: float = MIN_SIMILARITY) -> DataFrame:
     """For each ``pattern_id``, the ``k`` places anywhere whose ``name`` is most like its ``pattern_text``."""
-    probes = texts.select(F.col("pattern_id").alias("probe_id"), words("pattern_text").alias("words"))
-    targets = spread_if_narrow(places.selectExpr("id AS target_id", "name")).withColumn("words", words("name"))
+    probes = _trigrams_of_text(texts.selectExpr("pattern_id AS probe_id", "pattern_text AS text"))
+    targets = _trigrams_of_text(spread_if_narrow(places.selectExpr("id AS target_id", "name AS text")))
     return _best(similar_everywhere(probes, targets, min_score), "pattern_id", k)
 
 
@@ -52,8 +51,8 @@ def similar_names_in_windows(
     probes = search_windows(searches, "box").selectExpr("search_id AS probe_id", "box", "term AS text")
     targets = spread_if_narrow(located(places).selectExpr("id AS target_id", "lon", "lat", "name AS text"))
     pairs = similar_nearby(
-        _sketched(probes),
-        _sketched(targets),
+        materialize(_trigrams_of_text(probes)),
+        materialize(_trigrams_of_text(targets)),
         lambda rows: box_tiles(rows, _WINDOW_LEVELS),
         lambda rows: with_point_tiles(rows, _WINDOW_LEVELS),
         planar.holds("box"),
@@ -62,9 +61,8 @@ def similar_names_in_windows(
     return _best(pairs, "search_id", k)
 
 
-def _sketched(rows: DataFrame) -> DataFrame:
-    worded = rows.withColumn("words", computed_once(words("text"))).where("words IS NOT NULL")
-    return materialize(with_sketch(worded).drop("text", "words"))
+def _trigrams_of_text(rows: DataFrame) -> DataFrame:
+    return with_trigrams(rows.withColumn("words", words("text"))).drop("text", "words")
 
 
 def _best(pairs: DataFrame, probe_column: str, k: int) -> DataFrame:

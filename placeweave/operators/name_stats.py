@@ -1,5 +1,7 @@
 """How varied and how repetitive place names are, ignoring case and outer spaces."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,19 @@ def distinct_names(sketches: DataFrame) -> DataFrame:
 
 
 def frequent_names(places: DataFrame, min_share: float) -> DataFrame:
-    """The names carried by at least ``min_share`` of the ``named_places``, with their exact number of ``places``."""
-    counts = _named(places).groupBy("name").agg(F.count("*").alias("places"))
-    with_total = counts.withColumn("named_places", counts.select(F.sum("places")).scalar())
-    return with_total.where(F.col("places") / F.col("named_places") >= min_share)
+    """The names carried by at least ``min_share`` of the ``named_places``, with their exact number of ``places``.
+
+    A frequent-items sketch, wrong by less than half that share, proposes at most ``2 / min_share`` names, and a second
+    pass counts only those. The countless rare names are never shuffled.
+    """
+    named, most = _named(places), math.ceil(2 / min_share)
+    proposed = named.selectExpr(f"approx_top_k(name, {most}, {3 * most}).item AS names", "count(*) AS named_places")
+    return (
+        named.join(F.broadcast(proposed.selectExpr("explode(names) AS name", "named_places")), "name")
+        .groupBy("name")
+        .agg(F.count("*").alias("places"), F.max("named_places").alias("named_places"))
+        .where(F.col("places") / F.col("named_places") >= min_share)
+    )
 
 
 def _named(places: DataFrame) -> DataFrame:

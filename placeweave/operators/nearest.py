@@ -12,7 +12,7 @@ from placeweave.kernels.tiling import WORLD, side
 from placeweave.operators.boxes import points_in_boxes
 from placeweave.operators.ranking import top_k
 from placeweave.scratch import materialize
-from placeweave.sizing import splittable
+from placeweave.sizing import narrowed, splittable
 
 
 def nearest(
@@ -25,29 +25,11 @@ def nearest(
 ) -> DataFrame:
     """For each query row, its ``k`` nearest targets with ``distance`` and ``match_rank``; ties go to the smaller id.
 
-    Queries are distinct rows with ``lon`` and ``lat``; targets also have ``target_id``. Counts per tile first
-    give each query a radius that is sure to hold ``k`` targets, so one in a city looks at a few streets only.
+    Queries are distinct rows with ``lon`` and ``lat``; targets also have ``target_id``, and are read twice.
     """
     levels = [level for level in range(finest_level + 1) if side(level) <= 3 * max_distance] or [finest_level]
-    # Of many targets at one position, no more than k can ever be chosen.
-    targets = materialize(top_k(targets, [*on, "lon", "lat"], ["target_id"], k, "copy").drop("copy"))
-    occupied = (
-        with_point_tiles(targets, levels)
-        .groupBy("tile", *on)
-        .agg(F.count("*").alias("targets"), F.expr(planar.box_of_points()).alias("extent"))
-    )
-    scales = ", ".join(f"struct({level} AS level, {side(level) / 2!r}D AS reach)" for level in levels)
-    around = queries.selectExpr("*", f"inline(array({scales}))").withColumn("box", F.expr(planar.box_around("reach")))
-    farthest = planar.farthest_corner("extent")
-    sure = f"least(min(if(targets >= {k}, {farthest}, NULL)), if(sum(targets) >= {k}, max({farthest}), NULL))"
-    circles = (
-        with_box_tiles(around, "level", "box")
-        .join(splittable(occupied), ["tile", *on], "left")
-        .groupBy(*queries.columns, "level")
-        .agg(F.expr(sure).alias("radius"))
-        .groupBy(*queries.columns)
-        .agg(F.least(F.min("radius"), F.lit(float(max_distance))).alias("radius"))
-        .selectExpr("* EXCEPT (lon, lat)", "struct(lon, lat) AS origin", f"{planar.box_around('radius')} AS box")
+    circles = _with_radius(queries, targets, k, max_distance, on, levels).selectExpr(
+        "* EXCEPT (lon, lat)", "struct(lon, lat) AS origin", f"{planar.box_around('radius')} AS box"
     )
     candidates = (
         points_in_boxes(targets, circles, levels, on)
@@ -60,15 +42,38 @@ def nearest(
 
 def nearest_places(places: DataFrame, searches: DataFrame, k: int, max_distance: float) -> DataFrame:
     """The nearest places of each search's category; a search without one accepts every place."""
-    any_category = "struct(true AS any_category, '' AS category)"
-    targets = located(places).selectExpr(
-        "id AS target_id",
-        "lon",
-        "lat",
-        f"inline(array({any_category}, struct(false AS any_category, basic_category AS category)))",
+    points = located(places).selectExpr("id AS target_id", "lon", "lat", "basic_category")
+    # Of many places of one category at one position, no more than k can ever be chosen.
+    points = materialize(top_k(points, ["lon", "lat", "basic_category"], ["target_id"], k, "copy"))
+    targets = points.selectExpr(
+        "target_id", "lon", "lat", "stack(2, true, '', false, basic_category) AS (any_category, category)"
     )
     queries = located(searches).selectExpr(
         "search_id", "lon", "lat", "category IS NULL AS any_category", "coalesce(category, '') AS category"
     )
-    found = nearest(queries, targets.where("category IS NOT NULL"), k, max_distance, ["any_category", "category"])
+    found = nearest(queries, targets, k, max_distance, ["any_category", "category"])
     return found.selectExpr("search_id", "match_rank", "target_id AS place_id", "distance")
+
+
+def _with_radius(
+    queries: DataFrame, targets: DataFrame, k: int, max_distance: float, on: Sequence[str], levels: Sequence[int]
+) -> DataFrame:
+    """Add a ``radius`` that is sure to hold ``k`` targets, from the counts of the tiles around at every level.
+
+    A query in a city then looks at a few streets only.
+    """
+    keys = ["tile", *on]
+    scales = ", ".join(f"struct({level} AS level, {side(level) / 2!r}D AS reach)" for level in levels)
+    boxes = queries.selectExpr("*", f"inline(array({scales}))").withColumn("box", F.expr(planar.box_around("reach")))
+    around, filed = with_box_tiles(boxes, "level", "box"), with_point_tiles(targets, levels)
+    filed = narrowed(filed, around.select(*keys))
+    occupied = filed.groupBy(*keys).agg(F.count("*").alias("targets"), F.expr(f"{planar.box_of_points()} AS extent"))
+    farthest = planar.farthest_corner("extent")
+    sure = f"least(min(if(targets >= {k}, {farthest}, NULL)), if(sum(targets) >= {k}, max({farthest}), NULL))"
+    return (
+        around.join(splittable(occupied), keys, "left")
+        .groupBy(*queries.columns, "level")
+        .agg(F.expr(sure).alias("radius"))
+        .groupBy(*queries.columns)
+        .agg(F.least(F.min("radius"), F.lit(float(max_distance))).alias("radius"))
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeweave.functions.evaluation import computed_once
-from placeweave.functions.text import jaccard, trigrams
+from placeweave.functions.trigrams import jaccard, trigram_set
 from placeweave.scratch import materialize, materialize_counted
 from placeweave.sizing import splittable
 
@@ -22,28 +22,18 @@ SKETCH = ("size", "low", "high")
 _ROUNDING = 1e-9
 
 
-def with_sketch(rows: DataFrame) -> DataFrame:
-    """Add the 64-bit hashes of the trigrams of ``words`` as ``grams``, and their sketch."""
-
-    def half(parity: str) -> str:
-        return f"aggregate(grams, 0L, (bits, gram) -> bits | shiftleft({parity} & 1, int(shiftright(gram, 58))))"
-
-    hashed = rows.withColumn("grams", F.transform(trigrams("words"), lambda gram: F.xxhash64(gram)))
-    return hashed.selectExpr("*", "size(grams) AS size", f"{half('gram')} AS low", f"{half('~gram')} AS high")
+def with_trigrams(rows: DataFrame) -> DataFrame:
+    """Add the fields of the ``trigram_set`` of ``words``. Rows without words drop out."""
+    return rows.withColumn("found", trigram_set("words")).select(*rows.columns, "found.*").where("size > 0")
 
 
 def similar_everywhere(probes: DataFrame, targets: DataFrame, min_score: float) -> DataFrame:
     """``probe_id``, ``target_id`` and ``similarity`` for a few probes, by counting the trigrams that they share."""
-
-    def postings(rows: DataFrame, side: str) -> DataFrame:
-        sets = rows.select(f"{side}_id", computed_once(trigrams("words")).alias("grams"))
-        return sets.selectExpr(f"{side}_id", f"size(grams) AS {side}_size", "explode(grams) AS gram")
-
+    probes, targets = (rows.withColumn("gram", F.explode("grams")).drop("grams") for rows in _sides(probes, targets))
     sizes = F.col("probe_size"), F.col("target_size")
     return (
-        postings(targets, "target")
-        .join(postings(probes, "probe"), "gram")
-        .where(_sizes_allow(min_score))
+        targets.join(probes, "gram")
+        .where(_could_reach(min_score))
         .groupBy("probe_id", "target_id", *sizes)
         .agg(jaccard(F.count("*"), *sizes).alias("similarity"))
         .where(F.col("similarity") >= min_score)
@@ -62,13 +52,12 @@ def similar_nearby(
 ) -> DataFrame:
     """The pairs that meet the SQL condition ``nearby`` and score at least ``min_score``, which is above 0.
 
-    Both sides come from ``with_sketch``, have their id as ``probe_id`` or ``target_id``, and are read several
+    Both sides come from ``with_trigrams``, have their id as ``probe_id`` or ``target_id``, and are read several
     times. The two functions add a ``tile`` to each side, such that a nearby pair shares exactly one. If the sides
     are the same rows, ``one_way`` gives each pair once. The result has the sides' other columns and ``similarity``.
     """
-    probes = probes.withColumnsRenamed({name: f"probe_{name}" for name in SKETCH})
-    targets = targets.withColumnsRenamed({name: f"target_{name}" for name in SKETCH})
-    condition, min_shared = _sketches_allow(min_score) & _sizes_allow(min_score) & F.expr(nearby), min_score
+    probes, targets = _sides(probes, targets)
+    condition, min_shared = _could_reach(min_score) & F.expr(nearby), min_score
     if one_way:
         # With the smaller set as the probe, a match must share more of it.
         condition &= F.expr("probe_size < target_size OR probe_size = target_size AND probe_id < target_id")
@@ -85,15 +74,18 @@ def similar_nearby(
     )
 
 
-def _sizes_allow(min_score: float) -> Column:
-    sizes = ("probe_size", "target_size")
-    return F.least(*sizes) >= F.greatest(*sizes) * min_score - _ROUNDING
+def _sides(probes: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        probes.withColumnsRenamed({name: f"probe_{name}" for name in SKETCH}),
+        targets.withColumnsRenamed({name: f"target_{name}" for name in SKETCH}),
+    )
 
 
-def _sketches_allow(min_score: float) -> Column:
-    """Every bit in which two sketches differ stands for a trigram that only one side has."""
-    differing = F.expr("bit_count(probe_low ^ target_low) + bit_count(probe_high ^ target_high)")
-    return differing <= F.expr("probe_size + target_size") * ((1 - min_score) / (1 + min_score)) + _ROUNDING
+def _could_reach(min_score: float) -> Column:
+    """Two sets differ in at least as many trigrams as their sizes do, and as their sketches do in bits."""
+    allowed = F.expr("probe_size + target_size") * ((1 - min_score) / (1 + min_score)) + _ROUNDING
+    bits = F.expr("bit_count(probe_low ^ target_low) + bit_count(probe_high ^ target_high)")
+    return F.greatest(bits, F.expr("abs(probe_size - target_size)")) <= allowed
 
 
 def _candidates(probes: DataFrame, targets: DataFrame, condition: Column, min_shared: float) -> DataFrame:

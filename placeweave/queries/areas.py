@@ -82,6 +82,12 @@ def area_place_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_counts.place_counts(read_places(spark, data_dir), read_areas(spark, data_dir))
 
 
+def shape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places in every area under each of its four outlines; small areas lose the most by simplifying."""
+    outlines = area_shapes.named_outlines()
+    return area_counts.outline_totals(read_places(spark, data_dir), read_areas(spark, data_dir), outlines)
+
+
 def approx_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's places, estimated from stored counts per square; wrong only within 0.02 degrees of its boundary."""
     squares = _stored(area_counts.square_counts(read_places(spark, data_dir), max_error=0.02), "square-counts")

@@ -9,6 +9,8 @@ from placeweave.scratch import materialize_measured
 # A join side is broadcast if its rows take at most this much memory. Beyond it both sides are shuffled, and
 # adaptive execution splits the partitions of hot keys.
 BROADCAST_BYTES = 256 << 20
+# Up to this estimated size, shuffling a table is cheaper than any way of avoiding it.
+SMALL_BYTES = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -30,7 +32,7 @@ def spread(rows: DataFrame, *keys: Column | str, bytes_per_task: int = 8 << 20)
 def spread_if_narrow(rows: DataFrame) -> DataFrame:
     """Use all cores for costly per-row work on an input of few files. A large input is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * (1 << 19) else rows
+    return rows if is_large(rows) else rows.repartition(cores)
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:
@@ -48,6 +50,19 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return hint_by_size(stored, measured["size"])
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows of a large table that match none of the keys, if that can be done without a shuffle."""
+    if not is_large(rows):
+        return rows
+    stored, measured = materialize_measured(keys.distinct(), size=total_bytes(keys))
+    return rows.join(F.broadcast(stored), keys.columns, "left_semi") if measured["size"] <= BROADCAST_BYTES else rows
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether it pays to store and measure the other side of a join, so that these rows need not be shuffled."""
+    return estimated_bytes(rows) > SMALL_BYTES
+
+
 def hint_by_size(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return rows.hint("broadcast" if measured_bytes <= BROADCAST_BYTES else "merge")
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from placeweave import sizing
-from placeweave.operators import area_counts, borders, containment
+from placeweave.operators import area_counts, borders
 from placeweave.operators.area_shapes import named_outlines, simplify_with_topology
 from placeweave.operators.containment import Outline, covering, on_boundary
 from placeweave.queries import areas as area_queries
@@ -69,7 +69,7 @@ def matched(shape, margin=0.0):
     ids=["few points", "tiles fit", "tiles too large"],
 )
 def test_every_join_strategy_finds_each_pair_once(spark, areas, monkeypatch, few_points, broadcast, join):
-    monkeypatch.setattr(containment, "FEW_POINTS_BYTES", few_points)
+    monkeypatch.setattr(sizing, "SMALL_BYTES", few_points)
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast)
     points = frame(
         spark, "n int, lon double, lat double", [(n, *at) for n, at in enumerate([*POSITIONS, (None, None)])]
@@ -133,7 +133,7 @@ def test_estimates_are_wrong_only_near_the_boundary(places, areas):
 
 @pytest.mark.parametrize("few_points", [1 << 40, 0])
 def test_an_unknown_division_has_no_places(places, areas, monkeypatch, few_points):
-    monkeypatch.setattr(containment, "FEW_POINTS_BYTES", few_points)
+    monkeypatch.setattr(sizing, "SMALL_BYTES", few_points)
     assert area_counts.places_in_division(places, areas, "unknown").count() == 0
     assert rows(area_counts.count_in_division(places, areas, "unknown", {"exact": Outline()})) == [("unknown", 0)]
 

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from placeweave import sizing
 from placeweave.operators import name_search, nearest, similarity, windows
 from placeweave.operators.flatten import flatten_places
 from tests import brute_force
@@ -104,7 +105,9 @@ def test_areas_in_windows(spark, searches, monkeypatch):
     ) == expected
 
 
-def test_nearest_places(places, searches):
+@pytest.mark.parametrize("small_bytes", [0, 1 << 40])
+def test_nearest_places(places, searches, monkeypatch, small_bytes):
+    monkeypatch.setattr(sizing, "SMALL_BYTES", small_bytes)
     expected = []
     for search in SEARCHES[1:]:
         offsets = [
