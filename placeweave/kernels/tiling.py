@@ -22,8 +22,12 @@ WORLD = 1024.0
 SPLIT = 8
 KEY_BITS = 28
 OUTLINE_LEVELS = range(2, 7)
+# A tile is cut again if it has more edges than this, or is much larger than its polygons.
+EDGES_PER_TILE = 128
+# Pixels along each side of a tile's raster, and the bands of latitude into which its edges are sorted.
 PIXELS = 16
 BANDS = 8
+# A pixel is one byte with two bits per outline. All bits are set where an edge reaches it.
 MAX_OUTLINES = 4
 UNDECIDED = 255
 
@@ -78,7 +82,7 @@ class _Tiles(NamedTuple):
         return corner[self.piece_tile][self.entry_piece]
 
 
-def cut(outlines: Outlines, margins: list[float], edges_per_tile: int) -> Iterator[tuple[np.ndarray, list[pa.Array]]]:
+def cut(outlines: Outlines, margins: list[float]) -> Iterator[tuple[np.ndarray, list[pa.Array]]]:
     """Tile areas that have one outline per margin, in consecutive rows.
 
     Yields, per level, the area of each tile and the columns tile, inside, raster and bands.
@@ -96,16 +100,24 @@ def cut(outlines: Outlines, margins: list[float], edges_per_tile: int) -> Iterat
     extent = np.maximum(xmax - xmin, ymax - ymin) + 2 * margin
 
     areas, polygons = np.arange(outlines.rows // len(margins)), np.arange(len(variant))
-    origin = np.zeros_like(areas)
     tiles = _Tiles(
-        0, areas, origin, origin, origin, polygon_area, polygons, polygons < 0, edge_polygon, np.arange(len(first))
+        level=0,
+        area=areas,
+        column=np.zeros_like(areas),
+        row=np.zeros_like(areas),
+        inside=np.zeros_like(areas),
+        piece_tile=polygon_area,
+        piece_polygon=polygons,
+        piece_odd=np.zeros_like(polygons, bool),
+        entry_piece=edge_polygon,
+        entry_edge=np.arange(len(first)),
     )
     while len(tiles.area):
         tiles = _split(tiles, edges, variant)
         if tiles.level not in OUTLINE_LEVELS:
             continue
         size = side(tiles.level)
-        crowded = np.bincount(tiles.piece_tile[tiles.entry_piece], minlength=len(tiles.area)) > edges_per_tile
+        crowded = np.bincount(tiles.piece_tile[tiles.entry_piece], minlength=len(tiles.area)) > EDGES_PER_TILE
         largest = np.zeros(len(tiles.area))
         np.maximum.at(largest, tiles.piece_tile, extent[tiles.piece_polygon])
         oversized = (tiles.inside == 0) & (size > 3 * largest)

@@ -72,6 +72,7 @@ def straddling(windows: DataFrame, boxes: DataFrame) -> DataFrame:
 
     Such a box is cut by a side of the window. Sides and boxes therefore meet in lanes, which are single tile
     columns or rows divided into stretches, and the boxes in a window's interior are never looked at.
+    The join is a shuffle because size estimates do not see how often the rows are repeated.
     """
     sides = windows.selectExpr("*", _WINDOW_SIDES).selectExpr("*", f"{each_level(_LANE_LEVELS)} AS level")
     spans = boxes.selectExpr("*", _BOX_SPANS).selectExpr("*", f"{level_for('high - low', _LANE_LEVELS, 2)} AS level")
@@ -81,7 +82,7 @@ def straddling(windows: DataFrame, boxes: DataFrame) -> DataFrame:
     return (
         _in_lanes(sides)
         .withColumnRenamed("start", "side_start")
-        .join(_in_lanes(spans), ["lane", "stretch"])
+        .join(_in_lanes(spans).hint("merge"), ["lane", "stretch"])
         .where(f"{planar.overlap('window', 'box')} AND side = {first_cutting_side}")
         .where(f"stretch = {index_of('greatest(side_start, start)', _STRETCH_LEVEL)}")
         .select(*windows.columns, *boxes.columns)

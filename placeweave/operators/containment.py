@@ -5,23 +5,25 @@ tile key. The tiles of one area never overlap, so each pair comes out once witho
 Covering is planar and includes boundaries, but not the insides of holes.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placeweave.functions import planar
 from placeweave.functions.evaluation import arrow_call, computed_once
 from placeweave.functions.points import located
 from placeweave.functions.tiles import level_of, pixel_of, tile_box, with_point_tiles
 from placeweave.kernels.tiling import BANDS, MAX_OUTLINES, OUTLINE_LEVELS, PIXELS, UNDECIDED, cut, locate
 from placeweave.kernels.wkb import chunks, decode_outlines
 from placeweave.scratch import materialize_measured
-from placeweave.sizing import hint_by_size, is_large, spread, total_bytes
-
-EDGES_PER_TILE = 128
+from placeweave.sizing import is_large, join_strategy, row_bytes, spread
 
 _TILE_FIELDS = "tile long, inside int, raster array<long>, bands array<binary>"
 
@@ -66,31 +68,38 @@ def covering(
 
 
 class OutlineIndex:
-    """The tiles of some areas, stored once for large or repeated joins."""
+    """The tiles of some areas, stored once for large or repeated joins.
+
+    Each level is measured as it is stored. As many levels as fit are broadcast, the coarsest first because their
+    few keys are the hottest, and points are shuffled only for the others.
+    """
 
     def __init__(
         self, areas: DataFrame, outlines: Sequence[Outline] = (Outline(),), carry: Sequence[str] | None = None
     ):
-        tiles, square = outline_tiles(areas, outlines, carry), tile_box("tile")
+        tiles = outline_tiles(areas, outlines, carry)
+        level, size = F.expr(level_of("tile")), row_bytes(tiles)
         tiles, measured = materialize_measured(
             tiles,
-            size=total_bytes(tiles),
-            levels=F.expr(f"bit_or(shiftleft(1, {level_of('tile')}))"),
-            xmin=F.expr(f"min({square}.xmin)"),
-            xmax=F.expr(f"max({square}.xmax)"),
-            ymin=F.expr(f"min({square}.ymin)"),
-            ymax=F.expr(f"max({square}.ymax)"),
+            extent=F.expr(planar.box_of_boxes(tile_box("tile"))),
+            **{f"bytes_{n}": F.sum(F.when(level == n, size)) for n in OUTLINE_LEVELS},
         )
-        self._outlines = outlines
-        self._levels = [level for level in OUTLINE_LEVELS if (measured["levels"] or -1) >> level & 1]
-        self._tiles = hint_by_size(tiles, measured["size"])
-        # As literals these bounds reach the scan of a table that stores lon and lat.
-        self._in_reach = F.col("lon").between(measured["xmin"], measured["xmax"])
-        self._in_reach &= F.col("lat").between(measured["ymin"], measured["ymax"])
+        sizes = {n: measured[f"bytes_{n}"] for n in OUTLINE_LEVELS if measured[f"bytes_{n}"]}
+        self._levels_by_strategy = defaultdict(list)
+        for n, total in zip(sizes, accumulate(sizes.values())):
+            self._levels_by_strategy[join_strategy(total)].append(n)
+        self._tiles, self._outlines, self._extent = tiles, outlines, measured["extent"]
 
     def covering(self, points: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """As the function ``covering``; ``points`` may be a stream."""
-        return _match(points.where(self._in_reach), self._tiles, self._levels, self._outlines, on)
+        xmin, xmax, ymin, ymax = self._extent
+        # As literals these bounds reach the scan of a table that stores lon and lat.
+        points = points.where(F.col("lon").between(xmin, xmax) & F.col("lat").between(ymin, ymax))
+        matches = []
+        for strategy, levels in (self._levels_by_strategy or {"broadcast": list(OUTLINE_LEVELS)}).items():
+            tiles = self._tiles.where(F.expr(level_of("tile")).isin(levels)).hint(strategy)
+            matches.append(_match(points, tiles, levels, self._outlines, on))
+        return reduce(DataFrame.union, matches)
 
 
 def outline_tiles(areas: DataFrame, outlines: Sequence[Outline], carry: Sequence[str] | None = None) -> DataFrame:
@@ -103,13 +112,13 @@ def outline_tiles(areas: DataFrame, outlines: Sequence[Outline], carry: Sequence
     shapes = {id(outline.geometry): outline.geometry for outline in outlines}
     shape_columns = [f"shape_{list(shapes).index(id(outline.geometry))}" for outline in outlines]
     names, carry = schema.names, carried.names
-    margins, edges_per_tile = [float(outline.margin) for outline in outlines], EDGES_PER_TILE
+    margins = [float(outline.margin) for outline in outlines]
 
     def cut_into_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in (batch[chunk] for chunk in chunks(batch["shape_0"])):
                 drawn = [shape for row in zip(*(rows[name].to_pylist() for name in shape_columns)) for shape in row]
-                for area, tiles in cut(decode_outlines(drawn), margins, edges_per_tile):
+                for area, tiles in cut(decode_outlines(drawn), margins):
                     yield pa.RecordBatch.from_arrays([rows[name].take(area) for name in carry] + tiles, names)
 
     # Any even deal will do, and the last vertices are cheap to hash.

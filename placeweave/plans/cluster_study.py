@@ -12,6 +12,7 @@ from placeweave.operators import cell_checks, cell_stats
 from placeweave.operators.clustering import adaptive_cells, leaf_counts
 from placeweave.operators.ranking import top_k
 from placeweave.plans.warehouse import Warehouse
+from placeweave.scratch import materialize
 from placeweave.sources.csv_files import csv_table, read_csv
 from placeweave.sources.store import StoredTable
 
@@ -73,14 +74,15 @@ class ClusterStudy:
             found = cell_checks.boundary_mismatches(places, cells).withColumn("cell", cell_text("cell"))
             return top_k(found, ["threshold"], ["cell", "place_id"], MISMATCH_EXAMPLES, "example")
 
-        run_together(
+        summary, *_ = run_together(
             self._spark,
+            lambda: materialize(_summarize(cases, cells, places)),
             lambda: write("by_resolution", cell_stats.by_resolution(stored)),
             lambda: write("deciles", cell_stats.deciles(stored)),
             lambda: write("threshold_violations", cell_stats.fullest_over_threshold(stored)),
             lambda: write("boundary_mismatches", mismatch_examples()),
         )
-        write("summary", _summarize(cases, cells, places))
+        write("summary", summary)
 
 
 def _summarize(cases: DataFrame, cells: DataFrame, places: DataFrame) -> DataFrame:

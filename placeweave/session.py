@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs run best with. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,19 @@ SETTINGS = {
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     builder = SparkSession.builder.appName("placeweave").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -46,16 +46,16 @@ def splittable(aggregated: DataFrame) -> DataFrame:
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Store the smaller side of a join, measure it on the way, and mark it for broadcast only if it fits."""
-    stored, measured = materialize_measured(rows, size=total_bytes(rows))
-    return hint_by_size(stored, measured["size"])
+    stored, strategy = _stored_with_strategy(rows)
+    return stored.hint(strategy)
 
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows of a large table that match none of the keys, if that can be done without a shuffle."""
     if not is_large(rows):
         return rows
-    stored, measured = materialize_measured(keys.distinct(), size=total_bytes(keys))
-    return rows.join(F.broadcast(stored), keys.columns, "left_semi") if measured["size"] <= BROADCAST_BYTES else rows
+    stored, strategy = _stored_with_strategy(keys.distinct())
+    return rows.join(stored.hint(strategy), keys.columns, "left_semi") if strategy == "broadcast" else rows
 
 
 def is_large(rows: DataFrame) -> bool:
@@ -63,14 +63,19 @@ def is_large(rows: DataFrame) -> bool:
     return estimated_bytes(rows) > SMALL_BYTES
 
 
-def hint_by_size(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    return rows.hint("broadcast" if measured_bytes <= BROADCAST_BYTES else "merge")
+def join_strategy(measured_bytes: int) -> str:
+    """The join hint for a side of that size."""
+    return "broadcast" if measured_bytes <= BROADCAST_BYTES else "merge"
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """Aggregate: the memory that the rows take in Spark's row format."""
-    sizes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return F.expr(f"coalesce(sum(16L + {sizes}), 0)")
+def row_bytes(rows: DataFrame) -> Column:
+    """The memory that a row takes in Spark's row format."""
+    return F.expr(" + ".join(["16L", *(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)]))
+
+
+def _stored_with_strategy(rows: DataFrame) -> tuple[DataFrame, str]:
+    stored, measured = materialize_measured(rows, size=F.sum(row_bytes(rows)))
+    return stored, join_strategy(measured["size"] or 0)
 
 
 def _bytes(value: str, kind: DataType) -> str:

@@ -16,12 +16,14 @@ class Folder:
 
     def names(self, subfolder: str = "") -> list[str]:
         """The entries of a subfolder, sorted, without the hidden ones that Spark also skips."""
-        path = self._at(subfolder)
-        if not self._files.exists(path):
+        if not self.has(subfolder):
             return []
-        found = (status.getPath().getName() for status in self._files.listStatus(path))
+        found = (status.getPath().getName() for status in self._files.listStatus(self._at(subfolder)))
         return sorted(name for name in found if not _is_hidden(name))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
     def has_files(self, subfolder: str) -> bool:
         path = self._at(subfolder)
         if not self._files.isDirectory(path):
@@ -57,7 +59,7 @@ class Folder:
         """Rename within the folder, never over something that exists."""
         destination = self._at(target)
         self._files.mkdirs(destination.getParent())
-        if self._files.exists(destination) or not self._files.rename(self._at(source), destination):
+        if self.has(target) or not self._files.rename(self._at(source), destination):
             raise FileExistsError(f"{self.path}/{target} exists already")
 
     def _at(self, name: str):

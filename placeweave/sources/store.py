@@ -101,11 +101,14 @@ class StoredTable:
         return [f"{self.path}/data/{name}" for name in self._folder.names("data") if name not in used]
 
     def _newest(self) -> tuple[int, dict]:
-        names = self._folder.names("manifests")
-        if not names:
-            return 0, {}
-        version = int(names[-1].removesuffix(".json"))
-        return version, json.loads(self._folder.read_text(_manifest_name(version)))
+        """The number and content of the newest manifest. A stream leaves too many of them to list."""
+        version, step = 0, 1
+        while step:
+            if self._folder.has(_manifest_name(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        return version, json.loads(self._folder.read_text(_manifest_name(version))) if version else {}
 
     def _locate(self, manifest: dict, parts: Iterable | None) -> list[str]:
         stored = manifest.get("parts", {})

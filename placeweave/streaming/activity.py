@@ -4,6 +4,8 @@ The running counts live in Spark's state store. A batch holds the new totals of
 increments, so storing it twice is harmless.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,59 +15,69 @@ from placeweave.operators.edits import placements
 from placeweave.sources.keyed import KeyedTable
 from placeweave.streaming.job import StreamJob
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
 
-class AreaActivity(StreamJob):
-    """Edits per area and UTC day."""
 
-    def __init__(self, spark: SparkSession, path: str, areas: DataFrame):
+class _RunningCounts(StreamJob):
+    """A job whose stream is aggregated by ``key``. ``state_partitions`` is fixed by its first start."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], state_partitions: int | None):
         super().__init__(spark, path)
-        self._areas = areas.selectExpr("id AS area_id", "geometry")
-        self._counts = KeyedTable(spark, f"{path}/counts", ["area_id", "day"])
+        self._counts = KeyedTable(spark, f"{path}/counts", key)
+        # Every partition commits in every batch, however little it holds, so more than one per core only slows it.
+        self._state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+
+    def settings(self) -> dict[str, str]:
+        # The ids of the edits seen are never evicted and would outgrow the heap.
+        return {
+            f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.shuffle.partitions": str(self._state_partitions),
+        }
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._counts.upsert(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return self._counts.read()
+
+
+class AreaActivity(_RunningCounts):
+    """Edits per area and UTC day."""
+
+    def __init__(self, spark: SparkSession, path: str, areas: DataFrame, state_partitions: int | None = None):
+        super().__init__(spark, path, ["area_id", "day"], state_partitions)
+        self._areas = OutlineIndex(areas.selectExpr("id AS area_id", "geometry"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         edits = placements(stream).select("edit_id", "edited_at", "lon", "lat").dropDuplicates(["edit_id"])
         return (
-            OutlineIndex(self._areas)
-            .covering(edits)
+            self._areas.covering(edits)
             .groupBy("area_id", _utc_day("edited_at").alias("day"))
             .agg(F.count("*").alias("edits"), F.max("edited_at").alias("last_edited_at"))
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.upsert(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        return self._counts.read()
 
+class CellActivity(_RunningCounts):
+    """Edits per hexagonal cell in weeks that start every UTC midnight, and those that came over a day late."""
 
-class CellActivity(StreamJob):
-    """Edits per hexagonal cell in windows that start every UTC midnight, and those that came over a day late."""
-
-    def __init__(self, spark: SparkSession, path: str, res: int = 4, window_days: int = 7):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, res: int = 4, state_partitions: int | None = None):
+        super().__init__(spark, path, ["cell", "window_start"], state_partitions)
         self._res = res
-        self._window = F.window("edited_at", f"{window_days} days", "1 day")
-        self._counts = KeyedTable(spark, f"{path}/counts", ["cell", "window_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_late = F.expr("unix_micros(received_at) - unix_micros(edited_at) > 24 * 3600 * 1000000L")
-        edits = placements(stream).select(
-            "edit_id", "edited_at", is_late.alias("is_late"), cell_at(F.struct("lon", "lat"), self._res).alias("cell")
-        )
+        cell = cell_at(F.struct("lon", "lat"), self._res)
         return (
-            edits.dropDuplicates(["edit_id"])
-            .groupBy("cell", self._window)
+            placements(stream)
+            .select("edit_id", "edited_at", is_late.alias("is_late"), cell.alias("cell"))
+            .dropDuplicates(["edit_id"])
+            .groupBy("cell", F.window("edited_at", "7 days", "1 day"))
             .agg(F.count("*").alias("edits"), F.count_if("is_late").alias("late_edits"))
             .withColumns({"cell": cell_text("cell"), "window_start": _utc_day("window.start")})
             .select("cell", "window_start", "edits", "late_edits")
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.upsert(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        return self._counts.read()
-
 
 def _utc_day(timestamp: str) -> Column:
     """The day in UTC, whatever the session's time zone."""

@@ -4,16 +4,11 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from placeweave.session import temporarily
 from placeweave.sizing import estimated_bytes
 
-# State that is never evicted outgrows the heap, so it is kept in RocksDB unless the session has chosen otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 _REPLAY_FILE_BYTES = 64 << 20
 
 
@@ -24,6 +19,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = path
 
+    def settings(self) -> dict[str, str]:
+        """Session settings for this query alone."""
+        return {}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan. Its changed rows make up the batches."""
         return stream
@@ -46,14 +45,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         # A query copies the session's settings when it starts, so they are needed for that moment only.
-        borrowed = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        for name in borrowed:
-            self.spark.conf.set(name, STATE_SETTINGS[name])
-        try:
+        with temporarily(self.spark, self.settings()):
             return writer.start()
-        finally:
-            for name in borrowed:
-                self.spark.conf.unset(name)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through everything that has arrived, stop, and return the result."""
@@ -61,7 +54,7 @@ class StreamJob(ABC):
         return self.read()
 
 
-def file_stream(spark: SparkSession, folder: str, schema: object, files_per_batch: int) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The Parquet files that appear in a folder."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from placeweave.session import open_session
+from placeweave.session import open_session, temporarily
 
 
 @pytest.fixture(scope="session")
@@ -38,15 +39,5 @@ def jts(spark):
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporarily(spark, {name: value}))

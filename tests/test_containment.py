@@ -1,6 +1,7 @@
 """The spatial join against a test of every point with every edge."""
 
 import random
+import re
 from itertools import pairwise
 
 import pytest
@@ -64,18 +65,22 @@ def matched(shape, margin=0.0):
 
 
 @pytest.mark.parametrize(
-    ("few_points", "broadcast", "join"),
-    [(1 << 40, 0, "SortMergeJoin"), (0, 1 << 30, "BroadcastHashJoin"), (0, 1000, "SortMergeJoin")],
-    ids=["few points", "tiles fit", "tiles too large"],
+    ("few_points", "broadcast", "joins"),
+    [
+        pytest.param(1 << 40, 0, {"SortMergeJoin"}, id="few points"),
+        pytest.param(0, 1 << 30, {"BroadcastHashJoin"}, id="all tiles fit"),
+        pytest.param(0, 200_000, {"BroadcastHashJoin", "SortMergeJoin"}, id="coarse tiles fit"),
+        pytest.param(0, 1000, {"SortMergeJoin"}, id="no tiles fit"),
+    ],
 )
-def test_every_join_strategy_finds_each_pair_once(spark, areas, monkeypatch, few_points, broadcast, join):
+def test_every_join_strategy_finds_each_pair_once(spark, areas, monkeypatch, few_points, broadcast, joins):
     monkeypatch.setattr(sizing, "SMALL_BYTES", few_points)
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast)
     points = frame(
         spark, "n int, lon double, lat double", [(n, *at) for n, at in enumerate([*POSITIONS, (None, None)])]
     )
     pairs = covering(points, areas.select("id", "geometry")).select("id", "n", on_boundary())
-    assert join in plan_of(pairs)
+    assert set(re.findall(r"\w+Join", plan_of(pairs))) == joins
     assert rows(pairs) == sorted(
         (name, n, on_edge)
         for name, shape in SHAPES.items()

@@ -8,6 +8,7 @@ from placeweave import sizing
 from placeweave.operators import area_counts, clustering, lookups
 from placeweave.queries import areas, cells, quality, searching
 from placeweave.scratch import materialize
+from placeweave.session import temporarily
 from placeweave.sources.tables import read_places
 from tests.builders import area, frame, plan_of, square
 
@@ -61,10 +62,22 @@ def test_the_extent_of_one_division_reaches_the_scan(spark, monkeypatch):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(lon,10.0\), LessThanOrEqual\(lon,12.0\)", plan_of(found))
 
 
-def test_a_hot_search_is_split_over_several_tasks(spark, settings):
+@pytest.fixture
+def eager_to_split(settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+
+
+def test_a_hot_position_is_split_over_several_tasks(spark, eager_to_split):
+    places = spark.range(60_000, numPartitions=8).selectExpr("if(id % 50 = 0, id / 1e4, 0.5D) AS lon", "0.5D AS lat")
+    with temporarily(spark, {"spark.sql.shuffle.partitions": "32"}):
+        counts = area_counts.place_counts(places, frame(spark, "major_areas", [area("x", square(-1, 0, 10))]))
+        assert counts.collect() == [("x", 60_000, 0)]
+    assert "skew=true" in plan_of(counts)
+
+
+def test_a_hot_search_is_split_over_several_tasks(spark, eager_to_split):
     searches = spark.range(20_000, numPartitions=8).selectExpr(
         "id AS search_id",
         "if(id % 2 = 0, 'bar', string(id)) AS category",
