@@ -95,6 +95,21 @@ def test_a_margin_matches_by_distance(places, areas, margin):
     assert rows(area_counts.place_area_pairs(places, areas, Outline(margin=margin))) == sorted(expected)
 
 
+def test_tangled_rings_on_the_lines_of_tiles_and_pixels(spark):
+    rng, drawn, points, expected = random.Random(9), [], [], []
+    for key in range(60):
+        step = 2.0 ** rng.randrange(-13, 3)
+        lattice = [(x * step / 2, y * step / 2) for x in range(-9, 10) for y in range(-9, 10)]
+        corners = [(x * step, y * step) for x in range(-4, 5) for y in range(-4, 5)]
+        shape = [[closed(*rng.choices(corners, k=rng.choice([3, 6, 40])))] for _ in range(rng.choice([1, 4]))]
+        drawn.append((key, multipolygon(shape)))
+        points += [(key, *at) for at in lattice]
+        expected += [(key, *at, on_edge) for at, inside, on_edge, _ in zip(lattice, *locate(shape, lattice)) if inside]
+    areas = frame(spark, "key int, geometry binary", drawn)
+    pairs = covering(frame(spark, "key int, lon double, lat double", points), areas, on=["key"])
+    assert rows(pairs.select("key", "lon", "lat", on_boundary())) == sorted(expected)
+
+
 def test_overlapping_polygons_of_one_area_do_not_cancel(spark):
     overlapping = frame(spark, "geometry binary", [(multipolygon([[square(0, 0, 2)], [square(1, 1, 2)]]),)])
     points = frame(spark, "lon double, lat double", [(1.5, 1.5), (1.0001, 1.0001), (2.5, 0.5)])

@@ -30,6 +30,8 @@ AWKWARD_SHAPES = {
     "ring with a narrow mouth": [
         [closed((0, 0), (0.2, 0), (0.2, 0.2), (0.105, 0.2), (0.18, 0.02), (0.02, 0.02), (0.095, 0.2), (0, 0.2))]
     ],
+    "slivers": [[closed((n, 0), (n + 0.3, 1e-10), (n, 2e-10))] for n in range(6)],
+    "nearly repeated vertices": [[closed((n, 0), (n + 0.1, 0), (n + 0.1, 1e-14), (n, 0.03))] for n in range(12)],
     "needle": [[closed((0, 0), (0.3, 0.00001), (0, 0.00002))]],
     "dense straight sides": [[closed(*((n / 4096, 0) for n in range(300)), *((0.1, n / 4096) for n in range(300)))]],
 }
