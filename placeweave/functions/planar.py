@@ -26,10 +26,12 @@ def box_of_boxes(inner: str) -> str:
 
 
 def holds(outer: str, lon: str = "lon", lat: str = "lat") -> str:
+    """Whether the point lies in the box."""
     return f"({outer}.xmin <= {lon} AND {lon} <= {outer}.xmax AND {outer}.ymin <= {lat} AND {lat} <= {outer}.ymax)"
 
 
 def encloses(outer: str, inner: str) -> str:
+    """Whether one box lies wholly in the other."""
     return (
         f"({outer}.xmin <= {inner}.xmin AND {inner}.xmax <= {outer}.xmax"
         f" AND {outer}.ymin <= {inner}.ymin AND {inner}.ymax <= {outer}.ymax)"
@@ -37,6 +39,7 @@ def encloses(outer: str, inner: str) -> str:
 
 
 def overlap(a: str, b: str) -> str:
+    """Whether two boxes share at least one point."""
     return f"({a}.xmin <= {b}.xmax AND {b}.xmin <= {a}.xmax AND {a}.ymin <= {b}.ymax AND {b}.ymin <= {a}.ymax)"
 
 

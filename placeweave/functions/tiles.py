@@ -28,6 +28,7 @@ def key(level: int | str, column: str, row: str) -> str:
 
 
 def tile_at(level: int | str, lon: str = "lon", lat: str = "lat") -> str:
+    """The key of the tile that holds a point."""
     return key(level, index_of(lon, level), index_of(lat, level))
 
 
@@ -36,6 +37,7 @@ def level_of(tile: str) -> str:
 
 
 def ancestor_of(tile: str, levels_up: str = "1") -> str:
+    """The key of the coarser tile that holds a tile."""
     return key(f"{level_of(tile)} - {levels_up}", *(_coarsened(index, levels_up) for index in _column_and_row(tile)))
 
 
@@ -60,10 +62,12 @@ def level_for(extent: str, levels: Sequence[int], tiles_across: int = 3) -> str:
 
 
 def each_level(levels: Iterable[int]) -> str:
+    """Generator: one row per level."""
     return f"explode(array({', '.join(map(str, levels))}))"
 
 
 def each_index(low: str, high: str, level: int | str) -> str:
+    """Generator: one row per column, or per row of tiles, between two coordinates."""
     return f"explode(sequence({index_of(low, level)}, {index_of(high, level)}))"
 
 

@@ -38,6 +38,7 @@ _EDGE_RECORD = np.dtype([("low", "<c16"), ("high", "<c16"), ("owner", "<i4")])
 
 
 def side(level: int) -> float:
+    """The width of a tile in degrees."""
     return WORLD / SPLIT**level
 
 

@@ -33,6 +33,7 @@ class Outlines(NamedTuple):
     rows: int
 
     def vertex_ring(self) -> np.ndarray:
+        """The ring of each vertex."""
         return np.repeat(np.arange(len(self.ring_row)), np.diff(self.ring_starts))
 
     def shells(self) -> np.ndarray:
@@ -58,6 +59,7 @@ class Outlines(NamedTuple):
         return Outlines(vertices, offsets(sizes[alive]), self.ring_polygon[alive], self.ring_row[alive], self.rows)
 
     def without_repeats(self) -> "Outlines":
+        """Drop the vertices that equal the one before."""
         kept = np.diff(self.vertices, prepend=np.nan) != 0
         kept[self.ring_starts[:-1]] = True
         return self.keeping(kept)

@@ -46,6 +46,7 @@ def learn_rules(examples: DataFrame, clues: Column, doubt: float) -> DataFrame:
 
 
 def apply_rules(rows: DataFrame, clues: Column, rules: DataFrame) -> DataFrame:
+    """The label and score of each row's most reliable clue; nulls if no clue has a rule."""
     keys = ("place_id", "split", "actual")
     return (
         rows.select(*keys, F.explode(clues).alias("clue"))

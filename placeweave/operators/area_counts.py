@@ -40,43 +40,47 @@ def count_in_division(places: DataFrame, areas: DataFrame, area_id: str, outline
 
 def place_counts(places: DataFrame, areas: DataFrame) -> DataFrame:
     """Per area: the ``total`` of covered places, and those exactly ``on_boundary``."""
-    counts = {"total": F.count("*"), "on_boundary": F.count_if(on_boundary())}
-    return _per_area(located(places).select("lon", "lat"), areas, [Outline()], counts)
+    return _per_area(position_counts(places), areas, [Outline()], {"total": covered(), "on_boundary": on_boundary()})
 
 
 def outline_totals(places: DataFrame, areas: DataFrame, outlines: Mapping[str, Outline]) -> DataFrame:
     """Per area: the places under each outline, as ``NAME_total``, from one pass over the places."""
-    counts = {f"{name}_total": F.count_if(covered(variant)) for variant, name in enumerate(outlines)}
-    return _per_area(located(places).select("lon", "lat"), areas, list(outlines.values()), counts)
+    conditions = {f"{name}_total": covered(variant) for variant, name in enumerate(outlines)}
+    return _per_area(position_counts(places), areas, list(outlines.values()), conditions)
 
 
 def tolerance_sweep(places: DataFrame, areas: DataFrame, tolerances: Sequence[float]) -> DataFrame:
     """Per area and ``tolerance``: the vertices that plain Douglas-Peucker leaves, and the places lost and gained."""
-    points = located(places).select("lon", "lat")
+    points = position_counts(places)
     areas = spread(areas.where("geometry IS NOT NULL").select("id", "geometry"), "id")
     return reduce(DataFrame.union, (_sweep(points, areas, some) for some in batched(tolerances, MAX_OUTLINES - 1)))
 
 
+def position_counts(places: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``place_count`` per position, so that a crowd of places on one point is joined and tested once."""
+    return located(places).groupBy(*by, "lon", "lat").agg(F.count("*").alias("place_count"))
+
+
 def square_counts(places: DataFrame, max_error: float) -> DataFrame:
     """A summary of the places: ``place_count`` per square, filed at a centre within ``max_error`` of each."""
     side = max_error * 1.25
-    centres = (F.expr(f"(floor({axis} / {side!r}D) + 0.5D) * {side!r}D").alias(axis) for axis in ("lon", "lat"))
-    return located(places).groupBy(*centres).agg(F.count("*").alias("place_count"))
+    centres = {axis: (F.floor(F.col(axis) / side) + 0.5) * side for axis in ("lon", "lat")}
+    return position_counts(located(places).withColumns(centres))
 
 
 def estimated_counts(squares: DataFrame, areas: DataFrame) -> DataFrame:
     """Per area: the places of the summary's squares whose centre it covers."""
-    return _per_area(squares, areas, [Outline()], {"estimate": F.sum("place_count")})
+    return _per_area(squares, areas, [Outline()], {"estimate": covered()})
 
 
 def _sweep(points: DataFrame, areas: DataFrame, tolerances: Sequence[float]) -> DataFrame:
     variants = dict(enumerate(tolerances, start=1))
     areas = materialize(areas.withColumns({f"reduced_{n}": simplified("geometry", at) for n, at in variants.items()}))
-    counts = {"exact_total": F.count_if(covered())}
+    conditions = {"exact_total": covered()}
     for n in variants:
-        counts[f"lost_{n}"] = F.count_if(covered() & ~covered(n))
-        counts[f"gained_{n}"] = F.count_if(covered(n) & ~covered())
-    totals = _per_area(points, areas, [Outline(), *(Outline(f"reduced_{n}") for n in variants)], counts)
+        conditions[f"lost_{n}"] = covered() & ~covered(n)
+        conditions[f"gained_{n}"] = covered(n) & ~covered()
+    totals = _per_area(points, areas, [Outline(), *(Outline(f"reduced_{n}") for n in variants)], conditions)
     sizes = areas.select(F.col("id").alias("area_id"), *(measures(f"reduced_{n}").alias(f"size_{n}") for n in variants))
     rows = (f"{at!r}D, coalesce(size_{n}.points, 0), exact_total, lost_{n}, gained_{n}" for n, at in variants.items())
     return totals.join(sizes, "area_id").selectExpr(
@@ -85,13 +89,13 @@ def _sweep(points: DataFrame, areas: DataFrame, tolerances: Sequence[float]) ->
 
 
 def _per_area(
-    points: DataFrame, areas: DataFrame, outlines: Sequence[Outline], counts: Mapping[str, Column]
+    points: DataFrame, areas: DataFrame, outlines: Sequence[Outline], conditions: Mapping[str, Column]
 ) -> DataFrame:
-    """Aggregate the matches of every area; those without any get zeros."""
+    """For every area and named condition, the ``place_count`` of the matches that meet it, possibly 0."""
     areas = areas.withColumnRenamed("id", "area_id")
     found = (
         covering(points, areas, outlines, carry=["area_id"])
         .groupBy("area_id")
-        .agg(*(value.alias(name) for name, value in counts.items()))
+        .agg(*(F.sum(F.when(met, F.col("place_count"))).alias(name) for name, met in conditions.items()))
     )
-    return areas.select("area_id").join(found, "area_id", "left").fillna(0, list(counts))
+    return areas.select("area_id").join(found, "area_id", "left").fillna(0, list(conditions))

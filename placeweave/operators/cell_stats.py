@@ -13,6 +13,7 @@ from placeweave.operators.ranking import top_k
 
 
 def by_resolution(cells: DataFrame) -> DataFrame:
+    """The cells and places of each resolution, with the mean rounded half up."""
     return cells.groupBy("threshold", "res").agg(
         F.count("*").alias("cells"),
         F.sum("place_count").alias("places"),
@@ -23,6 +24,7 @@ def by_resolution(cells: DataFrame) -> DataFrame:
 
 
 def totals(cells: DataFrame) -> DataFrame:
+    """The size and spread of each clustering. The standard deviation is that of a sample, so null for one cell."""
     return cells.groupBy("threshold").agg(
         F.count("*").alias("total_cells"),
         F.sum("place_count").alias("total_places"),

@@ -144,8 +144,11 @@ def category_profile(places: DataFrame, threshold: int) -> DataFrame:
 def thin(places: DataFrame, threshold: int, per_cluster: int) -> DataFrame:
     """The most trusted few places of every cluster, each with the ``weight`` of the places it stands for."""
     indexed = materialize(with_leaf(places).selectExpr("id AS place_id", "confidence", "leaf"))
-    sized = indexed.join(leaf_clusters(leaf_counts(indexed), threshold), "leaf")
-    picked = top_k(sized, ["cell"], [F.desc_nulls_last("confidence"), "place_id"], per_cluster, "pick_rank")
+    trust = [F.desc_nulls_last("confidence"), "place_id"]
+    # Only the best few of a leaf can be the best of its cluster, so an overfull leaf never reaches the join.
+    finalists = top_k(indexed, ["leaf"], trust, per_cluster, "pick_rank")
+    sized = finalists.join(leaf_clusters(leaf_counts(indexed), threshold), "leaf")
+    picked = top_k(sized, ["cell"], trust, per_cluster, "pick_rank")
     return picked.selectExpr("place_id", "cell", "pick_rank", f"size / least(size, {per_cluster}) AS weight")
 
 

@@ -24,6 +24,7 @@ def place_columns(raw: DataFrame, *extra: str) -> DataFrame:
 
 
 def flatten_places(raw: DataFrame) -> DataFrame:
+    """The places table: the primary name, the first address, and the lists and box as JSON."""
     return storable(place_columns(raw))
 
 

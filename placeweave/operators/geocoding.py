@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.outlines import measures
 from placeweave.functions.points import located, with_position
+from placeweave.operators.area_counts import position_counts
 from placeweave.operators.containment import covering
 from placeweave.operators.ranking import top_k
 
@@ -68,14 +69,14 @@ def category_counts(places: DataFrame, areas: DataFrame, *keep: str) -> DataFram
     counts = (
         covering(_categorized(places), areas.selectExpr("id AS area_id", "geometry", *keep))
         .groupBy("area_id", *keep, "basic_category")
-        .agg(F.count("*").alias("places"))
+        .agg(F.sum("place_count").alias("places"))
     )
     return counts.withColumn("share", F.col("places") / F.sum("places").over(Window.partitionBy("area_id")))
 
 
 def top_categories(places: DataFrame, areas: DataFrame, k: int) -> DataFrame:
     """Each area's ``k`` most frequent categories; ``lift`` compares their share with the worldwide one."""
-    worldwide = _categorized(places).groupBy("basic_category").count()
+    worldwide = _categorized(places).groupBy("basic_category").agg(F.sum("place_count").alias("count"))
     worldwide = worldwide.select(
         "basic_category", (F.col("count") / worldwide.select(F.sum("count")).scalar()).alias("world_share")
     )
@@ -89,7 +90,7 @@ def top_categories(places: DataFrame, areas: DataFrame, k: int) -> DataFrame:
 
 
 def _categorized(places: DataFrame) -> DataFrame:
-    return located(places.where("basic_category IS NOT NULL")).select("basic_category", "lon", "lat")
+    return position_counts(places.where("basic_category IS NOT NULL"), ["basic_category"])
 
 
 def _per_place(points: DataFrame, areas: DataFrame, *aggregates: Column) -> DataFrame:

@@ -49,7 +49,9 @@ def similar_names_in_windows(
 ) -> DataFrame:
     """For each search, the ``k`` places in its window whose ``name`` is most like its ``term``."""
     probes = search_windows(searches, "box").selectExpr("search_id AS probe_id", "box", "term AS text")
-    targets = spread_if_narrow(located(places).selectExpr("id AS target_id", "lon", "lat", "name AS text"))
+    targets = located(places).selectExpr("id AS target_id", "lon", "lat", "name AS text")
+    # Of many places with one name at one position, no more than k can ever be chosen.
+    targets = top_k(targets, ["lon", "lat", "text"], ["target_id"], k, "copy").drop("copy")
     pairs = similar_nearby(
         materialize(_trigrams_of_text(probes)),
         materialize(_trigrams_of_text(targets)),

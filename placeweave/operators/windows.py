@@ -45,15 +45,15 @@ def areas_in_windows(areas: DataFrame, searches: DataFrame) -> DataFrame:
     Envelopes are counted by their lower left corner, and that count is corrected for the ones on the border.
     """
     sizes = areas.select(measures().alias("size")).where("size IS NOT NULL").select("size.*")
-    envelopes, windows = materialize(sizes.selectExpr(f"{planar.box()} AS box")), search_windows(searches)
-    corners = envelopes.selectExpr("box.xmin AS lon", "box.ymin AS lat", "1L AS areas")
+    envelopes = materialize(sizes.groupBy(F.expr(planar.box()).alias("box")).agg(F.count("*").alias("areas")))
+    corners, windows = envelopes.selectExpr("box.xmin AS lon", "box.ymin AS lat", "areas"), search_windows(searches)
     by_corner = window_shares(corners, windows, {"areas": F.sum})
-    counted = f"bigint({planar.holds('window', 'box.xmin', 'box.ymin')})"
+    counted = f"if({planar.holds('window', 'box.xmin', 'box.ymin')}, areas, 0)"
     on_border = straddling(windows.select("search_id", "window"), envelopes)
     return (
         searches.selectExpr("search_id", "0L AS overlapping", "0L AS contained")
         .union(by_corner.select("search_id", "areas", "areas"))
-        .union(on_border.selectExpr("search_id", f"1 - {counted}", f"-{counted}"))
+        .union(on_border.selectExpr("search_id", f"areas - {counted}", f"-{counted}"))
         .groupBy("search_id")
         .agg(F.sum("overlapping").alias("overlapping"), F.sum("contained").alias("contained"))
     )

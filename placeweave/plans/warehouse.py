@@ -15,6 +15,8 @@ _DERIVED_COLUMNS = {"places": with_leaf, "divisions": with_measures}
 
 
 class Warehouse:
+    """Stored tables by name, each in a subfolder of the root."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)

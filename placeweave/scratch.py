@@ -38,5 +38,6 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows."""
     stored, measured = materialize_measured(rows, rows_written=F.count("*"))
     return stored, measured["rows_written"]

@@ -20,6 +20,7 @@ SETTINGS = {
 
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Without ``master``, the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("placeweave").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

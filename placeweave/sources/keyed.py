@@ -44,9 +44,11 @@ class KeyedTable:
         self._table.put(uuid.uuid4().hex, rows, notes=None if batch_id is None else {"batch_id": batch_id})
 
     def last_batch(self) -> DataFrame:
+        """The rows that the latest ``upsert`` stored."""
         return self._table.read(self._table.parts()[-1:])
 
     def read(self) -> DataFrame:
+        """All current rows. The base is not shuffled as long as the changed keys are few enough to broadcast."""
         parts = self._table.parts()
         if len(parts) <= 1:
             return self._table.read()

@@ -38,6 +38,7 @@ class SpatialStore:
         )
 
     def write_places(self, places: DataFrame) -> None:
+        """Replace both copies of the flat places table, adding ``lon`` and ``lat``."""
         self.places_by_position.replace(_along_curve(with_position(places), "lon", "lat"))
         rows = self.places_by_position.read().withColumn("category_bucket", _bucket(F.col("basic_category")))
         _write_sorted(
@@ -45,6 +46,7 @@ class SpatialStore:
         )
 
     def write_areas(self, divisions: DataFrame) -> None:
+        """Replace both copies of the flat divisions table, adding the envelope of each outline."""
         rows = divisions.withColumn("size", measures()).select(*divisions.columns, *(f"size.{side}" for side in BOX))
         self.areas_by_position.replace(_along_curve(rows, "(xmin + xmax) / 2", "(ymin + ymax) / 2"))
         _write_sorted(self.areas_by_attribute, self.areas_by_position.read(), "admin_level", "country", "region")

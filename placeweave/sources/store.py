@@ -51,6 +51,7 @@ class StoredTable:
         return self._locate(self._newest()[1], parts)
 
     def read(self, parts: Iterable | None = None) -> DataFrame:
+        """The current rows of the named parts, by default all."""
         manifest = self._newest()[1]
         if not manifest:
             raise FileNotFoundError(f"there is no complete table at {self.path}")
@@ -91,6 +92,7 @@ class StoredTable:
         self._publish(version, manifest, rows.schema, parts, None)
 
     def drop(self) -> None:
+        """Mark the table as absent. Its files stay until retention removes them."""
         version, manifest = self._newest()
         if manifest:
             self._folder.create_text(_manifest_name(version + 1), "{}")

@@ -9,6 +9,7 @@ import pytest
 
 from placeweave.kernels.hexgrid import boundaries, centres
 from placeweave.operators import cell_checks, cell_shapes, clustering
+from placeweave.queries.cells import index_places
 from tests.brute_force import cluster, index, locate, parent, read_shape
 from tests.builders import archipelago, area, frame, multipolygon, ordered, place, point, rows, scattered, square
 from tests.test_hexgrid import all_cells
@@ -54,6 +55,16 @@ def test_the_bound_is_inclusive_and_a_leaf_may_exceed_it(spark):
     assert rows(clusters(stacked, 4, 5).drop("cell")) == [(4, 10, 5), (5, 1, 5)]
 
 
+def test_supplied_places_are_indexed_directly_and_through_the_hierarchy(spark, data_dir):
+    indexed = index_places(spark, data_dir).collect()
+    assert all(set(row[1:]) == {None} for row in indexed if row.lon is None)
+    found = [row for row in indexed if row.lon is not None]
+    direct = zip(*(index([(row.lon, row.lat) for row in found], res) for res in (10, 5, 1)))
+    expected = [tuple(f"{cell:x}" for cell in (*cells, parent(cells[0], 5), parent(cells[0], 1))) for cells in direct]
+    assert [row[3:] for row in found] == expected
+    assert any(row.cell_5 != row.parent_5 for row in found)
+
+
 def test_pyramid(places):
     leaves = index(POSITIONS, 10)
     counts, occupied = (

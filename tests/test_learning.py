@@ -10,9 +10,8 @@ from placeweave.learning.area_types import area_types
 from placeweave.learning.meaning import search_by_meaning, word_senses
 from placeweave.operators.flatten import place_columns
 from placeweave.plans.warehouse import Warehouse
-from placeweave.queries import models, quality
+from placeweave.queries import models
 from placeweave.sources.store import StoredTable
-from placeweave.sources.tables import read_places
 from tests.builders import area, frame, place, rows, square
 
 
@@ -83,13 +82,3 @@ def test_search_by_meaning_finds_places_that_share_no_word_with_the_term(spark):
         *(f"Kitchen{n}" for n in range(8)), "Grill0", *(f"Salon{n}" for n in range(8)), "unlabelled"
     ]
     assert {row[4] for row in found} == {1.0}
-
-
-def test_distinct_name_estimates(spark, data_dir):
-    names = defaultdict(list)
-    for row in place_columns(read_places(spark, data_dir)).select("name", "primary_country").collect():
-        if name := (row.name or "").replace("\0", "").strip(" ").lower():
-            names["country", row.primary_country].append(name)
-            names["world", None].append(name)
-    found = {row[:2]: row[2:] for row in quality.approx_distinct_names(spark, data_dir).collect()}
-    assert found == {key: (len(some), pytest.approx(len(set(some)), rel=0.03)) for key, some in names.items()}
