@@ -14,7 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Streams and iterations repeat the same plans, whose generated code should stay compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site of every column expression takes longer than planning the query.
+    # Bookkeeping that slows down short jobs: detailed plan texts, a class loader per session, Python call sites.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

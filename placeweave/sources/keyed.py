@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from placeweave.sizing import splittable
 from placeweave.sources.store import WHOLE, StoredTable
 
-MAX_CHANGE_PARTS = 8
+PARTS_PER_GENERATION = 8
 
 
 class KeyedTable:
@@ -38,10 +39,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store a batch with at most one row per key."""
-        changes = [part for part in self._table.parts() if part != WHOLE]
-        if len(changes) >= MAX_CHANGE_PARTS:
-            self._table.put(uuid.uuid4().hex, self._winners(self._stacked(changes)), instead_of=changes)
-        self._table.put(uuid.uuid4().hex, rows, notes=None if batch_id is None else {"batch_id": batch_id})
+        self._compact()
+        self._table.put(_part_name(0), rows, notes=None if batch_id is None else {"batch_id": batch_id})
+
+    def all_versions(self) -> DataFrame:
+        """The stored rows as they are, including superseded ones that have not been merged away yet."""
+        return self._table.read()
 
     def last_batch(self) -> DataFrame:
         """The rows that the latest ``upsert`` stored."""
@@ -63,6 +66,14 @@ class KeyedTable:
         wanted = splittable(keys.distinct())
         return self._winners(self._stacked(self._table.parts()).join(wanted, keys.columns, "left_semi"))
 
+    def _compact(self) -> None:
+        """Merge the parts of each full generation into one of the next, so a row is rewritten only a few times."""
+        for generation in count():
+            parts = [part for part in self._table.parts() if part.startswith(f"{generation}-")]
+            if len(parts) < PARTS_PER_GENERATION:
+                return
+            self._table.put(_part_name(generation + 1), self._winners(self._stacked(parts)), instead_of=parts)
+
     def _stacked(self, parts: Sequence[str]) -> DataFrame:
         layers = (self._table.read([part]).withColumn("layer", F.lit(layer)) for layer, part in enumerate(parts))
         return reduce(DataFrame.unionByName, layers)
@@ -70,3 +81,7 @@ class KeyedTable:
     def _winners(self, stacked: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._key).orderBy(*map(F.desc, [*self._version, "layer"]))
         return stacked.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age", "layer")
+
+
+def _part_name(generation: int) -> str:
+    return f"{generation}-{uuid.uuid4().hex}"

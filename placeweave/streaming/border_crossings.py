@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from placeweave.operators.containment import OutlineIndex
 from placeweave.operators.edits import placements
 from placeweave.operators.geocoding import country_outlines
+from placeweave.operators.ranking import top_k
+from placeweave.sizing import splittable
 from placeweave.sources.keyed import KeyedTable
 from placeweave.streaming.job import StreamJob
 
@@ -15,7 +17,7 @@ _EDIT = ("edit_id", "place_id", "edited_at")
 class BorderCrossings(StreamJob):
     """Keeps every edit with its country, and compares the edits of a place in the order in which they were made.
 
-    A late edit changes what its successor is compared with, so the places of a batch are all judged anew.
+    A late edit changes what its successor is compared with, so a place's later edits are judged anew.
     """
 
     def __init__(self, spark: SparkSession, path: str, areas: DataFrame):
@@ -28,7 +30,7 @@ class BorderCrossings(StreamJob):
         edits = placements(batch).select(*_EDIT, "lon", "lat")
         matches = self._countries.covering(edits).unionByName(edits, allowMissingColumns=True)
         self._edits.upsert(matches.groupBy(*_EDIT).agg(F.min("country").alias("country")), batch_id)
-        verdicts = with_previous_edit(self._edits.lookup(batch.select("place_id"))).selectExpr(
+        verdicts = with_previous_edit(self._edits_from(self._edits.last_batch())).selectExpr(
             "edit_id",
             "place_id",
             "previous.edit_id AS previous_edit_id",
@@ -41,6 +43,14 @@ class BorderCrossings(StreamJob):
     def read(self) -> DataFrame:
         return self._verdicts.read().where("is_alert").drop("is_alert")
 
+    def _edits_from(self, arrived: DataFrame) -> DataFrame:
+        """Each place's edits from its earliest new one on, and the last one before that."""
+        since = splittable(arrived.groupBy("place_id").agg(F.min("edited_at").alias("since")))
+        known = self._edits.all_versions().join(since, "place_id")
+        newest_first = [F.desc("edited_at"), F.desc("edit_id")]
+        before = top_k(known.where("edited_at < since"), ["place_id"], newest_first, 1, "age")
+        return known.where("edited_at >= since").distinct().union(before.drop("age"))
+
 
 def with_previous_edit(edits: DataFrame) -> DataFrame:
     """Add the ``previous`` edit of the same place.

@@ -25,22 +25,35 @@ class ReleaseWatch(StreamJob):
         return feature_files(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._files.upsert(top_k(batch, ["file_path"], [*map(F.desc, _VERSION)], 1, "age").drop("age"), batch_id)
-        touched = batch.select(*_FOLDER).distinct()
-        inventory = (
-            self._files.lookup(touched)
-            .groupBy(*_FOLDER)
-            .agg(
-                F.count("*").alias("files"),
-                F.sum("size_bytes").alias("total_bytes"),
-                F.max("modified_at").alias("last_modified"),
-            )
-        )
-        if self._inventory.exists():
-            inventory = inventory.unionByName(self._inventory.read().join(touched, _FOLDER, "left_anti"))
-        self._inventory.replace(inventory)
+        # The inventory goes first, because its change is worked out from the files as they were before the batch.
+        if self._inventory.notes().get("batch_id", -1) < batch_id:
+            self._inventory.replace(self._inventory_after(batch), notes={"batch_id": batch_id})
+        self._files.upsert(_newest_uploads(batch), batch_id)
 
     def read(self) -> DataFrame:
         inventory = self._inventory.read()
         newest = place_files(inventory).select(F.max("release_name")).scalar()
         return inventory.withColumn("is_import_release", F.col("release_name").eqNullSafe(newest))
+
+    def _inventory_after(self, batch: DataFrame) -> DataFrame:
+        if self._files.exists():
+            known = self._files.lookup(batch.select("file_path"))
+            changes = _counted(_newest_uploads(batch.unionByName(known)), 1).union(_counted(known, -1))
+            entries = self._inventory.read().union(changes)
+        else:
+            entries = _counted(_newest_uploads(batch), 1)
+        return entries.groupBy(*_FOLDER).agg(
+            F.sum("files").alias("files"),
+            F.sum("total_bytes").alias("total_bytes"),
+            F.max("last_modified").alias("last_modified"),
+        )
+
+
+def _newest_uploads(files: DataFrame) -> DataFrame:
+    return top_k(files, ["file_path"], [F.desc(name) for name in _VERSION], 1, "age").drop("age")
+
+
+def _counted(files: DataFrame, sign: int) -> DataFrame:
+    return files.selectExpr(
+        *_FOLDER, f"{sign}L AS files", f"{sign} * size_bytes AS total_bytes", "modified_at AS last_modified"
+    )

@@ -57,7 +57,7 @@ def test_a_second_writer_fails_instead_of_losing_a_change(spark, tmp_path):
 
 
 def test_keyed_table_keeps_the_greatest_version_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_CHANGE_PARTS", 2)
+    monkeypatch.setattr(keyed, "PARTS_PER_GENERATION", 2)
     schema = "key string, version int, value string"
     table = KeyedTable(spark, tmp_path, ["key"], ["version"])
     table.create(frame(spark, schema, [("a", None, "base"), ("b", None, "base")]))

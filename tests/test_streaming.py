@@ -128,7 +128,8 @@ def test_a_late_edit_corrects_and_withdraws_border_alerts(spark, run, countries)
     ]
 
 
-def test_release_watch(spark, run):
+@pytest.mark.parametrize("failing_change", [1, 3, 4])
+def test_release_watch(spark, run, failing_change):
     places, newer = "release/r1/theme=places/type=place/", "release/r2/theme=divisions/type=division_area/a"
     later = START + timedelta(days=1)
     batches = [
@@ -136,6 +137,6 @@ def test_release_watch(spark, run):
         [(places + "a", 99, START), (places + "b", 1, later), ("release/r3/theme=places/type=place/", 1, START)],
         [(places + "a", 20, later), ("staging/" + places + "c", 1, START)],
     ]
-    job = run(lambda path: ReleaseWatch(spark, path), batches, failing_change=3, table="release_files")
+    job = run(lambda path: ReleaseWatch(spark, path), batches, failing_change, table="release_files")
     inventory = job.read().select("release_name", "files", "total_bytes", "is_import_release")
     assert rows(inventory) == [("r1", 2, 21, True), ("r2", 1, 7, False)]
