@@ -54,7 +54,7 @@ def families(leaves: DataFrame, by: Sequence[str] = (), above: int | None = None
     """
 
     def sums(term: str) -> Column:
-        return F.expr(f"array({', '.join(f'sum({term.format(which)})' for which in DIGITS)}) AS children")
+        return F.array(*(F.expr(f"sum({term.format(which)})") for which in DIGITS)).alias("children")
 
     within_blocks = (
         _by_block(leaves, by)
@@ -171,7 +171,7 @@ def coarsen(cells: DataFrame, threshold: int) -> DataFrame:
     )
     absorbing = nodes.where("fits AND res >= 1").selectExpr("node AS parent")
     return (
-        nodes.join(absorbing, (ancestor("node", "res - 1") == F.col("parent")), "left_anti")
+        nodes.join(absorbing, ancestor("node", "res - 1") == F.col("parent"), "left_anti")
         .selectExpr("node AS cell", "res", "if(fits, under, own) AS kept")
         .select("cell", "res", "kept.*")
         .where("merged_rows > 0")

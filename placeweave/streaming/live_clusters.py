@@ -14,7 +14,7 @@ class LiveClusters(StreamJob):
     """The clustering is stored by parent cell, together with the counts of that cell's children.
 
     A moved place changes at most twenty such rows, and each row decides its own clusters. Cells therefore split
-    and merge without the other places being counted again.
+    and merge without the other places being counted again. A folder keeps the threshold it was started with.
     """
 
     def __init__(self, spark: SparkSession, path: str, places: DataFrame, threshold: int):
