@@ -8,7 +8,6 @@ from placeweave import sizing
 from placeweave.operators import area_counts, clustering, lookups
 from placeweave.queries import areas, cells, quality, searching
 from placeweave.scratch import materialize
-from placeweave.session import temporarily
 from placeweave.sources.tables import read_places
 from tests.builders import area, frame, plan_of, square
 
@@ -69,12 +68,25 @@ def eager_to_split(settings):
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
 
 
-def test_a_hot_position_is_split_over_several_tasks(spark, eager_to_split):
-    places = spark.range(60_000, numPartitions=8).selectExpr("if(id % 50 = 0, id / 1e4, 0.5D) AS lon", "0.5D AS lat")
-    with temporarily(spark, {"spark.sql.shuffle.partitions": "32"}):
-        counts = area_counts.place_counts(places, frame(spark, "major_areas", [area("x", square(-1, 0, 10))]))
-        assert counts.collect() == [("x", 60_000, 0)]
-    assert "skew=true" in plan_of(counts)
+@pytest.fixture
+def hot_position(spark):
+    places = spark.range(60_000, numPartitions=8).selectExpr(
+        "id", "if(id % 50 = 0, id / 1e4, 0.5D) AS lon", "0.5D AS lat"
+    )
+    return places, frame(spark, "major_areas", [area("x", square(-1, 0, 10))])
+
+
+def test_a_hot_position_is_split_over_several_tasks(hot_position, eager_to_split, settings):
+    settings("spark.sql.shuffle.partitions", "32")
+    pairs = area_counts.place_area_pairs(*hot_position)
+    assert len(pairs.collect()) == 60_000
+    assert "skew=true" in plan_of(pairs)
+
+
+def test_a_hot_position_is_summed_up_before_it_is_counted(hot_position):
+    counts = area_counts.place_counts(*hot_position)
+    assert re.search(r"Keys \[\d\]: \[.*lon.*\nFunctions \[1\]: \[partial_count", plan_of(counts))
+    assert counts.collect() == [("x", 60_000, 0)]
 
 
 def test_a_hot_search_is_split_over_several_tasks(spark, eager_to_split):
