@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.scratch import materialize, materialize_counted
+from placeweave.scratch import materialize, materialize_counted, release
+from placeweave.sizing import splittable
 
 # A task merges this many Arrow batches at a time, about two million edges.
 BATCHES_PER_MERGE = 200
@@ -22,21 +23,24 @@ BATCHES_PER_MERGE = 200
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the edges ``(a, b)`` with a ``component``, which is one of its nodes."""
     kind = edges.schema["a"].dataType.simpleString()
-    edges, labellings = _prioritized(edges.distinct(), 0), []
+    merged_schema, labellings = f"node {kind}, root {kind}", []
+    seen = materialize(_prioritized(edges.distinct(), 0).mapInArrow(_merge_locally, merged_schema))
     for seed in count(1):
-        seen = materialize(edges.mapInArrow(_merge_locally, f"node {kind}, root {kind}"))
         labels = seen.groupBy("node").agg(F.min("root").alias("component"))
         labellings.append(labels)
-        ties = seen.join(labels, "node").where("root != component").selectExpr("root AS a", "component AS b")
-        edges, remaining = materialize_counted(_prioritized(ties, seed).distinct())
+        ties = seen.join(splittable(labels), "node").where("root != component").selectExpr("root AS a", "component AS b")
+        stored_ties, remaining = materialize_counted(_prioritized(ties, seed).distinct())
+        if remaining:
+            # Ranges keep a node's edges together, unless it has so many that they must be split.
+            ranges = stored_ties.repartitionByRange("a", "b").sortWithinPartitions("a")
+            seen = materialize(ranges.mapInArrow(_merge_locally, merged_schema))
+        release(stored_ties)
         if not remaining:
             break
-        # Ranges keep a node's edges together, unless it has so many that they must be split.
-        edges = edges.repartitionByRange("a", "b").sortWithinPartitions("a")
 
     labels = labellings.pop()
     for finer in reversed(labellings):
-        merged = finer.join(labels.toDF("component", "merged_into"), "component", "left")
+        merged = splittable(finer).join(splittable(labels.toDF("component", "merged_into")), "component", "left")
         labels = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
     return labels
 
@@ -58,11 +62,12 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         priority[node] = np.concatenate(priorities)
         order = np.argsort(priority)
         nodes = ends.dictionary.take(order)
-        roots = _smallest_connected(*np.argsort(order)[node].reshape(2, -1), len(order))
+        roots = smallest_connected(*np.argsort(order)[node].reshape(2, -1), len(order))
         yield pa.RecordBatch.from_arrays([nodes, nodes.take(roots)], ["node", "root"])
 
 
-def _smallest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+def smallest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Inside a task: for each of the nodes 0, 1, ... the smallest node that the edges ``(a, b)`` connect it with."""
     root = np.arange(nodes)
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]

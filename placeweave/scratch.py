@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from placeweave.sources.filesystem import Folder
+
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
@@ -27,7 +32,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _STEP_FOLDERS[stored] = path
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again. Other tables are ignored."""
+    for step in steps:
+        if path := _STEP_FOLDERS.pop(step, None):
+            parent, _, name = path.rpartition("/")
+            Folder(step.sparkSession, parent).remove(name)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:

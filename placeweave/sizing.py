@@ -46,7 +46,7 @@ def splittable(aggregated: DataFrame) -> DataFrame:
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Store the smaller side of a join, measure it on the way, and mark it for broadcast only if it fits."""
-    stored, strategy = _stored_with_strategy(rows)
+    stored, strategy = stored_with_strategy(rows)
     return stored.hint(strategy)
 
 
@@ -54,7 +54,7 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows of a large table that match none of the keys, if that can be done without a shuffle."""
     if not is_large(rows):
         return rows
-    stored, strategy = _stored_with_strategy(keys.distinct())
+    stored, strategy = stored_with_strategy(keys.distinct())
     return rows.join(stored.hint(strategy), keys.columns, "left_semi") if strategy == "broadcast" else rows
 
 
@@ -73,7 +73,8 @@ def row_bytes(rows: DataFrame) -> Column:
     return F.expr(" + ".join(["16L", *(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)]))
 
 
-def _stored_with_strategy(rows: DataFrame) -> tuple[DataFrame, str]:
+def stored_with_strategy(rows: DataFrame) -> tuple[DataFrame, str]:
+    """The stored rows, and the join hint for their measured size."""
     stored, measured = materialize_measured(rows, size=F.sum(row_bytes(rows)))
     return stored, join_strategy(measured["size"] or 0)
 

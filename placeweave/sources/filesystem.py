@@ -62,6 +62,10 @@ class Folder:
         if self.has(target) or not self._files.rename(self._at(source), destination):
             raise FileExistsError(f"{self.path}/{target} exists already")
 
+    def remove(self, name: str) -> None:
+        """Delete an entry with all that is in it. Only for entries that this run has written."""
+        self._files.delete(self._at(name), True)
+
     def _at(self, name: str):
         return self._as_path(f"{self.path}/{name}")
 
