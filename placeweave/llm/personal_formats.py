@@ -1,4 +1,4 @@
-"""The formats of personal data: how a value is found, validated, read as digits, and spelled again from other digits."""
+"""The formats of personal data: how a value is found, validated, read as digits, and spelled from other digits."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass

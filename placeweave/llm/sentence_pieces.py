@@ -26,14 +26,17 @@ def encode_texts(
     documents: DataFrame,
     model_file: str | Path,
     begin_and_end: bool = True,
-    verify: bool = True,
+    check_whole_texts: bool = False,
     text_column: str = "text",
 ) -> DataFrame:
     """Add ``ids``, the packed ids of the whole text, and their number ``n_tokens``.
 
     A null text is encoded like an empty one. Rows are encoded on their own, so repeated rows and null ids do not
-    matter. With ``verify`` every Arrow batch is also encoded by the sentencepiece library, and a difference fails the
-    job. That catches models which merging does not describe: unigram ones, or those with user-defined pieces.
+    matter.
+
+    In every Arrow batch, all newly merged words are also encoded by the sentencepiece library, so no id goes out
+    unchecked. A difference fails the job, as happens with models that merging does not describe, such as unigram
+    ones. ``check_whole_texts`` has the library encode the whole batch as well, which doubles the cost.
     """
     model = Path(model_file).read_bytes()
 
@@ -43,9 +46,8 @@ def encode_texts(
         begin, end = (packed([mark] if begin_and_end else []) for mark in (library.bos_id(), library.eos_id()))
         for batch in text_slices(batches):
             texts = [text.decode(errors="replace") for text in batch.cast(pa.large_binary()).to_pylist()]
-            encoded = encoder.encode(texts).to_pylist()
-            if verify and encoded != [packed(ids) for ids in library.encode(texts, num_threads=1)]:
-                raise ValueError("merging by score does not give the ids of the sentencepiece library for this model")
+            encoded = encoder.checked(texts) if check_whole_texts else encoder.encode(texts)
+            encoder.checked([encoder.take_new_words()])
             yield pa.array([begin + ids + end for ids in encoded], pa.binary())
 
     encoded_documents = in_long_tasks(documents).withColumn("ids", arrow_call(encode, "binary", text_column))
@@ -69,7 +71,7 @@ class AgendaEncoder:
     """The merging step, inside one task."""
 
     def __init__(self, library: SentencePieceProcessor):
-        self._normalize, self._unknown = library.normalize, library.unk_id()
+        self._library, self._unknown = library, library.unk_id()
         ids = range(library.vocab_size())
         plain = [n for n in ids if not (library.is_control(n) or library.is_unknown(n) or library.is_byte(n))]
         self._ids = {library.id_to_piece(n): n for n in plain}
@@ -79,11 +81,23 @@ class AgendaEncoder:
         spans_words = re.compile(f"[^{_WORD_MARK}]{_WORD_MARK}").search
         self._cut_before_marks = _WORD_MARK in self._ids and not any(map(spans_words, self._ids))
         self._cut_around_newlines = bool(self._byte_ids) and not any("\n" in piece for piece in self._ids)
-        self._cache = WordCache(lambda words: map(self.merge, words))
+        self._cache, self._new_words = WordCache(self._merge_all), []
 
-    def encode(self, texts: list[str]) -> pa.Array:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
-        return self._cache.encode(self._words([self._normalize(text).encode() for text in texts]))
+        return self._cache.encode(self._words([self._library.normalize(text).encode() for text in texts])).to_pylist()
+
+    def checked(self, texts: list[str]) -> list[bytes]:
+        """``encode``, but an error unless the library agrees."""
+        encoded = self.encode(texts)
+        if encoded != [packed(self._library.encode(text)) for text in texts]:
+            raise ValueError("merging by score does not give the ids of the sentencepiece library for this model")
+        return encoded
+
+    def take_new_words(self) -> str:
+        """A text made of the words that were merged since the last call."""
+        words, self._new_words = self._new_words, []
+        return ("\n" if self._cut_around_newlines else "").join(["", *words])
 
     def merge(self, word: str) -> list[int]:
         """The ids of normalised text of any length, in O(n log n)."""
@@ -114,6 +128,10 @@ class AgendaEncoder:
                 ids.append(self._unknown)
         return ids
 
+    def _merge_all(self, words: list[str]) -> Iterator[list[int]]:
+        self._new_words += words
+        return map(self.merge, words)
+
     def _words(self, texts: list[bytes]) -> pa.ListArray:
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_starts = np.cumsum([0, *map(len, texts)])

@@ -20,19 +20,19 @@ ENCODER = AgendaEncoder(LIBRARY)
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.text(" ▁\n\r.aeth="), min_size=1, max_size=4))
 def test_agenda_gives_the_ids_of_the_library(texts):
-    assert ENCODER.encode(texts).to_pylist() == [packed(ids) for ids in LIBRARY.encode(texts)]
+    assert ENCODER.encode(texts) == [packed(ids) for ids in LIBRARY.encode(texts)]
 
 
 def test_a_full_cache_changes_nothing(monkeypatch):
     monkeypatch.setattr(token_ids, "CACHE_BYTES", 1000)
     for text in (prose(1, 200), prose(2, 200), prose(1, 300)):
-        assert ENCODER.encode([text]).to_pylist() == [packed(LIBRARY.encode(text))]
+        assert ENCODER.encode([text]) == [packed(LIBRARY.encode(text))]
 
 
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice"), (20, prose(1, 50_000)), (21, "ab" * 50_000)]
     extras = clashing()
-    encoded = encode_texts(documents(spark, rows, ids="replaced", **extras), MODEL)
+    encoded = encode_texts(documents(spark, rows, ids="replaced", **extras), MODEL, check_whole_texts=True)
     result = encoded.withColumns({"ids": id_array("ids"), "decoded": decoded_text("ids", MODEL)}).collect()
     assert len(result) == len(rows) and kept_their_values(result, extras)
     for row in result:
