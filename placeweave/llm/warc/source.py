@@ -72,7 +72,7 @@ def read_warc(
     return records.where(F.spark_partition_id() >= 0)
 
 
-def write_warc(records: DataFrame, path: str, compression_level: int = 6, file_bytes: int = 1 << 30) -> None:
+def write_warc(records: DataFrame, path: str, compression_level: int = 1, file_bytes: int = 1 << 30) -> None:
     """Add files of about ``file_bytes`` at most to a folder, with a gzip member per record, or plain at level 0.
 
     The columns are those of ``read_warc``. ``record_type``, ``record_id`` and ``date`` must not be null; another null
@@ -101,7 +101,7 @@ class WarcSource(api.DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("archives are only ever added to; write with mode 'append'")
-        sizes = int(self.options.get("compression_level", 6)), int(self.options.get("file_bytes", 1 << 30))
+        sizes = int(self.options.get("compression_level", 1)), int(self.options.get("file_bytes", 1 << 30))
         return WarcWriter(self.options["path"], *sizes, pending=f"_pending-{uuid.uuid4().hex}")
 
 
