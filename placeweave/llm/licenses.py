@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from placeweave.llm.expressions import let
 from placeweave.llm.known_licenses import known_texts
-from placeweave.llm.records import identified, unpacked
+from placeweave.llm.records import identified, unpacked, with_findings
 from placeweave.sizing import lookup_table
 
 # Spellings that count as equal in licences. Stems also cover the words derived from them.
@@ -77,7 +77,7 @@ def scan_licenses(
         "licenses": F.coalesce(F.sort_array("ids"), F.array()),
         "is_license_text": F.col("widest").eqNullSafe(0),
     }
-    return unpacked(records.join(found, "row_key", "left"), results)
+    return unpacked(with_findings(records, found, "left"), results)
 
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.llm.expressions import SPACE, let
-from placeweave.llm.records import identified, unpacked
+from placeweave.llm.records import identified, unpacked, with_findings
 from placeweave.scratch import materialize, release
 from placeweave.skew import salted_join
 
@@ -63,7 +63,7 @@ def remove_repeated_runs(
         "n_removed_lines": F.size(removed).cast("long"),
         "removed_runs": _as_runs(removed),
     }
-    return unpacked(records.join(deletions, "row_key", "left"), results)
+    return unpacked(with_findings(records, deletions, "left"), results)
 
 
 def _hashed_lines(text: Column, min_words: int) -> Column:

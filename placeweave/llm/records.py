@@ -29,6 +29,15 @@ def identified(rows: DataFrame, id_column: str) -> DataFrame:
     return singles.union(materialize(_keyed(twins, F.xxhash64("contents", "copy"))))
 
 
+def with_findings(records: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Bring what an operator found out, at most one row per ``row_key``, back to the records.
+
+    Findings grow with the corpus and compress so well that their files look small, so they are never broadcast.
+    The keys are unique, which leaves the shuffle no hot spot.
+    """
+    return records.join(findings.hint("merge"), "row_key", how)
+
+
 def unpacked(records: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns inside ``record``, followed by the results. A result replaces a column of its name, in place."""
     pending = {name.lower(): value.alias(name) for name, value in results.items()}

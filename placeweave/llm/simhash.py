@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.evaluation import arrow_call
 from placeweave.llm.golay import MOST_DIFFERING_BITS, GolayKeys
-from placeweave.llm.records import identified, unpacked
+from placeweave.llm.records import identified, unpacked, with_findings
 from placeweave.operators.components import connected_components, smallest_connected
 from placeweave.scratch import materialize, materialize_counted, release
 from placeweave.sizing import spread
@@ -78,7 +78,7 @@ def near_duplicate_groups(
         "component_id": F.col("leader.id"),
         "kept": F.col("row_key") == F.col("leader"),
     }
-    return unpacked(records.join(grouped, "row_key"), results)
+    return unpacked(with_findings(records, grouped), results)
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
