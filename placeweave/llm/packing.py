@@ -6,6 +6,7 @@ histogram, and a piece finds its place from its rank among those of its length.
 
 import os
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
@@ -22,6 +23,7 @@ from placeweave.llm.records import unpacked
 from placeweave.llm.token_ids import WordCache, in_long_tasks, packed, text_slices
 from placeweave.skew import numbered_within
 
+_DIVIDER, _WORDS_PER_CALL = "\x7f", 32
 _PLAN_SCHEMA = pa.schema((name, pa.bool_() if name == "fixed" else pa.int64()) for name in Placement._fields)
 
 
@@ -93,19 +95,37 @@ def assemble_sequences(packed_pieces: DataFrame, id_column: str = "doc_id") -> D
 
 def _token_ids(text: Column, definition: str, by_words: bool) -> Column:
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A task has one core, and the library would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def ids_of(texts: list[str]) -> Iterator[list[int]]:
-            for some in batched(texts, 1024):
-                yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
-
-        # A task has one core, and the library would start a thread for each core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        cache = WordCache(ids_of)
+        cache = WordCache(partial(_ids_of_words, tokenizer))
         for texts in text_slices(batches):
-            whole = pa.ListArray.from_arrays(range(len(texts) + 1), texts)
-            yield cache.encode(pc.ascii_split_whitespace(texts) if by_words else whole)
+            if by_words:
+                yield cache.encode(pc.ascii_split_whitespace(texts))
+            else:
+                yield pa.array([packed(_ids_of(tokenizer, text)) for text in texts.to_pylist()], pa.binary())
 
     return arrow_call(tokenize, "binary", text)
+
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _ids_of_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[list[int]]:
+    """A call costs more than a word, so many words go in as one text, with a divider after each.
+
+    If the divider's id turns up more often than that, a word holds it too, and those words go in one by one.
+    """
+    divider = _ids_of(tokenizer, _DIVIDER)
+    for some in batched(words, _WORDS_PER_CALL):
+        ids, start = _ids_of(tokenizer, f" {_DIVIDER} ".join([*some, ""])), 0
+        if len(divider) != 1 or ids.count(divider[0]) != len(some):
+            yield from (_ids_of(tokenizer, word) for word in some)
+            continue
+        for _ in some:
+            stop = ids.index(divider[0], start)
+            yield ids[start:stop]
+            start = stop + 1

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from placeweave.functions.evaluation import arrow_call
 from placeweave.sizing import estimated_bytes
 
-# A task remembers words up to this much memory, and then starts afresh.
+# A task remembers words up to this much memory. The frequent ones come early, so later ones are simply not kept.
 CACHE_BYTES = 192 << 20
 # Stored input per task. The more a task reads, the smaller the share of words that are new to it.
 TASK_BYTES = 128 << 20
@@ -70,13 +70,16 @@ class WordCache:
 
     def encode(self, words: pa.ListArray) -> pa.Array:
         """The packed ids of each list of words."""
-        if self._bytes > CACHE_BYTES:
-            self._known, self._bytes = {}, 0
         coded = words.flatten().cast(pa.binary()).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = list(filterfalse(self._known.__contains__, distinct))
         new_ids = list(map(packed, self._encode_words([word.decode(errors="replace") for word in new])))
         self._known.update(zip(new, new_ids, strict=True))
-        self._bytes += sum(map(len, new)) + sum(map(len, new_ids)) + _ENTRY_OVERHEAD * len(new)
         ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(coded.indices)
+        added = sum(map(len, new)) + sum(map(len, new_ids)) + _ENTRY_OVERHEAD * len(new)
+        if self._bytes + added <= CACHE_BYTES:
+            self._bytes += added
+        else:
+            for _ in new:
+                self._known.popitem()
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")

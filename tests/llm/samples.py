@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "Two WORDS",
     "  leading and trailing   ",
     "ÉCOLE İstanbul ΟΔΟΣ é ́x straße 😀 漢字かな nbsp sep\u0085nel",
-    "nul\x00byte \x1c\x1f ▁marks▁ ▁▁ <s> </s> <unk> <0x0A> <|endoftext|> x<|startoftext|>y it's 12.50",
+    "nul\x00byte \x1c \x7f ▁marks▁ ▁▁ <s> </s> <unk> <0x0A> <|endoftext|> x<|startoftext|>y it's 12.50",
     "crlf line;\r\nsecond line\r\n\r\n" + " " * 41 + "indented",
 ]
 
