@@ -12,7 +12,7 @@ from placeweave.llm.line_dedup import remove_repeated_runs
 from placeweave.llm.packing import pack_pieces, token_pieces
 from placeweave.llm.pseudonyms import pseudonymize
 from placeweave.llm.quality import judge_quality
-from placeweave.llm.sentence_pieces import decoded_text, encode_texts
+from placeweave.llm.sentence_pieces import encode_texts
 from placeweave.llm.sharding import write_shards
 from placeweave.llm.simhash import near_duplicate_groups
 from placeweave.llm.token_ids import vocabulary_file
@@ -67,13 +67,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and return the number of ids and the digests of the ids and the decoded text."""
-    model = vocabulary_file(PIECE_MODEL)
-    return encode_texts(read_corpus_table(spark, data_dir), model).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded_text("ids", model), 256).alias("decoded_sha256"),
-    )
+    coded = encode_texts(read_corpus_table(spark, data_dir), vocabulary_file(PIECE_MODEL), decode=True)
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return coded.select("doc_id", "n_tokens", *digests)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

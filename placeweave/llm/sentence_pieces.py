@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from placeweave.functions.evaluation import arrow_call
+from placeweave.llm.records import unpacked
 from placeweave.llm.token_ids import WordCache, in_long_tasks, packed, text_slices
 
 _WORD_MARK = "▁"
@@ -26,13 +27,14 @@ def encode_texts(
     documents: DataFrame,
     model_file: str | Path,
     begin_and_end: bool = True,
+    decode: bool = False,
     check_whole_texts: bool = False,
     text_column: str = "text",
 ) -> DataFrame:
     """Add ``ids``, the packed ids of the whole text, and their number ``n_tokens``.
 
     A null text is encoded like an empty one. Rows are encoded on their own, so repeated rows and null ids do not
-    matter.
+    matter. With ``decode`` the same tasks also add ``decoded``, the ``decoded_text`` of the ids.
 
     In every Arrow batch, all newly merged words are also encoded by the sentencepiece library, so no id goes out
     unchecked. A difference fails the job, as happens with models that merging does not describe, such as unigram
@@ -48,10 +50,15 @@ def encode_texts(
             texts = [text.decode(errors="replace") for text in batch.cast(pa.large_binary()).to_pylist()]
             encoded = encoder.checked(texts) if check_whole_texts else encoder.encode(texts)
             encoder.checked([encoder.take_new_words()])
-            yield pa.array([begin + ids + end for ids in encoded], pa.binary())
+            ids = pa.array([begin + inner + end for inner in encoded], pa.binary())
+            decoded = _decoded(library, ids) if decode else pa.nulls(len(ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    encoded_documents = in_long_tasks(documents).withColumn("ids", arrow_call(encode, "binary", text_column))
-    return encoded_documents.withColumn("n_tokens", F.expr("octet_length(ids) DIV 4"))
+    coded = arrow_call(encode, "ids binary, decoded string", text_column).alias("coded")
+    results = {"ids": F.col("coded.ids"), "n_tokens": F.expr("octet_length(coded.ids) DIV 4")}
+    if decode:
+        results["decoded"] = F.col("coded.decoded")
+    return unpacked(in_long_tasks(documents).select(F.struct("*").alias("record"), coded), results)
 
 
 def decoded_text(packed_ids: Column | str, model_file: str | Path) -> Column:
@@ -60,13 +67,16 @@ def decoded_text(packed_ids: Column | str, model_file: str | Path) -> Column:
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = SentencePieceProcessor(model_proto=model)
-        for batch in batches:
-            texts = (library.decode(np.frombuffer(ids.as_py(), "<i4")) if ids.is_valid else None for ids in batch)
-            yield pa.array(texts, pa.string(), size=len(batch))
+        yield from (_decoded(library, batch) for batch in batches)
 
     return arrow_call(decode, "string", packed_ids)
 
 
+def _decoded(library: SentencePieceProcessor, batch: pa.Array) -> pa.Array:
+    texts = [None if ids is None else library.decode(np.frombuffer(ids, "<i4")) for ids in batch.to_pylist()]
+    return pa.array(texts, pa.string())
+
+
 class AgendaEncoder:
     """The merging step, inside one task."""
 

@@ -19,7 +19,7 @@ from placeweave.functions.evaluation import arrow_call
 from placeweave.sizing import estimated_bytes
 
 # A task remembers words up to this much memory. The frequent ones come early, so later ones are simply not kept.
-CACHE_BYTES = 192 << 20
+CACHE_BYTES = 128 << 20
 # Stored input per task. The more a task reads, the smaller the share of words that are new to it.
 TASK_BYTES = 128 << 20
 _SLICE_BYTES = 4 << 20
