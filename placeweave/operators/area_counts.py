@@ -40,32 +40,32 @@ def count_in_division(places: DataFrame, areas: DataFrame, area_id: str, outline
 
 def place_counts(places: DataFrame, areas: DataFrame) -> DataFrame:
     """Per area: the ``total`` of covered places, and those exactly ``on_boundary``."""
-    return _per_area(position_counts(places), areas, [Outline()], {"total": covered(), "on_boundary": on_boundary()})
+    return _per_area(weighted_points(places), areas, [Outline()], {"total": covered(), "on_boundary": on_boundary()})
 
 
 def outline_totals(places: DataFrame, areas: DataFrame, outlines: Mapping[str, Outline]) -> DataFrame:
     """Per area: the places under each outline, as ``NAME_total``, from one pass over the places."""
     conditions = {f"{name}_total": covered(variant) for variant, name in enumerate(outlines)}
-    return _per_area(position_counts(places), areas, list(outlines.values()), conditions)
+    return _per_area(weighted_points(places), areas, list(outlines.values()), conditions)
 
 
 def tolerance_sweep(places: DataFrame, areas: DataFrame, tolerances: Sequence[float]) -> DataFrame:
     """Per area and ``tolerance``: the vertices that plain Douglas-Peucker leaves, and the places lost and gained."""
-    points = position_counts(places)
+    points = weighted_points(places)
     areas = spread(areas.where("geometry IS NOT NULL").select("id", "geometry"), "id")
     return reduce(DataFrame.union, (_sweep(points, areas, some) for some in batched(tolerances, MAX_OUTLINES - 1)))
 
 
-def position_counts(places: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``place_count`` per position, so that a crowd of places on one point is joined and tested once."""
-    return located(places).groupBy(*by, "lon", "lat").agg(F.count("*").alias("place_count"))
+def weighted_points(places: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every position with a ``place_count`` of 1, which ``covering`` sums up only where it has to shuffle."""
+    return located(places).selectExpr(*keep, "lon", "lat", "1L AS place_count")
 
 
 def square_counts(places: DataFrame, max_error: float) -> DataFrame:
     """A summary of the places: ``place_count`` per square, filed at a centre within ``max_error`` of each."""
     side = max_error * 1.25
     centres = {axis: (F.floor(F.col(axis) / side) + 0.5) * side for axis in ("lon", "lat")}
-    return position_counts(located(places).withColumns(centres))
+    return located(places).withColumns(centres).groupBy("lon", "lat").agg(F.count("*").alias("place_count"))
 
 
 def estimated_counts(squares: DataFrame, areas: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def _per_area(
     """For every area and named condition, the ``place_count`` of the matches that meet it, possibly 0."""
     areas = areas.withColumnRenamed("id", "area_id")
     found = (
-        covering(points, areas, outlines, carry=["area_id"])
+        covering(points, areas, outlines, carry=["area_id"], weight="place_count")
         .groupBy("area_id")
         .agg(*(F.sum(F.when(met, F.col("place_count"))).alias(name) for name, met in conditions.items()))
     )

@@ -19,7 +19,7 @@ from placeweave.functions.tiles import (
     with_box_tiles,
     with_point_tiles,
 )
-from placeweave.sizing import is_large, lookup_table
+from placeweave.sizing import lookup_table
 
 _LANE_LEVELS = range(1, 8)
 _STRETCH_LEVEL = 3
@@ -44,7 +44,7 @@ def box_tiles(boxes: DataFrame, levels: Sequence[int]) -> DataFrame:
 def points_in_boxes(points: DataFrame, boxes: DataFrame, levels: Sequence[int], on: Sequence[str] = ()) -> DataFrame:
     """One row per point and ``box`` that holds it."""
     filed = box_tiles(boxes, levels)
-    pairs = with_point_tiles(points, levels).join(lookup_table(filed) if is_large(points) else filed, ["tile", *on])
+    pairs = with_point_tiles(points, levels).join(lookup_table(filed), ["tile", *on])
     return pairs.where(planar.holds("box")).drop("tile")
 
 
@@ -67,7 +67,7 @@ def overlapping_boxes(left: DataFrame, right: DataFrame, levels: Sequence[int],
     return pairs.where(f"{planar.overlap('box', 'other_box')} AND tile = {corner}").drop("tile", "level", "larger")
 
 
-def straddling(windows: DataFrame, boxes: DataFrame) -> DataFrame:
+def straddling(windows: DataFrame, boxes: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """One row per ``window`` and ``box`` that overlaps it without lying inside it.
 
     Such a box is cut by a side of the window. Sides and boxes therefore meet in lanes, which are single tile
@@ -82,10 +82,10 @@ def straddling(windows: DataFrame, boxes: DataFrame) -> DataFrame:
     return (
         _in_lanes(sides)
         .withColumnRenamed("start", "side_start")
-        .join(_in_lanes(spans).hint("merge"), ["lane", "stretch"])
+        .join(_in_lanes(spans).hint("merge"), ["lane", "stretch", *on])
         .where(f"{planar.overlap('window', 'box')} AND side = {first_cutting_side}")
         .where(f"stretch = {index_of('greatest(side_start, start)', _STRETCH_LEVEL)}")
-        .select(*windows.columns, *boxes.columns)
+        .select(*windows.columns, *boxes.drop(*on).columns)
     )
 
 

@@ -48,10 +48,12 @@ def places_in_cells(places: DataFrame, cells: DataFrame) -> DataFrame:
     Children do not tile their parent exactly, so a place near an edge may match another cell than the one it
     was counted in, several, or none.
     """
-    point = position_of(places)
-    indexed = places.withColumns({"point": point, "cells": cells_containing(point, RESOLUTIONS)})
+    point, cells = position_of(places), lookup_table(cells)
+    in_use = cells.selectExpr("collect_set(int(shiftright(cell, 52) & 15))").first()[0]
+    resolutions = [res for res in RESOLUTIONS if res in in_use] or RESOLUTIONS[:1]
+    indexed = places.withColumns({"point": point, "cells": cells_containing(point, resolutions)})
     candidates = indexed.selectExpr("id AS place_id", "geometry", "point.*", "explode(cells) AS cell")
-    return candidates.join(lookup_table(cells), "cell")
+    return candidates.join(cells, "cell")
 
 
 def boundary_mismatches(places: DataFrame, cells: DataFrame) -> DataFrame:

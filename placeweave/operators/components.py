@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count(1):
         labels = seen.groupBy("node").agg(F.min("root").alias("component"))
         labellings.append(labels)
-        ties = seen.join(splittable(labels), "node").where("root != component").selectExpr("root AS a", "component AS b")
+        apart = seen.join(splittable(labels), "node").where("root != component")
+        ties = apart.selectExpr("root AS a", "component AS b")
         stored_ties, remaining = materialize_counted(_prioritized(ties, seed).distinct())
         if remaining:
             # Ranges keep a node's edges together, unless it has so many that they must be split.
@@ -45,6 +46,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def spanning_forest(edges: DataFrame) -> DataFrame:
+    """Thin out the edges ``(a, b)`` where they arise, without a shuffle and without changing what is connected."""
+    kind = edges.schema["a"].dataType.simpleString()
+    return _prioritized(edges, 0).mapInArrow(_merge_locally, f"a {kind}, b {kind}")
+
+
 def _prioritized(edges: DataFrame, seed: int) -> DataFrame:
     """Point every edge from the node of higher priority to the one of lower priority."""
     ends = ", ".join(f"struct(xxhash64({end}, {seed}) AS priority, {end} AS node)" for end in "ab")

@@ -22,8 +22,8 @@ from placeweave.functions.points import located
 from placeweave.functions.tiles import level_of, pixel_of, tile_box, with_point_tiles
 from placeweave.kernels.tiling import BANDS, MAX_OUTLINES, OUTLINE_LEVELS, PIXELS, UNDECIDED, cut, locate
 from placeweave.kernels.wkb import chunks, decode_outlines
-from placeweave.scratch import materialize_measured
-from placeweave.sizing import is_large, join_strategy, row_bytes, spread
+from placeweave.scratch import materialize, materialize_measured
+from placeweave.sizing import join_strategy, row_bytes, spread
 
 _TILE_FIELDS = "tile long, inside int, raster array<long>, bands array<binary>"
 
@@ -55,16 +55,16 @@ def covering(
     outlines: Sequence[Outline] = (Outline(),),
     on: Sequence[str] = (),
     carry: Sequence[str] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per point and area that covers it, with the columns of both and the bit mask ``hits``.
 
     ``points`` needs ``lon`` and ``lat``, and ``areas`` needs ``geometry``. Up to four outlines of every area can
     be tested in one pass. ``on`` names further columns that must be equal, and ``carry`` the columns of the areas
-    to pass on, by default all but the geometry.
+    to pass on, by default all but the geometry. If a ``weight`` column is named, points that are otherwise equal may
+    come out as one row with the sum of their weights.
     """
-    if is_large(points):
-        return OutlineIndex(areas, outlines, carry).covering(points, on)
-    return _match(points, outline_tiles(areas, outlines, carry).hint("merge"), OUTLINE_LEVELS, outlines, on)
+    return OutlineIndex(areas, outlines, carry).covering(points, on, weight)
 
 
 class OutlineIndex:
@@ -90,15 +90,20 @@ class OutlineIndex:
             self._levels_by_strategy[join_strategy(total)].append(n)
         self._tiles, self._outlines, self._extent = tiles, outlines, measured["extent"]
 
-    def covering(self, points: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    def covering(self, points: DataFrame, on: Sequence[str] = (), weight: str | None = None) -> DataFrame:
         """As the function ``covering``; ``points`` may be a stream."""
         xmin, xmax, ymin, ymax = self._extent
         # As literals these bounds reach the scan of a table that stores lon and lat.
         points = points.where(F.col("lon").between(xmin, xmax) & F.col("lat").between(ymin, ymax))
+        if len(self._levels_by_strategy) > 1 and not points.isStreaming:
+            points = materialize(points)
         matches = []
         for strategy, levels in (self._levels_by_strategy or {"broadcast": list(OUTLINE_LEVELS)}).items():
             tiles = self._tiles.where(F.expr(level_of("tile")).isin(levels)).hint(strategy)
-            matches.append(_match(points, tiles, levels, self._outlines, on))
+            side = points
+            if weight and strategy != "broadcast":
+                side = points.groupBy(*points.drop(weight).columns).agg(F.sum(weight).alias(weight))
+            matches.append(_match(side, tiles, levels, self._outlines, on))
         return reduce(DataFrame.union, matches)
 
 

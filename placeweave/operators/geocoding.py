@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.outlines import measures
 from placeweave.functions.points import located, with_position
-from placeweave.operators.area_counts import position_counts
+from placeweave.operators.area_counts import weighted_points
 from placeweave.operators.containment import covering
 from placeweave.operators.ranking import top_k
 
@@ -67,7 +67,7 @@ def category_rollup(places: DataFrame, areas: DataFrame) -> DataFrame:
 def category_counts(places: DataFrame, areas: DataFrame, *keep: str) -> DataFrame:
     """Per area and category: the covered ``places``, and their ``share`` of the area's categorized places."""
     counts = (
-        covering(_categorized(places), areas.selectExpr("id AS area_id", "geometry", *keep))
+        covering(_categorized(places), areas.selectExpr("id AS area_id", "geometry", *keep), weight="place_count")
         .groupBy("area_id", *keep, "basic_category")
         .agg(F.sum("place_count").alias("places"))
     )
@@ -90,7 +90,7 @@ def top_categories(places: DataFrame, areas: DataFrame, k: int) -> DataFrame:
 
 
 def _categorized(places: DataFrame) -> DataFrame:
-    return position_counts(places.where("basic_category IS NOT NULL"), ["basic_category"])
+    return weighted_points(places.where("basic_category IS NOT NULL"), ["basic_category"])
 
 
 def _per_place(points: DataFrame, areas: DataFrame, *aggregates: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.outlines import shell_vertices
 from placeweave.operators.containment import covering
-from placeweave.scratch import materialize, materialize_measured
+from placeweave.scratch import materialize, materialize_measured, release
 from placeweave.sizing import splittable, spread
 
 
@@ -25,8 +25,9 @@ def ancestry(areas: DataFrame) -> DataFrame:
             .groupBy("division_id", "ancestor_id")
             .agg(F.min("distance").alias("distance"))
         )
-        paths, measured = materialize_measured(shortest, longest=F.max("distance"))
-        reach, longest = 2 * reach, measured["longest"]
+        extended, measured = materialize_measured(shortest, longest=F.max("distance"))
+        release(paths)
+        paths, reach, longest = extended, 2 * reach, measured["longest"]
     known = splittable(areas.selectExpr("division_id AS ancestor_id", "true AS known").distinct())
     return paths.join(known, "ancestor_id", "left").selectExpr(*paths.columns, "known IS NOT NULL AS ancestor_known")
 

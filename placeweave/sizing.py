@@ -9,8 +9,6 @@ from placeweave.scratch import materialize_measured
 # A join side is broadcast if its rows take at most this much memory. Beyond it both sides are shuffled, and
 # adaptive execution splits the partitions of hot keys.
 BROADCAST_BYTES = 256 << 20
-# Up to this estimated size, shuffling a table is cheaper than any way of avoiding it.
-SMALL_BYTES = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -30,9 +28,9 @@ def spread(rows: DataFrame, *keys: Column | str, bytes_per_task: int = 8 << 20)
 
 
 def spread_if_narrow(rows: DataFrame) -> DataFrame:
-    """Use all cores for costly per-row work on an input of few files. A large input is left as it is."""
+    """Use all cores for costly per-row work on a scan that has fewer partitions than that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if is_large(rows) else rows.repartition(cores)
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:
@@ -52,17 +50,10 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows of a large table that match none of the keys, if that can be done without a shuffle."""
-    if not is_large(rows):
-        return rows
     stored, strategy = stored_with_strategy(keys.distinct())
     return rows.join(stored.hint(strategy), keys.columns, "left_semi") if strategy == "broadcast" else rows
 
 
-def is_large(rows: DataFrame) -> bool:
-    """Whether it pays to store and measure the other side of a join, so that these rows need not be shuffled."""
-    return estimated_bytes(rows) > SMALL_BYTES
-
-
 def join_strategy(measured_bytes: int) -> str:
     """The join hint for a side of that size."""
     return "broadcast" if measured_bytes <= BROADCAST_BYTES else "merge"

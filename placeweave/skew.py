@@ -22,6 +22,7 @@ def salted_join(
     *,
     sizes: DataFrame | None = None,
     spread_by: Sequence[str] = (),
+    rows_per_share: int = ROWS_PER_SHARE,
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` with the rows of hot keys dealt over many tasks. Not for right or full joins.
 
@@ -30,8 +31,8 @@ def salted_join(
     ``rows`` again. It only steers the split, so it may be rough or leave out small keys.
     """
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
-    fullest = sizes.where(F.col("count") > ROWS_PER_SHARE).orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
-    wanted = F.least(F.ceil(F.col("count") / ROWS_PER_SHARE), F.lit(MOST_SHARES))
+    fullest = sizes.where(F.col("count") > rows_per_share).orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
+    wanted = F.least(F.ceil(F.col("count") / rows_per_share), F.lit(MOST_SHARES))
     hot = F.broadcast(fullest.select(*keys, wanted.cast("int").alias("_shares")))
     shares = F.coalesce("_shares", F.lit(1))
     dealt = rows.withColumn("_draw", F.hash(F.spark_partition_id(), *spread_by)).join(hot, list(keys), "left")

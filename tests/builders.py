@@ -3,6 +3,8 @@
 import math
 import random
 import struct
+import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -100,3 +102,20 @@ def ordered(records):
 
 def plan_of(result) -> str:
     return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def counting_rows(spark):
+    """Afterwards, the dict has the rows that the jobs inside the block ``read`` from files and ``shuffled``."""
+    context, group, counted = spark.sparkContext, uuid.uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counted
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    counted["read"] = sum(stage.inputRecords() for stage in stages)
+    counted["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)

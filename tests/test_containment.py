@@ -65,16 +65,14 @@ def matched(shape, margin=0.0):
 
 
 @pytest.mark.parametrize(
-    ("few_points", "broadcast", "joins"),
+    ("broadcast", "joins"),
     [
-        pytest.param(1 << 40, 0, {"SortMergeJoin"}, id="few points"),
-        pytest.param(0, 1 << 30, {"BroadcastHashJoin"}, id="all tiles fit"),
-        pytest.param(0, 200_000, {"BroadcastHashJoin", "SortMergeJoin"}, id="coarse tiles fit"),
-        pytest.param(0, 1000, {"SortMergeJoin"}, id="no tiles fit"),
+        pytest.param(1 << 30, {"BroadcastHashJoin"}, id="all tiles fit"),
+        pytest.param(200_000, {"BroadcastHashJoin", "SortMergeJoin"}, id="coarse tiles fit"),
+        pytest.param(1000, {"SortMergeJoin"}, id="no tiles fit"),
     ],
 )
-def test_every_join_strategy_finds_each_pair_once(spark, areas, monkeypatch, few_points, broadcast, joins):
-    monkeypatch.setattr(sizing, "SMALL_BYTES", few_points)
+def test_every_join_strategy_finds_each_pair_once(spark, areas, monkeypatch, broadcast, joins):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast)
     points = frame(
         spark, "n int, lon double, lat double", [(n, *at) for n, at in enumerate([*POSITIONS, (None, None)])]
@@ -151,9 +149,7 @@ def test_estimates_are_wrong_only_near_the_boundary(places, areas):
         assert (inside & (distance > 0.02)).sum() <= estimates[name] <= (inside | (distance <= 0.02)).sum()
 
 
-@pytest.mark.parametrize("few_points", [1 << 40, 0])
-def test_an_unknown_division_has_no_places(places, areas, monkeypatch, few_points):
-    monkeypatch.setattr(sizing, "SMALL_BYTES", few_points)
+def test_an_unknown_division_has_no_places(places, areas):
     assert area_counts.places_in_division(places, areas, "unknown").count() == 0
     assert rows(area_counts.count_in_division(places, areas, "unknown", {"exact": Outline()})) == [("unknown", 0)]
 
