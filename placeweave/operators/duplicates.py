@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from placeweave.functions import planar
 from placeweave.functions.points import located
 from placeweave.functions.text import words
-from placeweave.operators.components import connected_components
+from placeweave.operators.components import connected_components, spanning_forest
 from placeweave.operators.proximity import in_own_square, in_squares_around
 from placeweave.operators.ranking import TRUST_ORDER
 from placeweave.operators.similarity import SKETCH, similar_nearby, with_trigrams
 from placeweave.scratch import materialize
 from placeweave.sizing import narrowed, splittable
+from placeweave.skew import salted_join
 
 MAX_DISTANCE = 0.001
 MIN_SIMILARITY = 0.6
@@ -37,7 +38,7 @@ def best_matches(places: DataFrame, max_distance: float = MAX_DISTANCE, min_scor
         .groupBy("listing")
         .agg(F.sum("matches").alias("matches"), F.min("best").alias("best"))
     )
-    per_copy = copies.join(per_listing, "listing").selectExpr(
+    per_copy = salted_join(copies, per_listing, ["listing"], spread_by=["id"]).selectExpr(
         "id", "matches", "least(best, struct(-1D AS distance, listing AS id))"
     )
     return per_listing.union(per_copy).selectExpr(
@@ -51,13 +52,14 @@ def duplicate_groups(
     """Chains of matches as groups, each named after its smallest id, with the most trusted record marked as kept."""
     listings, copies = _listings_and_copies(places)
     links = _matching_listings(listings, max_distance, min_score).selectExpr("probe_id AS a", "target_id AS b")
-    labels = connected_components(links.union(copies.select("listing", "listing"))).withColumnRenamed("node", "listing")
+    forest = spanning_forest(links).union(copies.select("listing", "listing"))
+    labels = connected_components(forest).withColumnRenamed("node", "listing")
     groups = (
         listings.join(labels, "listing")
         .groupBy("component")
         .agg(F.min("listing").alias("group_id"), F.sum("members").alias("group_size"), F.min("trusted").alias("kept"))
     )
-    members = labels.union(copies.join(splittable(labels), "listing").select("id", "component"))
+    members = labels.union(salted_join(copies, labels, ["listing"], spread_by=["id"]).select("id", "component"))
     return members.join(splittable(groups), "component").selectExpr(
         "listing AS place_id", "group_id", "group_size", "listing = kept.id AS is_kept"
     )
@@ -73,7 +75,9 @@ def _listings_and_copies(places: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     repeated = listings.where("members > 1")
     suspects = narrowed(points, repeated.select("lon", "lat")).withColumn("words", words("name"))
-    return listings, materialize(suspects.join(repeated, _LISTING).where("id != listing").select("id", "listing"))
+    sizes = repeated.withColumnRenamed("members", "count")
+    members = salted_join(suspects, repeated, _LISTING, sizes=sizes, spread_by=["id"])
+    return listings, materialize(members.where("id != listing").select("id", "listing"))
 
 
 def _matching_listings(listings: DataFrame, max_distance: float, min_score: float) -> DataFrame:

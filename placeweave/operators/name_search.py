@@ -1,27 +1,34 @@
 """Finding places by name: wildcards, regular expressions and fuzzy matches."""
 
 import re
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from itertools import batched
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from placeweave.functions import planar
+from placeweave.functions.evaluation import arrow_call
 from placeweave.functions.points import located
 from placeweave.functions.text import words
 from placeweave.functions.tiles import with_point_tiles
+from placeweave.kernels.arrays import offsets
 from placeweave.operators.boxes import box_tiles
 from placeweave.operators.ranking import top_k
 from placeweave.operators.similarity import similar_everywhere, similar_nearby, with_trigrams
-from placeweave.operators.windows import search_windows
-from placeweave.scratch import materialize
+from placeweave.operators.windows import search_windows, window_shares
+from placeweave.scratch import materialize, materialize_counted
 from placeweave.sizing import spread_if_narrow
+from placeweave.skew import salted_join
 
 MIN_SIMILARITY = 0.3
 PATTERNS_PER_SCAN = 256
+# More places than this with the same words are a chain, whose name is scored once instead of at every branch.
+CHAIN_PLACES = 256
 _WINDOW_LEVELS = range(2, 7)
 
 
@@ -29,7 +36,7 @@ def match_patterns(places: DataFrame, patterns: DataFrame) -> DataFrame:
     """One row per saved pattern of kind ``like``, ``ilike`` or ``regex`` and place whose ``name`` matches it.
 
     Patterns become literals of the scan, so each is compiled once and the places are never shuffled. Malformed
-    patterns match nothing.
+    patterns match nothing. Regular expressions have the syntax of RE2, which takes linear time on names of any length.
     """
     usable = patterns.where("kind IN ('like', 'ilike', 'regex') AND pattern_text IS NOT NULL")
     names = spread_if_narrow(places.where("name IS NOT NULL").selectExpr("id AS place_id", "name"))
@@ -52,17 +59,36 @@ def similar_names_in_windows(
     targets = located(places).selectExpr("id AS target_id", "lon", "lat", "name AS text")
     # Of many places with one name at one position, no more than k can ever be chosen.
     targets = top_k(targets, ["lon", "lat", "text"], ["target_id"], k, "copy").drop("copy")
-    pairs = similar_nearby(
-        materialize(_trigrams_of_text(probes)),
-        materialize(_trigrams_of_text(targets)),
-        lambda rows: box_tiles(rows, _WINDOW_LEVELS),
-        lambda rows: with_point_tiles(rows, _WINDOW_LEVELS),
-        planar.holds("box"),
-        min_score,
+    probes, targets = materialize(_trigrams_of_text(probes)), materialize(targets.withColumn("text", words("text")))
+    sizes = targets.where("text IS NOT NULL").groupBy("text").count()
+    chains, any_chains = materialize_counted(sizes.where(F.col("count") > CHAIN_PLACES))
+
+    def in_windows(names: DataFrame, file_names: Callable[[DataFrame], DataFrame], nearby: str) -> DataFrame:
+        file_windows = partial(box_tiles, levels=_WINDOW_LEVELS)
+        stored = materialize(_trigrams_of_text(names))
+        return similar_nearby(probes, stored, file_windows, file_names, nearby, min_score)
+
+    branches, others = (
+        salted_join(targets, chains, ["text"], how, sizes=chains, spread_by=["target_id"])
+        for how in ("left_semi", "left_anti")
     )
+    file_points = partial(with_point_tiles, levels=_WINDOW_LEVELS)
+    pairs = in_windows(others, file_points, planar.holds("box")).select("probe_id", "similarity", "target_id")
+    if any_chains:
+        present = file_points(branches).selectExpr("text AS target_id", "text", "tile").distinct()
+        pairs = pairs.union(_first_branches(branches, in_windows(present, lambda filed: filed, "true"), k))
     return _best(pairs, "search_id", k)
 
 
+def _first_branches(branches: DataFrame, similar_chains: DataFrame, k: int) -> DataFrame:
+    """Enough branches of each chain to hold its first ``k`` in the window: a tile inside it gives only that many."""
+    search = "struct(probe_id, similarity) AS search_id"
+    windows = materialize(similar_chains.selectExpr(search, "box AS window", "target_id AS text").distinct())
+    first_ids = {"ids": lambda ids: F.slice(F.sort_array(F.flatten(F.collect_list(ids))), 1, k)}
+    shares = window_shares(branches.withColumn("ids", F.array("target_id")), windows, first_ids, on=["text"])
+    return shares.select("search_id.*", F.explode("ids").alias("target_id"))
+
+
 def _trigrams_of_text(rows: DataFrame) -> DataFrame:
     return with_trigrams(rows.withColumn("words", words("text"))).drop("text", "words")
 
@@ -73,18 +99,34 @@ def _best(pairs: DataFrame, probe_column: str, k: int) -> DataFrame:
 
 
 def _scan(names: DataFrame, patterns: Sequence[Row]) -> DataFrame:
-    tests = (F.when(_matches(names.sparkSession, row.kind, row.pattern_text), row.pattern_id) for row in patterns)
-    hits = F.explode(F.array(*tests).cast("array<long>")).alias("pattern_id")
-    return names.withColumn("lowered", F.lower("name")).select(hits, "place_id", "name").where("pattern_id IS NOT NULL")
-
-
-def _matches(spark: SparkSession, kind: str, pattern: str) -> Column:
-    if kind == "regex":
-        try:
-            spark._jvm.java.util.regex.Pattern.compile(pattern)
-        except IllegalArgumentException:
-            return F.lit(False)
-        return F.col("name").rlike(pattern)
+    tests = (F.when(_is_like(row.kind, row.pattern_text), row.pattern_id) for row in patterns if row.kind != "regex")
+    hits = F.array(*tests).cast("array<long>")
+    if regexes := [row for row in patterns if row.kind == "regex" and _is_regex(row.pattern_text)]:
+        names, hits = names.withColumn("regex_hits", _matching_regexes(regexes)), F.concat(hits, "regex_hits")
+    found = names.withColumn("lowered", F.lower("name")).select(F.explode(hits).alias("pattern_id"), "place_id", "name")
+    return found.where("pattern_id IS NOT NULL")
+
+
+def _is_regex(pattern: str) -> bool:
+    try:
+        pc.match_substring_regex(pa.array([""]), pattern)
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
+def _matching_regexes(patterns: Sequence[Row]) -> Column:
+    """The JVM's engine recurses once for each repeat of a group, so a long name would overflow its stack."""
+    ids, texts = pa.array([row.pattern_id for row in patterns], pa.int64()), [row.pattern_text for row in patterns]
+
+    def match_regexes(names: pa.Array) -> pa.Array:
+        hits = np.column_stack([pc.match_substring_regex(names, text) for text in texts])
+        return pa.ListArray.from_arrays(offsets(hits.sum(axis=1)), ids.take(np.nonzero(hits)[1]))
+
+    return arrow_call(match_regexes, "array<long>", "name")
+
+
+def _is_like(kind: str, pattern: str) -> Column:
     if (len(pattern) - len(pattern.rstrip("\\"))) % 2:
         return F.lit(False)
     # A backslash may stand before any character, but Spark accepts it only before %, _ and itself.

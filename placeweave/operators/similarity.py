@@ -3,6 +3,8 @@
 Two filters keep the work down, and neither can lose a match. A 128-bit sketch of each set rules out most pairs
 inside the join condition (Sandes, Teodoro and Melo, 2017). Where many rows share a tile, a probe is joined only
 on its rarest trigrams, so many of them that a match must share one (Chaudhuri, Ganti and Kaushik, 2006).
+
+Pairs are verified in the join that finds them, and each is found once, so they need never be shuffled.
 """
 
 from collections.abc import Callable
@@ -13,10 +15,12 @@ from pyspark.sql import functions as F
 from placeweave.functions.evaluation import computed_once
 from placeweave.functions.trigrams import jaccard, trigram_set
 from placeweave.scratch import materialize, materialize_counted
-from placeweave.sizing import splittable
+from placeweave.skew import salted_join
 
 # The rows of a tile are compared directly only if one of the two sides has at most this many there.
 ROWS_PER_TILE = 1024
+# The targets that share a trigram in one tile are dealt over one task for each this many.
+ROWS_PER_TASK = 4096
 SKETCH = ("size", "low", "high")
 
 _ROUNDING = 1e-9
@@ -64,13 +68,12 @@ def similar_nearby(
         min_shared = 2 * min_score / (1 + min_score)
 
     score = jaccard(F.size(F.array_intersect("grams", "probe_grams")), F.col("probe_size"), F.col("target_size"))
+    probes = probes.withColumnRenamed("grams", "probe_grams")
     return (
         _candidates(file_probes(probes), file_targets(targets), condition, min_shared)
-        .join(targets, "target_id")
-        .join(probes.withColumnRenamed("grams", "probe_grams"), "probe_id")
         .withColumn("similarity", computed_once(score))
         .where(F.col("similarity") >= min_score)
-        .drop("grams", "probe_grams", *(f"{side}_{name}" for side in ("probe", "target") for name in SKETCH))
+        .drop("tile", "grams", "probe_grams", *(f"{side}_{name}" for side in ("probe", "target") for name in SKETCH))
     )
 
 
@@ -89,34 +92,35 @@ def _could_reach(min_score: float) -> Column:
 
 
 def _candidates(probes: DataFrame, targets: DataFrame, condition: Column, min_shared: float) -> DataFrame:
-    def plausible(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-        return left.drop("grams").join(right.drop("grams"), list(keys)).where(condition).select("probe_id", "target_id")
-
     def full_tiles(rows: DataFrame) -> DataFrame:
         return rows.groupBy("tile").count().where(F.col("count") > ROWS_PER_TILE).select("tile")
 
     busy, busy_tiles = materialize_counted(full_tiles(probes))
     if not busy_tiles:
-        return plausible(targets, probes, "tile")
+        return targets.join(probes, "tile").where(condition)
     crowded = materialize(full_tiles(targets.join(busy, "tile", "left_semi")))
-    postings = _postings(targets.join(crowded, "tile", "left_semi"), "target_id")
-    rarest = _rarest(_postings(probes.join(crowded, "tile", "left_semi"), "probe_id"), postings, min_shared)
-    elsewhere = plausible(targets.join(crowded, "tile", "left_anti"), probes.join(crowded, "tile", "left_anti"), "tile")
-    return plausible(postings, rarest, "tile", "gram").distinct().union(elsewhere)
+    elsewhere = targets.join(crowded, "tile", "left_anti").join(probes.join(crowded, "tile", "left_anti"), "tile")
 
-
-def _postings(filed: DataFrame, id_column: str) -> DataFrame:
+    key = ["tile", "gram"]
     # The rows of a crowd tend to sit in one file, so they are dealt out before being multiplied.
-    return filed.repartition(id_column).withColumn("gram", F.explode("grams")).drop("grams")
+    crowd = targets.join(crowded, "tile", "left_semi").repartition("target_id")
+    postings = crowd.withColumn("gram", F.explode("grams"))
+    frequencies = materialize(postings.groupBy(*key).count())
+    rarest = _by_rarest_trigrams(probes.join(crowded, "tile", "left_semi"), frequencies, min_shared)
+    met = salted_join(postings, rarest, key, sizes=frequencies, spread_by=["target_id"], rows_per_share=ROWS_PER_TASK)
+    first_meeting = met.where(condition & ~F.arrays_overlap("rarer_grams", "grams")).drop("gram", "rarer_grams")
+    return first_meeting.unionByName(elsewhere.where(condition))
 
 
-def _rarest(probe_postings: DataFrame, target_postings: DataFrame, min_shared: float) -> DataFrame:
-    """A match has at least the share ``min_shared`` of a probe's trigrams, so one fewer than that can be left out."""
-    frequencies = target_postings.groupBy("tile", "gram").agg(F.count("*").alias("frequency"))
-    commonest_first = Window.partitionBy("probe_id", "tile").orderBy(F.desc("frequency"), "gram")
-    return (
-        probe_postings.join(splittable(frequencies), ["tile", "gram"])
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") >= F.col("probe_size") * min_shared - _ROUNDING)
-        .drop("frequency", "rank")
-    )
+def _by_rarest_trigrams(probes: DataFrame, frequencies: DataFrame, min_shared: float) -> DataFrame:
+    """Repeat each probe for every ``gram`` that it must be looked up by, with the ``rarer_grams`` before that one.
+
+    A match has at least the share ``min_shared`` of a probe's trigrams, so one fewer than that can be left out.
+    """
+    each = probes.select("probe_id", "tile", F.explode("probe_grams").alias("gram"))
+    counted = salted_join(each, frequencies, ["tile", "gram"], spread_by=["probe_id"])
+    ordered = counted.groupBy("probe_id", "tile").agg(F.expr("sort_array(collect_list((count, gram))).gram AS ranked"))
+    needed = F.size("ranked") + 1 - F.ceil(F.col("probe_size") * min_shared - _ROUNDING).cast("int")
+    chosen = F.posexplode(F.slice("ranked", 1, F.greatest(needed, F.lit(0)))).alias("rank", "gram")
+    repeated = probes.join(ordered, ["probe_id", "tile"]).select("*", chosen)
+    return repeated.withColumn("rarer_grams", F.slice("ranked", 1, F.col("rank"))).drop("ranked", "rank")

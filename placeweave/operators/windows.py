@@ -4,7 +4,7 @@ Searches gather where places do, so the pairs grow with the square of the data.
 totals for its interior and looks at single rows only along its border.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,40 +59,44 @@ def areas_in_windows(areas: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def window_shares(points: DataFrame, windows: DataFrame, merges: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+def window_shares(
+    points: DataFrame, windows: DataFrame, merges: Mapping[str, Callable[[str], Column]], on: Sequence[str] = ()
+) -> DataFrame:
     """Partial results per ``search_id`` that together account for every point in its ``window`` exactly once.
 
-    ``merges`` gives, for each value column of the points, the aggregate that combines two partial results.
+    ``merges`` gives, for each value column of the points, the aggregate that combines two partial results. A window
+    sees only the points that agree with it in the columns ``on``.
     """
     merged = [merge(name).alias(name) for name, merge in merges.items()]
-    positions = materialize(points.groupBy("lon", "lat").agg(*merged))
-    crowded = with_point_tiles(positions, _LEVELS[:-1]).groupBy("tile").count().where(f"count > {POSITIONS_PER_TILE}")
-    filed = _in_uncrowded_tile(positions, lookup_table(crowded.select("tile")))
+    positions = materialize(points.groupBy(*on, "lon", "lat").agg(*merged))
+    sizes = with_point_tiles(positions, _LEVELS[:-1]).groupBy(*on, "tile").count()
+    crowded = lookup_table(sizes.where(f"count > {POSITIONS_PER_TILE}").drop("count"))
+    filed = _in_uncrowded_tile(positions, crowded, on)
     tiles = materialize(
-        filed.groupBy("tile")
+        filed.groupBy(*on, "tile")
         .agg(F.expr(planar.box_of_points()).alias("box"), *merged)
         .selectExpr("*", f"explode(sequence(0, {level_of('tile')} - {_LEVELS[0]})) AS levels_up")
-        .groupBy(F.expr(ancestor_of("tile", "levels_up")).alias("tile"))
+        .groupBy(*on, F.expr(ancestor_of("tile", "levels_up")).alias("tile"))
         .agg(F.expr(planar.box_of_boxes("box")).alias("box"), F.expr("max(levels_up) > 0 AS is_crowded"), *merged)
     )
 
-    windows = windows.select("search_id", "window")
+    windows = windows.select("search_id", "window", *on)
     opened = with_box_tiles(windows, _LEVELS[0] - 1, "window").unionByName(
-        straddling(windows, tiles.where("is_crowded").select("tile", "box")).drop("box")
+        straddling(windows, tiles.where("is_crowded").select("tile", "box", *on), on).drop("box")
     )
     met = (
         opened.withColumnRenamed("tile", "parent")
-        .join(tiles.withColumn("parent", F.expr(ancestor_of("tile"))), "parent")
+        .join(tiles.withColumn("parent", F.expr(ancestor_of("tile"))), ["parent", *on])
         .where(planar.overlap("window", "box"))
         .withColumn("is_whole", F.expr(planar.encloses("window", "box")))
     )
-    cut = met.where("NOT is_whole AND NOT is_crowded").select("search_id", "window", "tile")
-    single = cut.join(filed, "tile").where(planar.holds("window"))
+    cut = met.where("NOT is_whole AND NOT is_crowded").select("search_id", "window", "tile", *on)
+    single = cut.join(filed, ["tile", *on]).where(planar.holds("window"))
     return met.where("is_whole").select("search_id", *merges).union(single.select("search_id", *merges))
 
 
-def _in_uncrowded_tile(positions: DataFrame, crowded: DataFrame) -> DataFrame:
+def _in_uncrowded_tile(positions: DataFrame, crowded: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add the coarsest ``tile`` of each position that is not crowded."""
-    is_parent = F.col("parent") == F.expr(ancestor_of("tile"))
-    inner = with_point_tiles(positions, _LEVELS[1:]).join(crowded.toDF("parent"), is_parent, "left_semi")
-    return with_point_tiles(positions, _LEVELS[:1]).union(inner).join(crowded, "tile", "left_anti")
+    inner = with_point_tiles(positions, _LEVELS[1:]).withColumn("parent", F.expr(ancestor_of("tile")))
+    inner = inner.join(crowded.withColumnRenamed("tile", "parent"), ["parent", *on], "left_semi").drop("parent")
+    return with_point_tiles(positions, _LEVELS[:1]).unionByName(inner).join(crowded, ["tile", *on], "left_anti")

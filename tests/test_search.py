@@ -8,8 +8,9 @@ import pytest
 from placeweave import sizing
 from placeweave.operators import name_search, nearest, similarity, windows
 from placeweave.operators.flatten import flatten_places
+from placeweave.operators.map_search import search_places
 from tests import brute_force
-from tests.builders import area, closed, frame, ordered, place, rows, scattered
+from tests.builders import area, closed, frame, ordered, place, rows, scattered, square
 
 RNG = random.Random(11)
 WORDS = ["Café", "cafe", "Bakery", "bakeries", "Mol", "Molbra", "Сонши", "ケラキ", "𠀀𠀁", "7", "Grill", "&", "o\0ld"]
@@ -105,9 +106,9 @@ def test_areas_in_windows(spark, searches, monkeypatch):
     ) == expected
 
 
-@pytest.mark.parametrize("small_bytes", [0, 1 << 40])
-def test_nearest_places(places, searches, monkeypatch, small_bytes):
-    monkeypatch.setattr(sizing, "SMALL_BYTES", small_bytes)
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 40])
+def test_nearest_places(places, searches, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
     expected = []
     for search in SEARCHES[1:]:
         offsets = [
@@ -122,8 +123,10 @@ def test_nearest_places(places, searches, monkeypatch, small_bytes):
     assert rows(nearest.nearest_places(places, searches, 5, 0.1)) == expected
 
 
-@pytest.mark.parametrize("rows_per_tile", [0, 8, 10_000])
-def test_similar_names_in_windows(places, searches, monkeypatch, rows_per_tile):
+@pytest.mark.parametrize(("rows_per_tile", "chain_places"), [(0, 10_000), (8, 4), (10_000, 10_000)])
+def test_similar_names_in_windows(places, searches, monkeypatch, rows_per_tile, chain_places):
+    monkeypatch.setattr(name_search, "CHAIN_PLACES", chain_places)
+    monkeypatch.setattr(windows, "POSITIONS_PER_TILE", 3)
     monkeypatch.setattr(similarity, "ROWS_PER_TILE", rows_per_tile)
     expected = [match for s in SEARCHES for match in best_by_name(s["search_id"], s["term"], visible(s), 40)]
     assert rows(name_search.similar_names_in_windows(places, searches, 40)) == expected
@@ -160,3 +163,26 @@ def test_patterns(spark, monkeypatch):
     found = name_search.match_patterns(places, patterns).drop("place_id")
     assert rows(found) == ordered((n, name) for n, case in enumerate(cases) for name in case[2])
     assert name_search.match_patterns(places, patterns.where("kind = 'fuzzy'")).count() == 0
+
+
+def test_a_repeated_group_matches_a_very_long_name(spark):
+    names = [("long", "ab " * 16_667 + "Cafe"), ("longer", "ab " * 20_000), ("short", "A Cafe"), ("bare", "Cafe")]
+    patterns = frame(spark, "name_patterns", [(1, "regex", "^([^ ]| )+Cafe")])
+    found = name_search.match_patterns(frame(spark, "id string, name string", names), patterns)
+    assert rows(found.select("place_id")) == [("long",), ("short",)]
+
+
+def test_searches_by_division_or_window_with_filters(spark, places, monkeypatch):
+    monkeypatch.setattr(windows, "POSITIONS_PER_TILE", 20)
+    outlines = [area("land", square(84, 4, 1), division_id="d"), area("sea", square(84, 4, 2), division_id="d")]
+    extents = {"d": {"xmin": 84, "xmax": 86, "ymin": 4, "ymax": 6}, "unknown": {"ymin": None}}
+    asked = [s | {"division_id": [None, None, "d", None, "unknown"][s["search_id"] % 5]} for s in SEARCHES]
+    asked[0]["country"] = "XA"
+    expected = []
+    for search in asked:
+        inside = [] if "country" in search else visible(extents.get(search["division_id"], search))
+        found = [p for p in inside if search["category"] in (None, p["basic_category"])]
+        found.sort(key=lambda p: (p["confidence"] is None, -(p["confidence"] or 0)))
+        expected.append((search["search_id"], len(found), found[0]["id"] if found else None))
+    answers = search_places(places, frame(spark, "major_areas", outlines), frame(spark, "map_searches", asked))
+    assert rows(answers) == expected
