@@ -1,6 +1,7 @@
 """Estimating missing confidence values from where a record came from and how complete it is."""
 
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,16 @@ _HASHED_FEATURES = 512
 
 
 def predict_confidence(raw_places: DataFrame, model_path: str, scores: StoredTable) -> DataFrame:
-    """Fit a ridge regression, save it to a new folder, and predict with the saved copy, from 0 to 1."""
+    """Fit a ridge regression, save it to a new folder, and predict with the saved copy, from 0 to 1.
+
+    Without training rows the model is the constant one half.
+    """
     hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(_FEATURES), outputCol="features")
     described = hasher.transform(raw_places.withColumns({name: F.expr(value) for name, value in _FEATURES.items()}))
     training, others = split(described, F.col("confidence"))
+    if training.isEmpty():
+        nothing_known = array_to_vector(F.array_repeat(F.lit(0.0), _HASHED_FEATURES)).alias("features")
+        training = raw_places.sparkSession.range(2).select(nothing_known, F.lit(0.5).alias("actual"))
     LinearRegression(labelCol="actual", regParam=1e-4, solver="normal").fit(training).save(model_path)
     predictions = LinearRegressionModel.load(model_path).transform(others)
     bounded = predictions.selectExpr("place_id", "split", "actual", "least(greatest(prediction, 0D), 1D) AS predicted")

@@ -12,6 +12,7 @@ from placeweave.functions.text import word_list
 from placeweave.functions.tiles import tile_at
 from placeweave.learning.holdout import reported, split
 from placeweave.plans.warehouse import Warehouse
+from placeweave.skew import salted_join
 
 # Tiles from 2 degrees down to about 400 m.
 _LOCALITY_LEVELS = range(3, 7)
@@ -19,8 +20,8 @@ _LOCALITY_LEVELS = range(3, 7)
 
 def predict_category(places: DataFrame, models: Warehouse) -> DataFrame:
     """A ``predicted`` category and its ``score`` for every place that was not trained on."""
-    # Every name has the empty clue, so one without a known word gets the commonest category.
-    clues = F.array_append(F.coalesce(word_list("name"), F.array()), "")
+    # Every name has the null clue, so one without a known word gets the commonest category.
+    clues = F.array_append(F.coalesce(word_list("name"), F.array()), F.lit(None).cast("string"))
     return _learn_and_predict(places, F.col("basic_category"), clues, 3, models, "category")
 
 
@@ -41,18 +42,24 @@ def learn_rules(examples: DataFrame, clues: Column, doubt: float) -> DataFrame:
         .agg(
             F.expr("min(struct(-count, actual)).actual AS label"),
             (F.max("count") / (F.sum("count") + doubt)).alias("score"),
+            F.sum("count").alias("count"),
         )
     )
 
 
 def apply_rules(rows: DataFrame, clues: Column, rules: DataFrame) -> DataFrame:
-    """The label and score of each row's most reliable clue; nulls if no clue has a rule."""
-    keys = ("place_id", "split", "actual")
+    """The label and score of each row's most reliable clue; nulls if no clue has a rule.
+
+    The rule of the null clue applies to all rows, and so takes no part in the join.
+    """
+    keys, vote = ("place_id", "split", "actual"), F.struct("score", "label")
+    default = rules.where("clue IS NULL").select(F.max(vote)).scalar()
+    each = rows.select(*keys, F.explode_outer(F.array_compact(clues)).alias("clue"))
     return (
-        rows.select(*keys, F.explode(clues).alias("clue"))
-        .join(rules, "clue", "left")
+        salted_join(each, rules.drop("count"), ["clue"], "left", sizes=rules, spread_by=["place_id"])
         .groupBy(*keys)
-        .agg(F.max(F.struct("score", "label")).alias("best"))
+        .agg(F.max(vote).alias("best"))
+        .withColumn("best", F.greatest("best", default))
         .selectExpr(*keys, "best.label AS predicted", "best.score")
     )
 

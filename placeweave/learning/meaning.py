@@ -1,82 +1,118 @@
 """Searching places by meaning rather than spelling.
 
-A word's *sense* is the mix of categories of the places that carry it in their name or category, so "grill" and
-"kitchen" point the same way although they share no letters. A text has the sense of its most telling word, the
-one with the most concentrated mix, and a place adds its own category to that. Senses are rounded, so there are
-few of them, and searches and places are reduced to their senses before any vectors are compared.
+A word's vector is the mix of categories of the places that carry it in their name or category, so "grill" and
+"kitchen" point the same way although they share no letters. A text's vector is the sum over all its words, and a
+place adds its own category to that. The search is exact: blocks of distinct terms meet blocks of places, and only the
+best few of each meeting leave it.
 """
 
-from pyspark.sql import DataFrame, Window
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from placeweave.functions.text import word_list
 from placeweave.operators.ranking import top_k
-from placeweave.scratch import materialize
+from placeweave.scratch import materialize, materialize_counted
+from placeweave.skew import salted_join
 
-# A word needs this many categorized places to get a sense, and counts as less telling the closer it is to that.
-MIN_WORD_PLACES = 5
-# Smaller shares of a word's mix are noise, and dropping them keeps the vectors sparse.
-MIN_CATEGORY_SHARE = 0.15
+# A word's counts are divided by its places plus this many, so a rare word has a short vector and little say.
+SMOOTHING = 5
+TERMS_PER_BLOCK = 16_384
+PLACES_PER_BLOCK = 8192
+_TERMS_AT_ONCE = 256
 
 
 def word_senses(places: DataFrame) -> DataFrame:
-    """Per ``word``: how ``telling`` it is, its ``vector`` of category weights, and a hash of that as ``sense``."""
+    """Per ``word``: its sparse ``vector``, with a hash of the category as ``dimension``."""
     text = F.concat_ws(" ", "name", "basic_category")
-    uses = places.select(F.explode(word_list(text)).alias("word"), F.col("basic_category").alias("dimension"))
-    per_word = Window.partitionBy("word")
+    uses = places.where("basic_category IS NOT NULL").withColumn("word", F.explode(word_list(text)))
+    weight = f"use.count / (places + {SMOOTHING})"
     return (
-        uses.where("dimension IS NOT NULL")
-        .groupBy("word", "dimension")
+        uses.groupBy("word", F.xxhash64("basic_category").alias("dimension"))
         .count()
-        .withColumns({"places": F.sum("count").over(per_word), "most": F.max("count").over(per_word)})
-        .withColumn("share", F.expr(f"count / (places + {MIN_WORD_PLACES})"))
-        .where(f"places >= {MIN_WORD_PLACES} AND share >= {MIN_CATEGORY_SHARE}")
         .groupBy("word")
-        .agg(
-            F.max("share").alias("telling"),
-            F.expr("sort_array(collect_list(struct(dimension, round(count / most, 1) AS weight))) AS vector"),
-        )
-        .withColumn("sense", F.xxhash64("vector"))
+        .agg(F.sum("count").alias("places"), F.expr("collect_list(struct(dimension, count)) AS uses"))
+        .selectExpr("word", f"transform(uses, use -> struct(use.dimension AS dimension, {weight} AS weight)) AS vector")
     )
 
 
 def search_by_meaning(places: DataFrame, searches: DataFrame, words: DataFrame, k: int) -> DataFrame:
-    """For each search with a known word, the ``k`` places of greatest cosine ``similarity``, the most trusted first."""
+    """For each search, the ``k`` places of greatest positive cosine ``similarity``, the most trusted first on ties.
+
+    A search without an answer, because no categorized place has any of its words, gets one row of nulls.
+    """
     trust = [F.desc_nulls_last("confidence"), "id"]
-    described = _with_sense(places, "name", ["id", "basic_category", "confidence"], words)
-    described = described.select("id", "confidence", F.struct("sense", "basic_category").alias("meaning"))
-    finalists = materialize(top_k(described, ["meaning"], trust, k, "standing"))
-    asked = materialize(_with_sense(searches, "term", ["search_id"], words))
-
-    senses = _normalized(words.select("sense", F.inline("vector")).distinct(), "sense")
-    meanings = finalists.where("standing = 1").select("meaning", "meaning.*")
-    from_name = meanings.join(senses, "sense").select("meaning", "dimension", "weight")
-    from_category = meanings.where("basic_category IS NOT NULL").selectExpr("meaning", "basic_category", "1D")
-    summed = from_name.union(from_category).groupBy("meaning", "dimension").agg(F.sum("weight").alias("weight"))
-    scores = (
-        senses.join(asked, "sense", "left_semi")
-        .join(_normalized(summed, "meaning").withColumnRenamed("weight", "place_weight"), "dimension")
-        .groupBy("sense", "meaning")
-        .agg(F.expr("round(sum(weight * place_weight), 9) AS similarity"))
-    )
-    # Every meaning has at least one place, so only the k closest and their ties can contribute.
-    closeness = F.rank().over(Window.partitionBy("sense").orderBy(F.desc("similarity")))
-    closest = scores.withColumn("closeness", closeness).where(f"closeness <= {k}").join(finalists, "meaning")
-    answers = top_k(closest, ["sense"], [F.desc("similarity"), *trust], k, "match_rank")
-    return asked.join(answers, "sense").selectExpr(
-        "search_id", "match_rank", "id AS place_id", "meaning.basic_category", "similarity"
+    named = places.select("id", "basic_category", "confidence", _word_set("name"))
+    # Places with the same words and category tie in every search, so no more than k of them can be chosen.
+    finalists = materialize(top_k(named, ["words", "basic_category"], trust, k, "standing").drop("standing"))
+    asked = searches.select("search_id", _word_set("term"))
+    targets, target_count = materialize_counted(_with_vector(finalists, words))
+    terms, term_count = materialize_counted(_with_vector(asked.select("words").distinct(), words))
+    blocks = {"term_block": ceil(term_count / TERMS_PER_BLOCK), "place_block": ceil(target_count / PLACES_PER_BLOCK)}
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        rows = rows.withColumn(own, F.pmod(F.hash(key), F.lit(max(blocks[own], 1))))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(max(blocks[other], 1) - 1))))
+        return rows.groupBy(*blocks)
+
+    def closest(some_terms: pa.Table, some_places: pa.Table) -> pa.Table:
+        return _closest(some_terms, some_places, k)
+
+    targets = targets.drop("words").withColumn("own_dimension", F.xxhash64("basic_category"))
+    met = dealt(terms, "words", "term_block", "place_block").cogroup(dealt(targets, "id", "place_block", "term_block"))
+    schema = "id string, basic_category string, confidence double, words array<string>, similarity double"
+    answers = top_k(met.applyInArrow(closest, schema), ["words"], [F.desc("similarity"), *trust], k, "match_rank")
+    return salted_join(asked, answers, ["words"], "left", spread_by=["search_id"]).selectExpr(
+        "search_id", "match_rank", "id AS place_id", "basic_category", "similarity"
     )
 
 
-def _normalized(vectors: DataFrame, key: str) -> DataFrame:
-    return vectors.withColumn("weight", F.expr(f"weight / sqrt(sum(weight * weight) OVER (PARTITION BY {key}))"))
+def _word_set(text: str) -> Column:
+    return F.sort_array(word_list(text)).alias("words")
 
 
-def _with_sense(rows: DataFrame, text: str, keys: list[str], words: DataFrame) -> DataFrame:
-    """The ``keys`` and the ``sense`` of the text; null if none of its words has one."""
-    return (
-        rows.select(*keys, F.explode_outer(word_list(text)).alias("word"))
-        .join(words, "word", "left")
-        .groupBy(*keys)
-        .agg(F.expr("max(struct(telling, sense)).sense AS sense"))
-    )
+def _with_vector(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """Add the entries of the vectors of all ``words``. Entries of the same dimension are meant to be added up."""
+    each = salted_join(rows.withColumn("word", F.explode_outer("words")), words, ["word"], "left", spread_by=["words"])
+    return each.groupBy(*rows.columns).agg(F.flatten(F.collect_list("vector")).alias("vector"))
+
+
+def _closest(terms: pa.Table, places: pa.Table, k: int) -> pa.Table:
+    places = places.sort_by([("confidence", "descending"), ("id", "ascending")])
+    categorized = np.flatnonzero(places["basic_category"].is_valid())
+    own = places["own_dimension"].to_numpy()[categorized]
+    used = (pc.struct_field(pc.list_flatten(side["vector"]), "dimension").to_numpy() for side in (terms, places))
+    dimensions = np.unique(np.concatenate([own, *used]))
+    wanted, offered = _dense(terms["vector"], dimensions), _dense(places["vector"], dimensions)
+    offered[categorized, np.searchsorted(dimensions, own)] += 1
+    offered = _normalized(offered)
+
+    best = np.zeros((len(terms), min(k, len(places))), np.int64)
+    scores = np.zeros(best.shape)
+    for start in range(0, len(terms), _TERMS_AT_ONCE):
+        some = slice(start, start + _TERMS_AT_ONCE)
+        # Rounding keeps noise in the last bits from deciding between places that tie.
+        cosines = (wanted[some] @ offered.T).round(9)
+        for rank in range(best.shape[1]):
+            best[some, rank] = cosines.argmax(axis=1)
+            chosen = np.arange(len(cosines)), best[some, rank]
+            scores[some, rank], cosines[chosen] = cosines[chosen], 0
+    term, rank = np.nonzero(scores)
+    found = places.select(["id", "basic_category", "confidence"]).take(best[term, rank])
+    return found.append_column("words", terms["words"].take(term)).append_column("similarity", [scores[term, rank]])
+
+
+def _dense(vectors: pa.ChunkedArray, dimensions: np.ndarray) -> np.ndarray:
+    dimension, weight = (field.to_numpy() for field in pc.list_flatten(vectors).flatten())
+    matrix = np.zeros((len(vectors), len(dimensions)))
+    np.add.at(matrix, (pc.list_parent_indices(vectors).to_numpy(), np.searchsorted(dimensions, dimension)), weight)
+    return _normalized(matrix)
+
+
+def _normalized(matrix: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)

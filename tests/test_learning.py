@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from placeweave.learning import labels
+from placeweave.learning import labels, meaning
 from placeweave.learning.area_types import area_types
+from placeweave.learning.confidence import predict_confidence
 from placeweave.learning.meaning import search_by_meaning, word_senses
 from placeweave.operators.flatten import place_columns
 from placeweave.plans.warehouse import Warehouse
@@ -77,8 +78,26 @@ def test_search_by_meaning_finds_places_that_share_no_word_with_the_term(spark):
         frame(spark, "raw_places", [*records, place("unlabelled", name="Salon", confidence=0.5), place("blank")])
     )
     searches = frame(spark, "map_searches", enumerate(["a GRILL!", "beauty", "unheard of", None]))
-    found = rows(search_by_meaning(places, searches, word_senses(places), 9))
+    *found, unknown, blank = rows(search_by_meaning(places, searches, word_senses(places), 9))
+    assert [unknown, blank] == [(2, None, None, None, None), (3, None, None, None, None)]
     assert [row[2] for row in found] == [
         *(f"Kitchen{n}" for n in range(8)), "Grill0", *(f"Salon{n}" for n in range(8)), "unlabelled"
     ]
     assert {row[4] for row in found} == {1.0}
+
+
+def test_every_word_of_a_term_counts_however_rare(spark, monkeypatch):
+    monkeypatch.setattr(meaning, "TERMS_PER_BLOCK", 1)
+    monkeypatch.setattr(meaning, "PLACES_PER_BLOCK", 2)
+    kinds = [("Grill", "restaurant"), ("Inn", "hotel")] * 6 + [("Apiary", "farm")]
+    records = [place(f"{word}{n:02}", name=word, basic_category=kind) for n, (word, kind) in enumerate(kinds)]
+    places = place_columns(frame(spark, "raw_places", [*records, place("both", name="Inn & Grill")]))
+    searches = frame(spark, "map_searches", enumerate(["grill", "grill inn", "apiary"]))
+    found = rows(search_by_meaning(places, searches, word_senses(places), 2).select("search_id", "place_id"))
+    assert found == [(0, "Grill00"), (0, "Grill02"), (1, "Grill00"), (1, "both"), (2, "Apiary12")]
+
+
+def test_confidence_without_training_rows_is_one_half(spark, tmp_path):
+    places = frame(spark, "raw_places", [place("a0", confidence=0.9), place("b")])
+    predictions = predict_confidence(places, str(tmp_path / "model"), StoredTable(spark, tmp_path / "score"))
+    assert rows(predictions) == [("a0", "test", 0.9, 0.5), ("b", "unlabelled", None, 0.5)]
