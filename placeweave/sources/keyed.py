@@ -12,6 +12,9 @@ from placeweave.sizing import splittable
 from placeweave.sources.store import WHOLE, StoredTable
 
 PARTS_PER_GENERATION = 8
+BUCKETS = 4096
+# A lookup reads whole row groups, so they are kept small.
+ROW_GROUP_BYTES = 2 << 20
 
 
 class KeyedTable:
@@ -19,10 +22,21 @@ class KeyedTable:
 
     Among the changes of a key, the one with the greatest ``version`` columns wins, and after that the latest.
     Any change wins over the base. Keys are never null.
+
+    Every part is laid out in hash buckets of the columns ``bucket_by``, by default the key, and a lookup reads only
+    the row groups of the buckets that it needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], version: Sequence[str] = ()):
-        self._table = StoredTable(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        version: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+    ):
+        self._table = StoredTable(spark, path, options={"parquet.block.size": str(ROW_GROUP_BYTES)})
+        self._bucket = F.pmod(F.hash(*(F.col(name).cast("string") for name in bucket_by or key)), F.lit(BUCKETS))
         self._key = list(key)
         self._version = list(version)
 
@@ -31,7 +45,7 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Start over with ``rows`` as the base."""
-        self._table.replace(rows)
+        self._table.replace(self._in_buckets(rows))
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream has stored this batch, so that a repeat after a restart must be passed over."""
@@ -40,31 +54,32 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store a batch with at most one row per key."""
         self._compact()
-        self._table.put(_part_name(0), rows, notes=None if batch_id is None else {"batch_id": batch_id})
+        notes = None if batch_id is None else {"batch_id": batch_id}
+        self._table.put(_part_name(0), self._in_buckets(rows), notes=notes)
 
-    def all_versions(self) -> DataFrame:
-        """The stored rows as they are, including superseded ones that have not been merged away yet."""
-        return self._table.read()
+    def versions_near(self, keys: DataFrame) -> DataFrame:
+        """The stored rows in the buckets of ``keys``, including superseded ones that have not been merged away yet."""
+        return self._rows(self._table.parts(), self._buckets_of(keys))
 
     def last_batch(self) -> DataFrame:
         """The rows that the latest ``upsert`` stored."""
-        return self._table.read(self._table.parts()[-1:])
+        return self._rows(self._table.parts()[-1:])
 
     def read(self) -> DataFrame:
         """All current rows. The base is not shuffled as long as the changed keys are few enough to broadcast."""
         parts = self._table.parts()
         if len(parts) <= 1:
-            return self._table.read()
+            return self._rows(parts)
         changes = self._stacked([part for part in parts if part != WHOLE])
         if WHOLE not in parts:
             return self._winners(changes)
-        untouched = self._table.read([WHOLE]).join(changes.select(*self._key), self._key, "left_anti")
+        untouched = self._rows([WHOLE]).join(changes.select(*self._key), self._key, "left_anti")
         return self._winners(changes).unionByName(untouched)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``keys``, whose columns must follow from the key."""
-        wanted = splittable(keys.distinct())
-        return self._winners(self._stacked(self._table.parts()).join(wanted, keys.columns, "left_semi"))
+        """The current rows that agree with a row of ``keys``, which has the columns ``bucket_by``."""
+        near = self._stacked(self._table.parts(), self._buckets_of(keys))
+        return self._winners(near.join(splittable(keys.distinct()), keys.columns, "left_semi"))
 
     def _compact(self) -> None:
         """Merge the parts of each full generation into one of the next, so a row is rewritten only a few times."""
@@ -72,10 +87,22 @@ class KeyedTable:
             parts = [part for part in self._table.parts() if part.startswith(f"{generation}-")]
             if len(parts) < PARTS_PER_GENERATION:
                 return
-            self._table.put(_part_name(generation + 1), self._winners(self._stacked(parts)), instead_of=parts)
+            merged = self._in_buckets(self._winners(self._stacked(parts)))
+            self._table.put(_part_name(generation + 1), merged, instead_of=parts)
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket").sortWithinPartitions("bucket")
+
+    def _buckets_of(self, keys: DataFrame) -> str:
+        """The buckets as literals, so that they reach the scan."""
+        buckets = keys.select(F.collect_set(self._bucket)).first()[0]
+        return f"bucket IN ({', '.join(map(str, buckets))})" if buckets else "false"
+
+    def _rows(self, parts: Sequence[str], condition: str = "true") -> DataFrame:
+        return self._table.read(parts).where(condition).drop("bucket")
 
-    def _stacked(self, parts: Sequence[str]) -> DataFrame:
-        layers = (self._table.read([part]).withColumn("layer", F.lit(layer)) for layer, part in enumerate(parts))
+    def _stacked(self, parts: Sequence[str], condition: str = "true") -> DataFrame:
+        layers = (self._rows([part], condition).withColumn("layer", F.lit(layer)) for layer, part in enumerate(parts))
         return reduce(DataFrame.unionByName, layers)
 
     def _winners(self, stacked: DataFrame) -> DataFrame:

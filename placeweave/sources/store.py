@@ -2,13 +2,16 @@
 
 Every write goes to a new folder. A small JSON manifest, written last, names the folders that make up the table,
 and readers follow the newest manifest. A stopped job therefore leaves the table as it was, and replacing a table
-never pulls files from under a running reader. Nothing is deleted here: ``unused_folders`` lists what a retention
-job may remove. A table has one writer at a time.
+never pulls files from under a running reader. A table has one writer at a time.
+
+Only folders that the running process wrote are ever deleted: those of a write that breaks off, and by ``vacuum``
+those of replaced versions. What other processes left is listed by ``unused_folders``, for a retention job.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,9 @@ from placeweave.sources.filesystem import Folder
 
 WHOLE = "all"
 _PART_COLUMN = "stored_part"
+# The unique names of the data folders that this process has made, and of those that it never published.
+_WRITTEN: set[str] = set()
+_ABANDONED: set[str] = set()
 
 
 class StoredTable:
@@ -67,16 +73,17 @@ class StoredTable:
     ) -> None:
         """Make ``rows`` the whole table."""
         version = self._newest()[0]
-        folder = self._write(rows, partition_by)
-        if before_publishing:
-            before_publishing()
-        self._publish(version, {}, rows.schema, {WHOLE: folder}, notes)
+        with self._written(rows, partition_by) as folder:
+            if before_publishing:
+                before_publishing()
+            self._publish(version, {}, rows.schema, {WHOLE: folder}, notes)
 
     def put(self, part: str, rows: DataFrame, instead_of: Sequence[str] = (), notes: Mapping | None = None) -> None:
         """Add or replace one part, and in the same step retire the parts named in ``instead_of``."""
         version, manifest = self._newest()
         manifest["parts"] = {name: at for name, at in manifest.get("parts", {}).items() if name not in instead_of}
-        self._publish(version, manifest, rows.schema, {part: self._write(rows)}, notes)
+        with self._written(rows) as folder:
+            self._publish(version, manifest, rows.schema, {part: folder}, notes)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows as a new part, and return them as stored."""
@@ -87,20 +94,35 @@ class StoredTable:
     def put_each(self, rows: DataFrame, column: str, values: Iterable = ()) -> None:
         """Add or replace one part per value of ``column``, in one job. Those ``values`` without rows become empty."""
         version, manifest = self._newest()
-        folder = self._write(rows.withColumn(_PART_COLUMN, F.col(column)), [_PART_COLUMN])
-        parts = dict.fromkeys(map(str, values)) | self._folder.partitions(folder)
-        self._publish(version, manifest, rows.schema, parts, None)
+        with self._written(rows.withColumn(_PART_COLUMN, F.col(column)), [_PART_COLUMN]) as folder:
+            parts = dict.fromkeys(map(str, values)) | self._folder.partitions(folder)
+            self._publish(version, manifest, rows.schema, parts, None)
+
+    def note(self, notes: Mapping, schema: StructType) -> None:
+        """Record notes without changing a row. A table that does not exist yet starts empty."""
+        self._publish(*self._newest(), schema, {}, notes)
 
     def drop(self) -> None:
-        """Mark the table as absent. Its files stay until retention removes them."""
+        """Mark the table as absent. Its files stay until ``vacuum`` or retention removes them."""
         version, manifest = self._newest()
         if manifest:
             self._folder.create_text(_manifest_name(version + 1), "{}")
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced versions and of writes that never finished."""
+        return [f"{self.path}/data/{name}" for name in self._unused()]
+
+    def vacuum(self) -> None:
+        """Free the replaced and dropped versions that this process wrote. Readers of those versions must be done."""
+        self._remove_unused(_WRITTEN)
+
+    def _unused(self) -> list[str]:
         used = {at.split("/")[1] for at in self._newest()[1].get("parts", {}).values() if at}
-        return [f"{self.path}/data/{name}" for name in self._folder.names("data") if name not in used]
+        return [name for name in self._folder.names("data") if name not in used]
+
+    def _remove_unused(self, own: set[str]) -> None:
+        for name in own and own.intersection(self._unused()):
+            self._folder.remove(f"data/{name}")
 
     def _newest(self) -> tuple[int, dict]:
         """The number and content of the newest manifest. A stream leaves too many of them to list."""
@@ -117,10 +139,20 @@ class StoredTable:
         chosen = stored if parts is None else map(str, parts)
         return [f"{self.path}/{stored[name]}" for name in chosen if stored.get(name)]
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.options(**self._options).partitionBy(*partition_by).save(f"{self.path}/{folder}", self._format)
-        return folder
+    @contextmanager
+    def _written(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[str]:
+        """A new folder with the rows. Tasks of a failed write may outlive it, so later writes sweep up again."""
+        name = uuid.uuid4().hex
+        _WRITTEN.add(name)
+        try:
+            writer = rows.write.options(**self._options).partitionBy(*partition_by)
+            writer.save(f"{self.path}/data/{name}", self._format)
+            yield f"data/{name}"
+        except BaseException:
+            _ABANDONED.add(name)
+            raise
+        finally:
+            self._remove_unused(_ABANDONED)
 
     def _publish(self, version: int, earlier: dict, schema: StructType, parts: dict, notes: Mapping | None) -> None:
         manifest = {

@@ -23,7 +23,7 @@ class BorderCrossings(StreamJob):
     def __init__(self, spark: SparkSession, path: str, areas: DataFrame):
         super().__init__(spark, path)
         self._countries = OutlineIndex(country_outlines(areas))
-        self._edits = KeyedTable(spark, f"{path}/located_edits", ["edit_id"])
+        self._edits = KeyedTable(spark, f"{path}/located_edits", ["edit_id"], bucket_by=["place_id"])
         self._verdicts = KeyedTable(spark, f"{path}/alerts", ["edit_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -46,7 +46,7 @@ class BorderCrossings(StreamJob):
     def _edits_from(self, arrived: DataFrame) -> DataFrame:
         """Each place's edits from its earliest new one on, and the last one before that."""
         since = splittable(arrived.groupBy("place_id").agg(F.min("edited_at").alias("since")))
-        known = self._edits.all_versions().join(since, "place_id")
+        known = self._edits.versions_near(arrived).join(since, "place_id")
         newest_first = [F.desc("edited_at"), F.desc("edit_id")]
         before = top_k(known.where("edited_at < since"), ["place_id"], newest_first, 1, "age")
         return known.where("edited_at >= since").distinct().union(before.drop("age"))

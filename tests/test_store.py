@@ -3,11 +3,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from placeweave.scratch import materialize_counted, scratch_folder
+from placeweave.scratch import materialize, materialize_counted, release, scratch_folder
 from placeweave.sources import keyed
 from placeweave.sources.keyed import KeyedTable
 from placeweave.sources.store import StoredTable
-from tests.builders import frame, rows
+from tests.builders import counting_rows, frame, rows
 
 
 def failing(spark):
@@ -77,3 +77,43 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, tmp_path
     stored, count = materialize_counted(spark.range(7))
     assert Path(scratch_folder(spark, "x")).is_relative_to(tmp_path)
     assert count == 7 and all(str(tmp_path) in file for file in stored.inputFiles())
+
+
+def test_a_stopped_and_repeated_write_leaves_nothing_unpublished(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.put("kept", spark.range(3))
+    with pytest.raises(PySparkException):
+        table.put("rebuilt", failing(spark))
+    table.put("rebuilt", spark.range(2))
+    assert (table.read().count(), table.unused_folders()) == (5, [])
+
+
+def test_vacuum_frees_only_what_this_process_wrote(spark, tmp_path):
+    table, foreign = StoredTable(spark, tmp_path), tmp_path / "data" / "left-by-another-process"
+    foreign.mkdir(parents=True)
+    table.replace(spark.range(3))
+    table.replace(spark.range(5))
+    table.vacuum()
+    assert (table.read().count(), table.unused_folders()) == (5, [str(foreign)])
+    table.drop()
+    table.vacuum()
+    assert list(foreign.parent.iterdir()) == [foreign]
+
+
+def test_release_removes_a_step_but_never_an_input(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    step = materialize(given)
+    folder = Path(step.inputFiles()[0].removeprefix("file:")).parent
+    assert folder.exists()
+    release(given, step)
+    assert given.count() == 3 and not folder.exists()
+
+
+def test_a_small_lookup_reads_a_small_share_of_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "ROW_GROUP_BYTES", 32 << 10)
+    table = KeyedTable(spark, tmp_path, ["id"])
+    table.create(spark.range(400_000).selectExpr("id", "md5(string(id)) AS value"))
+    with counting_rows(spark) as counted:
+        assert len(table.lookup(spark.range(0, 400_000, 20_000)).collect()) == 20
+    assert 0 < counted["read"] < 40_000
