@@ -13,7 +13,8 @@ from placeweave.operators import area_counts, cell_stats
 from placeweave.operators.area_shapes import SHAPES, named_outlines
 from placeweave.plans.cluster_study import THRESHOLDS, ClusterStudy, build_clusterings
 from placeweave.plans.containment_study import CASES, ContainmentStudy
-from placeweave.plans.importer import import_release
+from placeweave.plans.importer import THEMES, declared_themes, import_release
+from placeweave.plans.refresh import refresh
 from placeweave.plans.warehouse import CLUSTERINGS, Warehouse
 from placeweave.queries import areas, cells, loading, models, quality, searching, streams
 from placeweave.session import open_session
@@ -21,11 +22,11 @@ from placeweave.sources.csv_files import write_csv
 from placeweave.sources.database import Database
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("placeweave").setLevel(logging.INFO)
-    result = args.run(SparkSession.getActiveSession() or open_session(), args)
+    result = args.run(spark or SparkSession.getActiveSession() or open_session(), args)
     if result is None:
         return
     if args.csv:
@@ -38,7 +39,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load themes of the newest release into the warehouse."""
-    import_release(spark, args.source, args.warehouse, args.themes, args.drop, release=args.release)
+    themes = [*THEMES, *(declared_themes(spark, args.declarations) if args.declarations else ())]
+    import_release(spark, args.source, args.warehouse, args.themes, args.drop, themes, args.release)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Import a newer release if there is one, rebuild pairs and clusters, and report each division's change."""
+    print(refresh(spark, args.source, args.warehouse))
 
 
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -61,7 +68,7 @@ def _containment_study(spark: SparkSession, args: argparse.Namespace) -> DataFra
     study, divisions = ContainmentStudy(spark, args.folder), _read(spark, args, "divisions")
     if not (args.resume and study.case_file.exists()):
         study.choose_cases(divisions, args.cases)
-    count = study.resume if args.resume and study.results.exists() else study.run
+    count = study.resume if args.resume else study.run
     return count(_read(spark, args, "places"), divisions).orderBy(F.desc("area"))
 
 
@@ -75,7 +82,7 @@ def _places_in(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bulk-load a table into a relational database, with its geometry as hex text."""
-    rows = _read(spark, args, args.table)
+    rows = Warehouse(spark, args.warehouse).flat(args.table)
     if "geometry" in rows.columns:
         rows = rows.withColumn("geometry", F.hex(little_endian())).withColumnRenamed("geometry", "geometry_hex")
     loaded = Database(spark, args.url).export(rows, args.table, args.key, args.drop)
@@ -123,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     importing = command("import", _import, "warehouse", "source")
     importing.add_argument("themes", nargs="*", help="by default all")
     importing.add_argument("--release", help="by default the newest that has place files")
+    importing.add_argument("--declarations", metavar="FOLDER", help="a folder of NAME.toml files with further themes")
+    command("refresh", _refresh, "warehouse", "source")
     exporting = command("export", _export, "warehouse", "table", "url")
     exporting.add_argument("--key", default="id")
     for each in (importing, exporting):

@@ -21,7 +21,9 @@ def named_outlines(tolerance: float = TOLERANCE, distance: float = TOLERANCE) ->
 
 def with_measures(divisions: DataFrame, min_points: int = COMPLEX_POINTS) -> DataFrame:
     """Add the size, complexity and envelope, and whether the area is a boundary relation with many vertices."""
-    measured = divisions.withColumn("size", measures()).select(*divisions.columns, "size.*")
+    measured = divisions
+    if "points" not in divisions.columns:
+        measured = divisions.withColumn("size", measures()).select(*divisions.columns, "size.*")
     return measured.withColumn("is_complex_relation", F.expr(f"(osm_id LIKE 'r%' AND points > {min_points}) IS TRUE"))
 
 

@@ -24,6 +24,8 @@ _TOTAL = " + ".join(f"children[{which}]" for which in DIGITS)
 
 def with_leaf(places: DataFrame) -> DataFrame:
     """Add ``lon``, ``lat`` and ``leaf``; all are null for a place without a position."""
+    if {"lon", "lat", "leaf"} <= set(places.columns):
+        return places
     point = position_of(places)
     others = [name for name in places.columns if name not in ("lon", "lat")]
     indexed = places.select(*others, point.alias("point"), cell_at(point, LEAF_RES).alias("leaf"))

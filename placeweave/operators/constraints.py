@@ -1,6 +1,8 @@
 """The key and geometry rules that a table must meet before it is published."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +44,14 @@ def count_faults(rows: DataFrame, key: str, faults: Mapping[str, Column], by: Se
     )
 
 
-def enforce(rows: DataFrame, table: str, key: str, faults: Mapping[str, Column]) -> int:
-    """Raise ``ConstraintError`` unless the rows are loadable. Returns how many there are."""
+def enforce(rows: DataFrame, table: str, key: str | Sequence[str], faults: Mapping[str, Column]) -> int:
+    """Raise ``ConstraintError`` unless the rows are loadable. Returns how many there are.
+
+    A key of several columns counts as null if any of them is.
+    """
+    if not isinstance(key, str):
+        is_whole = reduce(and_, (F.col(name).isNotNull() for name in key))
+        rows, key = rows.withColumn("whole_key", F.when(is_whole, F.struct(*key))), "whole_key"
     counts = count_faults(rows, key, faults).first().asDict()
     loadable, row_count = counts.pop("loadable"), counts.pop("row_count")
     if not loadable:

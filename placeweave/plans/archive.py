@@ -15,7 +15,9 @@ from placeweave.sizing import lookup_table
 from placeweave.sources.releases import PLACES, ReleaseStore
 from placeweave.sources.store import StoredTable
 
-HISTORY_COLUMNS = ("release_name", "id", "lon", "lat", "name", "primary_country", "basic_category", "confidence")
+HISTORY_SCHEMA = """release_name string, id string, lon double, lat double, name string, primary_country string,
+    basic_category string, confidence double"""
+HISTORY_COLUMNS = tuple(field.split()[0] for field in HISTORY_SCHEMA.split(","))
 
 
 def backfill(
@@ -33,6 +35,8 @@ def backfill(
         rows = _with_reasons(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
         quarantine.put_each(rows.where("reason IS NOT NULL"), "release_name", names)
         history.put_each(rows.where("reason IS NULL").select(*HISTORY_COLUMNS), "release_name", names)
+    if not history.exists():
+        history.put_each(spark.read.schema(HISTORY_SCHEMA).parquet(), "release_name")
     return missing
 
 

@@ -1,6 +1,7 @@
 """Storing adaptive clusterings, and the study that profiles and validates one per threshold."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,11 @@ from placeweave.functions.cells import cell_text
 from placeweave.operators import cell_checks, cell_stats
 from placeweave.operators.clustering import adaptive_cells, leaf_counts
 from placeweave.operators.ranking import top_k
+from placeweave.plans.progress import log_progress
 from placeweave.plans.warehouse import Warehouse
 from placeweave.scratch import materialize
 from placeweave.sources.csv_files import csv_table, read_csv
+from placeweave.sources.filesystem import Folder
 from placeweave.sources.store import StoredTable
 
 THRESHOLDS = (20, 200, 5_000, 10_000, 50_000, 100_000)
@@ -32,14 +35,35 @@ def build_clusterings(places: DataFrame, thresholds: Sequence[int], store: Store
 
 
 class ClusterStudy:
-    """A folder with the study's case file and one table per kind of result, each with a part per threshold."""
+    """A folder with the study's case file and its runs. A run has one table per kind of result, by threshold.
 
-    def __init__(self, spark: SparkSession, path: str, clusterings: StoredTable):
-        self._spark = spark
-        self._clusterings = clusterings
+    After each pass ``on_progress`` is told how many cases of this call are done and how many it has.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        clusterings: StoredTable,
+        on_progress: Callable[[int, int], None] = log_progress,
+    ):
+        self._spark, self._clusterings, self._on_progress = spark, clusterings, on_progress
+        self._runs = Folder(spark, f"{path}/results")
         self.case_file = csv_table(spark, f"{path}/cases")
-        self.reports = Warehouse(spark, f"{path}/results")
-        self.summary = self.reports.table("summary")
+
+    def runs(self) -> list[Warehouse]:
+        """The tables of every run that was started, oldest first."""
+        names = (name for name in self._runs.names() if name.startswith("run_"))
+        return [Warehouse(self._spark, f"{self._runs.path}/{name}") for name in names]
+
+    @property
+    def reports(self) -> Warehouse:
+        """The tables of the latest run."""
+        return self.runs()[-1]
+
+    @property
+    def summary(self) -> StoredTable:
+        return self.reports.table("summary")
 
     def choose_cases(self, thresholds: Sequence[int] = THRESHOLDS) -> None:
         """Replace the case file with the thresholds, numbered in ascending order."""
@@ -54,13 +78,19 @@ class ClusterStudy:
     def run(self, places: DataFrame, resume: bool = True, cases_per_pass: int = 8) -> DataFrame:
         """Work through the cases and return one summary row for each.
 
-        The cases of a pass share their scans of the places. Summaries are written last, and a resumed run
-        skips the cases that have one.
+        The cases of a pass share their scans of the places, and their summaries are written last. With ``resume``
+        the latest run is continued with the cases that have none. Otherwise, or if there is no run, a new one starts.
         """
-        cases, finished = self.cases(), self.summary.parts() if resume else []
-        pending = [row.threshold for row in cases.collect() if str(row.threshold) not in finished]
+        cases = self.cases()
+        if not (resume and self.runs()):
+            self._runs.create_text(f"run_{datetime.now(UTC):%Y-%m-%d_%H%M%S_%f}/_started", "")
+        finished, done = self.summary.parts(), 0
+        pending = [row.threshold for row in sorted(cases.collect()) if str(row.threshold) not in finished]
+        self._on_progress(done, len(pending))
         for thresholds in batched(pending, cases_per_pass):
             self._run_pass(places, cases.where(F.col("threshold").isin(*thresholds)), thresholds)
+            done += len(thresholds)
+            self._on_progress(done, len(pending))
         return cases.join(self.summary.read(), "threshold").selectExpr("case_id", "* EXCEPT (case_id)")
 
     def _run_pass(self, places: DataFrame, cases: DataFrame, thresholds: Sequence[int]) -> None:

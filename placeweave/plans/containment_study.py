@@ -1,18 +1,22 @@
 """The containment study: what do cheaper outlines cost in accuracy for the largest, most detailed divisions?"""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.operators.area_counts import outline_totals
 from placeweave.operators.area_shapes import SHAPES, largest_relations, named_outlines
+from placeweave.plans.progress import log_progress
 from placeweave.scratch import materialize
 from placeweave.sources.csv_files import csv_table, read_csv
 from placeweave.sources.store import StoredTable
 
 CASES = 200
+CASES_PER_PASS = 100
 CASE_SCHEMA = "id string, osm_id string, class string, name string, points int, area double"
 RESULT_SCHEMA = """results_file string, area_id string, osm_id string, class string, name string, points int,
     area double, exact_total bigint, simplified_buffered_total bigint, topology_total bigint,
@@ -20,10 +24,20 @@ RESULT_SCHEMA = """results_file string, area_id string, osm_id string, class str
 
 
 class ContainmentStudy:
-    """A folder with the study's case file and the results of all its runs, told apart by ``results_file``."""
+    """A folder with the study's case file and the results of all its runs, told apart by ``results_file``.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    Cases are counted in passes, the largest first. A pass scans the places once and is recorded as a whole, after
+    which ``on_progress`` is told how many cases of this call are done and how many it has.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        cases_per_pass: int = CASES_PER_PASS,
+        on_progress: Callable[[int, int], None] = log_progress,
+    ):
+        self._spark, self._cases_per_pass, self._on_progress = spark, cases_per_pass, on_progress
         self.case_file = csv_table(spark, f"{path}/cases")
         self.results = StoredTable(spark, f"{path}/results")
 
@@ -40,29 +54,43 @@ class ContainmentStudy:
 
     def record(self, rows: DataFrame) -> DataFrame:
         """Append results, such as those of runs made elsewhere, and return them as stored. Missing columns are null."""
-        empty = self._spark.read.schema(RESULT_SCHEMA).parquet()
-        return self.results.append(empty.unionByName(rows, allowMissingColumns=True))
+        return self.results.append(self._no_results().unionByName(rows, allowMissingColumns=True))
 
     def run(self, places: DataFrame, divisions: DataFrame, shapes: Sequence[str] = SHAPES) -> DataFrame:
-        """Count all cases as a new run, and return its rows."""
-        name = f"results_{datetime.now(UTC):%Y-%m-%d_%H%M%S_%f}"
-        return self._count(self.cases(), name, places, divisions, shapes)
+        """Count all cases as a new run, and return its rows. The run is on record before its first case is."""
+        cases, name = self.cases(), f"results_{datetime.now(UTC):%Y-%m-%d_%H%M%S_%f}"
+        self.results.note({"started_run": name}, self._no_results().schema)
+        return self._count(cases, name, places, divisions, shapes)
 
     def resume(self, places: DataFrame, divisions: DataFrame, shapes: Sequence[str] = SHAPES) -> DataFrame:
-        """Count only the cases that the latest run lacks, append them to it, and return the new rows."""
-        cases, latest = self.cases(), None
-        if self.results.exists():
-            results = self.results.read()
-            latest = results.agg(F.max("results_file")).first()[0]
-            cases = cases.join(results.where(F.col("results_file").eqNullSafe(latest)), "area_id", "left_anti")
-            if cases.isEmpty():
-                return results.limit(0)
-        return self._count(cases, latest, places, divisions, shapes)
+        """Count only the cases that the latest run lacks, append them to it, and return the new rows.
+
+        A case that has some totals but not all the wanted ones is counted again. One that is listed without any was
+        finished elsewhere. If there is no run yet, this starts one.
+        """
+        if not self.results.exists():
+            return self.run(places, divisions, shapes)
+        results = self.results.read()
+        latest = results.agg(F.greatest(F.max("results_file"), F.lit(self.results.notes().get("started_run"))))
+        latest = latest.first()[0]
+        has_wanted = " AND ".join(f"{shape}_total IS NOT NULL" for shape in shapes)
+        has_none = " AND ".join(f"{shape}_total IS NULL" for shape in SHAPES)
+        done = results.where(F.col("results_file").eqNullSafe(latest)).where(f"{has_wanted} OR {has_none}")
+        return self._count(self.cases().join(done, "area_id", "left_anti"), latest, places, divisions, shapes)
 
     def _count(
         self, cases: DataFrame, run: str | None, places: DataFrame, divisions: DataFrame, shapes: Sequence[str]
     ) -> DataFrame:
-        outlines = named_outlines()
-        areas = divisions.join(cases.selectExpr("area_id AS id"), "id", "left_semi")
-        totals = outline_totals(places, areas, {shape: outlines[shape] for shape in shapes})
-        return self.record(cases.join(totals, "area_id").withColumn("results_file", F.lit(run).cast("string")))
+        outlines = {shape: outline for shape, outline in named_outlines().items() if shape in shapes}
+        pending = [area_id for _, area_id in sorted(cases.select(-F.col("area"), "area_id").collect())]
+        named, added, done = cases.withColumn("results_file", F.lit(run).cast("string")), [self._no_results()], 0
+        self._on_progress(done, len(pending))
+        for ids in batched(pending, self._cases_per_pass):
+            totals = outline_totals(places, divisions.where(F.col("id").isin(*ids)), outlines)
+            added.append(self.record(named.join(totals, "area_id")))
+            done += len(ids)
+            self._on_progress(done, len(pending))
+        return reduce(DataFrame.unionByName, added)
+
+    def _no_results(self) -> DataFrame:
+        return self._spark.read.schema(RESULT_SCHEMA).parquet()

@@ -4,18 +4,26 @@ To load something else, declare a ``Theme`` and pass it along with the built-in
 
     links = Theme("division_links", DIVISION_AREAS, keeping("id", "division_id", "parent_division_id"))
     import_release(spark, source, target, ["division_links"], themes=[*THEMES, links])
+
+A theme can also be declared in a file, without any code; see ``declared_themes``.
 """
 
 import logging
+import tomllib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from placeweave.functions.points import with_position
+from placeweave.operators.area_shapes import with_measures
+from placeweave.operators.clustering import with_leaf
 from placeweave.operators.constraints import enforce, geometry_faults, point_faults
 from placeweave.operators.flatten import flatten_divisions, flatten_places, storable
 from placeweave.plans.warehouse import CLUSTERINGS, Warehouse
+from placeweave.sources.filesystem import Folder
+from placeweave.sources.layout import in_lookup_order
 from placeweave.sources.releases import DIVISION_AREAS, PLACES, FeatureKind, ReleaseStore
 
 logger = logging.getLogger(__name__)
@@ -26,20 +34,35 @@ class Theme:
     """How one table is made from one folder of a release.
 
     ``faults`` gives the conditions that fail the load besides a null or repeated ``key``. ``derived_tables`` are
-    dropped whenever the table is loaded, because they would describe the old rows.
+    dropped whenever the table is loaded, because they would describe the old rows. ``arrange`` orders the checked
+    rows for storing, and may add columns for lookups.
     """
 
     name: str
     source: FeatureKind
     project: Callable[[DataFrame], DataFrame]
-    key: str = "id"
+    key: str | Sequence[str] = "id"
     faults: Callable[[], Mapping[str, Column]] = dict
     derived_tables: Sequence[str] = ()
+    arrange: Callable[[DataFrame], DataFrame] | None = None
+
+    def checked_rows(self, releases: ReleaseStore, release: str) -> tuple[DataFrame, int]:
+        """The rows of a release and their number, or a ``ConstraintError``."""
+        rows = self.project(releases.read(release, self.source))
+        return rows, enforce(rows, self.name, self.key, self.faults())
+
+
+def _arranged_divisions(divisions: DataFrame) -> DataFrame:
+    return in_lookup_order(with_measures(divisions), "(xmin + xmax) / 2", "(ymin + ymax) / 2", "admin_level")
+
+
+def _arranged_places(places: DataFrame) -> DataFrame:
+    return with_leaf(in_lookup_order(with_position(places), "lon", "lat", "basic_category"))
 
 
 THEMES = (
-    Theme("divisions", DIVISION_AREAS, flatten_divisions, faults=geometry_faults),
-    Theme("places", PLACES, flatten_places, faults=point_faults, derived_tables=(CLUSTERINGS,)),
+    Theme("divisions", DIVISION_AREAS, flatten_divisions, "id", geometry_faults, arrange=_arranged_divisions),
+    Theme("places", PLACES, flatten_places, "id", point_faults, (CLUSTERINGS,), arrange=_arranged_places),
 )
 
 
@@ -54,6 +77,30 @@ def keeping(*columns: Column | str) -> Callable[[DataFrame], DataFrame]:
     return lambda raw: storable(raw.select(*columns))
 
 
+def declared_themes(spark: SparkSession, folder: str) -> list[Theme]:
+    """One theme for each file ``NAME.toml`` in a folder.
+
+    A file sets ``theme`` and ``type``, which name the release folder, ``key``, a list of columns, and ``rows``, a Spark
+    SQL query that reads ``{source}``. As in the built-in themes, nested columns become JSON and text loses its NULs.
+    """
+    files = Folder(spark, folder)
+    if not files.has(""):
+        raise FileNotFoundError(f"there is no folder of theme declarations at {folder}")
+
+    def declared(file: str) -> Theme:
+        settings = tomllib.loads(files.read_text(file))
+        if settings.keys() != {"theme", "type", "key", "rows"}:
+            raise ValueError(f"{file} must set theme, type, key and rows, and nothing else")
+
+        def project(raw: DataFrame) -> DataFrame:
+            return storable(spark.sql(settings["rows"], source=raw))
+
+        source = FeatureKind(settings["theme"], settings["type"])
+        return Theme(file.removesuffix(".toml"), source, project, settings["key"])
+
+    return [declared(file) for file in files.names() if file.endswith(".toml")]
+
+
 def import_release(
     spark: SparkSession,
     source: str,
@@ -90,7 +137,7 @@ def _load(theme: Theme, releases: ReleaseStore, release: str, warehouse: Warehou
         for name in theme.derived_tables:
             warehouse.table(name).drop()
 
-    rows = theme.project(releases.read(release, theme.source))
-    count = enforce(rows, theme.name, theme.key, theme.faults())
-    table.replace(rows, notes={"release": release, "rows": count}, before_publishing=drop_derived_tables)
+    rows, count = theme.checked_rows(releases, release)
+    notes = {"release": release, "rows": count, "columns": rows.columns}
+    table.replace(theme.arrange(rows) if theme.arrange else rows, notes=notes, before_publishing=drop_derived_tables)
     return Outcome(theme.name, "replaced" if existed else "loaded", count)

@@ -1,17 +1,18 @@
 """The folder that holds the imported tables and what is derived from them."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placeweave.functions.cells import ancestor_sql
-from placeweave.operators.area_shapes import with_measures
-from placeweave.operators.clustering import with_leaf
+from placeweave.operators.area_counts import place_area_pairs
 from placeweave.sources.filesystem import Folder
+from placeweave.sources.layout import PARQUET_OPTIONS
 from placeweave.sources.store import StoredTable
 
 CLUSTERINGS = "clusterings"
-_DERIVED_COLUMNS = {"places": with_leaf, "divisions": with_measures}
+CONTAINMENT = "containment"
 
 
 class Warehouse:
@@ -22,7 +23,12 @@ class Warehouse:
         self._root = Folder(spark, root)
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self._root.path}/{name}")
+        return StoredTable(self.spark, f"{self._root.path}/{name}", options=PARQUET_OPTIONS)
+
+    def flat(self, name: str) -> DataFrame:
+        """A table without the columns that the import adds for lookups."""
+        table = self.table(name)
+        return table.read().select(table.notes().get("columns", "*"))
 
     def table_names(self) -> list[str]:
         """The complete tables."""
@@ -32,11 +38,15 @@ class Warehouse:
         """Run Spark SQL over the tables under their own names. Parameters are written ``:name``.
 
         ``places`` also has ``lon``, ``lat`` and its resolution-10 cell as ``leaf``, and ``divisions`` has its
-        ``points``, ``area`` and envelope. They cost nothing unless used. ``cell_parent(cell, res)`` gives an ancestor.
+        ``points``, ``area`` and envelope. ``cell_parent(cell, res)`` gives an ancestor. The view ``containment`` pairs
+        each ``place_id`` with every ``area_id`` that covers it; its outlines are prepared only if the query names it.
         """
-        for name in self.table_names():
-            rows = self.table(name).read()
-            rows.transform(_DERIVED_COLUMNS.get(name, lambda same: same)).createOrReplaceTempView(f"`{name}`")
+        tables = {name: self.table(name).read() for name in self.table_names()}
+        if {"places", "divisions"} <= tables.keys() and re.search(rf"(?i)\b{CONTAINMENT}\b", query):
+            tables[CONTAINMENT] = place_area_pairs(tables["places"], tables["divisions"])
+        for name, rows in tables.items():
+            # A view of bare files would accept INSERT.
+            rows.where("true").createOrReplaceTempView(f"`{name}`")
         self.spark.sql(
             "CREATE OR REPLACE TEMPORARY FUNCTION cell_parent(cell BIGINT, res INT) RETURNS BIGINT"
             f" RETURN {ancestor_sql('cell', 'res')}"

@@ -9,9 +9,11 @@ from placeweave.functions.points import point_hex, with_position, with_srid
 from placeweave.operators.constraints import count_faults, point_faults
 from placeweave.operators.flatten import flatten_divisions, flatten_places
 from placeweave.operators.history import release_changes, release_names
+from placeweave.operators.map_search import search_places
 from placeweave.plans.archive import VersionHistory, backfill
 from placeweave.plans.current_places import CurrentPlaces
 from placeweave.plans.importer import THEMES, Theme, import_release, keeping
+from placeweave.plans.refresh import division_changes, refresh
 from placeweave.plans.warehouse import Warehouse
 from placeweave.scratch import scratch_folder
 from placeweave.sizing import spread_if_narrow
@@ -19,10 +21,24 @@ from placeweave.sources.csv_files import read_csv, write_csv
 from placeweave.sources.database import Database, embedded_database_url
 from placeweave.sources.layout import SpatialStore
 from placeweave.sources.releases import DIVISION_AREAS, PLACES, ReleaseStore, latest_listed_release
-from placeweave.sources.tables import CURRENT_RELEASE, read_areas, read_places, read_table
+from placeweave.sources.tables import CURRENT_RELEASE, read_all_releases, read_areas, read_places, read_table
 
 DIVISION_LINKS = Theme("division_links", DIVISION_AREAS, keeping("id", "geometry", "division_id", "parent_division_id"))
 CITY_CENTRE = (84.875, 85.125, 4.875, 5.125)
+CONTACT_COVERAGE = """
+    WITH counted AS (
+        SELECT area_id, count(*) AS places, avg(confidence) AS mean_confidence,
+            count_if(json_array_length(websites) > 0) AS with_website,
+            count_if(json_array_length(emails) > 0) AS with_email,
+            count_if(json_array_length(phones) > 0) AS with_phone
+        FROM containment JOIN places ON places.id = place_id
+        WHERE confidence >= :min_confidence
+        GROUP BY area_id
+    )
+    SELECT id AS area_id, name, subtype, zeroifnull(places) AS places, zeroifnull(with_website) AS with_website,
+        zeroifnull(with_email) AS with_email, zeroifnull(with_phone) AS with_phone, mean_confidence
+    FROM divisions LEFT JOIN counted ON counted.area_id = id
+    WHERE class = :area_class"""
 
 
 def import_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +51,14 @@ def import_places(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: releases.write_archive(read_table(spark, data_dir, "old_places"), PLACES),
     )
     import_release(spark, source, target, ["places"])
-    return Warehouse(spark, target).table("places").read()
+    return Warehouse(spark, target).flat("places")
 
 
 def import_divisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the division areas as a release folder, import it, and return the stored table."""
     source, target = _published_areas(spark, data_dir), scratch_folder(spark, "warehouse")
     import_release(spark, source, target, ["divisions"], release=CURRENT_RELEASE)
-    return Warehouse(spark, target).table("divisions").read()
+    return Warehouse(spark, target).flat("divisions")
 
 
 def import_added_theme(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +70,29 @@ def import_added_theme(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, target).table(DIVISION_LINKS.name).read()
 
 
+def import_then_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the current release, and answer every map search by its division or window from the imported tables."""
+    warehouse = _imported(spark, data_dir)
+    places, divisions = (warehouse.table(name).read() for name in ("places", "divisions"))
+    return search_places(places, divisions, read_table(spark, data_dir, "map_searches"))
+
+
+def sql_containment_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trusted places in each land area have contact details, asked in SQL over the containment view."""
+    return _imported(spark, data_dir).sql(CONTACT_COVERAGE, {"area_class": "land", "min_confidence": 0.5})
+
+
+def release_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the releases one by one, refresh a warehouse after each, and return every division's changes."""
+    source, target = scratch_folder(spark, "releases"), scratch_folder(spark, "warehouse")
+    releases, archive = ReleaseStore(spark, source), read_all_releases(spark, data_dir)
+    for name in [*release_names(read_table(spark, data_dir, "old_places")), CURRENT_RELEASE]:
+        places = archive.where(F.col("release_name") == name).drop("release_name")
+        releases.publish(name, places, read_areas(spark, data_dir))
+        refresh(spark, source, target)
+    return division_changes(spark, target)
+
+
 def latest_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest release in the publisher's listing that has place files."""
     return latest_listed_release(read_table(spark, data_dir, "release_files"))
@@ -147,3 +186,10 @@ def _published_areas(spark: SparkSession, data_dir: str) -> str:
     source = scratch_folder(spark, "releases")
     ReleaseStore(spark, source).write(read_areas(spark, data_dir), CURRENT_RELEASE, DIVISION_AREAS)
     return source
+
+
+def _imported(spark: SparkSession, data_dir: str) -> Warehouse:
+    source, target = scratch_folder(spark, "releases"), scratch_folder(spark, "warehouse")
+    ReleaseStore(spark, source).publish(CURRENT_RELEASE, read_places(spark, data_dir), read_areas(spark, data_dir))
+    import_release(spark, source, target)
+    return Warehouse(spark, target)

@@ -19,7 +19,9 @@ CATEGORY_BUCKETS = 16
 BULKY_COLUMNS = ("geometry", "websites", "emails", "phones", "sources", "bbox")
 PARQUET_OPTIONS = {
     "parquet.block.size": str(16 << 20),
-    # Division ids are random, so no order of the other columns narrows their range.
+    "parquet.page.row.count.limit": "4096",
+    # Ids are random, so no order of the other columns narrows their range.
+    "parquet.bloom.filter.enabled#id": "true",
     "parquet.bloom.filter.enabled#division_id": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
@@ -67,6 +69,16 @@ class SpatialStore:
         return _matching(self.areas_by_attribute.read(), equal)
 
 
+def in_lookup_order(rows: DataFrame, lon: str, lat: str, kind: str) -> DataFrame:
+    """The order for a table that is stored only once.
+
+    A file holds a stretch of the Z-order curve, so windows, countries and regions skip files. Within it the rows are
+    sorted by the column ``kind`` and then along the curve, so lookups by either skip pages.
+    """
+    stretches = rows.withColumn("curve", _curve(lon, lat)).repartitionByRange("curve", "id")
+    return stretches.sortWithinPartitions(kind, "curve").drop("curve")
+
+
 def _bucket(category: Column) -> Column:
     return F.pmod(F.hash(category), F.lit(CATEGORY_BUCKETS))
 
@@ -76,10 +88,14 @@ def _in_order(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartitionByRange(*columns, "id").sortWithinPartitions(*columns, "id")
 
 
-def _along_curve(rows: DataFrame, lon: str, lat: str) -> DataFrame:
+def _curve(lon: str, lat: str) -> Column:
     # Reading binary digits as base-4 digits puts a gap between the bits, so two numbers can be interleaved.
     x, y = (f"bigint(conv(bin({index_of(axis, FINEST_LEVEL)}), 4, 10))" for axis in (lon, lat))
-    return _in_order(rows.withColumn("curve", F.expr(f"{x} + 2 * {y}")), "curve").drop("curve")
+    return F.expr(f"{x} + 2 * {y}")
+
+
+def _along_curve(rows: DataFrame, lon: str, lat: str) -> DataFrame:
+    return _in_order(rows.withColumn("curve", _curve(lon, lat)), "curve").drop("curve")
 
 
 def _write_sorted(table: StoredTable, rows: DataFrame, folder_column: str, *columns: str) -> None:

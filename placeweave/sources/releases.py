@@ -47,6 +47,11 @@ class ReleaseStore:
     def write(self, rows: DataFrame, release: str, kind: FeatureKind) -> None:
         rows.write.parquet(f"{self._root.path}/{kind.folder(release)}")
 
+    def publish(self, release: str, places: DataFrame, areas: DataFrame) -> None:
+        """Write both themes, the places last, since they make it the newest release."""
+        self.write(areas, release, DIVISION_AREAS)
+        self.write(places, release, PLACES)
+
     def write_archive(self, rows: DataFrame, kind: FeatureKind) -> None:
         """Write one release per ``release_name``, in a single pass over the rows."""
         staging = f"_incoming-{uuid.uuid4().hex}"

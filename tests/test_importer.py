@@ -11,10 +11,12 @@ from placeweave.operators.flatten import flatten_divisions, flatten_places
 from placeweave.operators.history import fold_versions
 from placeweave.plans.archive import VersionHistory, backfill
 from placeweave.plans.cluster_study import build_clusterings
-from placeweave.plans.importer import THEMES, Theme, import_release, keeping
+from placeweave.plans.importer import THEMES, Theme, declared_themes, import_release, keeping
+from placeweave.plans.refresh import PAIRS, REFUSED, division_changes, refresh
 from placeweave.plans.warehouse import CLUSTERINGS, Warehouse
 from placeweave.queries.loading import import_divisions, import_places
 from placeweave.sources.releases import DIVISION_AREAS, PLACES, ReleaseStore, latest_listed_release
+from placeweave.sources.store import StoredTable
 from placeweave.sources.tables import read_areas, read_places
 from tests.builders import area, frame, place, point, polygon, rows, square
 
@@ -173,3 +175,46 @@ def test_merging_releases_one_by_one_equals_folding_them(spark, tmp_path):
         history.merge(archive, "3")
     assert rows(history.read()) == rows(fold_versions(archive.where("release_name != '3'"), "124"))
     assert rows(history.read().where("id = 'returns'").select("valid_from", "valid_to")) == [("1", "2"), ("4", None)]
+
+
+def test_backfill_of_an_empty_archive_has_no_rows(spark, source, target):
+    history, quarantine = (Warehouse(spark, target).table(name) for name in ("history", "quarantine"))
+    assert backfill(spark, source, history, quarantine) == []
+    assert rows(history.read().select("release_name", "id")) == []
+
+
+def test_a_declared_key_of_several_columns_is_enforced(spark, source, target, publish, tmp_path):
+    publish("r1", PLACES, place("a", phones=["1", "1", "2", None]), place("b", phones=["1"]))
+    declaration = 'theme = "places"\ntype = "place"\nkey = ["id", "phone"]\n'
+    (tmp_path / "phones.toml").write_text(declaration + 'rows = "SELECT id, explode(phones) AS phone FROM {source}"')
+    with pytest.raises(ConstraintError, match="phones cannot be loaded: 1 null_ids, 1 repeated_ids"):
+        import_release(spark, source, target, themes=declared_themes(spark, str(tmp_path)))
+
+
+def test_refreshing_refuses_damage_and_survives_a_stop(spark, source, target, publish, monkeypatch):
+    def refreshed(release, *places):
+        publish(release, DIVISION_AREAS, area("x", square(0, 0, 2)), area("undrawn"))
+        publish(release, PLACES, *places)
+        return refresh(spark, source, target)
+
+    def stopping_at_the_pairs(table, *arguments, replace=StoredTable.replace, **options):
+        if table.path.endswith(PAIRS):
+            raise InterruptedError
+        replace(table, *arguments, **options)
+
+    warehouse = Warehouse(spark, target)
+    assert refreshed("r1", place("stays", 1, 1), place("leaves", 1, 1)) == "accepted"
+    assert refreshed("r2", place("twice"), place("twice")) == "refused"
+    assert rows(warehouse.table(REFUSED).read()) == [("r2", "places cannot be loaded: 1 repeated_ids")]
+    assert warehouse.table("divisions").notes()["release"] == "r1" and refresh(spark, source, target) == "unchanged"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "replace", stopping_at_the_pairs)
+        refreshed("r3", place("stays", 2, 2), place("leaves", 3, 3), place("new", 0, 1), place("newer", 0, 1))
+    assert [refresh(spark, source, target) for _ in range(2)] == ["accepted", "unchanged"]
+    assert rows(division_changes(spark, target)) == [
+        ("r1", "undrawn", None, 0, 0, 0),
+        ("r1", "x", None, 2, 2, 0),
+        ("r3", "undrawn", "r1", 0, 0, 0),
+        ("r3", "x", "r1", 3, 2, 1),
+    ]
+    assert rows(warehouse.sql("SELECT sum(place_count) FROM clusterings WHERE threshold = 5000")) == [(4,)]

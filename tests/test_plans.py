@@ -5,11 +5,13 @@ import re
 import pytest
 
 from placeweave import sizing
-from placeweave.operators import area_counts, clustering, lookups
+from placeweave.operators import area_counts, clustering, duplicates, lookups, name_search, similarity
+from placeweave.plans.importer import import_release
+from placeweave.plans.warehouse import Warehouse
 from placeweave.queries import areas, cells, quality, searching
-from placeweave.scratch import materialize
+from placeweave.sources.releases import ReleaseStore
 from placeweave.sources.tables import read_places
-from tests.builders import area, frame, plan_of, square
+from tests.builders import area, counting_rows, frame, place, plan_of, square
 
 
 def nodes(result, name):
@@ -52,15 +54,56 @@ def test_lookups_read_only_the_address_fields_they_need(spark, data_dir):
     )
 
 
-def test_the_extent_of_one_division_reaches_the_scan(spark, monkeypatch):
-    monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
-    places = materialize(frame(spark, "id string, lon double, lat double", [("a", 10.5, 20.5)]))
-    found = area_counts.places_in_division(
-        places, frame(spark, "major_areas", [area("x", square(10.25, 20.25, 1))]), "x"
-    )
+@pytest.fixture(scope="module")
+def imported(spark, tmp_path_factory):
+    source, target = (str(tmp_path_factory.mktemp(name)) for name in ("source", "warehouse"))
+    places = frame(spark, "raw_places", [place("a", 10.5, 20.5)])
+    ReleaseStore(spark, source).publish("r1", places, frame(spark, "major_areas", [area("x", square(10.25, 20.25, 1))]))
+    import_release(spark, source, target)
+    return Warehouse(spark, target)
+
+
+def test_the_extent_of_one_division_reaches_the_scan_of_imported_places(imported):
+    found = area_counts.places_in_division(imported.table("places").read(), imported.table("divisions").read(), "x")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(lon,10.0\), LessThanOrEqual\(lon,12.0\)", plan_of(found))
 
 
+@pytest.mark.parametrize(
+    ("statement", "pushed"),
+    [
+        ("SELECT * FROM places WHERE id = 'abc'", "id,abc"),
+        ("SELECT id, lon FROM places WHERE basic_category = 'bakery'", "basic_category,bakery"),
+        ("SELECT points FROM divisions WHERE id = 'abc'", "id,abc"),
+    ],
+)
+def test_sql_lookups_reach_the_scan_and_decode_nothing(imported, statement, pushed):
+    plan = plan_of(imported.sql(statement))
+    assert re.search(rf"PushedFilters: .*EqualTo\({pushed}\)", plan) and "Python" not in plan
+
+
+@pytest.mark.parametrize("job", ["matches", "groups", "window search"])
+def test_fuzzy_joins_shuffle_rows_in_proportion_to_a_crowd(spark, monkeypatch, settings, job):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(similarity, "ROWS_PER_TILE", 100)
+
+    def shuffled(size):
+        rows = spark.range(size).selectExpr("string(id) AS id", "0.5D AS confidence", "5D AS lat", "id AS n")
+        units = rows.selectExpr("*", "85D AS lon", "concat('Central Plaza Shopping Centre Unit ', n) AS name")
+        branches = rows.selectExpr("*", "85 + n / 1e4 AS lon", "'Burger Barn' AS name")
+        window = "84D AS xmin", "86 + n / 1e4 AS xmax", "4D AS ymin", "6D AS ymax"
+        searches = rows.selectExpr("n AS search_id", "'burger barn' AS term", *window)
+        with counting_rows(spark) as counted:
+            if job == "matches":
+                assert {row.matches for row in duplicates.best_matches(units).collect()} == {size - 1}
+            elif job == "groups":
+                assert {row.group_size for row in duplicates.duplicate_groups(units).collect()} == {size}
+            else:
+                assert len(name_search.similar_names_in_windows(branches, searches, 5).collect()) == 5 * size
+        return counted["shuffled"]
+
+    assert 0 < shuffled(900) < 3.6 * shuffled(300)
+
+
 @pytest.fixture
 def eager_to_split(settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -76,16 +119,34 @@ def hot_position(spark):
     return places, frame(spark, "major_areas", [area("x", square(-1, 0, 10))])
 
 
-def test_a_hot_position_is_split_over_several_tasks(hot_position, eager_to_split, settings):
+def test_a_hot_position_is_split_over_several_tasks(hot_position, eager_to_split, settings, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
     settings("spark.sql.shuffle.partitions", "32")
     pairs = area_counts.place_area_pairs(*hot_position)
     assert len(pairs.collect()) == 60_000
     assert "skew=true" in plan_of(pairs)
 
 
-def test_a_hot_position_is_summed_up_before_it_is_counted(hot_position):
+def test_counting_against_broadcast_tiles_shuffles_no_places(spark, hot_position):
+    with counting_rows(spark) as counted:
+        assert area_counts.place_counts(*hot_position).collect() == [("x", 60_000, 0)]
+    assert counted["shuffled"] < 20
+
+
+def test_positions_are_decoded_once_if_only_some_tiles_are_broadcast(spark, monkeypatch):
+    strategies = iter(["broadcast"])
+    monkeypatch.setattr("placeweave.operators.containment.join_strategy", lambda size: next(strategies, "merge"))
+    outlines = frame(spark, "major_areas", [area("large", square(0, 0, 40)), area("small", square(1, 1, 0.01))])
+    counts = area_counts.place_counts(frame(spark, "raw_places", [place("a", 1.005, 1.005)]), outlines)
+    assert nodes(counts, "BroadcastHashJoin") and nodes(counts, "SortMergeJoin")
+    assert "decode_position" not in plan_of(counts)
+    assert sorted(counts.collect()) == [("large", 1, 0), ("small", 1, 0)]
+
+
+def test_a_hot_position_is_summed_up_before_it_is_shuffled(hot_position, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
     counts = area_counts.place_counts(*hot_position)
-    assert re.search(r"Keys \[\d\]: \[.*lon.*\nFunctions \[1\]: \[partial_count", plan_of(counts))
+    assert re.search(r"Keys \[\d\]: \[.*lon.*\nFunctions \[1\]: \[partial_sum", plan_of(counts))
     assert counts.collect() == [("x", 60_000, 0)]
 
 

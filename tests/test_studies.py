@@ -51,8 +51,9 @@ def test_containment_study_continues_only_its_latest_run(spark, tmp_path, divisi
     study.choose_cases(divisions)
     added = study.resume(places, divisions, ["exact"]).select("results_file", "area_id", "exact_total")
     assert rows(added) == [(first.results_file, "small", 0), (first.results_file, "twin b", 1)]
-    assert study.resume(places, divisions).count() == 0
+    assert study.resume(places, divisions, ["exact"]).count() == 0
     assert study.results.read().count() == 4
+    assert rows(study.resume(places, divisions).select("area_id", "topology_total")) == [("small", 0), ("twin b", 1)]
 
 
 def test_resuming_without_any_progress_counts_all_cases_once(spark, tmp_path, divisions):
@@ -113,3 +114,37 @@ def test_rebuilt_thresholds_replace_only_their_own_rows(spark, data_dir):
     built = cells.adaptive_cells_build(spark, data_dir).where("threshold IN (200, 5000)")
     kept = read_table(spark, data_dir, "stored_cells").where("threshold != 5000")
     assert rows(cells.cluster_store_replace(spark, data_dir)) == rows(built.unionByName(kept))
+
+
+def stopping_after(cases):
+    def on_progress(done, _):
+        if done >= cases:
+            raise InterruptedError
+
+    return on_progress
+
+
+@pytest.mark.parametrize("recorded", [0, 2])
+def test_continuing_completes_the_containment_run_that_stopped(spark, tmp_path, divisions, recorded):
+    study, places = ContainmentStudy(spark, tmp_path), frame(spark, "raw_places", [place("between", 1.5, 0)])
+    study.choose_cases(divisions)
+    finished = rows(study.run(places, divisions, ["exact"]))
+    with pytest.raises(InterruptedError):
+        ContainmentStudy(spark, tmp_path, 2, stopping_after(recorded)).run(places, divisions, ["exact"])
+    added = study.resume(places, divisions, ["exact"]).select("area_id", "exact_total")
+    assert rows(added) == [("small", 0), ("twin a", 1), ("twin b", 1)][: 3 - recorded]
+    stored = rows(study.results.read())
+    assert stored[:3] == finished and [row[1:] for row in stored[3:]] == [row[1:] for row in finished]
+    assert study.resume(places, divisions, ["exact", "topology"][: 1 + recorded]).count() == (3 if recorded else 0)
+
+
+def test_continuing_completes_the_cluster_run_that_stopped(spark, tmp_path):
+    earlier, later = (frame(spark, "raw_places", [place(str(n), n, n) for n in range(size)]) for size in (1, 2))
+    arguments = spark, tmp_path / "study", StoredTable(spark, tmp_path / "clusterings")
+    study = ClusterStudy(*arguments)
+    study.choose_cases([10])
+    study.run(earlier, resume=False)
+    with pytest.raises(InterruptedError):
+        ClusterStudy(*arguments, stopping_after(0)).run(later, resume=False)
+    study.run(later, resume=True)
+    assert [run.table("summary").read().first().total_places for run in study.runs()] == [1, 2]
