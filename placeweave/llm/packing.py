@@ -4,26 +4,21 @@ The whole table is packed as one instance. Spark counts the pieces of each lengt
 histogram, and a piece finds its place from its rank among those of its length.
 """
 
-import os
 from collections.abc import Iterator
-from functools import partial
-from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from placeweave.functions.evaluation import arrow_call
 from placeweave.llm.expressions import let
 from placeweave.llm.packing_plan import Placement, plan_packing
 from placeweave.llm.records import unpacked
-from placeweave.llm.token_ids import WordCache, in_long_tasks, packed, text_slices
+from placeweave.llm.token_ids import packed, text_slices
+from placeweave.llm.word_tokens import BatchTokenizer
 from placeweave.skew import numbered_within
 
-_DIVIDER, _WORDS_PER_CALL = "\x7f", 32
 _PLAN_SCHEMA = pa.schema((name, pa.bool_() if name == "fixed" else pa.int64()) for name in Placement._fields)
 
 
@@ -32,7 +27,6 @@ def token_pieces(
     tokenizer_file: str | Path,
     max_tokens: int,
     end_id: int,
-    drops_white_space: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -40,14 +34,12 @@ def token_pieces(
 
     Returns the id, ``piece`` from 0, ``start`` in the document, ``length`` and the packed ``ids``. A null or empty
     text gives one piece, the end id. Repeated rows and rows with a null id get their pieces like any other.
-
-    ``drops_white_space`` tells that the tokenizer, a JSON file of the tokenizers library, splits at white space and
-    keeps no trace of it. A task then tokenizes each distinct word only once, which is several times faster.
+    ``tokenizer_file`` is a JSON file of the tokenizers library on the submitting machine.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
-    ids = _token_ids(F.col(text_column), Path(tokenizer_file).read_text("utf-8"), drops_white_space)
-    tokenized = in_long_tasks(documents).select(id_column, F.concat(ids, F.lit(packed([end_id]))).alias("ids"))
+    ids = _token_ids(F.col(text_column), Path(tokenizer_file).read_text("utf-8"))
+    tokenized = documents.select(id_column, F.concat(ids, F.lit(packed([end_id]))).alias("ids"))
 
     def cut(whole: Column) -> Column:
         starts = F.sequence(F.lit(1), F.octet_length(whole), F.lit(4 * max_tokens))
@@ -93,39 +85,8 @@ def assemble_sequences(packed_pieces: DataFrame, id_column: str = "doc_id") -> D
     return sequences.select("sequence_id", ids.alias("ids"), "n_tokens", pieces.alias("pieces"))
 
 
-def _token_ids(text: Column, definition: str, by_words: bool) -> Column:
+def _token_ids(text: Column, definition: str) -> Column:
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # A task has one core, and the library would start a thread for each core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        cache = WordCache(partial(_ids_of_words, tokenizer))
-        for texts in text_slices(batches):
-            if by_words:
-                yield cache.encode(pc.ascii_split_whitespace(texts))
-            else:
-                yield pa.array([packed(_ids_of(tokenizer, text)) for text in texts.to_pylist()], pa.binary())
+        yield from map(BatchTokenizer(definition).encode, text_slices(batches))
 
     return arrow_call(tokenize, "binary", text)
-
-
-def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
-def _ids_of_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[list[int]]:
-    """A call costs more than a word, so many words go in as one text, with a divider after each.
-
-    If the divider's id turns up more often than that, a word holds it too, and those words go in one by one.
-    """
-    divider = _ids_of(tokenizer, _DIVIDER)
-    for some in batched(words, _WORDS_PER_CALL):
-        ids, start = _ids_of(tokenizer, f" {_DIVIDER} ".join([*some, ""])), 0
-        if len(divider) != 1 or ids.count(divider[0]) != len(some):
-            yield from (_ids_of(tokenizer, word) for word in some)
-            continue
-        for _ in some:
-            stop = ids.index(divider[0], start)
-            yield ids[start:stop]
-            start = stop + 1

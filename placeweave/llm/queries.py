@@ -109,7 +109,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_layout(documents: DataFrame) -> DataFrame:
     """The packed pieces of the documents, with a checksum in place of their ids."""
     tokenizer = vocabulary_file(PACKING_TOKENIZER)
-    pieces = token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID, drops_white_space=True)
+    pieces = token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

@@ -83,3 +83,27 @@ class WordCache:
             for _ in new:
                 self._known.popitem()
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+
+def by_distinct_words(words: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The packed ids of each list of words. ``encode`` gives those of single words, and sees each only once."""
+    coded = words.flatten().dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, encode(coded.dictionary).take(coded.indices)), b"")
+
+
+def readable(texts: pa.Array) -> list[str]:
+    """Spark does not insist on valid UTF-8, so other bytes become replacement characters."""
+    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+
+
+def starts_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``binary_array``."""
+    lengths = pc.binary_length(values).to_numpy()
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values.cast(pa.binary())), b"")
+    return np.cumulative_sum(lengths, include_initial=True), np.frombuffer(joined[0].as_py(), np.uint8)
+
+
+def binary_array(starts: np.ndarray, data: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` between consecutive starts."""
+    buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)

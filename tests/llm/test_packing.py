@@ -4,8 +4,9 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -13,9 +14,12 @@ from placeweave.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from placeweave.llm.packing_plan import fixed_sets, plan_packing
 from placeweave.llm.queries import PACKING_TOKENIZER, packed_documents, read_corpus_table
 from placeweave.llm.token_ids import packed, vocabulary_file
+from placeweave.llm.word_tokens import BatchTokenizer
 from tests.llm.samples import ODD_TEXTS, clashing, documents, prose
 
 CAPACITY = 30
+DEFINITION = vocabulary_file(PACKING_TOKENIZER).read_text("utf-8")
+LIBRARY, IN_BATCHES = Tokenizer.from_str(DEFINITION), BatchTokenizer(DEFINITION)
 
 
 @cache
@@ -84,17 +88,26 @@ def test_the_plan_does_not_grow_with_the_number_of_pieces():
     assert len(plan) < 5 * 512
 
 
-@pytest.mark.parametrize("name, drops_white_space", [(PACKING_TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_odd_rows_get_the_ids_of_the_library(spark, name, drops_white_space):
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text() | st.text(st.characters(max_codepoint=0x530)) | st.text("aAné !.'<\n"), max_size=5))
+@example([f"{letter} a{letter}{letter}. {letter}a!{letter}" for letter in map(chr, range(0x600))])
+@example(["a" * length + "!" * (length % 9) for length in range(80)])
+def test_batches_get_the_ids_of_the_library(texts):
+    expected = [packed(LIBRARY.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert IN_BATCHES.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
+def test_odd_rows_get_the_ids_of_the_library(spark, name):
     rows = [*enumerate(ODD_TEXTS), (None, "a " * 63), (None, "a " * 63), (20, "a " * 64), (21, prose(1, 20_000))]
     table = documents(spark, rows, **clashing("ids", "piece"))
-    pieces = token_pieces(table, vocabulary_file(name), 64, 1, drops_white_space).collect()
+    pieces = token_pieces(table, vocabulary_file(name), 64, 1).collect()
     assert Counter(map(tuple, pieces)) == Counter(pieces_by_the_library(rows, vocabulary_file(name), 64))
 
 
 def test_sequences_hold_their_pieces_at_their_offsets(spark):
     rows = [(n, prose(n, n)) for n in range(40)] + [(7, "copy of it")] * 100
-    pieces = token_pieces(documents(spark, rows), vocabulary_file(PACKING_TOKENIZER), 64, 1, drops_white_space=True)
+    pieces = token_pieces(documents(spark, rows), vocabulary_file(PACKING_TOKENIZER), 64, 1)
     placed = pack_pieces(pieces.selectExpr("*", "'mine' AS rank", "'replaced' AS offset"), 64)
     found = [
         (piece.doc_id, piece.piece, sequence.ids[4 * piece.offset : 4 * (piece.offset + piece.length)])
