@@ -6,21 +6,24 @@ the submitting machine and travels with the tasks.
 """
 
 import re
+import sys
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from placeweave.functions.evaluation import arrow_call
+from placeweave.llm.pair_agenda import PairAgenda
 from placeweave.llm.records import unpacked
-from placeweave.llm.token_ids import WordCache, in_long_tasks, packed, text_slices
+from placeweave.llm.token_ids import binary_array, by_distinct_words, packed, readable, starts_and_bytes, text_slices
 
 _WORD_MARK = "▁"
+_WORDS_PER_CHECK = 64
 
 
 def encode_texts(
@@ -36,7 +39,7 @@ def encode_texts(
     A null text is encoded like an empty one. Rows are encoded on their own, so repeated rows and null ids do not
     matter. With ``decode`` the same tasks also add ``decoded``, the ``decoded_text`` of the ids.
 
-    In every Arrow batch, all newly merged words are also encoded by the sentencepiece library, so no id goes out
+    In every Arrow batch, all distinct words are also encoded by the sentencepiece library, so no id goes out
     unchecked. A difference fails the job, as happens with models that merging does not describe, such as unigram
     ones. ``check_whole_texts`` has the library encode the whole batch as well, which doubles the cost.
     """
@@ -47,9 +50,7 @@ def encode_texts(
         encoder = AgendaEncoder(library)
         begin, end = (packed([mark] if begin_and_end else []) for mark in (library.bos_id(), library.eos_id()))
         for batch in text_slices(batches):
-            texts = [text.decode(errors="replace") for text in batch.cast(pa.large_binary()).to_pylist()]
-            encoded = encoder.checked(texts) if check_whole_texts else encoder.encode(texts)
-            encoder.checked([encoder.take_new_words()])
+            encoded = encoder.encode(readable(batch), check_whole_texts)
             ids = pa.array([begin + inner + end for inner in encoded], pa.binary())
             decoded = _decoded(library, ids) if decode else pa.nulls(len(ids), pa.string())
             yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
@@ -58,7 +59,7 @@ def encode_texts(
     results = {"ids": F.col("coded.ids"), "n_tokens": F.expr("octet_length(coded.ids) DIV 4")}
     if decode:
         results["decoded"] = F.col("coded.decoded")
-    return unpacked(in_long_tasks(documents).select(F.struct("*").alias("record"), coded), results)
+    return unpacked(documents.select(F.struct("*").alias("record"), coded), results)
 
 
 def decoded_text(packed_ids: Column | str, model_file: str | Path) -> Column:
@@ -78,69 +79,64 @@ def _decoded(library: SentencePieceProcessor, batch: pa.Array) -> pa.Array:
 
 
 class AgendaEncoder:
-    """The merging step, inside one task."""
+    """The merging step and its check, inside one task."""
 
     def __init__(self, library: SentencePieceProcessor):
-        self._library, self._unknown = library, library.unk_id()
-        ids = range(library.vocab_size())
-        plain = [n for n in ids if not (library.is_control(n) or library.is_unknown(n) or library.is_byte(n))]
-        self._ids = {library.id_to_piece(n): n for n in plain}
-        self._costs = {piece: -library.get_score(n) for piece, n in self._ids.items()}
-        self._byte_ids = {int(library.id_to_piece(n)[1:-1], 16): n for n in ids if library.is_byte(n)}
+        self._library, every = library, range(library.vocab_size())
+        plain = [n for n in every if not (library.is_control(n) or library.is_unknown(n) or library.is_byte(n))]
+        ids = dict(zip(library.id_to_piece(plain), plain))
+        ranks = np.unique(np.negative(library.get_score(plain)), return_inverse=True)[1].tolist()
+        merges = [
+            (ids[piece[:cut]], ids[piece[cut:]], ids[piece], rank)
+            for piece, rank in zip(ids, ranks)
+            for cut in range(1, len(piece))
+            if piece[:cut] in ids and piece[cut:] in ids
+        ]
+        self._agenda = PairAgenda(np.array(merges))
+        characters = [piece for piece in ids if len(piece) == 1]
+        self._character_ids = np.full(sys.maxunicode + 1, -1, np.int32)
+        self._character_ids[list(map(ord, characters))] = [ids[character] for character in characters]
+        self._byte_ids = np.int32([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+        self._has_bytes = self._byte_ids[0] != library.unk_id()
         # A text may be cut wherever the vocabulary shows that no merge crosses.
         spans_words = re.compile(f"[^{_WORD_MARK}]{_WORD_MARK}").search
-        self._cut_before_marks = _WORD_MARK in self._ids and not any(map(spans_words, self._ids))
-        self._cut_around_newlines = bool(self._byte_ids) and not any("\n" in piece for piece in self._ids)
-        self._cache, self._new_words = WordCache(self._merge_all), []
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text."""
-        return self._cache.encode(self._words([self._library.normalize(text).encode() for text in texts])).to_pylist()
-
-    def checked(self, texts: list[str]) -> list[bytes]:
-        """``encode``, but an error unless the library agrees."""
-        encoded = self.encode(texts)
-        if encoded != [packed(self._library.encode(text)) for text in texts]:
+        self._cut_before_marks = _WORD_MARK in ids and not any(map(spans_words, ids))
+        self._cut_around_newlines = self._has_bytes and not any("\n" in piece for piece in ids)
+
+    def encode(self, texts: list[str], check_whole_texts: bool = False) -> list[bytes]:
+        """The packed ids of each text. If the library disagrees about the words, the whole texts decide."""
+
+        def merged(words: pa.Array) -> pa.Array:
+            nonlocal check_whole_texts
+            ids = self._agenda.merge(*self._symbols(words))
+            check_whole_texts = check_whole_texts or not self._library_agrees(words, ids)
+            return ids
+
+        normalized = [self._library.normalize(text).encode() for text in texts]
+        encoded = by_distinct_words(self._words(normalized), merged).to_pylist()
+        if check_whole_texts and encoded != [packed(self._library.encode(text)) for text in texts]:
             raise ValueError("merging by score does not give the ids of the sentencepiece library for this model")
         return encoded
 
-    def take_new_words(self) -> str:
-        """A text made of the words that were merged since the last call."""
-        words, self._new_words = self._new_words, []
-        return ("\n" if self._cut_around_newlines else "").join(["", *words])
-
-    def merge(self, word: str) -> list[int]:
-        """The ids of normalised text of any length, in O(n log n)."""
-        cost_of, size = self._costs.get, len(word)
-        agenda = [(cost, at, at + 2) for at in range(size - 1) if (cost := cost_of(word[at : at + 2])) is not None]
-        heapify(agenda)
-        # A symbol is known by its start. It reaches to end[start], which is 0 once it has been merged away.
-        end, previous = [*range(1, size + 1), 0], list(range(-1, size))
-        while agenda:
-            _, left, stop = heappop(agenda)
-            right = end[left]
-            if not right or end[right] != stop:
-                continue
-            end[left], end[right], previous[stop] = stop, 0, left
-            if left and (cost := cost_of(word[previous[left] : stop])) is not None:
-                heappush(agenda, (cost, previous[left], stop))
-            if stop < size and (cost := cost_of(word[left : end[stop]])) is not None:
-                heappush(agenda, (cost, left, end[stop]))
-
-        ids, at = [], 0
-        while at < size:
-            symbol, at = word[at : end[at]], end[at]
-            if (known := self._ids.get(symbol)) is not None:
-                ids.append(known)
-            elif self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in symbol.encode())
-            elif ids[-1:] != [self._unknown]:
-                ids.append(self._unknown)
-        return ids
-
-    def _merge_all(self, words: list[str]) -> Iterator[list[int]]:
-        self._new_words += words
-        return map(self.merge, words)
+    def _library_agrees(self, words: pa.Array, ids: pa.Array) -> bool:
+        """The library gets the words strung together, and may put a word mark in front."""
+        gap, gap_ids = (b"\n", packed([self._byte_ids[ord("\n")]])) if self._cut_around_newlines else (b"", b"")
+        groups = [*range(0, len(words), _WORDS_PER_CHECK), len(words)]
+        texts = pc.binary_join(pa.ListArray.from_arrays(groups, words), gap).to_pylist()
+        own = pc.binary_join(pa.ListArray.from_arrays(groups, ids), gap_ids).to_pylist()
+        return all(packed(self._library.encode((gap + text).decode())).endswith(mine) for text, mine in zip(texts, own))
+
+    def _symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """An id per character. An unknown one is spelled in bytes, or else a run of them is one unknown id."""
+        starts, data = starts_and_bytes(words)
+        is_first = data >> 6 != 2
+        code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+        known = self._character_ids[code_points][np.cumsum(is_first) - 1]
+        opens_run = np.diff((known < 0).astype(np.int8), prepend=0) > 0
+        opens_run[starts[:-1]] = True
+        kept = np.where(known < 0, opens_run | self._has_bytes, is_first)
+        symbols = np.where(known < 0, self._byte_ids[data], known)
+        return symbols[kept], np.cumulative_sum(kept, include_initial=True)[starts]
 
     def _words(self, texts: list[bytes]) -> pa.ListArray:
         data = np.frombuffer(b"".join(texts), np.uint8)

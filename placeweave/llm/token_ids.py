@@ -1,4 +1,4 @@
-"""What the tokenizing operators share: packed ids, and encoding each distinct word of a task only once.
+"""What the tokenizing operators share: packed ids, and encoding each distinct word of a batch only once.
 
 *Packed ids* are token ids as little-endian unsigned 32-bit integers in one binary value, the form in which training
 loaders read them. Spark moves and cuts them without touching single ids.
@@ -7,23 +7,17 @@ loaders read them. Spark moves and cuts them without touching single ids.
 import os
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import filterfalse, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 
 from placeweave.functions.evaluation import arrow_call
-from placeweave.sizing import estimated_bytes
 
-# A task remembers words up to this much memory. The frequent ones come early, so later ones are simply not kept.
-CACHE_BYTES = 128 << 20
-# Stored input per task. The more a task reads, the smaller the share of words that are new to it.
-TASK_BYTES = 128 << 20
 _SLICE_BYTES = 4 << 20
-_ENTRY_OVERHEAD = 120
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -41,12 +35,6 @@ def id_array(packed_ids: Column | str) -> Column:
     return arrow_call(unpack, "array<int>", packed_ids)
 
 
-def in_long_tasks(documents: DataFrame) -> DataFrame:
-    """Merge small partitions without a shuffle, keeping at least one for each core."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.coalesce(min(max(cores, estimated_bytes(documents) // TASK_BYTES), 1 << 30))
-
-
 def packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -60,31 +48,6 @@ def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
             yield texts[start:stop]
 
 
-class WordCache:
-    """Encodes texts that have been cut where no token can reach across."""
-
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
-
-    def encode(self, words: pa.ListArray) -> pa.Array:
-        """The packed ids of each list of words."""
-        coded = words.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = list(filterfalse(self._known.__contains__, distinct))
-        new_ids = list(map(packed, self._encode_words([word.decode(errors="replace") for word in new])))
-        self._known.update(zip(new, new_ids, strict=True))
-        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(coded.indices)
-        added = sum(map(len, new)) + sum(map(len, new_ids)) + _ENTRY_OVERHEAD * len(new)
-        if self._bytes + added <= CACHE_BYTES:
-            self._bytes += added
-        else:
-            for _ in new:
-                self._known.popitem()
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
-
-
 def by_distinct_words(words: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """The packed ids of each list of words. ``encode`` gives those of single words, and sees each only once."""
     coded = words.flatten().dictionary_encode()

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from placeweave.llm import token_ids
+from placeweave.llm import pair_agenda
 from placeweave.llm.queries import PIECE_MODEL, read_corpus_table, sentence_piece_digests
 from placeweave.llm.sentence_pieces import AgendaEncoder, decoded_text, encode_texts
 from placeweave.llm.token_ids import id_array, packed, vocabulary_file
@@ -23,10 +23,10 @@ def test_agenda_gives_the_ids_of_the_library(texts):
     assert ENCODER.encode(texts) == [packed(ids) for ids in LIBRARY.encode(texts)]
 
 
-def test_a_full_cache_changes_nothing(monkeypatch):
-    monkeypatch.setattr(token_ids, "CACHE_BYTES", 1000)
-    for text in (prose(1, 200), prose(2, 200), prose(1, 300)):
-        assert ENCODER.encode([text]) == [packed(LIBRARY.encode(text))]
+def test_the_heap_for_long_words_gives_the_same_ids(monkeypatch):
+    monkeypatch.setattr(pair_agenda, "LONGEST_ROW", 0)
+    texts = [prose(1, 300), *filter(None, ODD_TEXTS)]
+    assert ENCODER.encode(texts) == [packed(ids) for ids in LIBRARY.encode(texts)]
 
 
 def test_odd_rows(spark):
@@ -42,8 +42,9 @@ def test_odd_rows(spark):
 
 def test_a_difference_from_the_library_fails_the_job(spark, monkeypatch):
     class Faulty(AgendaEncoder):
-        def merge(self, word):
-            return [5]
+        def _symbols(self, words):
+            symbols, starts = super()._symbols(words)
+            return symbols[::-1], starts
 
     monkeypatch.setattr("placeweave.llm.sentence_pieces.AgendaEncoder", Faulty)
     with pytest.raises(Exception, match="does not give the ids"):
