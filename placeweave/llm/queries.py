@@ -1,6 +1,6 @@
 """Ready-made corpus queries. Each applies one operator to a whole table of a data folder."""
 
-import secrets
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from placeweave.llm.token_ids import vocabulary_file
 from placeweave.llm.warc.pages import archive_pages, payload_digest, read_pages
 from placeweave.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 SEQUENCE_TOKENS = 4096
@@ -33,10 +35,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
-    """The session's secret. If none is set, a random one is drawn, and pseudonyms agree only within this session."""
-    if spark.conf.get(SECRET_SETTING, None) is None:
-        spark.conf.set(SECRET_SETTING, secrets.token_hex())
-    return spark.conf.get(SECRET_SETTING)
+    """The session's secret. Without one, trial runs use a public text, under which anyone can undo the pseudonyms."""
+    if secret := spark.conf.get(SECRET_SETTING, None):
+        return secret
+    logger.warning("%s is not set, so the pseudonyms protect nothing", SECRET_SETTING)
+    return "for trial runs only"
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
