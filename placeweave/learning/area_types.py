@@ -1,12 +1,14 @@
 """Grouping areas into types by the mix of place categories they hold."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from placeweave.operators.geocoding import category_counts
-from placeweave.scratch import materialize, materialize_measured
+from placeweave.scratch import materialize, materialize_counted
+from placeweave.skew import numbered_within, salted_join
 from placeweave.sources.store import StoredTable
 
 
@@ -17,30 +19,34 @@ def area_types(places: DataFrame, areas: DataFrame, types: int, min_places: int,
     category to ``centres``.
     """
     counted = category_counts(places, areas).withColumn("places", F.sum("places").over(Window.partitionBy("area_id")))
-    # Categories come from a fixed taxonomy, so their list is small however many places there are.
-    shares, measured = materialize_measured(
-        counted.where(F.col("places") >= min_places), categories=F.collect_set("basic_category")
-    )
-    categories = F.lit(sorted(measured["categories"])).cast("array<string>")
-    mixes = (
-        shares.groupBy("area_id", "places")
-        .agg(F.map_from_entries(F.collect_list(F.struct("basic_category", "share"))).alias("shares"))
-        .withColumn("mix", F.transform(categories, lambda name: F.zeroifnull(F.col("shares")[name])))
-        .drop("shares")
-    )
-    typed = _cluster(materialize(mixes), types) if measured["categories"] else mixes.withColumn("type_id", F.lit(0))
-    by_category = typed.withColumn("basic_category", categories).select(
-        "area_id", "places", "type_id", F.inline(F.arrays_zip("basic_category", "mix"))
-    )
-    centres.replace(by_category.groupBy("type_id", "basic_category").agg(F.avg("mix").alias("share")))
+    shares = materialize(counted.where(F.col("places") >= min_places))
+    categories = shares.selectExpr("basic_category", "0 AS everything").distinct()
+    index, dimensions = materialize_counted(numbered_within(categories, ["everything"], "axis", ["basic_category"]))
+    entries = F.sort_array(F.collect_list(F.struct("axis", "basic_category", "share"))).alias("mix")
+    mixes = materialize(salted_join(shares, index, ["basic_category"]).groupBy("area_id", "places").agg(entries))
+    typed = _cluster(mixes, dimensions, types) if dimensions else mixes.withColumn("type_id", F.lit(0))
+
+    by_category = typed.select("area_id", "places", "type_id", F.inline("mix"))
+    sums = by_category.groupBy("type_id", "basic_category").agg(F.sum("share").alias("total"))
+    means = sums.join(typed.groupBy("type_id").count(), "type_id")
+    centres.replace(means.selectExpr("type_id", "basic_category", "total / count AS share"))
+    # The categories that an area lacks are accounted for by the squared length of its centre.
+    squared_length = F.sum(F.pow("centre", 2)).over(Window.partitionBy("type_id"))
+    stored = centres.read().withColumnRenamed("share", "centre").withColumn("squared_length", squared_length)
     return (
-        by_category.join(centres.read(), ["type_id", "basic_category"])
+        salted_join(by_category, stored, ["type_id", "basic_category"])
         .groupBy("area_id", "places", "type_id")
-        .agg(F.expr("sqrt(sum(pow(mix - share, 2))) AS distance"))
+        .agg(F.expr("sqrt(abs(max(squared_length) + sum(share * (share - 2 * centre)))) AS distance"))
     )
 
 
-def _cluster(mixes: DataFrame, types: int) -> DataFrame:
+def _cluster(mixes: DataFrame, dimensions: int, types: int) -> DataFrame:
     # Running until nothing moves makes every centre the exact mean of its members.
-    vectors = mixes.withColumn("features", array_to_vector("mix"))
+    vectors = mixes.withColumn("features", _sparse_vector(dimensions, "mix.axis", "mix.share"))
     return KMeans(k=types, predictionCol="type_id", maxIter=300, tol=0, seed=1).fit(vectors).transform(vectors)
+
+
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """No built-in function makes a sparse vector, but the JSON reader does."""
+    fields = F.expr(f"array(named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values}))")
+    return F.from_json(F.to_json(fields), ArrayType(VectorUDT()))[0]

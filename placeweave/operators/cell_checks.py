@@ -14,6 +14,9 @@ from placeweave.operators.clustering import RESOLUTIONS, adaptive_cells, leaf_co
 from placeweave.operators.history import next_release
 from placeweave.sizing import lookup_table
 
+# A pentagon whose five sides each bend at an edge of the icosahedron.
+_MOST_SIDES = 10
+
 
 def with_cell_ids(stored: DataFrame) -> DataFrame:
     """Turn the hex text in ``cell`` into a long; null where it names no cell."""
@@ -67,17 +70,11 @@ def boundary_mismatches(places: DataFrame, cells: DataFrame) -> DataFrame:
         .selectExpr(*cells.columns, "center.lon AS center_lon", "center.lat AS center_lat", "rings[0].edges AS edges")
     )
     # A point left of all sides is inside. Only the few others need the full test, as outlines can be concave.
-    suspects = (
-        places_in_cells(places, drawn)
-        .selectExpr("*", "posexplode(edges) AS (side, edge)")
-        .where(f"{planar.turn('edge')} < 0")
-        .groupBy(*cells.columns, "place_id", "center_lon", "center_lat", "geometry", "lon", "lat")
-        .agg(F.any_value("edges").alias("edges"))
-    )
-    outside = suspects.where(f"NOT {planar.ring_covers('edges')}")
-    return outside.select(
-        *cells.columns, "place_id", "center_lon", "center_lat", with_srid(point_hex()).alias("place_geom")
-    )
+    is_suspect = " OR ".join(f"{planar.turn(f'get(edges, {side})')} < 0" for side in range(_MOST_SIDES))
+    is_outside = computed_once(F.expr(f"NOT {planar.ring_covers('edges')}"))
+    outside = places_in_cells(places, drawn).where(is_suspect).withColumn("is_outside", is_outside).where("is_outside")
+    place_geom = with_srid(point_hex()).alias("place_geom")
+    return outside.select(*cells.columns, "place_id", "center_lon", "center_lat", place_geom).distinct()
 
 
 def drift(archive: DataFrame, releases: Sequence[str], threshold: int) -> DataFrame:

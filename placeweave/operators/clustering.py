@@ -14,6 +14,7 @@ from placeweave.functions.cells import ancestor, cell_at, child_sql, digit, reso
 from placeweave.functions.points import position_of
 from placeweave.operators.ranking import top_k
 from placeweave.scratch import materialize
+from placeweave.skew import salted_join
 
 LEAF_RES = 10
 RESOLUTIONS = range(1, LEAF_RES + 1)
@@ -114,7 +115,7 @@ def assign_clusters(places: DataFrame, threshold: int) -> DataFrame:
     indexed = materialize(with_leaf(places).drop("geometry"))
     too_full = " + ".join(f"int(level_counts[{res - 1}] > {threshold})" for res in RESOLUTIONS[:-1])
     return (
-        indexed.join(level_counts(leaf_counts(indexed)), "leaf", "left")
+        salted_join(indexed, level_counts(leaf_counts(indexed)), ["leaf"], "left")
         .withColumn("res", F.expr(f"1 + {too_full}"))
         .withColumn("cell", ancestor("leaf", "res"))
     )

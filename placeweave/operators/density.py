@@ -17,6 +17,7 @@ from placeweave.operators.components import connected_components
 from placeweave.operators.proximity import in_own_square, in_squares_around, square_key
 from placeweave.scratch import materialize, materialize_measured
 from placeweave.sizing import splittable
+from placeweave.skew import salted_join
 
 # Two squares are compared spot by spot only if one of them has at most this many.
 SPOTS_PER_SQUARE = 128
@@ -50,7 +51,9 @@ def density_clusters(places: DataFrame, radius: float, min_places: int) -> DataF
     verdicts = cores.selectExpr("lon", "lat", "'core' AS role", "cluster_id").union(
         attached.selectExpr("lon", "lat", "if(cluster_id IS NULL, 'noise', 'border')", "cluster_id")
     )
-    return positions.join(verdicts, ["lon", "lat"]).selectExpr("id AS place_id", "role", "cluster_id")
+    crowds = spots.withColumnRenamed("copies", "count")
+    judged = salted_join(positions, verdicts, ["lon", "lat"], sizes=crowds, spread_by=["id"])
+    return judged.selectExpr("id AS place_id", "role", "cluster_id")
 
 
 def dense_regions(places: DataFrame, res: int, min_places: int) -> DataFrame:

@@ -10,9 +10,11 @@ from placeweave.learning.area_types import area_types
 from placeweave.learning.confidence import predict_confidence
 from placeweave.learning.meaning import search_by_meaning, word_senses
 from placeweave.operators.flatten import place_columns
+from placeweave.operators.geocoding import category_counts
 from placeweave.plans.warehouse import Warehouse
 from placeweave.queries import models
 from placeweave.sources.store import StoredTable
+from placeweave.sources.tables import read_areas, read_places
 from tests.builders import area, frame, place, rows, square
 
 
@@ -67,6 +69,15 @@ def test_area_types_recover_planted_mixes(spark, tmp_path):
     assert area_types(places, areas, 4, 1000, centres).count() == 0
 
 
+def test_locality_types_explain_a_fifth_of_the_variance(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    typed = models.locality_types(spark, folder).toPandas()
+    localities = read_areas(spark, folder).where(F.col("id").isin(list(typed.area_id)))
+    shares = category_counts(read_places(spark, folder), localities).toPandas()
+    mixes = shares.pivot(index="area_id", columns="basic_category", values="share").fillna(0).to_numpy()
+    assert (typed.distance**2).sum() <= 0.8 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
+
+
 def test_search_by_meaning_finds_places_that_share_no_word_with_the_term(spark):
     kinds = [("Grill", "restaurant", 0.1), ("Kitchen", "restaurant", 0.9), ("Salon", "beauty_salon", 1.0)]
     records = [
