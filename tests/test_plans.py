@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from placeweave import sizing
 from placeweave.operators import area_counts, clustering, duplicates, lookups, name_search, similarity
@@ -81,6 +82,13 @@ def test_sql_lookups_reach_the_scan_and_decode_nothing(imported, statement, push
     assert re.search(rf"PushedFilters: .*EqualTo\({pushed}\)", plan) and "Python" not in plan
 
 
+@pytest.mark.parametrize("view", ["places", "containment"])
+def test_sql_views_are_read_only(imported, view):
+    with pytest.raises(AnalysisException):
+        imported.sql(f"INSERT INTO {view} SELECT * FROM {view}")
+    assert imported.sql(f"SELECT * FROM {view}").count() == 1
+
+
 @pytest.mark.parametrize("job", ["matches", "groups", "window search"])
 def test_fuzzy_joins_shuffle_rows_in_proportion_to_a_crowd(spark, monkeypatch, settings, job):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")

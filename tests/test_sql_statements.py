@@ -5,10 +5,10 @@ from datetime import datetime
 import duckdb
 import pytest
 
-from placeweave.queries import areas, cells, loading, models, quality, searching, sql, streams
+from placeweave.queries import areas, cells, declarations, loading, models, quality, searching, sql, streams
 from placeweave.sources.tables import SCHEMAS
 
-MODULES = (areas, cells, loading, models, quality, searching, streams)
+MODULES = (areas, cells, declarations, loading, models, quality, searching, streams)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
