@@ -150,6 +150,5 @@ class AgendaEncoder:
         if self._cut_around_newlines:
             newlines = np.flatnonzero(data == ord("\n"))
             is_start[newlines] = is_start[newlines + 1] = True
-        starts = np.flatnonzero(is_start).astype(np.int32)
-        words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
-        return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), words)
+        starts = np.flatnonzero(is_start)
+        return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), binary_array(starts, data))
