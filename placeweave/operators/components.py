@@ -7,41 +7,42 @@ vanish per pass on average, however long the chains; no task ever needs a whole
 
 from collections.abc import Iterator
 from itertools import batched, count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.scratch import materialize, materialize_counted, release
-from placeweave.sizing import splittable
+from placeweave.scratch import materialize, materialize_measured, release
 
 # A task merges this many Arrow batches at a time, about two million edges.
 BATCHES_PER_MERGE = 200
+# A graph that is dealt out thinly hardly shrinks, so the number of tasks follows the number of edges that are left.
+EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the edges ``(a, b)`` with a ``component``, which is one of its nodes."""
     kind = edges.schema["a"].dataType.simpleString()
-    merged_schema, labellings = f"node {kind}, root {kind}", []
-    seen = materialize(_prioritized(edges.distinct(), 0).mapInArrow(_merge_locally, merged_schema))
-    for seed in count(1):
-        labels = seen.groupBy("node").agg(F.min("root").alias("component"))
-        labellings.append(labels)
-        apart = seen.join(splittable(labels), "node").where("root != component")
-        ties = apart.selectExpr("root AS a", "component AS b")
-        stored_ties, remaining = materialize_counted(_prioritized(ties, seed).distinct())
-        if remaining:
-            # Ranges keep a node's edges together, unless it has so many that they must be split.
-            ranges = stored_ties.repartitionByRange("a", "b").sortWithinPartitions("a")
-            seen = materialize(ranges.mapInArrow(_merge_locally, merged_schema))
-        release(stored_ties)
-        if not remaining:
+    labellings = []
+    for seed in count():
+        seen = materialize(_prioritized(edges, seed).mapInArrow(_merge_locally, f"node {kind}, root {kind}"))
+        # A node has one root for each merge that saw it.
+        nodes = seen.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
+        nodes, measured = materialize_measured(nodes, ties=F.sum(F.size("roots") - 1))
+        release(seen)
+        labellings.append(nodes.selectExpr("node", "roots[0] AS component"))
+        if not measured["ties"]:
             break
+        ties = nodes.selectExpr("explode(roots) AS a", "roots[0] AS b").where("a != b")
+        # Ranges keep a node's edges together, unless it has so many that they must be split.
+        ranges = _prioritized(ties, seed + 1).repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+        edges = ranges.select("a", "b").coalesce(ceil(measured["ties"] / EDGES_PER_TASK))
 
     labels = labellings.pop()
     for finer in reversed(labellings):
-        merged = splittable(finer).join(splittable(labels.toDF("component", "merged_into")), "component", "left")
+        merged = finer.join(labels.toDF("component", "merged_into"), "component", "left")
         labels = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
     return labels
 
