@@ -85,7 +85,7 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataFr
     """Edges ``(a, b)`` that connect distinct ``fingerprint`` values just as all pairs within ``max_distance`` do."""
     if not 0 <= max_distance <= MOST_DIFFERING_BITS:
         raise ValueError(f"max_distance must be 0 to {MOST_DIFFERING_BITS}")
-    dealt = spread(fingerprints, "fingerprint", bytes_per_task=1 << 20)
+    dealt = spread(fingerprints, bytes_per_task=1 << 20)
     keys = dealt.mapInArrow(_with_keys, "key long, fingerprint long")
     crowded, any_crowded = materialize_counted(keys.groupBy("key").count().where(f"count > {LARGEST_COMPARED_BUCKET}"))
     if not any_crowded:
