@@ -8,6 +8,9 @@ block, so a dense cluster loses no links. That makes recall a matter of the lead
 of passes follows. Pairs within a run are never listed: the first pass that has them in one run counts them in place,
 and passes on a spanning forest.
 
+The passes move short sketches of those bits. A vector itself goes only where its sketch has found a likely partner
+that no earlier pass accounts for, so most vectors never travel with a pass, however many dimensions they have.
+
 Identical vectors are compared once. Vectors within half the threshold angle of one pivot (a *core*) are all linked
 with each other, so a huge cluster of near copies is counted without comparing its members.
 """
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeweave.llm.projections import HASH_BITS, Passes
+from placeweave.llm.projections import HASH_BITS, SKETCH_HASHES, Passes
 from placeweave.llm.records import unpacked
 from placeweave.operators.components import connected_components
 from placeweave.scratch import materialize, release
@@ -24,6 +27,7 @@ from placeweave.skew import salted_join
 
 # The size of the sample of vectors that serve as pivots. It saves comparisons and takes no link away.
 PIVOTS = 1024
+_TILE = ("pass", "left", "right", "length")
 
 
 def near_duplicate_vectors(
@@ -88,19 +92,29 @@ def _compared(hashed: DataFrame, passes: Passes) -> DataFrame:
     ranked = ordered.join(F.broadcast(parts.select("part", shift.alias("shift"))), "part")
     ranked = ranked.selectExpr("run", "core", "node", "serial + shift AS rank")
 
+    seats = _in_block_pairs(ranked, passes)
+    seat_columns = seats.columns
+
+    def screen_blocks(key: tuple, rows: pa.Table) -> pa.Table:
+        return passes.screen_blocks(*(part.as_py() for part in key[:3]), rows).select(seat_columns)
+
     def compare_blocks(key: tuple, rows: pa.Table) -> pa.Table:
         return passes.compare_blocks(*(part.as_py() for part in key[:3]), rows)
 
-    tiles = _in_block_pairs(ranked, passes.window).join(hashed.drop("first_id"), "node")
-    tiles = tiles.withColumn("length", F.size("vector")).groupBy("pass", "left", "right", "length")
+    sketches = hashed.select("node", "label", "core", F.slice("hashes", 1, SKETCH_HASHES).alias("sketch"))
+    likely = seats.join(sketches, "node").groupBy(*_TILE).applyInArrow(screen_blocks, seats.schema.toNullable())
+    tiles = likely.join(hashed.drop("first_id"), "node").groupBy(*_TILE)
     found = materialize(tiles.applyInArrow(compare_blocks, "node binary, other binary, links long, loose boolean"))
     release(ordered)
     return found
 
 
-def _in_block_pairs(ranked: DataFrame, window: int) -> DataFrame:
-    """Send a node to the pairs of blocks ``(left, right)`` that hold its window and the rest of its run."""
-    whole_run = Window.partitionBy("run")
+def _in_block_pairs(ranked: DataFrame, passes: Passes) -> DataFrame:
+    """Send a node to the pairs of blocks ``(left, right)`` that hold its window and the rest of its run.
+
+    Most go only to their own block. ``reach`` is the last rank that a node is compared with.
+    """
+    window, block, whole_run = passes.window, passes.block, Window.partitionBy("run")
     spans = ranked.groupBy("run", "core")
     spans = spans.agg(F.min("rank").alias("top"), F.max("rank").alias("bottom"), F.count("*").alias("count"))
     spans = spans.withColumns({"run_top": F.min("top").over(whole_run), "run_bottom": F.max("bottom").over(whole_run)})
@@ -108,15 +122,18 @@ def _in_block_pairs(ranked: DataFrame, window: int) -> DataFrame:
     spanned = salted_join(ranked, spans.drop("count"), ["run", "core"], "left", sizes=spans, spread_by=["node"])
 
     def blocks(first: str, last: str) -> str:
-        return f"if({first} <= {last}, sequence(({first}) DIV {window}, ({last}) DIV {window}), array())"
+        return f"if({first} <= {last}, sequence(({first}) DIV {block}, ({last}) DIV {block}), array())"
 
-    own = f"rank DIV {window}"
     neighbours = blocks(f"greatest(rank - {window}, 0)", f"rank + {window}")
     above = blocks("run_top", "if(core < 0, rank, top) - 1")
     below = blocks("if(core < 0, rank, bottom) + 1", "run_bottom")
-    others = F.expr(f"array_except(concat({neighbours}, {above}, {below}), array({own}))")
-    sent = spanned.select("node", "run.pass", "rank", F.explode(others).alias("other"))
-    return sent.selectExpr("node", "pass", "rank", f"least({own}, other) AS left", f"greatest({own}, other) AS right")
+    sent = spanned.withColumn("other", F.expr(f"explode(array_distinct(concat({neighbours}, {above}, {below})))"))
+    return sent.selectExpr(
+        *("node", "run.pass", "run.length", "rank"),
+        f"greatest(rank + {window}, run_bottom) AS reach",
+        f"least(rank DIV {block}, other) AS left",
+        f"greatest(rank DIV {block}, other) AS right",
+    )
 
 
 def _node(label: Column, vector: Column) -> Column:

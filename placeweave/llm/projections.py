@@ -1,7 +1,9 @@
 """The steps of sorted projection passes that run inside tasks: hashing vectors, and comparing two blocks of them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import acos, ceil, cos, log, log2, pi
+from itertools import accumulate
+from math import acos, ceil, comb, cos, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -12,24 +14,40 @@ from placeweave.functions.evaluation import arrow_call
 from placeweave.operators.components import smallest_connected
 
 HASH_BITS = 48
+# The hashes of this many passes are a vector's sketch, which stands in for it until it has a likely partner.
+SKETCH_HASHES = 8
+WINDOWS_PER_BLOCK = 16
+# The share of the permitted misses that is granted to the sketches.
+_SKETCH_MISSES = 0.001
 
 
 @dataclass(frozen=True)
 class Passes:
-    """``count`` passes, in which vectors whose first ``run_bits`` bits agree form a run."""
+    """``count`` passes, in which vectors whose first ``run_bits`` bits agree form a run.
+
+    Two vectors are worth comparing if their sketches differ in ``sketch_distance`` bits at most.
+    """
 
     threshold: float
     window: int
     run_bits: int
     count: int
+    sketch_distance: int
     seed: int
 
     @classmethod
     def reaching(cls, recall: float, threshold: float, window: int, largest_label: int, seed: int) -> "Passes":
         """Runs that fit in a window on average, and enough passes for a pair at the threshold to share one."""
         run_bits = min(max(ceil(log2(largest_label / window)), 1), HASH_BITS)
-        same_run = (1 - acos(threshold) / pi) ** run_bits
-        return cls(threshold, window, run_bits, ceil(log(1 - recall) / log(1 - same_run)), seed)
+        bit_differs, sketch_misses = acos(threshold) / pi, (1 - recall) * _SKETCH_MISSES
+        count = ceil(log(1 - recall - sketch_misses) / log(1 - (1 - bit_differs) ** run_bits))
+        sketch_distance = _rarely_exceeded(HASH_BITS * min(count, SKETCH_HASHES), bit_differs, sketch_misses)
+        return cls(threshold, window, run_bits, count, sketch_distance, seed)
+
+    @property
+    def block(self) -> int:
+        """How many consecutive ranks make a block."""
+        return WINDOWS_PER_BLOCK * self.window
 
     def hashes(self, vector: str) -> Column:
         """A number per pass, whose order is the lexicographic order of the bits."""
@@ -60,42 +78,78 @@ class Passes:
 
         return arrow_call(first_pivot, "int", vector)
 
+    def screen_blocks(self, number: int, left: int, right: int, rows: pa.Table) -> pa.Table:
+        """The rows of two blocks that, going by their ``sketch``, may gain a link in pass ``number``."""
+        rows = rows.sort_by("rank")
+        sketches = _matrix(rows["sketch"].combine_chunks())
+        octets = sketches.astype("<i8").view(np.uint8).reshape(len(rows), -1, 8)[:, :, : HASH_BITS // 8]
+        signs = np.unpackbits(octets.reshape(len(rows), -1), axis=1) * np.float32(2) - 1
+        earlier_runs = sketches[:, :number] >> (HASH_BITS - self.run_bits)
+        wanted = np.zeros(len(rows), bool)
+        for pairs in self._close_pairs(left, right, rows, signs, signs.shape[1] - 2 * self.sketch_distance):
+            wanted[pairs[:, _first_shared(earlier_runs, pairs) < 0]] = True
+        return rows.filter(wanted)
+
     def compare_blocks(self, number: int, left: int, right: int, rows: pa.Table) -> pa.Table:
-        """What pass ``number`` finds between two blocks. Pairs within a block go with that block and the next.
+        """What pass ``number`` finds between two blocks, or within one.
 
         A ``loose`` row is a link ``(node, other)`` between vectors that never share a run, which several passes may
         find. Any other row has the number of ``links`` that a node gains from runs, and an edge of their forest.
-        Pairs within one core are left out.
         """
-        rank, core, weight = (rows[name].to_numpy() for name in ("rank", "core", "count"))
-        label = rows["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+        rows = rows.sort_by("rank")
         runs = _matrix(rows["hashes"].combine_chunks()) >> (HASH_BITS - self.run_bits)
-        units = _normalized(_matrix(rows["vector"].combine_chunks()))
-        upper = np.flatnonzero(rank // self.window == left)
-        lower = np.flatnonzero((rank // self.window == right) | (right == left + 1))
-        a, b = np.nonzero(units[upper] @ units[lower].T >= self.threshold)
-        a, b = upper[a], lower[b]
-        new = (rank[a] < rank[b]) & (label[a] == label[b]) & ((core[a] != core[b]) | (core[a] < 0))
-        a, b = a[new], b[new]
-
-        first_shared = np.full(len(a), -1)
-        for earlier in reversed(range(self.count)):
-            first_shared[runs[a, earlier] == runs[b, earlier]] = earlier
-        loose = (first_shared < 0) & (rank[b] - rank[a] <= self.window)
-        ends = np.stack([a, b])[:, first_shared == number]
-        links = np.zeros(len(rows), np.int64)
-        np.add.at(links, ends, weight[ends[::-1]])
-        linked = np.flatnonzero(links)
-        roots = smallest_connected(*ends, len(rows))[linked]
+        units, weight = _normalized(_matrix(rows["vector"].combine_chunks())), rows["count"].to_numpy()
+        links, root, loose = np.zeros(len(rows), np.int64), np.arange(len(rows)), [np.empty((2, 0), np.int64)]
+        for pairs in self._close_pairs(left, right, rows, units, self.threshold):
+            first_shared = _first_shared(runs, pairs)
+            loose.append(pairs[:, first_shared < 0])
+            ends = pairs[:, first_shared == number]
+            np.add.at(links, ends, weight[ends[::-1]])
+            root = smallest_connected(*root[ends], len(rows))[root]
+        linked, (a, b) = np.flatnonzero(links), np.hstack(loose)
         return pa.table(
             {
-                "node": rows["node"].take(np.concatenate([linked, a[loose]])),
-                "other": rows["node"].take(np.concatenate([roots, b[loose]])),
-                "links": np.pad(links[linked], (0, loose.sum())),
-                "loose": np.repeat([False, True], [len(linked), loose.sum()]),
+                "node": rows["node"].take(np.concatenate([linked, a])),
+                "other": rows["node"].take(np.concatenate([root[linked], b])),
+                "links": np.pad(links[linked], (0, len(a))),
+                "loose": np.repeat([False, True], [len(linked), len(a)]),
             }
         )
 
+    def _close_pairs(
+        self, left: int, right: int, rows: pa.Table, points: np.ndarray, least_product: float
+    ) -> Iterator[np.ndarray]:
+        """Pairs of row numbers, a window of the left block at a time, of which the second is in ``reach`` of the first.
+
+        The rows must be in the order of their ranks. Pairs of different labels or within one core are left out.
+        """
+        rank, reach, core = (rows[name].to_numpy() for name in ("rank", "reach", "core"))
+        label = rows["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+        company = np.where(core < 0, ~np.arange(len(rows), dtype=np.int32), core)
+        left_end, right_start = np.searchsorted(rank, [(left + 1) * self.block, right * self.block])
+        for start in range(0, left_end, self.window):
+            upper = slice(start, min(start + self.window, left_end))
+            lower = slice(max(start, right_start), np.searchsorted(rank, reach[upper].max(), "right"))
+            close = (points[upper] @ points[lower].T >= least_product) & (company[upper, None] != company[lower])
+            a, b = np.unravel_index(np.flatnonzero(close), close.shape)
+            a, b = a + upper.start, b + lower.start
+            yield np.stack([a, b])[:, (a < b) & (rank[b] <= reach[a]) & (label[a] == label[b])]
+
+
+def _rarely_exceeded(trials: int, chance: float, risk: float) -> int:
+    """The least number that a binomial count exceeds with probability ``risk`` at most."""
+    from_top = (comb(trials, hits) * chance**hits * (1 - chance) ** (trials - hits) for hits in range(trials, 0, -1))
+    return sum(tail > risk for tail in accumulate(from_top))
+
+
+def _first_shared(runs: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The first pass that has each pair in one run, or -1."""
+    first, apart = np.full(pairs.shape[1], -1), np.arange(pairs.shape[1])
+    for number, run in enumerate(runs.T):
+        together = np.equal(*run[pairs[:, apart]])
+        first[apart[together]], apart = number, apart[~together]
+    return first
+
 
 def _by_length(vectors: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """The row numbers and the unit vectors, for each length of vector."""
