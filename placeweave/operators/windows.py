@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from placeweave.functions import planar
 from placeweave.functions.outlines import measures
 from placeweave.functions.points import located
-from placeweave.functions.tiles import FINEST_LEVEL, ancestor_of, level_of, with_box_tiles, with_point_tiles
+from placeweave.functions.tiles import FINEST_LEVEL, ancestor_of, level_of, tile_box, with_box_tiles, with_point_tiles
+from placeweave.kernels.tiling import side
 from placeweave.operators.boxes import straddling
 from placeweave.operators.ranking import TRUST_ORDER
-from placeweave.scratch import materialize
+from placeweave.scratch import materialize, materialize_measured
 from placeweave.sizing import lookup_table
+from placeweave.skew import salted_join
 
 # A tile with more positions than this is looked at through its children.
 POSITIONS_PER_TILE = 512
 _LEVELS = range(3, FINEST_LEVEL + 1)
+_MAGNIFICATION = side(_LEVELS[0] - 1) / side(FINEST_LEVEL)
 
 
 def search_windows(searches: DataFrame, name: str = "window") -> DataFrame:
@@ -72,12 +75,17 @@ def window_shares(
     sizes = with_point_tiles(positions, _LEVELS[:-1]).groupBy(*on, "tile").count()
     crowded = lookup_table(sizes.where(f"count > {POSITIONS_PER_TILE}").drop("count"))
     filed = _in_uncrowded_tile(positions, crowded, on)
-    tiles = materialize(
+    # A finest tile has no children to look through. If it holds too many positions it is packed.
+    is_packed = f"NOT is_crowded AND count > {POSITIONS_PER_TILE} AND {planar.encloses(tile_box('tile'), 'box')}"
+    count, is_crowded = F.sum("count").alias("count"), F.expr("max(levels_up) > 0 AS is_crowded")
+    tiles, measured = materialize_measured(
         filed.groupBy(*on, "tile")
-        .agg(F.expr(planar.box_of_points()).alias("box"), *merged)
+        .agg(F.expr(planar.box_of_points()).alias("box"), F.count("*").alias("count"), *merged)
         .selectExpr("*", f"explode(sequence(0, {level_of('tile')} - {_LEVELS[0]})) AS levels_up")
         .groupBy(*on, F.expr(ancestor_of("tile", "levels_up")).alias("tile"))
-        .agg(F.expr(planar.box_of_boxes("box")).alias("box"), F.expr("max(levels_up) > 0 AS is_crowded"), *merged)
+        .agg(F.expr(planar.box_of_boxes("box")).alias("box"), count, is_crowded, *merged)
+        .withColumn("is_packed", F.expr(is_packed)),
+        packed=F.count_if("is_packed"),
     )
 
     windows = windows.select("search_id", "window", *on)
@@ -90,9 +98,38 @@ def window_shares(
         .where(planar.overlap("window", "box"))
         .withColumn("is_whole", F.expr(planar.encloses("window", "box")))
     )
-    cut = met.where("NOT is_whole AND NOT is_crowded").select("search_id", "window", "tile", *on)
+    cut = met.where("NOT is_whole AND NOT is_crowded AND NOT is_packed").select("search_id", "window", "tile", *on)
     single = cut.join(filed, ["tile", *on]).where(planar.holds("window"))
-    return met.where("is_whole").select("search_id", *merges).union(single.select("search_id", *merges))
+    shares = met.where("is_whole").select("search_id", *merges).union(single.select("search_id", *merges))
+    if not measured["packed"]:
+        return shares
+
+    packed = tiles.where("is_packed").select("tile", *on, "count")
+    inside = salted_join(filed, packed, ["tile", *on], "left_semi", sizes=packed, spread_by=["lon", "lat"])
+    return shares.union(_magnified_shares(inside, met.where("is_packed AND NOT is_whole"), merges, on))
+
+
+def _magnified_shares(
+    points: DataFrame, cutting: DataFrame, merges: Mapping[str, Callable[[str], Column]], on: Sequence[str]
+) -> DataFrame:
+    """Make each ``tile`` a map of its own, large enough to be tiled anew, and find the shares of the windows there.
+
+    Offsets from the tile's corner nearest to zero, times a power of two, are exact, so no point crosses a border.
+    """
+    square, outer = tile_box("tile"), f"outer_tile_{len(on)}"
+
+    def magnified(value: str, axis: str) -> str:
+        origin = f"if({square}.{axis}min < 0, {square}.{axis}max, {square}.{axis}min)"
+        return f"({value} - {origin}) * {_MAGNIFICATION}D"
+
+    sides = (
+        magnified(f"{inner}(window.{axis}{end}, box.{axis}{end})", axis)
+        for axis in "xy"
+        for inner, end in (("greatest", "min"), ("least", "max"))
+    )
+    windows = materialize(cutting.selectExpr("search_id", f"{planar.box(*sides)} AS window", f"tile AS {outer}", *on))
+    points = points.withColumns({"lon": F.expr(magnified("lon", "x")), "lat": F.expr(magnified("lat", "y"))})
+    return window_shares(points.withColumnRenamed("tile", outer), windows, merges, [*on, outer])
 
 
 def _in_uncrowded_tile(positions: DataFrame, crowded: DataFrame, on: Sequence[str]) -> DataFrame:
