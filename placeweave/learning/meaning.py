@@ -6,18 +6,16 @@ place adds its own category to that. The search is exact: blocks of distinct ter
 best few of each meeting leave it.
 """
 
-from math import ceil
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions.text import word_list
 from placeweave.operators.ranking import top_k
-from placeweave.scratch import materialize, materialize_counted
-from placeweave.skew import salted_join
+from placeweave.scratch import materialize
+from placeweave.skew import meeting_in_blocks, salted_join
 
 # A word's counts are divided by its places plus this many, so a rare word has a short vector and little say.
 SMOOTHING = 5
@@ -50,20 +48,13 @@ def search_by_meaning(places: DataFrame, searches: DataFrame, words: DataFrame,
     # Places with the same words and category tie in every search, so no more than k of them can be chosen.
     finalists = materialize(top_k(named, ["words", "basic_category"], trust, k, "standing").drop("standing"))
     asked = searches.select("search_id", _word_set("term"))
-    targets, target_count = materialize_counted(_with_vector(finalists, words))
-    terms, term_count = materialize_counted(_with_vector(asked.select("words").distinct(), words))
-    blocks = {"term_block": ceil(term_count / TERMS_PER_BLOCK), "place_block": ceil(target_count / PLACES_PER_BLOCK)}
-
-    def dealt(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        rows = rows.withColumn(own, F.pmod(F.hash(key), F.lit(max(blocks[own], 1))))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(max(blocks[other], 1) - 1))))
-        return rows.groupBy(*blocks)
+    targets = _with_vector(finalists, words).drop("words").withColumn("own_dimension", F.xxhash64("basic_category"))
+    terms = _with_vector(asked.select("words").distinct(), words)
 
     def closest(some_terms: pa.Table, some_places: pa.Table) -> pa.Table:
         return _closest(some_terms, some_places, k)
 
-    targets = targets.drop("words").withColumn("own_dimension", F.xxhash64("basic_category"))
-    met = dealt(terms, "words", "term_block", "place_block").cogroup(dealt(targets, "id", "place_block", "term_block"))
+    met = meeting_in_blocks(terms, TERMS_PER_BLOCK, targets, PLACES_PER_BLOCK)
     schema = "id string, basic_category string, confidence double, words array<string>, similarity double"
     answers = top_k(met.applyInArrow(closest, schema), ["words"], [F.desc("similarity"), *trust], k, "match_rank")
     return salted_join(asked, answers, ["words"], "left", spread_by=["search_id"]).selectExpr(

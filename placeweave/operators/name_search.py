@@ -2,8 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
-from itertools import batched
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +22,11 @@ from placeweave.operators.similarity import similar_everywhere, similar_nearby,
 from placeweave.operators.windows import search_windows, window_shares
 from placeweave.scratch import materialize, materialize_counted
 from placeweave.sizing import spread_if_narrow
-from placeweave.skew import salted_join
+from placeweave.skew import meeting_in_blocks, salted_join
 
 MIN_SIMILARITY = 0.3
 PATTERNS_PER_SCAN = 256
+NAMES_PER_BLOCK = 16_384
 # More places than this with the same words are a chain, whose name is scored once instead of at every branch.
 CHAIN_PLACES = 256
 _WINDOW_LEVELS = range(2, 7)
@@ -35,13 +35,14 @@ _WINDOW_LEVELS = range(2, 7)
 def match_patterns(places: DataFrame, patterns: DataFrame) -> DataFrame:
     """One row per saved pattern of kind ``like``, ``ilike`` or ``regex`` and place whose ``name`` matches it.
 
-    Patterns become literals of the scan, so each is compiled once and the places are never shuffled. Malformed
-    patterns match nothing. Regular expressions have the syntax of RE2, which takes linear time on names of any length.
+    Up to ``PATTERNS_PER_SCAN`` patterns become literals of the scan, so each is compiled once and the places are never
+    shuffled. More than that stay on the executors and meet the names in blocks. Malformed patterns match nothing.
+    Regular expressions have the syntax of RE2, which takes linear time on names of any length.
     """
     usable = patterns.where("kind IN ('like', 'ilike', 'regex') AND pattern_text IS NOT NULL")
     names = spread_if_narrow(places.where("name IS NOT NULL").selectExpr("id AS place_id", "name"))
-    groups = list(batched(usable.toLocalIterator(), PATTERNS_PER_SCAN)) or [()]
-    return reduce(DataFrame.unionByName, (_scan(names, group) for group in groups))
+    first = usable.take(PATTERNS_PER_SCAN + 1)
+    return _scan(names, first) if len(first) <= PATTERNS_PER_SCAN else _match_in_blocks(names, usable)
 
 
 def similar_names(places: DataFrame, texts: DataFrame, k: int, min_score: float = MIN_SIMILARITY) -> DataFrame:
@@ -107,6 +108,36 @@ def _scan(names: DataFrame, patterns: Sequence[Row]) -> DataFrame:
     return found.where("pattern_id IS NOT NULL")
 
 
+def _match_in_blocks(names: DataFrame, patterns: DataFrame) -> DataFrame:
+    def match_block(some_patterns: pa.Table, some_names: pa.Table) -> pa.Table:
+        hits = np.zeros((len(some_patterns), len(some_names)), bool)
+        for number, pattern in enumerate(some_patterns.to_pylist()):
+            regex = pattern["text"] if pattern["kind"] == "regex" else _like_as_regex(pattern["text"])
+            if regex is not None and _is_regex(regex):
+                searched = some_names["lowered" if pattern["kind"] == "ilike" else "name"]
+                hits[number] = pc.match_substring_regex(searched, regex)
+        which, where = np.nonzero(hits)
+        found = some_names.select(["place_id", "name"]).take(where)
+        return found.add_column(0, "pattern_id", some_patterns["pattern_id"].take(which))
+
+    text = "if(kind = 'ilike', lower(pattern_text), pattern_text) AS text"
+    patterns, names = patterns.selectExpr("pattern_id", "kind", text), names.withColumn("lowered", F.lower("name"))
+    met = meeting_in_blocks(patterns, PATTERNS_PER_SCAN, names, NAMES_PER_BLOCK)
+    return met.applyInArrow(match_block, "pattern_id long, place_id string, name string")
+
+
+def _like_as_regex(pattern: str) -> str | None:
+    if _ends_in_escape(pattern):
+        return None
+    wildcards = {"%": ".*", "_": "."}
+    parts = (wildcards.get(part) or re.escape(part[-1]) for part in re.findall(r"(?s)\\?.", pattern))
+    return f"(?s)^{''.join(parts)}$"
+
+
+def _ends_in_escape(pattern: str) -> bool:
+    return (len(pattern) - len(pattern.rstrip("\\"))) % 2 == 1
+
+
 def _is_regex(pattern: str) -> bool:
     try:
         pc.match_substring_regex(pa.array([""]), pattern)
@@ -127,7 +158,7 @@ def _matching_regexes(patterns: Sequence[Row]) -> Column:
 
 
 def _is_like(kind: str, pattern: str) -> Column:
-    if (len(pattern) - len(pattern.rstrip("\\"))) % 2:
+    if _ends_in_escape(pattern):
         return F.lit(False)
     # A backslash may stand before any character, but Spark accepts it only before %, _ and itself.
     pattern = re.sub(r"(\\[%_\\])|\\", r"\1", pattern)

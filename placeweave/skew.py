@@ -1,11 +1,12 @@
 """Joining and numbering rows when one key may hold most of them."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from placeweave.scratch import materialize
+from placeweave.scratch import materialize, materialize_counted
 
 # This many of the fullest keys are split. Any other key holds less than a thousandth of the rows.
 HOT_KEYS = 1000
@@ -55,3 +56,20 @@ def numbered_within(rows: DataFrame, keys: Sequence[str], name: str, order_by: S
     local = F.row_number().over(Window.partitionBy(*share).orderBy(*order_by or share)) - 1
     numbered = stored.withColumn(name, local).join(starts, share)
     return numbered.withColumn(name, F.col(name) + F.col("_start")).drop("_part", "_start")
+
+
+def meeting_in_blocks(
+    probes: DataFrame, probes_per_block: int, rows: DataFrame, rows_per_block: int
+) -> PandasCogroupedOps:
+    """Bring every block of probes together with every block of rows, for searches that no key can narrow.
+
+    Both sides are counted and dealt by a hash of all their columns, so a meeting has the same size at any table size.
+    """
+    (probes, probe_count), (rows, row_count) = materialize_counted(probes), materialize_counted(rows)
+    blocks = {"_probes": ceil(probe_count / probes_per_block) or 1, "_rows": ceil(row_count / rows_per_block) or 1}
+
+    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
+        side = side.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.lit(blocks[own])).cast("int"))
+        return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
+
+    return dealt(probes, "_probes", "_rows").cogroup(dealt(rows, "_rows", "_probes"))
