@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from placeweave import sizing
 from placeweave.operators import name_search, nearest, similarity, windows
@@ -89,6 +90,27 @@ def test_places_in_windows(places, searches, monkeypatch, positions_per_tile):
     assert rows(windows.places_in_windows(places, searches)) == expected
 
 
+def test_windows_take_totals_inside_a_packed_finest_tile(spark, monkeypatch):
+    monkeypatch.setattr(windows, "POSITIONS_PER_TILE", 64)
+    draw = random.Random(3)
+    crowds = [
+        [(x + draw.random() * 5e-5, y + draw.random() * 5e-5) for _ in range(2000)]
+        for x, y in ((85.0, -4.0), (-5.5e-5, 0.0))
+    ]
+    corners = [draw.sample(crowd, 2) for crowd in crowds for _ in range(40)] + [[crowd[0] for crowd in crowds]]
+    boxes = [dict(zip(("xmin", "xmax", "ymin", "ymax"), sum(map(sorted, zip(*pair)), []))) for pair in corners]
+    positions = crowds[0] + crowds[1]
+    points = frame(spark, "lon double, lat double, places long", [(*at, 1) for at in positions])
+    asked = frame(spark, "map_searches", [{"search_id": n} | box for n, box in enumerate(boxes)])
+    shares = windows.window_shares(points, windows.search_windows(asked), {"places": F.sum}).collect()
+
+    totals = [0] * len(boxes)
+    for share in shares:
+        totals[share.search_id] += share.places
+    assert totals == [sum(holds(box, *at) for at in positions) for box in boxes]
+    assert len(shares) < 0.7 * sum(totals)
+
+
 def test_areas_in_windows(spark, searches, monkeypatch):
     monkeypatch.setattr(windows, "POSITIONS_PER_TILE", 5)
     boxes = [tuple(made_up_box().values()) for _ in range(400)]
@@ -138,8 +160,10 @@ def test_similar_names_anywhere(spark, places):
     assert rows(found) == [match for key, text in texts for match in best_by_name(key, text, PLACES, 300)]
 
 
-def test_patterns(spark, monkeypatch):
-    monkeypatch.setattr(name_search, "PATTERNS_PER_SCAN", 5)
+@pytest.mark.parametrize("patterns_per_scan", [1, 5, 256])
+def test_patterns(spark, monkeypatch, patterns_per_scan):
+    monkeypatch.setattr(name_search, "PATTERNS_PER_SCAN", patterns_per_scan)
+    monkeypatch.setattr(name_search, "NAMES_PER_BLOCK", patterns_per_scan)
     names = ["Café", "CAFE", "100%", "a_b", "a\nb", "a😀b", "back\\slash", "", None]
     cases = [
         ("like", "a_b", ["a_b", "a\nb", "a😀b"]),
