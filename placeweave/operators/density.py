@@ -15,7 +15,7 @@ from placeweave.functions.cells import adjacent, cell_at
 from placeweave.functions.points import located, position_of
 from placeweave.operators.components import connected_components
 from placeweave.operators.proximity import in_own_square, in_squares_around, square_key
-from placeweave.scratch import materialize, materialize_measured
+from placeweave.scratch import materialize, materialize_measured, release
 from placeweave.sizing import splittable
 from placeweave.skew import salted_join
 
@@ -134,12 +134,16 @@ def _linked_squares(cores: DataFrame, radius: float) -> DataFrame:
         pairs, measured = materialize_measured(pairs, crowded=F.expr("count_if(is_crowded AND NOT is_linked)"))
         linked = pairs.where("is_linked").select("a", "b")
         unlinked = pairs.join(linked, ["a", "b"], "left_anti") if depth else pairs.where("NOT is_linked")
-        links += [linked, _linked_by_a_spot(unlinked.where("NOT is_crowded"), filed, radius)]
+        found = linked.union(_linked_by_a_spot(unlinked.where("NOT is_crowded"), filed, radius))
         if not measured["crowded"]:
             break
-        undecided = unlinked.where("is_crowded").selectExpr("a", "b", "a_part AS a_whole", "b_part AS b_whole")
+        links.append(materialize(found))
+        finished = (pairs, undecided, cores) if depth else (pairs,)
+        crowded = unlinked.where("is_crowded")
+        undecided = materialize(crowded.selectExpr("a", "b", "a_part AS a_whole", "b_part AS b_whole"))
         cores = materialize(cores.join(undecided.selectExpr("explode(array(a, b)) AS square"), "square", "left_semi"))
-    return reduce(DataFrame.union, links)
+        release(*finished)
+    return reduce(DataFrame.union, links, found)
 
 
 def _summarize_parts(filed: DataFrame) -> DataFrame:
