@@ -1,7 +1,9 @@
 import numpy as np
+import pyarrow as pa
 
 from placeweave.llm import embedding_dedup
 from placeweave.llm.embedding_dedup import near_duplicate_vectors
+from placeweave.llm.projections import HASH_BITS, SKETCH_HASHES, Passes
 from tests.llm.samples import smallest_reachable
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -29,6 +31,18 @@ def test_recall_against_brute_force_with_clusters_larger_than_the_window(spark,
     assert all(row.kept == (row.vec_id == row.component_id) for row in result)
 
 
+def test_sketches_let_pairs_at_the_threshold_through_and_hold_back_unrelated_vectors():
+    draw = np.random.default_rng(7)
+    axes = np.linalg.qr(draw.normal(size=(900, 900)))[0]
+    firsts, aside, unrelated = np.split(axes, 3)
+    vectors = np.concatenate([firsts, 0.93 * firsts + np.sqrt(1 - 0.93**2) * aside, unrelated])
+    bits = (vectors @ draw.normal(size=(900, SKETCH_HASHES * HASH_BITS)) > 0).reshape(900, SKETCH_HASHES, HASH_BITS)
+    sketches = (bits @ (1 << np.arange(HASH_BITS))).tolist()
+    rows = {"rank": range(900), "reach": [900] * 900, "core": [-1] * 900, "label": ["a"] * 900, "sketch": sketches}
+    passes = Passes.reaching(recall=0.999, threshold=0.93, window=256, largest_label=1_000_000, seed=0)
+    assert passes.screen_blocks(0, 0, 0, pa.table(rows))["rank"].to_pylist() == list(range(600))
+
+
 def test_odd_rows(spark):
     same, nan, inf = [1.0, 2.0], float("nan"), float("inf")
     loners = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0]]
