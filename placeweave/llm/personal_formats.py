@@ -40,6 +40,30 @@ _DIGIT, _SYMBOL = "[0-9]", "[0-9A-Za-z]"
 # Dates are permuted among the 73,049 days of the years 1900 to 2099, as two digits of these radices.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), [17, 4297]
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+# The leading digits of the large card networks.
+_CARD_NETWORKS = "^(?:2[2-7]|[3-6])"
+_SIGNIFICANT_HEX = r"[1-9A-Fa-f]\p{XDigit}*"
+# Countries by the length of their IBANs, which tells where a spaced one ends.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 # Country calling codes, which have one, two or else three digits.
 _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
@@ -75,15 +99,18 @@ def _spell_email(text: Column, digits: Column) -> Column:
     return F.concat_ws("@", _with_symbols(F.substring_index(text, "@", 1), digits), F.substring_index(text, "@", -1))
 
 
-def _read_token(text: Column) -> Column:
+def _read_hex(text: Column) -> Column:
     return reading(F.transform(_all(text, _SYMBOL), lambda symbol: F.conv(symbol, 16, 10)), 16)
 
 
-def _spell_token(text: Column, digits: Column) -> Column:
-    spelled = F.array_join(F.transform(digits, lambda digit: F.hex(digit)), "")
+def _in_case_of(text: Column, spelled: Column) -> Column:
     return F.when(text.rlike("[A-F]"), spelled).otherwise(F.lower(spelled))
 
 
+def _spell_hex(text: Column, digits: Column) -> Column:
+    return _in_case_of(text, with_matches_replaced(text, _SYMBOL, F.transform(digits, lambda digit: F.hex(digit))))
+
+
 def _luhn_sum(digits: Column) -> Column:
     terms = F.transform(F.reverse(digits), lambda digit, at: digit * (1 + at % 2))
     return F.aggregate(terms, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term))
@@ -102,6 +129,37 @@ def _spell_card(text: Column, digits: Column) -> Column:
     return _with_digits(text, F.array_append(body, F.pmod(-_luhn_sum(F.array_append(body, 0)), F.lit(10))))
 
 
+def _card_among_groups(text: Column) -> Column:
+    """The ``card`` and its ``start`` in a row of four-digit groups. Of several valid ones, a large network's wins."""
+
+    def candidate(start: Column) -> Column:
+        card = F.substr(text, start, F.lit(19))
+        return F.struct(~card.rlike(_CARD_NETWORKS), start.alias("start"), card.alias("card"))
+
+    candidates = F.transform(F.sequence(F.lit(1), F.length(text) - 18, F.lit(5)), candidate)
+    return F.array_min(F.filter(candidates, lambda found: _read_card(found["card"]).isNotNull()))
+
+
+def _read_card_among_groups(text: Column) -> Column:
+    return let(_card_among_groups(text)["card"], _read_card)
+
+
+def _spell_card_among_groups(text: Column, digits: Column) -> Column:
+    def overwritten(found: Column) -> Column:
+        return F.overlay(text, _spell_card(found["card"], digits), found["start"])
+
+    return let(_card_among_groups(text), overwritten)
+
+
+def _iban_pattern() -> str:
+    listed = (
+        rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    any_length = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(listed)}|{any_length})"
+
+
 def _iban_remainder(head: Column, account: Column) -> Column:
     values = F.transform(_all(F.concat(account, head), _SYMBOL), lambda symbol: F.conv(symbol, 36, 10).cast("int"))
     return F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value > 9, 100).otherwise(10) + value) % 97)
@@ -160,6 +218,29 @@ def _spell_ip_address(text: Column, digits: Column) -> Column:
     return F.array_join(octets.cast("array<string>"), ".")
 
 
+def _after_first_group(text: Column) -> Column:
+    return F.substr(text, F.lit(5))
+
+
+def _least_of_width(group: Column) -> Column:
+    return _by_width(group, 0x1, 0x10, 0x100, 0x1000)
+
+
+def _read_ipv6_address(text: Column) -> Column:
+    """Leading zeros and groups of zero stay, so all abbreviations of an address are read alike."""
+    groups = _all(_after_first_group(text), _SIGNIFICANT_HEX)
+    digits = F.transform(groups, lambda group: F.conv(group, 16, 10).cast("int") - _least_of_width(group))
+    gaps, written = F.size(_all(text, "::")), F.size(_all(text, f"{_SYMBOL}+"))
+    valid = F.when(written == 8, gaps == 0).otherwise(gaps == 1)
+    return F.when(valid, reading(digits, F.transform(groups, lambda group: 15 * _least_of_width(group))))
+
+
+def _spell_ipv6_address(text: Column, digits: Column) -> Column:
+    rest = _after_first_group(text)
+    groups = F.zip_with(_all(rest, _SIGNIFICANT_HEX), digits, lambda old, digit: F.hex(digit + _least_of_width(old)))
+    return _in_case_of(text, F.concat(text.substr(1, 4), with_matches_replaced(rest, _SIGNIFICANT_HEX, groups)))
+
+
 def _date_format(pattern: str, layout: str) -> Format:
     spans, days = _DAY_RADICES
 
@@ -175,17 +256,24 @@ def _date_format(pattern: str, layout: str) -> Format:
     return Format("date", pattern, read, spell)
 
 
-# In order of precedence: a date with slashes is read month first wherever that is valid.
+# In order of precedence: a date with slashes or hyphens is read month first wherever that is valid.
 FORMATS = (
     Format("email", r"[\p{L}\d._%+-]{1,64}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _read_email, _spell_email),
     Format(
         "access_token",
         r"\p{XDigit}{32,128}",
-        _read_token,
-        _spell_token,
+        _read_hex,
+        _spell_hex,
         context=r"(?=\p{XDigit}{32})(?<=(?i:token|secret|key|password)\W{1,6})",
     ),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _read_iban, _spell_iban),
+    Format("iban", _iban_pattern(), _read_iban, _spell_iban),
+    Format(
+        "card",
+        r"\d{4}(?:[ -]\d{4}){4,6}(?![./-]\d| \d{4}(?!\d|[./-]\d\d?\b))",
+        _read_card_among_groups,
+        _spell_card_among_groups,
+        context=r"(?<!\d\.)",
+    ),
     Format(
         "card",
         r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
@@ -195,6 +283,19 @@ FORMATS = (
     ),
     Format("social_security", r"\d{3}-\d\d-\d{4}", _read_social_security, _spell_social_security),
     Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _read_ip_address, _spell_ip_address, context=r"(?<!\d\.)"),
+    Format(
+        "ipv6_address",
+        r"(?:[23]\p{XDigit}|[Ff][C-Ec-e])\p{XDigit}{2}(?:::?\p{XDigit}{1,4}){1,7}+(?!::?\p{XDigit}|\.\d)",
+        _read_ipv6_address,
+        _spell_ipv6_address,
+    ),
+    Format(
+        "mac_address",
+        r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?!:\p{XDigit})",
+        _read_hex,
+        _spell_hex,
+        context=r"(?=..:)(?<!\b\p{XDigit}{2}:)",
+    ),
     Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _read_phone, _spell_phone),
     Format("phone", r"\+[1-9](?:[ .()-]{0,2}\d){7,14}(?!\.\d)", _read_phone, _spell_phone),
     _date_format(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
@@ -205,6 +306,10 @@ FORMATS = (
     _date_format(r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"),
     _date_format(r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
     _date_format(r"\d\d?/\d\d?/\d{4}", "d/M/yyyy"),
+    _date_format(r"\d\d-\d\d-\d{4}", "MM-dd-yyyy"),
+    _date_format(r"\d\d-\d\d-\d{4}", "dd-MM-yyyy"),
     _date_format(rf"{_MONTH} \d\d?, \d{{4}}", "MMMM d, yyyy"),
     _date_format(rf"\d\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
+    _date_format(rf"{_SHORT_MONTH} \d\d?, \d{{4}}", "MMM d, yyyy"),
+    _date_format(rf"\d\d? {_SHORT_MONTH} \d{{4}}", "d MMM yyyy"),
 )

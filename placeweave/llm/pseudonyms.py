@@ -29,8 +29,10 @@ def pseudonymize(
 
     The default formats, and what stays of them: card numbers that pass the Luhn check (the first digit), IBANs that
     pass theirs (the country), issuable US social security numbers, phone numbers (the calling code), IPv4 addresses
-    (the width of each octet), real dates from 1900 to 2099, e-mail addresses (the domain, and letters beyond ASCII),
-    and hexadecimal access tokens after a word such as "token".
+    (the width of each octet), global and local IPv6 addresses (the first group and the width of the others), MAC
+    addresses, real dates from 1900 to 2099, e-mail addresses (the domain, and letters beyond ASCII), and hexadecimal
+    access tokens after a word such as "token". A spaced card number is found among up to three other groups of four
+    digits; a longer row of groups is read four at a time.
 
     Look-alikes that fail validation and all other text stay as they are. A null text stays null, with an empty list.
     Rows are handled on their own, so ids and repeated rows do not matter. As in any permutation, a value is its own

@@ -2,7 +2,7 @@
 
 import re
 from datetime import datetime
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 
 from pyspark.sql import functions as F
 
@@ -22,7 +22,8 @@ SPELLINGS = {
 DATE_LAYOUTS = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%B %d, %Y", "%d %B %Y"]
 LOOK_ALIKES = (
     "4111111111111112, 0.4111111111111111, GB83WEST12345698765432, 666-45-6789, 256.1.1.1, 1.2.3.4.5, 01.2.3.4, "
-    f"2023-02-29, 1850-01-01, 31/31/2020, version 4.0, in 1999, a@b, commit {'0123456789abcdef' * 2}"
+    f"2023-02-29, 1850-01-01, 31/31/2020, version 4.0, in 1999, a@b, commit {'0123456789abcdef' * 2}, "
+    "2021 2022 2023 2024 2025, 2024:10:30, 2001::1::2, abc::def, 10:20:30, 01:02:03:04:05:06:07, Feb 30, 2024"
 )
 
 
@@ -74,3 +75,30 @@ def test_odd_rows_look_alikes_and_other_secrets(spark):
     assert first == second and kept_their_values(result, extras)
     assert len(set(map(IPv4Address, first.text.split()))) == len(addresses)
     assert pseudonymize(documents(spark, [(1, addresses[0])]), "two").first().text != first.text.split()[0]
+
+
+def rewritten(spark, texts):
+    result = pseudonymize(documents(spark, list(enumerate(texts))), "one").collect()
+    return {texts[row.doc_id]: row.text for row in result}
+
+
+def test_neighbouring_words_and_numbers_do_not_hide_a_value(spark):
+    iban, card, other_card, day = "BE68 5390 0754 7034", "4111 1111 1111 1111", "5500-0000-0000-0004", "2024-02-29"
+    rows = [[iban, "BIC GEBABEBB"], [iban, "100 EUR"], [iban, iban], [iban, day], ["order 5123", card, "0930"]]
+    rows += [[card, other_card], [card, other_card, "2025"], [card, day], ["2024", card, day], [day, other_card]]
+    rows += [[f"in {year}", card] for year in range(2010, 2030)]
+    new = rewritten(spark, [iban, card, other_card, day, *map(" ".join, rows)])
+    assert all(new[value] != value for value in (iban, card, other_card, day))
+    assert [new[" ".join(row)] for row in rows] == [" ".join(new.get(part, part) for part in row) for row in rows]
+
+
+def test_abbreviations_of_addresses_and_dates_stay_linked(spark):
+    address = IPv6Address("2001:db8:85a3::8a2e:370:7334")
+    addresses = [address.compressed, address.exploded, address.compressed.upper()]
+    devices = ["00:00:5e:00:53:af", "00:00:5E:00:53:AF"]
+    dates = {"2024-02-29": "%Y-%m-%d", "Feb 29, 2024": "%b %d, %Y", "29 Feb 2024": "%d %b %Y", "29-02-2024": "%d-%m-%Y"}
+    new = rewritten(spark, [*addresses, *devices, *dates])
+    assert all(old != pseudonym for old, pseudonym in new.items())
+    assert len({IPv6Address(new[old]) for old in addresses}) == len({new[old].lower() for old in devices}) == 1
+    assert all(re.sub(r"\w", "x", new[old]) == re.sub(r"\w", "x", old) for old in addresses + devices)
+    assert len({datetime.strptime(new[old], layout) for old, layout in dates.items()}) == 1
