@@ -1,4 +1,4 @@
-"""The built-in catalogue of licences: the public wording of common short ones, and one-sentence notices."""
+"""The built-in catalogue of licences: the wording of short ones, digests of long ones, and one-sentence notices."""
 
 from itertools import product
 
@@ -92,6 +92,26 @@ WORDINGS = {
     "Zlib": _ZLIB,
 }
 
+# SHA-256 of the canonical text of long licences, as ``license_digests`` gives it. Apache-2.0 is listed with and without
+# its appendix, and without its closing line. A GNU licence on its own grants no later version.
+LONG_LICENSE_DIGESTS = [
+    ("Apache-2.0", "097f5df697d0c307b9d2eccabd231a1b387180fa2526048043cca9f78ba975ba"),
+    ("Apache-2.0", "90c08aab022188c6baad8f6da7cd3653f435457adeb33b57fa83a99a899f7a07"),
+    ("Apache-2.0", "3a205291b012700fba37e455c5a6a872a849b26d7ec30c32c04a34c024c1ebad"),
+    ("Artistic-1.0-Perl", "268a269ddbcb91ee543f32410fd80b16d9a09292b6dc852bce3fb569c857741a"),
+    ("CC0-1.0", "17834f686e2b256542060698ea05b42367be3cec961a70762848c0908079a521"),
+    ("GFDL-1.2-only", "3c8f279bf728422b06c036e5497678e6f7e1ba92338d2d1c7652be0d0f5f1b24"),
+    ("GFDL-1.3-only", "bf4ecdd31dc0a8dd53c354ae1a1fdc29dc5546c933ab6db6aecc7da5be038a62"),
+    ("GPL-1.0-only", "eafd9bf121ac1d6bd371d8460f5c07c1072863464657705f1050978db55b2353"),
+    ("GPL-2.0-only", "32cb6cad9196706dabe3092547802001cba049d31f89d0413789db971811ad54"),
+    ("GPL-3.0-only", "f0ec5ffd160ff61ebfac27ce3fe48a0e0b759063bed2fba7ede185a3b292b990"),
+    ("LGPL-2.0-only", "231cb1ae449c38c5766635ce91237bf7e8aab9725d755f5a9258c7db227dc06c"),
+    ("LGPL-2.1-only", "032eb3ef62bbb5b12e7313c7c2f567f9abf281a7222a83a10cacb481ca10b054"),
+    ("LGPL-3.0-only", "9e369942608276ed2e294e88f1b0f850fa7a34933943411396e187f4e0cf6c39"),
+    ("MPL-1.1", "ce615f9b667d499ccc740a0ffba2d50c2297f33e2f7f61d174ef26a1e6a7e70e"),
+    ("MPL-2.0", "f20dc35de9a9344a47e1f5a3901177a0680c0038fdf1191ff697f66df9259ef0"),
+]
+
 # What titles and notices call the licences. The word "version" may be left out.
 NAMES = {
     "0BSD": ["BSD Zero Clause License"],

@@ -1,7 +1,8 @@
 """Finding licences by the digest of their canonical text, in the spirit of the SPDX matching guidelines.
 
-Only entire texts match, so a licence with one word changed is never taken for the original. Three kinds of text are
-looked up: a whole document, a paragraph between blank lines, such as a header comment, and a single line.
+Only entire texts match, so a licence with one word of its terms changed is never taken for the original; only the names
+of the parties may differ. Three kinds of text are looked up: a whole document, a paragraph between blank lines, such as
+a header comment, and a single line.
 """
 
 import json
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.llm.expressions import let
-from placeweave.llm.known_licenses import known_texts
+from placeweave.llm.known_licenses import LONG_LICENSE_DIGESTS, known_texts
 from placeweave.llm.records import identified, unpacked, with_findings
 from placeweave.sizing import lookup_table
 
@@ -53,8 +54,14 @@ _LINE_START = r"(?md)^[^\p{L}\p{N}\n]*"
 _PROSE = r"\W*(?:notices?|holders?|laws?|interest|license|statements?|and|or)\b"
 _COPYRIGHT_LINE = rf"(?:copyright(?!{_PROSE})|\(c\) *\d).*(?:\n[^\p{{L}}\n]*all rights reserved)?"
 _LIST_MARKER = r"(?:\d\d?|[a-z]|[ivx]{2,4})[.)] "
+# Where a list item starts once its line breaks are lost.
+_CLAUSE_START = r"[.:;] +\(?"
 _BLANK_LINE = r"\n[ \t\r]*(?=\n)"
 _PARAGRAPH_BREAK = "\f"
+# The words between which the BSD, ISC and MIT licences name a party, in canonical form.
+_LIABILITY = "innoeventshall"
+_AROUND_NAMES = [("neitherthename", "northenames"), ("softwareisprovidedby", "asis"), (_LIABILITY, "beliable")]
+_LONGEST_NAME = 80
 
 
 def scan_licenses(
@@ -62,16 +69,16 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses``, the sorted ids of all licences found, and ``is_license_text``: whether the whole text is one.
 
-    ``known`` has the columns ``license_id`` and ``text`` and defaults to ``built_in_licenses``. A text that is known
-    under several ids gets them all. Null, empty and unmatched texts get an empty list and false. Every row is judged
-    by its own text, whatever its id.
+    ``known`` has the columns ``license_id`` and either ``text`` or ``digest``, and defaults to ``built_in_digests``.
+    A text that is known under several ids gets them all. Null, empty and unmatched texts get an empty list and false.
+    Every row is judged by its own text, whatever its id.
     """
-    known = built_in_licenses(documents.sparkSession) if known is None else known
-    digests = known.select("license_id", F.sha2(canonical_text(F.col("text")), 256).alias("digest")).distinct()
+    digests = license_digests(built_in_digests(documents.sparkSession) if known is None else known)
     records = identified(documents, id_column)
     candidates = let(_canonical_lines(F.col("record")[text_column]), _entire_texts)
     texts = records.select("row_key", F.posexplode(candidates).alias("at", "text")).where(F.col("text") != "")
-    matches = texts.select("row_key", "at", F.sha2("text", 256).alias("digest")).join(lookup_table(digests), "digest")
+    digested = texts.select("row_key", "at", F.sha2(_without_names(F.col("text")), 256).alias("digest"))
+    matches = digested.join(lookup_table(digests), "digest")
     found = matches.groupBy("row_key").agg(F.collect_set("license_id").alias("ids"), F.min("at").alias("widest"))
     results = {
         "licenses": F.coalesce(F.sort_array("ids"), F.array()),
@@ -80,24 +87,53 @@ def scan_licenses(
     return unpacked(with_findings(records, found, "left"), results)
 
 
+def license_digests(known: DataFrame) -> DataFrame:
+    """The distinct ``license_id`` and ``digest`` of a catalogue. They can be stored and passed in place of it."""
+    digest = F.sha2(canonical_text(F.col("text")), 256) if "text" in known.columns else F.col("digest")
+    return known.select("license_id", digest.alias("digest")).distinct()
+
+
+def read_license_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A catalogue from a folder with one file ``ID`` or ``ID.txt`` per licence, as the SPDX list is published."""
+    files = spark.read.text(path, wholetext=True)
+    license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return files.select(license_id.alias("license_id"), F.col("value").alias("text"))
+
+
 def built_in_licenses(spark: SparkSession) -> DataFrame:
-    listing = json.dumps([{"license_id": license_id, "text": text} for license_id, text in known_texts()])
-    parsed = F.from_json(F.lit(listing), "array<struct<license_id string, text string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    """The ``license_id`` and ``text`` of the short licences, file headers and notices."""
+    return _listing(spark, known_texts(), "text")
+
+
+def built_in_digests(spark: SparkSession) -> DataFrame:
+    """The digests of ``built_in_licenses`` and of the long licences."""
+    return license_digests(built_in_licenses(spark)).union(_listing(spark, LONG_LICENSE_DIGESTS, "digest"))
 
 
 def canonical_text(text: Column) -> Column:
-    """The letters and digits in lower case and one spelling, without copyright lines and list markers."""
-    return _without(_canonical_lines(text), "\n", _PARAGRAPH_BREAK)
+    """The letters and digits in lower case and one spelling, without copyright lines, list markers and names."""
+    return let(_without(_canonical_lines(text), "\n", _PARAGRAPH_BREAK), _without_names)
+
+
+def _listing(spark: SparkSession, entries: list[tuple[str, str]], column: str) -> DataFrame:
+    listed = json.dumps([{"license_id": license_id, column: value} for license_id, value in entries])
+    parsed = F.from_json(F.lit(listed), f"array<struct<license_id string, {column} string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def _without_names(text: Column) -> Column:
+    """All licences that name parties limit their liability, so the pattern need not run over other texts."""
+    names = "|".join(f"(?<={before}).{{1,{_LONGEST_NAME}}}?(?={after})" for before, after in _AROUND_NAMES)
+    return F.when(text.contains(_LIABILITY), F.regexp_replace(text, names, "")).otherwise(text)
 
 
 def _canonical_lines(text: Column) -> Column:
-    """``canonical_text``, but still with its line breaks and a mark between paragraphs."""
+    """``canonical_text``, but still with its names, its line breaks and a mark between paragraphs."""
     text = F.lower(text)
     for variant, usual in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
     text = F.regexp_replace(text, _BLANK_LINE, "\n" + _PARAGRAPH_BREAK)
-    text = F.regexp_replace(text, f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})", "")
+    text = F.regexp_replace(text, f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})|{_CLAUSE_START}{_LIST_MARKER}", "")
     # The first alternative makes "2.0" the same version as "2".
     return F.regexp_replace(text, rf"\.0(?!\d)|[^\p{{L}}\p{{N}}\n{_PARAGRAPH_BREAK}]", "")
 

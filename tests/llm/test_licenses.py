@@ -1,9 +1,20 @@
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from placeweave.llm.known_licenses import WORDINGS
-from placeweave.llm.licenses import built_in_licenses, canonical_text, scan_licenses
+from placeweave.llm.licenses import (
+    built_in_licenses,
+    canonical_text,
+    license_digests,
+    read_license_folder,
+    scan_licenses,
+)
 from tests.llm.samples import ODD_TEXTS, clashing, documents, kept_their_values, prose
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def test_only_entire_texts_match_whatever_their_layout(spark):
     # The copyright holders are made up for the test.
@@ -43,3 +54,38 @@ def test_own_catalogue_and_empty_table(spark):
     result = scan_licenses(documents(spark, [(1, "USE IT BUT\nFAVOR US"), (2, "!")]), known)
     assert sorted(result.select("doc_id", "licenses").collect()) == [(1, ["house"]), (2, [])]
     assert scan_licenses(documents(spark, []), known).select("licenses").collect() == []
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts that Debian systems carry")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")}
+    files |= {name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")}
+    files |= {name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    texts = {license_id: (SYSTEM_LICENSES / name).read_text() for name, license_id in files.items()}
+    cases = [(text, license_id) for license_id, text in texts.items()]
+    cases += [(textwrap.indent(text.upper(), " * ").replace("\n", "\r\n"), license_id) for text, license_id in cases]
+    cases += [(texts["Apache-2.0"].partition(end)[0], "Apache-2.0") for end in ("APPENDIX: How", "END OF TERMS")]
+    cases += [(texts["Apache-2.0"].replace("irrevocable", "revocable"), None)]
+    result = scan_licenses(documents(spark, [(number, text) for number, (text, _) in enumerate(cases)]))
+    for row, (_, license_id) in zip(sorted(result.collect()), cases, strict=True):
+        assert (row.is_license_text, license_id in row.licenses) == (license_id is not None,) * 2, license_id
+
+
+def test_the_parties_may_have_any_name_but_the_terms_may_not_change(spark):
+    # The company is made up for the test.
+    bsd, mit = (" ".join(WORDINGS[name].split()) for name in ("BSD-3-Clause", "MIT"))
+    named = bsd.replace("the copyright holder nor", "Example & Sons, Inc. nor")
+    named = named.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "EXAMPLE & SONS")
+    named = named.replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "EXAMPLE & SONS")
+    texts = [named, mit.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE"), named.replace("prior written", "oral")]
+    assert named.upper().count("EXAMPLE") == 3 and texts[1] != mit
+    result = scan_licenses(documents(spark, list(enumerate(texts))))
+    assert [row.licenses for row in sorted(result.collect())] == [["BSD-3-Clause"], ["MIT"], []]
+
+
+def test_catalogue_from_a_folder_as_digests(spark, tmp_path):
+    (tmp_path / "House-1.0.txt").write_text("Use it,\n\nbut favour us.\n")
+    (tmp_path / "Garden").write_text("Water it.")
+    digests = license_digests(read_license_folder(spark, str(tmp_path)))
+    result = scan_licenses(documents(spark, [(1, "use it but favor us"), (2, "WATER IT"), (3, "Use it")]), digests)
+    assert [row.licenses for row in sorted(result.collect())] == [["House-1.0"], ["Garden"], []]
