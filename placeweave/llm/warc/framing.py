@@ -5,6 +5,7 @@ import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from io import SEEK_CUR, BufferedReader
+from math import inf
 from urllib.parse import quote
 
 # A gzip header with the extra field "sl", in which crawlers note a member's compressed and plain size.
@@ -14,6 +15,10 @@ _WITH_EXTRA, _SIZES_FIELD = b"\x1f\x8b\x08\x04", b"\x0c\x00sl\x08\x00"
 _RECORD_END = b"\r\n\r\n"
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 _LONGEST_LINE = 1 << 24
+_MEMBER_START = re.compile(_WITH_EXTRA[:3])
+_SEARCHED_AT_ONCE = 1 << 18
+# Deflate copies at most this many bytes unchanged before it puts a block header in between.
+_LONGEST_STORED_BLOCK = 0xFFFF
 
 
 def record_bytes(fields: Iterable[tuple[str, str]], block: bytes) -> bytes:
@@ -30,9 +35,21 @@ def gzip_member(record: bytes, level: int) -> bytes:
     return struct.pack(_SIZED_HEADER, _WITH_EXTRA, _SIZES_FIELD, size, len(record)) + body + trailer
 
 
-def walk_records(file: BufferedReader) -> Iterator[tuple[dict[str, str], Callable[[], bytes]]]:
-    """Each record's fields by lower-case name, and a function that reads its block. An unread block is skipped."""
-    stream = _Inflated(file) if file.peek(2)[:2] == _WITH_EXTRA[:2] else _Plain(file)
+def walk_records(
+    file: BufferedReader, start: int = 0, end: float = inf
+) -> Iterator[tuple[dict[str, str], Callable[[], bytes]]]:
+    """Each record's fields by lower-case name, and a function that reads its block. An unread block is skipped.
+
+    Both ends of the byte range move on to the next gzip member that opens a record, so adjoining ranges give every
+    record once. The records of a plain file, or of one gzipped as a whole, all belong to the range that starts at 0.
+    """
+    gzipped = file.peek(2)[:2] == _WITH_EXTRA[:2]
+    if gzipped and (first := _next_opening(file, start, end)) < end:
+        stream = _Inflated(file, first, _next_opening(file, end, inf))
+    elif not gzipped and start == 0:
+        stream = _Plain(file)
+    else:
+        return
     unread = 0
 
     def read_block() -> bytes:
@@ -81,6 +98,35 @@ def _read_fields(stream: "_Plain | _Inflated") -> dict[str, str]:
     return fields
 
 
+def _next_opening(file: BufferedReader, start: float, end: float) -> float:
+    """The first offset from ``start`` on at which a member opens a record, or at least ``end`` if there is none."""
+    if start == 0:
+        return 0
+    while start < end:
+        file.seek(start)
+        data = file.read(_SEARCHED_AT_ONCE + len(_MEMBER_START.pattern) - 1)
+        for found in _MEMBER_START.finditer(data):
+            if _opens_record(file, start + found.start()):
+                return start + found.start()
+        if len(data) <= _SEARCHED_AT_ONCE:
+            break
+        start += _SEARCHED_AT_ONCE
+    return inf
+
+
+def _opens_record(file: BufferedReader, offset: int) -> bool:
+    """A payload may be a gzipped archive itself, but its members cannot stay intact for more than a stored block."""
+    stream = _Inflated(file, offset, offset + _LONGEST_STORED_BLOCK + 1)
+    try:
+        if stream.read(5) != b"WARC/":
+            return False
+        while stream.read(_SEARCHED_AT_ONCE):
+            pass
+    except (ValueError, zlib.error):
+        return False
+    return True
+
+
 class _Plain:
     def __init__(self, file: BufferedReader):
         self._file, self.read = file, file.read
@@ -96,10 +142,11 @@ class _Plain:
 
 
 class _Inflated:
-    """A series of gzip members, inflated only as far as it is read."""
+    """The gzip members that begin from ``start`` to before ``end``, inflated only as far as they are read."""
 
-    def __init__(self, file: BufferedReader):
-        self._file, self._ready = file, bytearray()
+    def __init__(self, file: BufferedReader, start: int, end: float):
+        file.seek(start)
+        self._file, self._end, self._ready = file, end, bytearray()
         self._inflater, self._member_end, self._member_left = None, 0, -1
 
     def readline(self) -> bytes:
@@ -130,10 +177,10 @@ class _Inflated:
             size -= discarded
 
     def _inflate(self, most: int) -> bool:
-        """Make up to ``most`` more bytes ready. False at the end of the file."""
+        """Make up to ``most`` more bytes ready. False after the last member."""
         if self._inflater is None:
             start, data = self._file.tell(), self._file.read(_HEADER_BYTES)
-            if not data:
+            if not data or start >= self._end:
                 return False
             flags, field, stored, plain = struct.unpack(_SIZED_HEADER, data.ljust(_HEADER_BYTES))
             self._member_left = plain if (flags, field) == (_WITH_EXTRA, _SIZES_FIELD) else -1

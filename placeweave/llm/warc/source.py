@@ -2,6 +2,7 @@
 
 The reader parses a record's header first and tests the pushed predicates on it. A block is read only if the record
 passes and a column needs it. Other blocks are jumped over, or discarded unparsed where a gzip member hides its size.
+Large gzipped files are read in byte ranges by several tasks.
 """
 
 import operator
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from io import BufferedReader
 from itertools import chain
 from os.path import abspath
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -49,24 +51,33 @@ _COMPARISONS = {
     api.StringContains: operator.contains,
     api.In: lambda value, choices: value in choices or (None if None in choices else False),
 }
+PARTITION_BYTES = 128 << 20
+# Files are not cut finer than this just to occupy more cores.
+_SHORTEST_RANGE_BYTES = 16 << 20
 _BATCH_BYTES = 4 << 20
 _BUFFER_BYTES = 1 << 18
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), where: Column | str = "true"
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMNS),
+    where: Column | str = "true",
+    partition_bytes: int = PARTITION_BYTES,
 ) -> DataFrame:
     """The records that satisfy ``where``, from a file or from all ``.warc`` and ``.warc.gz`` files under a folder.
 
     Parts of ``where`` that test header columns are pushed into the reader, for which this turns on the session's
     ``spark.sql.python.filterPushdown.enabled``. Without ``payload`` and the ``http_`` columns no block is decoded.
     ``other_fields`` holds the remaining fields by lower-case name. A missing field is null, a folder without archives
-    has no rows, and a damaged file is an error that names it.
+    has no rows, and a damaged file is an error that names it. A task reads about ``partition_bytes``, or a whole file
+    if that is plain or has all its records in one gzip member.
     """
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     reader = spark.read.format("warc").schema(", ".join(f"{name} {COLUMNS[name]}" for name in columns))
-    records = reader.option("min_partitions", spark.sparkContext.defaultParallelism).load(path).where(where)
+    reader = reader.options(partition_bytes=partition_bytes, min_partitions=spark.sparkContext.defaultParallelism)
+    records = reader.load(path).where(where)
     # Spark keeps one reader for each load, so a filter pushed by one later use would also thin out the others.
     # Filters do not pass a condition that counts as non-deterministic.
     return records.where(F.spark_partition_id() >= 0)
@@ -95,7 +106,7 @@ class WarcSource(api.DataSource):
         return ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
 
     def reader(self, schema: StructType) -> "WarcReader":
-        sizes = int(self.options.get("partition_bytes", 128 << 20)), int(self.options.get("min_partitions", 1))
+        sizes = int(self.options.get("partition_bytes", PARTITION_BYTES)), int(self.options.get("min_partitions", 1))
         return WarcReader(self.options["path"], to_arrow_schema(schema), *sizes)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
@@ -105,6 +116,12 @@ class WarcSource(api.DataSource):
         return WarcWriter(self.options["path"], *sizes, pending=f"_pending-{uuid.uuid4().hex}")
 
 
+class _Range(NamedTuple):
+    path: str
+    start: int
+    size: int
+
+
 @dataclass
 class WarcReader(api.DataSourceReader):
     path: str
@@ -118,16 +135,18 @@ class WarcReader(api.DataSourceReader):
         return [condition for condition in filters if not _is_about_header(condition)]
 
     def partitions(self) -> list[api.InputPartition]:
-        """Whole files, the small ones together. A record's start cannot be told from the middle of a file."""
+        """Ranges of large files, and small files together. Planning needs the listing only, and opens no file."""
         files = _archives(self.path)
-        most = min(self.partition_bytes, sum(file.size for file in files) / self.min_partitions)
+        most = min(self.partition_bytes, sum(file.size for file in files) // self.min_partitions)
+        longest = min(self.partition_bytes, max(most, _SHORTEST_RANGE_BYTES))
+        ranges = chain.from_iterable(_ranges(file, longest) for file in files)
         groups, filled = [[]], 0
-        for file in sorted(files, key=lambda file: (-file.size, file.path)):
-            if filled and filled + file.size > most:
+        for part in sorted(ranges, key=lambda part: (-part.size, part)):
+            if filled and filled + part.size > most:
                 groups.append([])
                 filled = 0
-            groups[-1].append(file.path)
-            filled += file.size
+            groups[-1].append(part)
+            filled += part.size
         return [api.InputPartition(group) for group in groups]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
@@ -141,11 +160,12 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, part: _Range) -> Iterator[dict]:
+        path, start, size = part
         needs_blocks = not _FROM_BLOCK.keys().isdisjoint(self.schema.names)
         with BufferedReader(_locate(self.path)[0].open_input_file(path), _BUFFER_BYTES) as file:
             try:
-                for fields, read_block in walk_records(file):
+                for fields, read_block in walk_records(file, start, start + size):
                     row = {column: fields.pop(field.lower(), None) for column, field in FIELDS.items()}
                     row |= {"content_length": int(fields.pop("content-length")), "file": path, "other_fields": fields}
                     if all(_holds(condition, row) for condition in self.filters):
@@ -209,7 +229,19 @@ class WarcWriter(api.DataSourceArrowWriter):
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if re.match(r"\w+:/", path) else abspath(path))
+    return fs.FileSystem.from_uri(_arrow_uri(path))
+
+
+def _arrow_uri(path: str) -> str:
+    """What Spark calls ``s3a`` or ``s3n`` is ``s3`` to PyArrow."""
+    return re.sub("^s3[an]:", "s3:", path) if re.match(r"\w+:/", path) else abspath(path)
+
+
+def _ranges(file: fs.FileInfo, longest: int) -> list[_Range]:
+    """In a plain file, nothing tells a record from one quoted in a payload, so it is not cut."""
+    if not file.path.endswith(".gz"):
+        return [_Range(file.path, 0, file.size)]
+    return [_Range(file.path, start, min(longest, file.size - start)) for start in range(0, file.size, longest)]
 
 
 def _archives(path: str) -> list[fs.FileInfo]:

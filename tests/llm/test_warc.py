@@ -1,17 +1,19 @@
 import gzip
 import io
 import random
+import zlib
 from base64 import b32encode
 from collections import Counter
 from hashlib import sha1
 
 import pytest
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 
 from placeweave.llm.queries import archived_pages
 from placeweave.llm.warc.framing import gzip_member, record_bytes, split_http, walk_records
 from placeweave.llm.warc.pages import archive_pages, read_pages
-from placeweave.llm.warc.source import _holds, read_warc, write_warc
+from placeweave.llm.warc.source import _arrow_uri, _holds, read_warc, write_warc
 from tests.llm.samples import ODD_TEXTS, prose
 
 PAGES = "page_id long, url string, html string"
@@ -26,8 +28,12 @@ LAYOUTS = {
 }
 
 
-def walk(data: bytes):
-    return walk_records(io.BufferedReader(io.BytesIO(data)))
+def walk(data: bytes, *byte_range: int):
+    return walk_records(io.BufferedReader(io.BytesIO(data)), *byte_range)
+
+
+def blocks_in_ranges(data: bytes, size: int):
+    return [read() for start in range(0, len(data), size) for _, read in walk(data, start, start + size)]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -50,6 +56,45 @@ def test_members_are_standard_gzip_and_skipped_without_inflating():
     assert len(list(walk(damaged))) == len(BLOCKS)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_adjoining_ranges_give_every_record_once(layout):
+    assert blocks_in_ranges(LAYOUTS[layout] * 2, 200_000) == BLOCKS * 2
+
+
+def test_a_range_may_end_at_any_byte():
+    assert blocks_in_ranges(b"".join(gzip_member(record, 1) for record in RECORDS[:4]), 1) == BLOCKS[:4]
+
+
+@pytest.mark.parametrize("level", [0, 1])
+def test_an_archive_inside_a_payload_is_not_taken_for_records(level):
+    inner = b"".join(gzip.compress(record) for record in RECORDS[:9])
+    blocks = [b"first", inner, inner * 30, b"".join(RECORDS[:9]), inner]
+    records = [record_bytes([("WARC-Type", "resource")], block) for block in blocks]
+    assert blocks_in_ranges(b"".join(gzip.compress(record, level) for record in records), 3000) == blocks
+    assert blocks_in_ranges(b"".join(records), 3000) == blocks
+
+
+def test_damage_at_the_start_of_a_range_is_not_passed_over():
+    # The damage is made up for the test.
+    members = [gzip_member(record, 1) for record in RECORDS[2:6]]
+    with pytest.raises(zlib.error):
+        blocks_in_ranges(b"".join([members[0], b"??", members[1][2:], *members[2:]]), len(members[0]))
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(gzip_member(record, 1) for record in RECORDS[:9]) * 100)
+    (tmp_path / "empty.warc.gz").touch()
+    records = read_warc(spark, str(tmp_path), ["payload"], partition_bytes=100_000)
+    rows = records.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(bytes(row.payload) for row in rows) == Counter(BLOCKS[:9] * 100)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 5
+    assert read_warc(spark, str(tmp_path), ["record_type"], partition_bytes=100_000).count() == len(rows)
+
+
+def test_hadoop_schemes_are_translated():
+    assert [_arrow_uri(f"{scheme}://a/b") for scheme in ("s3a", "hdfs")] == ["s3://a/b", "hdfs://a/b"]
+
+
 def test_folded_fields_and_chunked_bodies():
     [(fields, _)] = walk(b"WARC/1.0\r\nA: one\r\n two\r\na: three\r\ncontent-length: 0\r\n\r\n\r\n\r\n")
     assert fields["a"] == "one two, three"
