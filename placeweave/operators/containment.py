@@ -24,7 +24,10 @@ from placeweave.kernels.tiling import BANDS, MAX_OUTLINES, OUTLINE_LEVELS, PIXEL
 from placeweave.kernels.wkb import chunks, decode_outlines
 from placeweave.scratch import materialize, materialize_measured
 from placeweave.sizing import join_strategy, row_bytes, spread
+from placeweave.skew import salted_join
 
+# In a shuffled join, a tile with more points than this is repeated, and its points are dealt over the copies.
+POINTS_PER_SHARE = 250_000
 _TILE_FIELDS = "tile long, inside int, raster array<long>, bands array<binary>"
 
 
@@ -71,7 +74,7 @@ class OutlineIndex:
     """The tiles of some areas, stored once for large or repeated joins.
 
     Each level is measured as it is stored. As many levels as fit are broadcast, the coarsest first because their
-    few keys are the hottest, and points are shuffled only for the others.
+    few keys are the hottest, and points are shuffled only for the others. There a crowded tile is split over many tasks.
     """
 
     def __init__(
@@ -95,15 +98,22 @@ class OutlineIndex:
         xmin, xmax, ymin, ymax = self._extent
         # As literals these bounds reach the scan of a table that stores lon and lat.
         points = points.where(F.col("lon").between(xmin, xmax) & F.col("lat").between(ymin, ymax))
-        if len(self._levels_by_strategy) > 1 and not points.isStreaming:
+        if "merge" in self._levels_by_strategy and not points.isStreaming:
             points = materialize(points)
         matches = []
         for strategy, levels in (self._levels_by_strategy or {"broadcast": list(OUTLINE_LEVELS)}).items():
-            tiles = self._tiles.where(F.expr(level_of("tile")).isin(levels)).hint(strategy)
+            tiles = self._tiles.where(F.expr(level_of("tile")).isin(levels))
             side = points
             if weight and strategy != "broadcast":
                 side = points.groupBy(*points.drop(weight).columns).agg(F.sum(weight).alias(weight))
-            matches.append(_match(side, tiles, levels, self._outlines, on))
+            filed, keys = with_point_tiles(located(side), levels), ["tile", *on]
+            if strategy == "broadcast" or points.isStreaming:
+                met = filed.join(tiles.hint(strategy), keys)
+            else:
+                met = salted_join(
+                    filed, tiles, keys, spread_by=["lon", "lat"], rows_per_share=POINTS_PER_SHARE, strategy=strategy
+                )
+            matches.append(_decided(met, self._outlines))
         return reduce(DataFrame.union, matches)
 
 
@@ -132,10 +142,8 @@ def outline_tiles(areas: DataFrame, outlines: Sequence[Outline], carry: Sequence
     return drawn.mapInArrow(cut_into_tiles, schema)
 
 
-def _match(
-    points: DataFrame, tiles: DataFrame, levels: Sequence[int], outlines: Sequence[Outline], on: Sequence[str]
-) -> DataFrame:
-    """Join on the tile, read the answer from its raster, and count edge crossings only for undecided pixels.
+def _decided(met: DataFrame, outlines: Sequence[Outline]) -> DataFrame:
+    """Read each point's answer from the raster of its tile, and count edge crossings only for undecided pixels.
 
     The count is left to NumPy because Spark interprets lambdas over arrays, which is many times slower.
     """
@@ -147,9 +155,7 @@ def _match(
     known = "coalesce(int(shiftright(get(raster, shiftright(pixel, 3)), 8 * (pixel & 7)) & 255), inside)"
     band = f"if(known = {UNDECIDED}, bands[int(pixel div {PIXELS * PIXELS // BANDS})], NULL)"
     return (
-        with_point_tiles(located(points), levels)
-        .join(tiles, ["tile", *on])
-        .withColumn("pixel", F.expr(pixel_of(level_of("tile"))))
+        met.withColumn("pixel", F.expr(pixel_of(level_of("tile"))))
         .withColumn("known", computed_once(F.expr(known)))
         .where("known != 0")
         .withColumn("band", computed_once(F.expr(band)))

@@ -24,12 +24,14 @@ def salted_join(
     sizes: DataFrame | None = None,
     spread_by: Sequence[str] = (),
     rows_per_share: int = ROWS_PER_SHARE,
+    strategy: str | None = None,
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` with the rows of hot keys dealt over many tasks. Not for right or full joins.
 
     The rows of a hot key are split by their input partition and the columns ``spread_by``, and ``other`` is repeated
     for each share. ``sizes`` has the keys and their ``count`` in ``rows``; without it they are counted, which reads
-    ``rows`` again. It only steers the split, so it may be rough or leave out small keys.
+    ``rows`` again. It only steers the split, so it may be rough or leave out small keys. ``strategy`` is a join hint
+    for ``other``, for callers that have measured it.
     """
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
     fullest = sizes.where(F.col("count") > rows_per_share).orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
@@ -39,6 +41,7 @@ def salted_join(
     dealt = rows.withColumn("_draw", F.hash(F.spark_partition_id(), *spread_by)).join(hot, list(keys), "left")
     dealt = dealt.withColumn("_share", F.pmod("_draw", shares)).drop("_draw", "_shares")
     repeated = other.join(hot, list(keys), "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    repeated = repeated.hint(strategy) if strategy else repeated
     return dealt.join(repeated.drop("_shares"), [*keys, "_share"], how).drop("_share")
 
 

@@ -1,12 +1,13 @@
 """The physical plans keep the properties that the jobs rely on at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from placeweave import sizing
-from placeweave.operators import area_counts, clustering, duplicates, lookups, name_search, similarity
+from placeweave.operators import area_counts, clustering, containment, duplicates, lookups, name_search, similarity
 from placeweave.plans.importer import import_release
 from placeweave.plans.warehouse import Warehouse
 from placeweave.queries import areas, cells, quality, searching
@@ -135,6 +136,17 @@ def test_a_hot_position_is_split_over_several_tasks(hot_position, eager_to_split
     assert "skew=true" in plan_of(pairs)
 
 
+def test_a_crowded_tile_is_split_without_adaptive_execution(hot_position, settings, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(containment, "POINTS_PER_SHARE", 1000)
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.shuffle.partitions", "32")
+    settings("spark.sql.files.maxPartitionBytes", "1m")
+    pairs = area_counts.place_area_pairs(*hot_position).selectExpr("place_id", "spark_partition_id() AS task").collect()
+    assert sorted(row.place_id for row in pairs) == list(range(60_000))
+    assert max(Counter(row.task for row in pairs).values()) < 25_000
+
+
 def test_counting_against_broadcast_tiles_shuffles_no_places(spark, hot_position):
     with counting_rows(spark) as counted:
         assert area_counts.place_counts(*hot_position).collect() == [("x", 60_000, 0)]
