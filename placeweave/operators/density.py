@@ -16,8 +16,7 @@ from placeweave.functions.points import located, position_of
 from placeweave.operators.components import connected_components
 from placeweave.operators.proximity import in_own_square, in_squares_around, square_key
 from placeweave.scratch import materialize, materialize_measured, release
-from placeweave.sizing import splittable
-from placeweave.skew import salted_join
+from placeweave.skew import salted_join, with_group_totals
 
 # Two squares are compared spot by spot only if one of them has at most this many.
 SPOTS_PER_SQUARE = 128
@@ -70,12 +69,12 @@ def dense_regions(places: DataFrame, res: int, min_places: int) -> DataFrame:
         .join(dense.selectExpr("cell AS b"), "b", "left_semi")
     )
     labelled = dense.join(connected_components(links).withColumnRenamed("node", "cell"), "cell")
-    regions = labelled.groupBy("component").agg(
+    totals = (
         F.min("cell").alias("region_id"),
         F.count("*").alias("region_cells"),
         F.sum("place_count").alias("region_places"),
     )
-    return labelled.join(splittable(regions), "component").drop("component")
+    return with_group_totals(labelled, "component", *totals, spread_by=["cell"]).drop("component")
 
 
 def _find_cores(spots: DataFrame, radius: float, min_places: int) -> tuple[DataFrame, DataFrame]:
@@ -93,9 +92,11 @@ def _find_cores(spots: DataFrame, radius: float, min_places: int) -> tuple[DataF
 def _name_clusters(cores: DataFrame, radius: float) -> DataFrame:
     """The position and ``cluster_id`` of every core spot."""
     labels = connected_components(_linked_squares(cores, radius)).withColumnRenamed("node", "square")
-    cores = cores.join(splittable(labels), "square")
-    names = cores.groupBy("component").agg(F.min("first_id").alias("cluster_id"))
-    return materialize(cores.join(splittable(names), "component").select("lon", "lat", "cluster_id"))
+    squares = materialize(cores.groupBy("square").agg(F.min("first_id").alias("first_id"), F.count("*").alias("count")))
+    name = F.min("first_id").alias("cluster_id")
+    names = with_group_totals(squares.join(labels, "square"), "component", name, spread_by=["square"])
+    named = salted_join(cores, names.select("square", "cluster_id"), ["square"], sizes=squares, spread_by=["first_id"])
+    return materialize(named.select("lon", "lat", "cluster_id"))
 
 
 def _near(probes: DataFrame, others: DataFrame, radius: float) -> DataFrame:

@@ -15,7 +15,7 @@ from placeweave.operators.proximity import in_own_square, in_squares_around
 from placeweave.operators.ranking import TRUST_ORDER
 from placeweave.operators.similarity import SKETCH, similar_nearby, with_trigrams
 from placeweave.scratch import materialize
-from placeweave.sizing import narrowed, splittable
+from placeweave.sizing import narrowed
 from placeweave.skew import salted_join
 
 MAX_DISTANCE = 0.001
@@ -54,13 +54,14 @@ def duplicate_groups(
     links = _matching_listings(listings, max_distance, min_score).selectExpr("probe_id AS a", "target_id AS b")
     forest = spanning_forest(links).union(copies.select("listing", "listing"))
     labels = connected_components(forest).withColumnRenamed("node", "listing")
-    groups = (
+    groups = materialize(
         listings.join(labels, "listing")
         .groupBy("component")
         .agg(F.min("listing").alias("group_id"), F.sum("members").alias("group_size"), F.min("trusted").alias("kept"))
     )
     members = labels.union(salted_join(copies, labels, ["listing"], spread_by=["id"]).select("id", "component"))
-    return members.join(splittable(groups), "component").selectExpr(
+    sizes = groups.withColumnRenamed("group_size", "count")
+    return salted_join(members, groups, ["component"], sizes=sizes, spread_by=["listing"]).selectExpr(
         "listing AS place_id", "group_id", "group_size", "listing = kept.id AS is_kept"
     )
 

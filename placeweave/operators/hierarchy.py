@@ -7,6 +7,7 @@ from placeweave.functions.outlines import shell_vertices
 from placeweave.operators.containment import covering
 from placeweave.scratch import materialize, materialize_measured, release
 from placeweave.sizing import splittable, spread
+from placeweave.skew import salted_join
 
 
 def ancestry(areas: DataFrame) -> DataFrame:
@@ -19,7 +20,8 @@ def ancestry(areas: DataFrame) -> DataFrame:
     reach = longest = 1
     while longest == reach:
         ends = paths.where(F.col("distance") == reach).selectExpr("division_id", "ancestor_id AS via")
-        longer = ends.join(paths.withColumnRenamed("division_id", "via"), "via").where("division_id != ancestor_id")
+        onward = paths.withColumnRenamed("division_id", "via")
+        longer = salted_join(ends, onward, ["via"], spread_by=["division_id"]).where("division_id != ancestor_id")
         shortest = (
             paths.union(longer.select("division_id", "ancestor_id", F.col("distance") + reach))
             .groupBy("division_id", "ancestor_id")
@@ -28,8 +30,9 @@ def ancestry(areas: DataFrame) -> DataFrame:
         extended, measured = materialize_measured(shortest, longest=F.max("distance"))
         release(paths)
         paths, reach, longest = extended, 2 * reach, measured["longest"]
-    known = splittable(areas.selectExpr("division_id AS ancestor_id", "true AS known").distinct())
-    return paths.join(known, "ancestor_id", "left").selectExpr(*paths.columns, "known IS NOT NULL AS ancestor_known")
+    known = areas.selectExpr("division_id AS ancestor_id", "true AS known").distinct()
+    marked = salted_join(paths, known, ["ancestor_id"], "left", spread_by=["division_id"])
+    return marked.selectExpr(*paths.columns, "known IS NOT NULL AS ancestor_known")
 
 
 def completeness(areas: DataFrame) -> DataFrame:

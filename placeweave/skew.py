@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, Window
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from placeweave.scratch import materialize, materialize_counted
@@ -45,6 +45,15 @@ def salted_join(
     return dealt.join(repeated.drop("_shares"), [*keys, "_share"], how).drop("_share")
 
 
+def with_group_totals(rows: DataFrame, key: str, *totals: Column, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Give every row some aggregates over the rows of its ``key``, which must not be null.
+
+    Unlike a window, this brings no group together in one task. The rows are read twice.
+    """
+    groups = materialize(rows.groupBy(key).agg(*totals, F.count("*").alias("count")))
+    return salted_join(rows, groups.drop("count"), [key], sizes=groups, spread_by=spread_by)
+
+
 def numbered_within(rows: DataFrame, keys: Sequence[str], name: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Add the column ``name``, which counts 0, 1, ... among the rows of equal keys. The keys must not be null.
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from placeweave.skew import numbered_within, salted_join
+from placeweave.skew import numbered_within, salted_join, with_group_totals
 from tests.builders import rows
 
 
@@ -24,3 +24,12 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, skewed,
 def test_rows_are_numbered_without_gaps_within_their_key(skewed):
     numbered = numbered_within(skewed.where("key <= 9"), ["key"], "n", order_by=["id"]).select("key", "n")
     assert rows(numbered) == [(3, 0), (5, 0), *((7, n) for n in range(3001)), (9, 0)]
+
+
+def test_group_totals_equal_a_window_and_spread_the_hot_group(skewed, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.enabled", "false")
+    keyed = skewed.dropna()
+    totalled = with_group_totals(keyed, "key", F.sum("id").alias("total"), spread_by=["id"])
+    assert rows(totalled) == rows(keyed.selectExpr("*", "sum(id) OVER (PARTITION BY key)"))
+    assert len({row.task for row in totalled.withColumn("task", F.spark_partition_id()).collect() if row.key == 7}) > 4
