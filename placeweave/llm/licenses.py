@@ -1,8 +1,8 @@
 """Finding licences by the digest of their canonical text, in the spirit of the SPDX matching guidelines.
 
 Only entire texts match, so a licence with one word of its terms changed is never taken for the original; only the names
-of the parties may differ. Three kinds of text are looked up: a whole document, a paragraph between blank lines, such as
-a header comment, and a single line.
+of the parties may differ. Three kinds of text are looked up: a whole document, a few consecutive paragraphs, such as a
+header comment or a section of a manual, and a single line.
 """
 
 import json
@@ -15,6 +15,8 @@ from placeweave.llm.known_licenses import LONG_LICENSE_DIGESTS, known_texts
 from placeweave.llm.records import identified, unpacked, with_findings
 from placeweave.sizing import lookup_table
 
+# The three-clause BSD licence has five paragraphs, the most among the licences that are quoted inside other texts.
+MOST_PARAGRAPHS = 5
 # Spellings that count as equal in licences. Stems also cover the words derived from them.
 EQUIVALENT_SPELLINGS = {
     "&": "and",
@@ -71,18 +73,19 @@ def scan_licenses(
 
     ``known`` has the columns ``license_id`` and either ``text`` or ``digest``, and defaults to ``built_in_digests``.
     A text that is known under several ids gets them all. Null, empty and unmatched texts get an empty list and false.
-    Every row is judged by its own text, whatever its id.
+    A text that is a licence does not also get those it quotes. Every row is judged by its own text, whatever its id.
     """
     digests = license_digests(built_in_digests(documents.sparkSession) if known is None else known)
     records = identified(documents, id_column)
-    candidates = let(_canonical_lines(F.col("record")[text_column]), _entire_texts)
-    texts = records.select("row_key", F.posexplode(candidates).alias("at", "text")).where(F.col("text") != "")
-    digested = texts.select("row_key", "at", F.sha2(_without_names(F.col("text")), 256).alias("digest"))
-    matches = digested.join(lookup_table(digests), "digest")
-    found = matches.groupBy("row_key").agg(F.collect_set("license_id").alias("ids"), F.min("at").alias("widest"))
+    candidates = let(_canonical_lines(F.col("record")[text_column]), _digests_of_entire_texts)
+    digested = records.select("row_key", F.posexplode(candidates).alias("at", "digest"))
+    matches = digested.join(lookup_table(digests), "digest").groupBy("row_key")
+    whole = F.when(F.col("at") == 0, F.col("license_id"))
+    found = matches.agg(F.collect_set("license_id").alias("anywhere"), F.collect_set(whole).alias("whole"))
+    is_license_text = F.coalesce(F.size("whole") > 0, F.lit(False))
     results = {
-        "licenses": F.coalesce(F.sort_array("ids"), F.array()),
-        "is_license_text": F.col("widest").eqNullSafe(0),
+        "licenses": F.sort_array(F.coalesce(F.when(is_license_text, F.col("whole")), "anywhere", F.array())),
+        "is_license_text": is_license_text,
     }
     return unpacked(with_findings(records, found, "left"), results)
 
@@ -138,11 +141,22 @@ def _canonical_lines(text: Column) -> Column:
     return F.regexp_replace(text, rf"\.0(?!\d)|[^\p{{L}}\p{{N}}\n{_PARAGRAPH_BREAK}]", "")
 
 
-def _entire_texts(canonical: Column) -> Column:
-    """The document first, then those of its paragraphs and lines that differ from it."""
-    paragraphs = F.split(_without(canonical, "\n"), _PARAGRAPH_BREAK)
+def _digests_of_entire_texts(canonical: Column) -> Column:
+    """That of the document first, then those of its runs of paragraphs and its lines. An empty text has null."""
+
+    def digests(texts: Column) -> Column:
+        return F.transform(texts, lambda text: F.when(text != "", F.sha2(_without_names(text), 256)))
+
+    def of_document_and_runs(paragraphs: Column) -> Column:
+        def of_runs_from(_: Column, at: Column) -> Column:
+            lengths = F.sequence(F.lit(1), F.least(F.size(paragraphs) - at, F.lit(MOST_PARAGRAPHS)))
+            return digests(F.transform(lengths, lambda length: F.concat_ws("", F.slice(paragraphs, at + 1, length))))
+
+        return F.concat(digests(F.array(F.concat_ws("", paragraphs))), F.flatten(F.transform(paragraphs, of_runs_from)))
+
+    paragraphs = F.array_remove(F.split(_without(canonical, "\n"), _PARAGRAPH_BREAK), "")
     lines = F.split(_without(canonical, _PARAGRAPH_BREAK), "\n")
-    return F.array_distinct(let(paragraphs, lambda parts: F.concat(F.array(F.concat_ws("", parts)), parts, lines)))
+    return F.array_distinct(F.concat(let(paragraphs, of_document_and_runs), digests(lines)))
 
 
 def _without(text: Column, *characters: str) -> Column:

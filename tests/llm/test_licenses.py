@@ -29,6 +29,9 @@ def test_only_entire_texts_match_whatever_their_layout(spark):
         (header.replace("http:", "https:") + "\n\nimport sys\n", ["Apache-2.0"], False),
         (prose(1, 50_000, 10) + "\nLicensed under CC BY-NC 4.0.\n" + prose(2, 9), ["CC-BY-NC-4.0"], False),
         ("Released under GPLv3\nAll rights reserved.", ["GPL-3.0-only", "LicenseRef-all-rights-reserved"], False),
+        (f"{prose(3, 40)}\n\n{mit}\n\n{prose(4, 9)}\n\n\n{bsd}\n\nThe end.", ["BSD-3-Clause", "MIT"], False),
+        (prose(5, 30_000, 3).replace("\n", "\n\n") + "\n\n" + mit, ["MIT"], False),
+        (mit.replace("\n\n", "\n\nNot on Sundays.\n\n", 1), [], False),
         (mit.replace("free of charge", "for a fee"), [], False),
         (mit + " The Software shall be used on Sundays only.", [], False),
         ("This is not released under the MIT License.", [], False),
@@ -68,7 +71,7 @@ def test_long_licences_are_known_by_their_digests(spark):
     cases += [(texts["Apache-2.0"].replace("irrevocable", "revocable"), None)]
     result = scan_licenses(documents(spark, [(number, text) for number, (text, _) in enumerate(cases)]))
     for row, (_, license_id) in zip(sorted(result.collect()), cases, strict=True):
-        assert (row.is_license_text, license_id in row.licenses) == (license_id is not None,) * 2, license_id
+        assert (row.is_license_text and row.licenses) == ([license_id] if license_id else False)
 
 
 def test_the_parties_may_have_any_name_but_the_terms_may_not_change(spark):
