@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -64,12 +65,17 @@ def matched(shape, margin=0.0):
     return inside | (distance < margin)
 
 
+BROADCAST_TILES = {"BroadcastHashJoin Inner": 1}
+# Both sides of a shuffled join first look their key up in the short list of crowded tiles.
+SHUFFLED_TILES = {"SortMergeJoin Inner": 1, "BroadcastHashJoin LeftOuter": 2}
+
+
 @pytest.mark.parametrize(
     ("broadcast", "joins"),
     [
-        pytest.param(1 << 30, {"BroadcastHashJoin"}, id="all tiles fit"),
-        pytest.param(200_000, {"BroadcastHashJoin", "SortMergeJoin"}, id="coarse tiles fit"),
-        pytest.param(1000, {"SortMergeJoin"}, id="no tiles fit"),
+        pytest.param(1 << 30, BROADCAST_TILES, id="all tiles fit"),
+        pytest.param(200_000, BROADCAST_TILES | SHUFFLED_TILES, id="coarse tiles fit"),
+        pytest.param(1000, SHUFFLED_TILES, id="no tiles fit"),
     ],
 )
 def test_every_join_strategy_finds_each_pair_once(spark, areas, monkeypatch, broadcast, joins):
@@ -78,7 +84,7 @@ def test_every_join_strategy_finds_each_pair_once(spark, areas, monkeypatch, bro
         spark, "n int, lon double, lat double", [(n, *at) for n, at in enumerate([*POSITIONS, (None, None)])]
     )
     pairs = covering(points, areas.select("id", "geometry")).select("id", "n", on_boundary())
-    assert set(re.findall(r"\w+Join", plan_of(pairs))) == joins
+    assert Counter(re.findall(r"\w+Join \w+", plan_of(pairs))) == joins
     assert rows(pairs) == sorted(
         (name, n, on_edge)
         for name, shape in SHAPES.items()
