@@ -2,26 +2,40 @@
 
 A word's vector is the mix of categories of the places that carry it in their name or category, so "grill" and
 "kitchen" point the same way although they share no letters. A text's vector is the sum over all its words, and a
-place adds its own category to that. The search is exact: blocks of distinct terms meet blocks of places, and only the
-best few of each meeting leave it.
+place adds its own category to that.
+
+The search is exact. Places are grouped by their *axis*, the dimension in which their vector is longest, and groups are
+cut into blocks. A term first meets one block of its own axis, which gives a *floor* that its answers must reach. It
+then meets only the groups, and in them only the places, whose angle to their axis lets them reach that floor.
 """
 
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeweave.functions.evaluation import arrow_call
 from placeweave.functions.text import word_list
+from placeweave.kernels.arrays import expand, offsets
 from placeweave.operators.ranking import top_k
 from placeweave.scratch import materialize
-from placeweave.skew import meeting_in_blocks, salted_join
+from placeweave.sizing import lookup_table
+from placeweave.skew import cogrouped, salted_join
 
 # A word's counts are divided by its places plus this many, so a rare word has a short vector and little say.
 SMOOTHING = 5
-TERMS_PER_BLOCK = 16_384
-PLACES_PER_BLOCK = 8192
-_TERMS_AT_ONCE = 256
+TERMS_PER_BLOCK = 65_536
+PLACES_PER_BLOCK = 65_536
+_TERMS_AT_ONCE = 32
+_WORDS_AT_ONCE = 8192
+_PLACES_PER_RUN = 64
+_SLACK = 1e-7
+_GROUP = ["axis", "is_categorized"]
+_BLOCK = [*_GROUP, "place_block"]
+_ANSWER = "id string, basic_category string, confidence double, words array<string>, similarity double"
 
 
 def word_senses(places: DataFrame) -> DataFrame:
@@ -41,22 +55,27 @@ def word_senses(places: DataFrame) -> DataFrame:
 def search_by_meaning(places: DataFrame, searches: DataFrame, words: DataFrame, k: int) -> DataFrame:
     """For each search, the ``k`` places of greatest positive cosine ``similarity``, the most trusted first on ties.
 
-    A search without an answer, because no categorized place has any of its words, gets one row of nulls.
+    ``words`` is a result of ``word_senses``; its weights must not be negative. A search without an answer, because
+    no categorized place has any of its words, gets one row of nulls.
     """
     trust = [F.desc_nulls_last("confidence"), "id"]
     named = places.select("id", "basic_category", "confidence", _word_set("name"))
     # Places with the same words and category tie in every search, so no more than k of them can be chosen.
-    finalists = materialize(top_k(named, ["words", "basic_category"], trust, k, "standing").drop("standing"))
+    finalists = top_k(named, ["words", "basic_category"], trust, k, "standing").drop("standing").distinct()
     asked = searches.select("search_id", _word_set("term"))
-    targets = _with_vector(finalists, words).drop("words").withColumn("own_dimension", F.xxhash64("basic_category"))
-    terms = _with_vector(asked.select("words").distinct(), words)
-
-    def closest(some_terms: pa.Table, some_places: pa.Table) -> pa.Table:
-        return _closest(some_terms, some_places, k)
-
-    met = meeting_in_blocks(terms, TERMS_PER_BLOCK, targets, PLACES_PER_BLOCK)
-    schema = "id string, basic_category string, confidence double, words array<string>, similarity double"
-    answers = top_k(met.applyInArrow(closest, schema), ["words"], [F.desc("similarity"), *trust], k, "match_rank")
+    words = words.withColumn("vector", F.sort_array("vector"))
+    words = words.selectExpr("word", "vector.dimension AS dimensions", "vector.weight AS weights")
+    terms = materialize(_with_direction(asked.select("words").distinct(), words))
+    groups, blocks = _in_blocks(materialize(finalists), words)
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_k(found, ["words"], [F.desc("similarity"), *trust], k, "match_rank")
+
+    nearest = terms.join(groups, "axis").selectExpr("*", "0L AS place_block", "0D AS floor")
+    first = materialize(best(_meet(nearest, blocks, k)))
+    floors = first.where(F.col("match_rank") == k).selectExpr("words", "similarity AS floor")
+    further = _within_reach(terms.join(floors, "words", "left").fillna(0, ["floor"]), groups)
+    answers = best(first.drop("match_rank").unionByName(_meet(further, blocks, k)))
     return salted_join(asked, answers, ["words"], "left", spread_by=["search_id"]).selectExpr(
         "search_id", "match_rank", "id AS place_id", "basic_category", "similarity"
     )
@@ -66,44 +85,146 @@ def _word_set(text: str) -> Column:
     return F.sort_array(word_list(text)).alias("words")
 
 
-def _with_vector(rows: DataFrame, words: DataFrame) -> DataFrame:
-    """Add the entries of the vectors of all ``words``. Entries of the same dimension are meant to be added up."""
-    each = salted_join(rows.withColumn("word", F.explode_outer("words")), words, ["word"], "left", spread_by=["words"])
-    return each.groupBy(*rows.columns).agg(F.flatten(F.collect_list("vector")).alias("vector"))
+def _with_direction(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """Add the sum of the vectors of all ``words`` at length 1, and its ``axis``. Rows of unknown words drop out."""
+
+    def add_up(dimensions: pa.Array, weights: pa.Array) -> pa.Array:
+        names, column = np.unique(pc.list_flatten(dimensions).to_numpy(), return_inverse=True)
+        width = max(len(names), 1)
+        keys, entry = np.unique(pc.list_parent_indices(dimensions).to_numpy() * width + column, return_inverse=True)
+        (row, column), sums = np.divmod(keys, width), np.bincount(entry, pc.list_flatten(weights).to_numpy())
+        fields = names[column], sums / np.sqrt(np.bincount(row, sums**2))[row].clip(1e-300)
+        starts = offsets(np.bincount(row, minlength=len(dimensions)))
+        lists = [pa.ListArray.from_arrays(starts, field) for field in fields]
+        return pa.StructArray.from_arrays(lists, ["dimensions", "weights"])
+
+    each = salted_join(rows.withColumn("word", F.explode("words")), words, ["word"], spread_by=["words"])
+    listed = each.groupBy(*rows.columns).agg(F.expr("collect_list(struct(dimensions, weights)) AS parts"))
+    entries = F.flatten("parts.dimensions"), F.flatten("parts.weights")
+    summed = listed.withColumn("total", arrow_call(add_up, "dimensions array<long>, weights array<double>", *entries))
+    axis = F.expr("get(dimensions, int(array_position(weights, array_max(weights))) - 1)")
+    return summed.select(*rows.columns, "total.*").withColumn("axis", axis)
+
+
+def _in_blocks(places: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The groups with their number of ``place_blocks``, and the rows of all blocks.
+
+    A block has a row for each place and one for each ``word`` that they use, so places travel without their vectors.
+    """
+    categorized = places.where("basic_category IS NOT NULL").withColumn("axis", F.xxhash64("basic_category"))
+    others = materialize(_with_direction(places.where("basic_category IS NULL"), words).select(*categorized.columns))
+    grouped = categorized.union(others).withColumn("is_categorized", F.isnotnull("basic_category"))
+    groups = lookup_table(grouped.groupBy(*_GROUP).agg(F.ceil(F.count("*") / PLACES_PER_BLOCK).alias("place_blocks")))
+    block = F.pmod(F.xxhash64("words"), "place_blocks")
+    dealt = grouped.join(groups, _GROUP).withColumn("place_block", block).drop("place_blocks")
+    used = dealt.select(*_BLOCK, F.explode("words").alias("word")).distinct()
+    return groups, dealt.unionByName(materialize(used).join(words, "word"), allowMissingColumns=True)
+
+
+def _within_reach(terms: DataFrame, groups: DataFrame) -> DataFrame:
+    """Repeat each term for the blocks that it has not met yet and whose places could reach its ``floor``.
 
+    No place is longer in the term's axis than in its own, and one with a category is within 45 degrees of that.
+    """
+    along = "least(coalesce(get(weights, int(array_position(dimensions, axis)) - 1), 0), 1)"
+    beyond_diagonal = "sqrt(1 - pow(array_max(weights) - along, 2) / 2)"
+    around_axis = "if(is_categorized, cos(greatest(acos(along) - pi() / 4, 0)), 1)"
+    return (
+        terms.withColumnRenamed("axis", "own_axis")
+        .crossJoin(groups)
+        .withColumn("along", F.expr(along))
+        .where(f"least({beyond_diagonal}, {around_axis}) >= floor - {_SLACK}")
+        .selectExpr("*", "explode(sequence(0L, place_blocks - 1)) AS place_block")
+        .where("axis != own_axis OR place_block > 0")
+    )
+
+
+def _meet(terms: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """For each row of ``terms``, the best ``k`` places of the block that it names."""
+
+    def closest(some_terms: pa.Table, block: pa.Table) -> pa.Table:
+        is_word = block["word"].is_valid()
+        return _closest(some_terms, block.filter(pc.invert(is_word)), block.filter(is_word), k)
 
-def _closest(terms: pa.Table, places: pa.Table, k: int) -> pa.Table:
+    visited = lookup_table(terms.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / TERMS_PER_BLOCK).alias("term_blocks")))
+    terms = terms.join(visited, _BLOCK).selectExpr(
+        *_BLOCK, "pmod(xxhash64(words), term_blocks) AS term_block", "words", "dimensions", "weights", "floor"
+    )
+    blocks = blocks.join(visited, _BLOCK).selectExpr(
+        "* EXCEPT (term_blocks)", "explode(sequence(0L, term_blocks - 1)) AS term_block"
+    )
+    # A few meetings to a task, so that sorting its rows needs no disk.
+    tasks = (visited.agg(F.sum("term_blocks")).first()[0] or 0) // 4
+    return cogrouped(terms, blocks, [*_BLOCK, "term_block"], tasks).applyInArrow(closest, _ANSWER)
+
+
+def _closest(terms: pa.Table, places: pa.Table, words: pa.Table, k: int) -> pa.Table:
     places = places.sort_by([("confidence", "descending"), ("id", "ascending")])
-    categorized = np.flatnonzero(places["basic_category"].is_valid())
-    own = places["own_dimension"].to_numpy()[categorized]
-    used = (pc.struct_field(pc.list_flatten(side["vector"]), "dimension").to_numpy() for side in (terms, places))
-    dimensions = np.unique(np.concatenate([own, *used]))
-    wanted, offered = _dense(terms["vector"], dimensions), _dense(places["vector"], dimensions)
-    offered[categorized, np.searchsorted(dimensions, own)] += 1
-    offered = _normalized(offered)
-
-    best = np.zeros((len(terms), min(k, len(places))), np.int64)
-    scores = np.zeros(best.shape)
-    for start in range(0, len(terms), _TERMS_AT_ONCE):
-        some = slice(start, start + _TERMS_AT_ONCE)
+    term = place = np.zeros(0, np.int64)
+    scores = np.zeros(0)
+    if len(terms) and len(places):
+        axis = places["axis"][0].as_py()
+        used = (pc.unique(pc.list_flatten(side["dimensions"])).to_numpy() for side in (terms, words))
+        dimensions = np.unique(np.concatenate([[axis], *used]))
+        wanted = _directions(len(terms), np.arange(len(terms)), np.arange(len(terms)), terms, dimensions)
+        word = pc.index_in(pc.list_flatten(places["words"]), words["word"]).fill_null(-1).to_numpy()
+        owner = pc.list_parent_indices(places["words"]).to_numpy()
+        offered = _directions(len(places), owner[word >= 0], word[word >= 0], words, dimensions)
+        offered[:, dimensions.searchsorted(axis)] += places["is_categorized"][0].as_py()
+        floors = terms["floor"].to_numpy()
+        term, place, scores = _best_pairs(wanted, _normalized(offered), dimensions.searchsorted(axis), floors, k)
+    found = places.select(["id", "basic_category", "confidence"]).take(place)
+    return found.append_column("words", terms["words"].take(term)).append_column("similarity", [scores])
+
+
+def _best_pairs(wanted: np.ndarray, offered: np.ndarray, axis: int, floors: np.ndarray, k: int) -> list[np.ndarray]:
+    """Term, place and cosine of the best ``k`` places that reach each term's floor, the earlier places on ties."""
+    # Of equal vectors only the first k can be chosen. Any weighted sum of their entries brings them together.
+    order = np.argsort(np.einsum("ij,j->i", offered, np.sqrt(np.arange(offered.shape[1]) + 2)), kind="stable")
+    repeats = np.ones(len(order), bool)
+    for values in offered.T:
+        repeats &= np.diff(values[order], prepend=np.nan) == 0
+    kept = order[_is_early(np.cumsum(~repeats), k)]
+    kept = kept[np.argsort(-offered[kept, axis])]
+    offered, floors = offered[kept], np.maximum(floors - _SLACK, 1e-10)
+
+    # Two vectors are at least as far apart as their angles to the axis differ.
+    angles, own, reach = (np.arccos(np.minimum(values, 1)) for values in (offered[:, axis], wanted[:, axis], floors))
+    first, last = angles.searchsorted(own - reach - _SLACK), angles.searchsorted(own + reach + _SLACK)
+    alike = np.lexsort((first, np.frexp(last - first)[1]))
+    found = [(kept[:0], kept[:0], floors[:0])]
+    for some in map(np.array, batched(alike[(last > first)[alike]], _TERMS_AT_ONCE)):
+        start, stop, least = first[some].min(), last[some].max(), floors[some]
+        cosines = wanted[some] @ offered[start:stop].T
+        if stop - start >= k * _PLACES_PER_RUN:
+            peaks = np.maximum.reduceat(cosines, np.arange(0, stop - start, _PLACES_PER_RUN), axis=1)
+            least = np.maximum(least, np.partition(peaks, -k)[:, -k] - _SLACK)
+        row, column = np.divmod(np.flatnonzero(cosines >= least[:, None]), stop - start)
         # Rounding keeps noise in the last bits from deciding between places that tie.
-        cosines = (wanted[some] @ offered.T).round(9)
-        for rank in range(best.shape[1]):
-            best[some, rank] = cosines.argmax(axis=1)
-            chosen = np.arange(len(cosines)), best[some, rank]
-            scores[some, rank], cosines[chosen] = cosines[chosen], 0
-    term, rank = np.nonzero(scores)
-    found = places.select(["id", "basic_category", "confidence"]).take(best[term, rank])
-    return found.append_column("words", terms["words"].take(term)).append_column("similarity", [scores[term, rank]])
+        place, scores = kept[start + column], cosines[row, column].round(9)
+        ranked = np.lexsort((place, -scores, row))
+        best = ranked[_is_early(row, k) & (scores[ranked] > 0)]
+        found.append((some[row[best]], place[best], scores[best]))
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
+def _is_early(groups: np.ndarray, k: int) -> np.ndarray:
+    """Which elements of a sorted array are among the first ``k`` of their value."""
+    return np.arange(len(groups)) - groups.searchsorted(groups) < k
 
 
-def _dense(vectors: pa.ChunkedArray, dimensions: np.ndarray) -> np.ndarray:
-    dimension, weight = (field.to_numpy() for field in pc.list_flatten(vectors).flatten())
-    matrix = np.zeros((len(vectors), len(dimensions)))
-    np.add.at(matrix, (pc.list_parent_indices(vectors).to_numpy(), np.searchsorted(dimensions, dimension)), weight)
-    return _normalized(matrix)
+def _directions(rows: int, row: np.ndarray, part: np.ndarray, parts: pa.Table, dimensions: np.ndarray) -> np.ndarray:
+    """A matrix of unit vectors: each ``row`` is the sum of the sparse ``parts`` that it is paired with."""
+    starts = offsets(pc.list_value_length(parts["weights"]).to_numpy())
+    column = dimensions.searchsorted(pc.list_flatten(parts["dimensions"]).to_numpy())
+    weights, matrix = pc.list_flatten(parts["weights"]).to_numpy(), np.zeros(rows * len(dimensions))
+    for start in range(0, len(part), _WORDS_AT_ONCE):
+        some = part[start : start + _WORDS_AT_ONCE]
+        pair, entry = expand(starts[some], starts[some + 1] - 1)
+        np.add.at(matrix, row[start + pair] * len(dimensions) + column[entry], weights[entry])
+    return _normalized(matrix.reshape(rows, -1))
 
 
 def _normalized(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
+    return np.divide(matrix, np.where(lengths > 0, lengths, 1), out=matrix)

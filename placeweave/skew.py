@@ -70,6 +70,17 @@ def numbered_within(rows: DataFrame, keys: Sequence[str], name: str, order_by: S
     return numbered.withColumn(name, F.col(name) + F.col("_start")).drop("_part", "_start")
 
 
+def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> PandasCogroupedOps:
+    """The rows of both sides by their keys, in that many tasks or one per core. The sides may have a common origin."""
+    tasks = max(tasks, left.sparkSession.sparkContext.defaultParallelism)
+
+    def grouped(side: DataFrame) -> GroupedData:
+        renamed = side.select(*(F.col(name).alias(name) for name in (*keys, *side.drop(*keys).columns)))
+        return renamed.repartition(tasks, *keys).groupBy(*keys)
+
+    return grouped(left).cogroup(grouped(right))
+
+
 def meeting_in_blocks(
     probes: DataFrame, probes_per_block: int, rows: DataFrame, rows_per_block: int
 ) -> PandasCogroupedOps:

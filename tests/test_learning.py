@@ -15,7 +15,7 @@ from placeweave.plans.warehouse import Warehouse
 from placeweave.queries import models
 from placeweave.sources.store import StoredTable
 from placeweave.sources.tables import read_areas, read_places
-from tests.builders import area, frame, place, rows, square
+from tests.builders import area, counting_rows, frame, place, rows, square
 
 
 @pytest.mark.parametrize(("query", "least_accuracy"), [(models.predict_category, 0.6), (models.predict_locality, 0.7)])
@@ -108,6 +108,52 @@ def test_every_word_of_a_term_counts_however_rare(spark, monkeypatch):
     assert found == [(0, "Grill00"), (0, "Grill02"), (1, "Grill00"), (1, "both"), (2, "Apiary12")]
 
 
+def test_search_by_meaning_equals_comparing_every_term_with_every_place(spark, monkeypatch):
+    monkeypatch.setattr(meaning, "TERMS_PER_BLOCK", 40)
+    monkeypatch.setattr(meaning, "PLACES_PER_BLOCK", 100)
+    monkeypatch.setattr(meaning, "_PLACES_PER_RUN", 4)
+    draw, kinds = random.Random(5), [*"abcde"]
+
+    def name(kind):
+        return sorted({f"{draw.choice([kind or 'a', draw.choice(kinds)])}{int(200 ** draw.random())}" for _ in "12"})
+
+    records = [(f"p{n:04}", name(kind), kind) for n, kind in enumerate(draw.choices([*kinds, None], k=1500))]
+    terms, uses = [name(kind) for kind in kinds * 30], defaultdict(lambda: np.zeros(5))
+    for _, words, kind in records:
+        for word in words:
+            uses[word] += [kind == other for other in kinds]
+
+    def direction(words, kind=None):
+        vector = sum(uses[word] / (uses[word].sum() + meaning.SMOOTHING) for word in words)
+        vector = vector / (np.linalg.norm(vector) or 1) + [kind == other for other in kinds]
+        return vector / (np.linalg.norm(vector) or 1)
+
+    cosines = (np.array([*map(direction, terms)]) @ np.array([direction(*row[1:]) for row in records]).T).round(9)
+    expected = [
+        (n, rank, records[best][0])
+        for n, scores in enumerate(cosines)
+        for rank, best in enumerate(np.argsort(-scores, kind="stable")[:3], start=1)
+        if scores[best] > 0
+    ]
+    named = [place(key, name=" ".join(words), basic_category=kind) for key, words, kind in records]
+    places = place_columns(frame(spark, "raw_places", named))
+    searches = frame(spark, "map_searches", enumerate(map(" ".join, terms)))
+    found = search_by_meaning(places, searches, word_senses(places), 3)
+    assert rows(found.select("search_id", "match_rank", "place_id").dropna()) == expected
+
+
+def test_a_term_is_not_sent_to_the_places_of_unrelated_categories(spark, monkeypatch):
+    monkeypatch.setattr(meaning, "TERMS_PER_BLOCK", 20)
+    monkeypatch.setattr(meaning, "PLACES_PER_BLOCK", 20)
+    columns = "string(id) AS id", "concat('shop', id) AS name", "string(id % 40) AS basic_category", "1D AS confidence"
+    places = spark.range(800).selectExpr(*columns)
+    searches = places.selectExpr("bigint(id) AS search_id", "name AS term")
+    with counting_rows(spark) as counted:
+        found = search_by_meaning(places, searches, word_senses(places), 1).collect()
+    assert sorted((row.search_id, int(row.basic_category)) for row in found) == [(n, n % 40) for n in range(800)]
+    assert counted["shuffled"] < 40 * 800
+
+
 def test_confidence_without_training_rows_is_one_half(spark, tmp_path):
     places = frame(spark, "raw_places", [place("a0", confidence=0.9), place("b")])
     predictions = predict_confidence(places, str(tmp_path / "model"), StoredTable(spark, tmp_path / "score"))
