@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placeweave.functions.evaluation import arrow_call
-from placeweave.kernels.hexgrid import HOME_FACES, PENTAGONS, boundaries, cells_at, centres, neighbours
+from placeweave.kernels.arrays import offsets
+from placeweave.kernels.hexgrid import HOME_FACES, PENTAGONS, boundaries, cells_at, centres, neighbours, strays
 from placeweave.kernels.wkb import encode_polygon
 
 # Stands in for null ids while a batch is computed.
@@ -45,6 +46,20 @@ def cells_containing(point: Column, resolutions: Sequence[int]) -> Column:
     return arrow_call(index_point, "array<long>", point)
 
 
+def doubtful_cells(point: Column, resolutions: Sequence[int]) -> Column:
+    """Those of ``cells_containing`` whose drawn ``outline`` may miss the point. For most points there are none."""
+
+    def find_strays(points: pa.Array) -> pa.Array:
+        lon, lat = (axis.to_numpy(zero_copy_only=False) for axis in points.flatten())
+        present = np.flatnonzero(np.isfinite(lon + lat))
+        row, cells = strays(lon[present], lat[present], list(resolutions))
+        starts = offsets(np.bincount(present[row], minlength=len(points)))
+        return pa.ListArray.from_arrays(starts, cells[np.argsort(row, kind="stable")])
+
+    _check_resolutions(resolutions)
+    return arrow_call(find_strays, "array<long>", point)
+
+
 def centre(cell: Column | str) -> Column:
     """``struct<lon, lat>`` of a cell's centre."""
 

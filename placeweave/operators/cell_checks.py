@@ -1,12 +1,12 @@
 """Validating clusterings against each other and against the places they were built from."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions import planar
-from placeweave.functions.cells import cells_containing, centre, is_cell, outline, parse_cell
+from placeweave.functions.cells import cells_containing, centre, doubtful_cells, is_cell, outline, parse_cell
 from placeweave.functions.evaluation import computed_once
 from placeweave.functions.outlines import edge_runs
 from placeweave.functions.points import point_hex, position_of, with_srid
@@ -51,28 +51,26 @@ def places_in_cells(places: DataFrame, cells: DataFrame) -> DataFrame:
     Children do not tile their parent exactly, so a place near an edge may match another cell than the one it
     was counted in, several, or none.
     """
-    point, cells = position_of(places), lookup_table(cells)
-    in_use = cells.selectExpr("collect_set(int(shiftright(cell, 52) & 15))").first()[0]
-    resolutions = [res for res in RESOLUTIONS if res in in_use] or RESOLUTIONS[:1]
-    indexed = places.withColumns({"point": point, "cells": cells_containing(point, resolutions)})
-    candidates = indexed.selectExpr("id AS place_id", "geometry", "point.*", "explode(cells) AS cell")
-    return candidates.join(cells, "cell")
+    cells = lookup_table(cells)
+    return _indexed(places, cells, cells_containing).join(cells, "cell")
 
 
 def boundary_mismatches(places: DataFrame, cells: DataFrame) -> DataFrame:
     """The places that index into a cell yet lie outside its outline drawn with straight lon/lat lines.
 
-    Cells that span the date line or a pole have no such outline and are skipped.
+    Cells that span the date line or a pole have no such outline and are skipped. Places that are clearly inside
+    never reach the join, and outlines are drawn after it.
     """
+    doubtful = _indexed(places, cells, doubtful_cells).join(cells, "cell")
     drawn = (
-        cells.withColumns({"center": centre("cell"), "rings": edge_runs(outline("cell"))})
+        doubtful.withColumns({"center": centre("cell"), "rings": edge_runs(outline("cell"))})
         .where("rings[0].xmax - rings[0].xmin <= 180")
-        .selectExpr(*cells.columns, "center.lon AS center_lon", "center.lat AS center_lat", "rings[0].edges AS edges")
+        .selectExpr("*", "center.lon AS center_lon", "center.lat AS center_lat", "rings[0].edges AS edges")
     )
     # A point left of all sides is inside. Only the few others need the full test, as outlines can be concave.
     is_suspect = " OR ".join(f"{planar.turn(f'get(edges, {side})')} < 0" for side in range(_MOST_SIDES))
     is_outside = computed_once(F.expr(f"NOT {planar.ring_covers('edges')}"))
-    outside = places_in_cells(places, drawn).where(is_suspect).withColumn("is_outside", is_outside).where("is_outside")
+    outside = drawn.where(is_suspect).withColumn("is_outside", is_outside).where("is_outside")
     place_geom = with_srid(point_hex()).alias("place_geom")
     return outside.select(*cells.columns, "place_id", "center_lon", "center_lat", place_geom).distinct()
 
@@ -112,3 +110,11 @@ def drift(archive: DataFrame, releases: Sequence[str], threshold: int) -> DataFr
             *(F.when(has_predecessor, F.col(name)).alias(name) for name in compared),
         )
     )
+
+
+def _indexed(places: DataFrame, cells: DataFrame, index: Callable[[Column, Sequence[int]], Column]) -> DataFrame:
+    """Repeat each place for every ``cell`` that ``index`` gives it at the resolutions of ``cells``."""
+    in_use = cells.selectExpr("collect_set(int(shiftright(cell, 52) & 15))").first()[0]
+    point, resolutions = position_of(places), [res for res in RESOLUTIONS if res in in_use] or RESOLUTIONS[:1]
+    indexed = places.withColumns({"point": point, "cells": index(point, resolutions)})
+    return indexed.selectExpr("id AS place_id", "geometry", "point.*", "explode(cells) AS cell")

@@ -112,3 +112,25 @@ def test_only_real_cells_are_parsed(spark):
     invalid += ["84283473fffffff", "81087ffffffffff", "82080ffffffffff", "95283473fffffff"]
     texts = frame(spark, "cell string, text string", [(text, text) for text in valid + invalid])
     assert rows(with_cell_ids(texts).where("cell IS NOT NULL")) == sorted((int(text, 16), text) for text in valid)
+
+
+@pytest.mark.parametrize("res", range(1, 11))
+def test_no_point_outside_its_drawn_cell_is_passed_over(res):
+    draw = np.random.default_rng(res)
+    poles = draw.choice([-1, 1], 1000) * (90 - 10 ** draw.uniform(-4, 1, 1000))
+    anywhere = draw.uniform(-180, 180, 3000) + 1j * np.concatenate([draw.uniform(-90, 90, 2000), poles])
+    seeds = np.concatenate([anywhere, hexgrid.centres(np.array(all_cells(0)))])
+    corners = hexgrid.boundaries(hexgrid.cells_at(seeds.real, seeds.imag, [res])[0])[0][:, ::2]
+    aside = draw.choice([-1j, 1j], (8, *corners.shape)) * 10 ** draw.uniform(-7, 0, (8, *corners.shape))
+    points = (corners + (np.roll(corners, 1, axis=1) - corners) * (draw.random(aside.shape) + aside)).ravel()
+    points = points[(np.abs(points.real) <= 180) & (np.abs(points.imag) <= 90)]
+
+    cells, which = np.unique(hexgrid.cells_at(points.real, points.imag, [res])[0], return_inverse=True)
+    vertices, used = hexgrid.boundaries(cells)
+    ring = np.where(used, vertices, np.roll(vertices, 1, axis=1))[which]
+    tail, head = ring - points[:, None], np.roll(ring, -1, axis=1) - points[:, None]
+    is_left = ((head - tail).conj() * -tail).imag > 0
+    crossings = ((tail.imag > 0) != (head.imag > 0)) & (is_left == (head.imag > tail.imag))
+    outside = np.flatnonzero((crossings.sum(axis=1) % 2 == 0) & (np.ptp(ring.real, axis=1) <= 180))
+    found = set(zip(*hexgrid.strays(points.real, points.imag, [res])))
+    assert len(outside) and set(zip(outside, cells[which[outside]])) <= found

@@ -8,9 +8,11 @@ from pyspark.errors import AnalysisException
 
 from placeweave import sizing
 from placeweave.operators import area_counts, clustering, containment, duplicates, lookups, name_search, similarity
+from placeweave.operators.cell_checks import boundary_mismatches
 from placeweave.plans.importer import import_release
 from placeweave.plans.warehouse import Warehouse
 from placeweave.queries import areas, cells, quality, searching
+from placeweave.scratch import materialize
 from placeweave.sources.releases import ReleaseStore
 from placeweave.sources.tables import read_places
 from tests.builders import area, counting_rows, frame, place, plan_of, square
@@ -188,3 +190,30 @@ def test_a_join_side_is_broadcast_only_if_its_measured_size_fits(spark, monkeypa
     for length, join in ((10, "BroadcastHashJoin"), (10_000, "SortMergeJoin")):
         side = spark.range(100).selectExpr("id", f"array(struct(repeat('x', {length}) AS text)) AS nested")
         assert nodes(spark.range(5).join(sizing.lookup_table(side), "id"), join)
+
+
+@pytest.fixture
+def town(spark):
+    """10,000 made-up places on a grid, and 1,200 windows that each hold most of them."""
+    places = spark.range(10_000).selectExpr(
+        "string(id) AS id",
+        "85 + id % 100 / 1e3 AS lon",
+        "5 + id div 100 / 1e3 AS lat",
+        "md5(string(id)) AS name",
+        "0.5D AS confidence",
+        "'bar' AS basic_category",
+        "'XA' AS primary_country",
+        "'XA-01' AS primary_region",
+    )
+    window = "85.0094 + id / 1e7 AS xmin", "85.0895D AS xmax", "5.0095D AS ymin", "5.0895D AS ymax"
+    return places, spark.range(1200).selectExpr("id AS search_id", "md5('5050') AS term", *window)
+
+
+def test_places_well_inside_their_cell_are_not_shuffled_to_its_outline(spark, town, settings, monkeypatch):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    places = town[0].selectExpr("*", "binary(NULL) AS geometry")
+    clusters = materialize(clustering.adaptive_cells(clustering.leaf_counts(places), [200, 5000]))
+    with counting_rows(spark) as counted:
+        boundary_mismatches(places, clusters).collect()
+    assert counted["shuffled"] < 1000
