@@ -20,25 +20,29 @@ def trigram_set(spaced_words: Column | str) -> Column:
     """
 
     def extract_trigrams(texts: pa.Array) -> pa.Array:
-        padded = [f"  {text or ''} " for text in texts.to_pylist()]
-        letters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.int64)
-        blank = letters == ord(" ")
-        at = np.flatnonzero(~blank[1:-1] | blank[:-2] & ~blank[2:])
-        row = np.repeat(np.arange(len(padded)), [*map(len, padded)])[at]
-        gram = (letters[at] << _CODE_POINT_BITS | letters[at + 1]) << _CODE_POINT_BITS | letters[at + 2]
-        gram = gram[np.lexsort((gram, row))]
-        is_new = (np.diff(row, prepend=-1) | np.diff(gram, prepend=-1)) != 0
-        row, gram = row[is_new], gram[is_new]
-
-        bits = np.zeros((len(padded), 128), bool)
+        row, gram = trigrams_of(texts)
+        bits = np.zeros((len(texts), 128), bool)
         bits[row, gram.view(np.uint64) * _GOLDEN_RATIO >> 57] = True
-        sizes = np.bincount(row, minlength=len(padded))
+        sizes = np.bincount(row, minlength=len(texts))
         fields = [pa.ListArray.from_arrays(offsets(sizes), gram), sizes, *np.packbits(bits, axis=1).view(np.int64).T]
         return pa.StructArray.from_arrays(fields, ["grams", "size", "low", "high"])
 
     return arrow_call(extract_trigrams, "grams array<long>, size long, low long, high long", spaced_words)
 
 
+def trigrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The packed trigrams of ``trigram_set`` for a batch of texts, as pairs of row and trigram in that order."""
+    padded = [f"  {text or ''} " for text in texts.to_pylist()]
+    letters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.int64)
+    blank = letters == ord(" ")
+    at = np.flatnonzero(~blank[1:-1] | blank[:-2] & ~blank[2:])
+    row = np.repeat(np.arange(len(padded)), [*map(len, padded)])[at]
+    gram = (letters[at] << _CODE_POINT_BITS | letters[at + 1]) << _CODE_POINT_BITS | letters[at + 2]
+    gram = gram[np.lexsort((gram, row))]
+    is_new = (np.diff(row, prepend=-1) | np.diff(gram, prepend=-1)) != 0
+    return row[is_new], gram[is_new]
+
+
 def jaccard(shared: Column, size: Column, other_size: Column) -> Column:
     """Similarity of two sets, from their sizes and the size of their intersection."""
     return shared / (size + other_size - shared)

@@ -1,7 +1,7 @@
 """Finding places by name: wildcards, regular expressions and fuzzy matches."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -9,24 +9,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placeweave.functions import planar
 from placeweave.functions.evaluation import arrow_call
+from placeweave.functions.outlines import BOX
 from placeweave.functions.points import located
 from placeweave.functions.text import words
 from placeweave.functions.tiles import with_point_tiles
+from placeweave.functions.trigrams import jaccard, trigrams_of
 from placeweave.kernels.arrays import offsets
 from placeweave.operators.boxes import box_tiles
+from placeweave.operators.districts import meeting_in_districts
 from placeweave.operators.ranking import top_k
 from placeweave.operators.similarity import similar_everywhere, similar_nearby, with_trigrams
 from placeweave.operators.windows import search_windows, window_shares
-from placeweave.scratch import materialize, materialize_counted
-from placeweave.sizing import spread_if_narrow
+from placeweave.scratch import materialize, materialize_measured
+from placeweave.sizing import join_strategy, row_bytes, spread_if_narrow
 from placeweave.skew import meeting_in_blocks, salted_join
 
 MIN_SIMILARITY = 0.3
 PATTERNS_PER_SCAN = 256
 NAMES_PER_BLOCK = 16_384
+NAMES_PER_TILE = 32_768
 # More places than this with the same words are a chain, whose name is scored once instead of at every branch.
 CHAIN_PLACES = 256
 _WINDOW_LEVELS = range(2, 7)
@@ -56,31 +61,64 @@ def similar_names_in_windows(
     places: DataFrame, searches: DataFrame, k: int, min_score: float = MIN_SIMILARITY
 ) -> DataFrame:
     """For each search, the ``k`` places in its window whose ``name`` is most like its ``term``."""
-    probes = search_windows(searches, "box").selectExpr("search_id AS probe_id", "box", "term AS text")
+    probes = search_windows(searches, "box").select(F.col("search_id").alias("probe_id"), "box", "term")
+    probes = probes.withColumn("text", words("term")).drop("term").where("text IS NOT NULL")
     targets = located(places).selectExpr("id AS target_id", "lon", "lat", "name AS text")
     # Of many places with one name at one position, no more than k can ever be chosen.
     targets = top_k(targets, ["lon", "lat", "text"], ["target_id"], k, "copy").drop("copy")
-    probes, targets = materialize(_trigrams_of_text(probes)), materialize(targets.withColumn("text", words("text")))
-    sizes = targets.where("text IS NOT NULL").groupBy("text").count()
-    chains, any_chains = materialize_counted(sizes.where(F.col("count") > CHAIN_PLACES))
-
-    def in_windows(names: DataFrame, file_names: Callable[[DataFrame], DataFrame], nearby: str) -> DataFrame:
-        file_windows = partial(box_tiles, levels=_WINDOW_LEVELS)
-        stored = materialize(_trigrams_of_text(names))
-        return similar_nearby(probes, stored, file_windows, file_names, nearby, min_score)
-
+    targets = materialize(targets.withColumn("text", words("text"))).where("text IS NOT NULL")
+    frequent = targets.groupBy("text").count().where(F.col("count") > CHAIN_PLACES)
+    chains, measured = materialize_measured(frequent, chains=F.count("*"), size=F.sum(row_bytes(frequent)))
+    strategy = join_strategy(measured["size"] or 0)
     branches, others = (
-        salted_join(targets, chains, ["text"], how, sizes=chains, spread_by=["target_id"])
+        salted_join(targets, chains, ["text"], how, sizes=chains, spread_by=["target_id"], strategy=strategy)
         for how in ("left_semi", "left_anti")
     )
-    file_points = partial(with_point_tiles, levels=_WINDOW_LEVELS)
-    pairs = in_windows(others, file_points, planar.holds("box")).select("probe_id", "similarity", "target_id")
-    if any_chains:
-        present = file_points(branches).selectExpr("text AS target_id", "text", "tile").distinct()
-        pairs = pairs.union(_first_branches(branches, in_windows(present, lambda filed: filed, "true"), k))
+    pairs = _best_by_district(probes.withColumnRenamed("box", "window"), others, k, min_score)
+    if measured["chains"]:
+        present = with_point_tiles(branches, _WINDOW_LEVELS).selectExpr("text AS target_id", "text", "tile").distinct()
+        sides = (materialize(_trigrams_of_text(side)) for side in (probes, present))
+        file_windows = partial(box_tiles, levels=_WINDOW_LEVELS)
+        similar_chains = similar_nearby(*sides, file_windows, lambda filed: filed, "true", min_score)
+        pairs = pairs.union(_first_branches(branches, similar_chains, k))
     return _best(pairs, "search_id", k)
 
 
+def _best_by_district(probes: DataFrame, targets: DataFrame, k: int, min_score: float) -> DataFrame:
+    """For each probe, its best ``k`` targets in every district. Names travel as text and are indexed on arrival."""
+
+    def search_district(asked: pa.Table, named: pa.Table) -> pa.Table:
+        named = named.sort_by("target_id", null_placement="at_start")
+        found = _matches(asked, named, k, min_score) if len(asked) and len(named) else ()
+        probe, score, target = map(np.concatenate, zip((np.zeros(0, int), np.zeros(0), np.zeros(0, int)), *found))
+        return pa.table([asked["probe_id"].take(probe), score, named["target_id"].take(target)], schema.names)
+
+    schema = StructType().add(probes.schema["probe_id"]).add("similarity", "double").add(targets.schema["target_id"])
+    return meeting_in_districts(probes, targets, NAMES_PER_TILE).applyInArrow(search_district, schema.toNullable())
+
+
+def _matches(probes: pa.Table, targets: pa.Table, k: int, min_score: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row of the probe, score and row of the target for the best ``k`` in each window, the earlier on ties."""
+    name, gram = trigrams_of(targets["text"])
+    sizes, order = np.bincount(name), np.argsort(gram)
+    name, gram, lon, lat = name[order], gram[order], targets["lon"].to_numpy(), targets["lat"].to_numpy()
+    boxes = np.column_stack([pc.struct_field(probes["window"], side) for side in BOX])
+    terms = probes.append_column("row", [np.arange(len(probes))]).group_by("text").aggregate([("row", "list")])
+    term, wanted = trigrams_of(terms["text"])
+    postings = np.column_stack([gram.searchsorted(wanted), gram.searchsorted(wanted, "right")])
+    for rows, spans in zip(terms["row_list"].to_pylist(), np.split(postings, offsets(np.bincount(term))[1:])):
+        shared = np.bincount(np.concatenate([name[start:stop] for start, stop in spans.tolist()]))
+        close = np.flatnonzero(shared >= max(int(min_score * len(spans)), 1))
+        scores = jaccard(shared[close], len(spans), sizes[close])
+        ranked = np.argsort(-scores, kind="stable")[: np.count_nonzero(scores >= min_score)]
+        close, scores = close[ranked], scores[ranked]
+        x, y = lon[close], lat[close]
+        for row in rows if len(close) else ():
+            xmin, xmax, ymin, ymax = boxes[row]
+            best = np.flatnonzero((xmin <= x) & (x <= xmax) & (ymin <= y) & (y <= ymax))[:k]
+            yield np.full(len(best), row), scores[best], close[best]
+
+
 def _first_branches(branches: DataFrame, similar_chains: DataFrame, k: int) -> DataFrame:
     """Enough branches of each chain to hold its first ``k`` in the window: a tile inside it gives only that many."""
     search = "struct(probe_id, similarity) AS search_id"

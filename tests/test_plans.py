@@ -217,3 +217,11 @@ def test_places_well_inside_their_cell_are_not_shuffled_to_its_outline(spark, to
     with counting_rows(spark) as counted:
         boundary_mismatches(places, clusters).collect()
     assert counted["shuffled"] < 1000
+
+
+def test_names_in_a_crowded_window_are_not_shuffled_once_per_trigram(spark, town, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with counting_rows(spark) as counted:
+        found = name_search.similar_names_in_windows(*town, 1).collect()
+    assert sorted(found) == [(n, 1, "5050", 1.0) for n in range(1200)]
+    assert counted["shuffled"] < 100_000
