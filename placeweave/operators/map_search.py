@@ -9,7 +9,6 @@ from placeweave.functions.points import located
 from placeweave.operators.containment import covering
 from placeweave.operators.ranking import TRUST_ORDER
 from placeweave.operators.windows import search_windows, window_shares
-from placeweave.sizing import narrowed
 from placeweave.skew import salted_join
 
 _FILTERS = {"category": "basic_category", "country": "primary_country", "region": "primary_region"}
@@ -19,7 +18,7 @@ def search_places(places: DataFrame, divisions: DataFrame, searches: DataFrame)
     """Per search: its ``matches`` and the most trusted of them.
 
     They lie in an area of its ``division_id``, or without one in its window, and equal each filter that is set.
-    Places are summed up per combination of filters, so a search never meets the places that it counts.
+    Places are summed up per division or district, so a search is never joined to the places that it counts.
     """
     points = located(places).selectExpr("lon", "lat", "1L AS matches", f"{TRUST_ORDER} AS best", *_FILTERS.values())
     asked = searches.withColumn("filters", F.array(*_FILTERS))
@@ -32,8 +31,8 @@ def search_places(places: DataFrame, divisions: DataFrame, searches: DataFrame)
     summed = summed.withColumn("filters", _filters_passed()).groupBy("division_id", "filters").agg(*totals)
     in_divisions = salted_join(by_division, summed, ["division_id", "filters"], spread_by=["search_id"])
 
-    filed = narrowed(points.withColumn("filters", _filters_passed()), by_window.select("filters"))
-    in_windows = window_shares(filed, by_window, {"matches": F.sum, "best": F.min}, on=["filters"])
+    by_window = by_window.select("search_id", "window", *_FILTERS).withColumnsRenamed(_FILTERS)
+    in_windows = window_shares(points, by_window, {"matches": F.sum, "best": F.min}, on=list(_FILTERS.values()))
     return (
         in_windows.union(in_divisions.select(*in_windows.columns))
         .unionByName(searches.selectExpr("search_id", "0L AS matches"), allowMissingColumns=True)

@@ -120,12 +120,11 @@ def _matches(probes: pa.Table, targets: pa.Table, k: int, min_score: float) -> I
 
 
 def _first_branches(branches: DataFrame, similar_chains: DataFrame, k: int) -> DataFrame:
-    """Enough branches of each chain to hold its first ``k`` in the window: a tile inside it gives only that many."""
+    """Enough branches of each chain to hold its first ``k`` in the window: a district gives only that many."""
     search = "struct(probe_id, similarity) AS search_id"
     windows = materialize(similar_chains.selectExpr(search, "box AS window", "target_id AS text").distinct())
-    first_ids = {"ids": lambda ids: F.slice(F.sort_array(F.flatten(F.collect_list(ids))), 1, k)}
-    shares = window_shares(branches.withColumn("ids", F.array("target_id")), windows, first_ids, on=["text"])
-    return shares.select("search_id.*", F.explode("ids").alias("target_id"))
+    shares = window_shares(branches, windows, {"target_id": F.min}, on=["text"], least=k)
+    return shares.select("search_id.*", "target_id")
 
 
 def _trigrams_of_text(rows: DataFrame) -> DataFrame:

@@ -1,29 +1,30 @@
 """Counting what lies in many map windows, without pairing each window with everything inside it.
 
-Searches gather where places do, so the pairs grow with the square of the data. Here a window takes ready-made
-totals for its interior and looks at single rows only along its border.
+Searches gather where places do, so the pairs grow with the square of the data. Here a window gets one partial result
+from each district that it overlaps, and the pairs never become rows.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placeweave.functions import planar
-from placeweave.functions.outlines import measures
+from placeweave.functions.outlines import BOX, measures
 from placeweave.functions.points import located
-from placeweave.functions.tiles import FINEST_LEVEL, ancestor_of, level_of, tile_box, with_box_tiles, with_point_tiles
-from placeweave.kernels.tiling import side
+from placeweave.kernels.arrays import expand, offsets
 from placeweave.operators.boxes import straddling
+from placeweave.operators.districts import meeting_in_districts
 from placeweave.operators.ranking import TRUST_ORDER
-from placeweave.scratch import materialize, materialize_measured
-from placeweave.sizing import lookup_table
-from placeweave.skew import salted_join
+from placeweave.scratch import materialize
 
 # A tile with more positions than this is looked at through its children.
-POSITIONS_PER_TILE = 512
-_LEVELS = range(3, FINEST_LEVEL + 1)
-_MAGNIFICATION = side(_LEVELS[0] - 1) / side(FINEST_LEVEL)
+POSITIONS_PER_TILE = 32_768
 
 
 def search_windows(searches: DataFrame, name: str = "window") -> DataFrame:
@@ -63,77 +64,88 @@ def areas_in_windows(areas: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def window_shares(
-    points: DataFrame, windows: DataFrame, merges: Mapping[str, Callable[[str], Column]], on: Sequence[str] = ()
+    points: DataFrame,
+    windows: DataFrame,
+    merges: Mapping[str, Callable[[str], Column]],
+    on: Sequence[str] = (),
+    least: int = 1,
 ) -> DataFrame:
     """Partial results per ``search_id`` that together account for every point in its ``window`` exactly once.
 
-    ``merges`` gives, for each value column of the points, the aggregate that combines two partial results. A window
-    sees only the points that agree with it in the columns ``on``.
+    ``merges`` gives, for each value column of the points, the aggregate that combines two partial results: ``F.sum``
+    or ``F.min``. A window sees only the points that agree with it in those of the columns ``on`` that it has set.
+    If there are only minima, each district can give its ``least`` few values, one per row.
     """
-    merged = [merge(name).alias(name) for name, merge in merges.items()]
-    positions = materialize(points.groupBy(*on, "lon", "lat").agg(*merged))
-    sizes = with_point_tiles(positions, _LEVELS[:-1]).groupBy(*on, "tile").count()
-    crowded = lookup_table(sizes.where(f"count > {POSITIONS_PER_TILE}").drop("count"))
-    filed = _in_uncrowded_tile(positions, crowded, on)
-    # A finest tile has no children to look through. If it holds too many positions it is packed.
-    is_packed = f"NOT is_crowded AND count > {POSITIONS_PER_TILE} AND {planar.encloses(tile_box('tile'), 'box')}"
-    count, is_crowded = F.sum("count").alias("count"), F.expr("max(levels_up) > 0 AS is_crowded")
-    tiles, measured = materialize_measured(
-        filed.groupBy(*on, "tile")
-        .agg(F.expr(planar.box_of_points()).alias("box"), F.count("*").alias("count"), *merged)
-        .selectExpr("*", f"explode(sequence(0, {level_of('tile')} - {_LEVELS[0]})) AS levels_up")
-        .groupBy(*on, F.expr(ancestor_of("tile", "levels_up")).alias("tile"))
-        .agg(F.expr(planar.box_of_boxes("box")).alias("box"), count, is_crowded, *merged)
-        .withColumn("is_packed", F.expr(is_packed)),
-        packed=F.count_if("is_packed"),
-    )
-
-    windows = windows.select("search_id", "window", *on)
-    opened = with_box_tiles(windows, _LEVELS[0] - 1, "window").unionByName(
-        straddling(windows, tiles.where("is_crowded").select("tile", "box", *on), on).drop("box")
-    )
-    met = (
-        opened.withColumnRenamed("tile", "parent")
-        .join(tiles.withColumn("parent", F.expr(ancestor_of("tile"))), ["parent", *on])
-        .where(planar.overlap("window", "box"))
-        .withColumn("is_whole", F.expr(planar.encloses("window", "box")))
-    )
-    cut = met.where("NOT is_whole AND NOT is_crowded AND NOT is_packed").select("search_id", "window", "tile", *on)
-    single = cut.join(filed, ["tile", *on]).where(planar.holds("window"))
-    shares = met.where("is_whole").select("search_id", *merges).union(single.select("search_id", *merges))
-    if not measured["packed"]:
-        return shares
-
-    packed = tiles.where("is_packed").select("tile", *on, "count")
-    inside = salted_join(filed, packed, ["tile", *on], "left_semi", sizes=packed, spread_by=["lon", "lat"])
-    return shares.union(_magnified_shares(inside, met.where("is_packed AND NOT is_whole"), merges, on))
-
-
-def _magnified_shares(
-    points: DataFrame, cutting: DataFrame, merges: Mapping[str, Callable[[str], Column]], on: Sequence[str]
-) -> DataFrame:
-    """Make each ``tile`` a map of its own, large enough to be tiled anew, and find the shares of the windows there.
-
-    Offsets from the tile's corner nearest to zero, times a power of two, are exact, so no point crosses a border.
+    is_sum = {name: merge is F.sum for name, merge in merges.items()}
+    if not set(merges.values()) <= ({F.sum, F.min} if least == 1 else {F.min}):
+        raise ValueError("shares are merged by sum or min, and only minima can be listed")
+
+    def share_district(asked: pa.Table, present: pa.Table) -> pa.Table:
+        if len(asked) and len(present):
+            return _shares(asked, present.sort_by("lon"), is_sum, on, least)
+        return pa.table({"search_id": asked["search_id"][:0]} | {name: present[name][:0] for name in is_sum})
+
+    schema = StructType([windows.schema["search_id"], *(points.schema[name] for name in merges)]).toNullable()
+    windows, points = windows.select("search_id", "window", *on), points.select("lon", "lat", *on, *merges)
+    windows = windows.withColumn("search_id", F.col("search_id").cast(schema["search_id"].dataType))
+    points = points.withColumns({name: F.col(name).cast(schema[name].dataType) for name in merges})
+    return meeting_in_districts(windows, points, POSITIONS_PER_TILE).applyInArrow(share_district, schema)
+
+
+def _shares(windows: pa.Table, points: pa.Table, is_sum: Mapping[str, bool], on: Sequence[str], least: int) -> pa.Table:
+    """The shares of one district, whose points are sorted by ``lon``."""
+    orders = {name: _ascending(points.select([name])) for name in is_sum if not is_sum[name]}
+    values = {name: points[name].fill_null(0).to_numpy() if is_sum[name] else orders[name].argsort() for name in is_sum}
+    view, contents = _views(windows, points, on)
+    found, sizes = {name: [] for name in is_sum}, []
+    for inside in contents:
+        size = min(len(inside), least)
+        sizes.append(size)
+        for name, parts in found.items():
+            seen = values[name][inside]
+            if len(seen) > size:
+                seen = seen.sum(keepdims=True) if is_sum[name] else np.partition(seen, size - 1)[:size].copy()
+            parts.append(seen)
+    starts = offsets(sizes)
+    window, share = expand(starts[view], starts[view + 1] - 1)
+    shares = {name: np.concatenate(parts)[share] for name, parts in found.items()}
+    minima = {name: points[name].take(order[shares[name]]) for name, order in orders.items()}
+    return pa.table({"search_id": windows["search_id"].take(window)} | shares | minima)
+
+
+def _views(windows: pa.Table, points: pa.Table, on: Sequence[str]) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    """Number the different views that the windows have of points sorted by ``lon``, and list the points of each.
+
+    Bounds become ranks among the points, so all windows that enclose the district and filter alike share a view.
     """
-    square, outer = tile_box("tile"), f"outer_tile_{len(on)}"
-
-    def magnified(value: str, axis: str) -> str:
-        origin = f"if({square}.{axis}min < 0, {square}.{axis}max, {square}.{axis}min)"
-        return f"({value} - {origin}) * {_MAGNIFICATION}D"
-
-    sides = (
-        magnified(f"{inner}(window.{axis}{end}, box.{axis}{end})", axis)
-        for axis in "xy"
-        for inner, end in (("greatest", "min"), ("least", "max"))
-    )
-    windows = materialize(cutting.selectExpr("search_id", f"{planar.box(*sides)} AS window", f"tile AS {outer}", *on))
-    points = points.withColumns({"lon": F.expr(magnified("lon", "x")), "lat": F.expr(magnified("lat", "y"))})
-    return window_shares(points.withColumnRenamed("tile", outer), windows, merges, [*on, outer])
-
-
-def _in_uncrowded_tile(positions: DataFrame, crowded: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Add the coarsest ``tile`` of each position that is not crowded."""
-    inner = with_point_tiles(positions, _LEVELS[1:]).withColumn("parent", F.expr(ancestor_of("tile")))
-    inner = inner.join(crowded.withColumnRenamed("tile", "parent"), ["parent", *on], "left_semi").drop("parent")
-    return with_point_tiles(positions, _LEVELS[:1]).unionByName(inner).join(crowded, ["tile", *on], "left_anti")
+    xmin, xmax, ymin, ymax = (pc.struct_field(windows["window"], side).to_numpy() for side in BOX)
+    lon, (lat, height) = points["lon"].to_numpy(), np.unique(points["lat"].to_numpy(), return_inverse=True)
+    columns = lon.searchsorted(xmin), lon.searchsorted(xmax, "right")
+    bounds = *columns, lat.searchsorted(ymin), lat.searchsorted(ymax, "right")
+    unset, unknown, offered, wanted = -1, -2, [], []
+    for name in on:
+        known = pc.unique(points[name])
+        offered.append(pc.index_in(points[name], known).to_numpy())
+        wanted.append(pc.if_else(windows[name].is_null(), unset, pc.index_in(windows[name], known).fill_null(unknown)))
+    views, view = np.unique(np.column_stack([*wanted, *bounds]), axis=0, return_inverse=True)
+
+    def contents() -> Iterator[np.ndarray]:
+        for filters, alike in groupby(views.tolist(), lambda view: view[: len(on)]):
+            accepted = np.ones(len(points), bool)
+            for codes, code in zip(offered, filters):
+                if code != unset:
+                    accepted &= codes == code
+            rows = np.flatnonzero(accepted)
+            heights = height[rows]
+            for *_, west, east, south, north in alike:
+                strip = slice(*rows.searchsorted((west, east)))
+                yield rows[strip].compress((south <= heights[strip]) & (heights[strip] < north))
+
+    return view.ravel(), contents()
+
+
+def _ascending(values: pa.Table) -> np.ndarray:
+    """The order in which Spark sorts a column of plain values or of flat structs."""
+    fields = values.flatten()
+    keys = [(number, "ascending") for number in range(fields.num_columns)]
+    return pc.sort_indices(fields, keys, null_placement="at_start").to_numpy()

@@ -5,10 +5,12 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from placeweave import sizing
 from placeweave.operators import area_counts, clustering, containment, duplicates, lookups, name_search, similarity
 from placeweave.operators.cell_checks import boundary_mismatches
+from placeweave.operators.windows import search_windows, window_shares
 from placeweave.plans.importer import import_release
 from placeweave.plans.warehouse import Warehouse
 from placeweave.queries import areas, cells, quality, searching
@@ -225,3 +227,10 @@ def test_names_in_a_crowded_window_are_not_shuffled_once_per_trigram(spark, town
         found = name_search.similar_names_in_windows(*town, 1).collect()
     assert sorted(found) == [(n, 1, "5050", 1.0) for n in range(1200)]
     assert counted["shuffled"] < 100_000
+
+
+def test_places_along_the_border_of_a_window_do_not_become_rows(town):
+    places, searches = town
+    shares = window_shares(places.withColumn("places", F.expr("1L")), search_windows(searches), {"places": F.sum})
+    count, total = shares.agg(F.count("*"), F.sum("places")).first()
+    assert total == 1200 * 6400 and count <= 1200 * 4
