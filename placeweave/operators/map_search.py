@@ -11,6 +11,7 @@ from placeweave.operators.ranking import TRUST_ORDER
 from placeweave.operators.windows import search_windows, window_shares
 from placeweave.skew import salted_join
 
+PLACES_PER_TASK = 200_000
 _FILTERS = {"category": "basic_category", "country": "primary_country", "region": "primary_region"}
 
 
@@ -20,19 +21,23 @@ def search_places(places: DataFrame, divisions: DataFrame, searches: DataFrame)
     They lie in an area of its ``division_id``, or without one in its window, and equal each filter that is set.
     Places are summed up per division or district, so a search is never joined to the places that it counts.
     """
-    points = located(places).selectExpr("lon", "lat", "1L AS matches", f"{TRUST_ORDER} AS best", *_FILTERS.values())
+    points = located(places).selectExpr("lon", "lat", "1L AS matches", "id", "confidence", *_FILTERS.values())
     asked = searches.withColumn("filters", F.array(*_FILTERS))
     by_division, by_window = asked.where("division_id IS NOT NULL"), search_windows(asked.where("division_id IS NULL"))
     totals = F.sum("matches").alias("matches"), F.min("best").alias("best")
 
     wanted = divisions.join(by_division.select("division_id").distinct(), "division_id", "left_semi")
-    covered = covering(points, wanted.select("division_id", "geometry")).drop("lon", "lat", "hits").distinct()
+    covered = covering(points, wanted.select("division_id", "geometry")).drop("lon", "lat", "hits")
+    # Dealt by place, the rows of a place stay side by side and compress to little more than one.
+    tasks = max(places.count() // PLACES_PER_TASK, places.sparkSession.sparkContext.defaultParallelism)
+    covered = covered.repartition(tasks, "id").distinct().withColumn("best", F.expr(TRUST_ORDER))
     summed = covered.groupBy("division_id", *_FILTERS.values()).agg(*totals)
     summed = summed.withColumn("filters", _filters_passed()).groupBy("division_id", "filters").agg(*totals)
     in_divisions = salted_join(by_division, summed, ["division_id", "filters"], spread_by=["search_id"])
 
     by_window = by_window.select("search_id", "window", *_FILTERS).withColumnsRenamed(_FILTERS)
-    in_windows = window_shares(points, by_window, {"matches": F.sum, "best": F.min}, on=list(_FILTERS.values()))
+    ranked = points.withColumn("best", F.expr(TRUST_ORDER))
+    in_windows = window_shares(ranked, by_window, {"matches": F.sum, "best": F.min}, on=list(_FILTERS.values()))
     return (
         in_windows.union(in_divisions.select(*in_windows.columns))
         .unionByName(searches.selectExpr("search_id", "0L AS matches"), allowMissingColumns=True)

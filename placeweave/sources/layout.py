@@ -16,8 +16,11 @@ from placeweave.functions.tiles import FINEST_LEVEL, index_of
 from placeweave.sources.store import StoredTable
 
 CATEGORY_BUCKETS = 16
+# A large table is sorted in stretches of about this many rows, which need no disk.
+ROWS_PER_SORT = 250_000
 BULKY_COLUMNS = ("geometry", "websites", "emails", "phones", "sources", "bbox")
 PARQUET_OPTIONS = {
+    "compression": "zstd",
     "parquet.block.size": str(16 << 20),
     "parquet.page.row.count.limit": "4096",
     # Ids are random, so no order of the other columns narrows their range.
@@ -75,7 +78,9 @@ def in_lookup_order(rows: DataFrame, lon: str, lat: str, kind: str) -> DataFrame
     A file holds a stretch of the Z-order curve, so windows, countries and regions skip files. Within it the rows are
     sorted by the column ``kind`` and then along the curve, so lookups by either skip pages.
     """
-    stretches = rows.withColumn("curve", _curve(lon, lat)).repartitionByRange("curve", "id")
+    rows, tasks = rows.withColumn("curve", _curve(lon, lat)), rows.count() // ROWS_PER_SORT
+    is_large = tasks > rows.sparkSession.sparkContext.defaultParallelism
+    stretches = rows.repartitionByRange(tasks, "curve", "id") if is_large else rows.repartitionByRange("curve", "id")
     return stretches.sortWithinPartitions(kind, "curve").drop("curve")
 
 

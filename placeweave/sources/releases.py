@@ -45,7 +45,7 @@ class ReleaseStore:
         return self._spark.read.parquet(f"{self._root.path}/{kind.folder(release)}")
 
     def write(self, rows: DataFrame, release: str, kind: FeatureKind) -> None:
-        rows.write.parquet(f"{self._root.path}/{kind.folder(release)}")
+        rows.write.parquet(f"{self._root.path}/{kind.folder(release)}", compression="zstd")
 
     def publish(self, release: str, places: DataFrame, areas: DataFrame) -> None:
         """Write both themes, the places last, since they make it the newest release."""

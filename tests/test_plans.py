@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from placeweave import sizing
 from placeweave.operators import area_counts, clustering, containment, duplicates, lookups, name_search, similarity
 from placeweave.operators.cell_checks import boundary_mismatches
+from placeweave.operators.map_search import search_places
 from placeweave.operators.windows import search_windows, window_shares
 from placeweave.plans.importer import import_release
 from placeweave.plans.warehouse import Warehouse
@@ -234,3 +235,14 @@ def test_places_along_the_border_of_a_window_do_not_become_rows(town):
     shares = window_shares(places.withColumn("places", F.expr("1L")), search_windows(searches), {"places": F.sum})
     count, total = shares.agg(F.count("*"), F.sum("places")).first()
     assert total == 1200 * 6400 and count <= 1200 * 4
+
+
+def test_places_are_not_shuffled_once_per_combination_of_filters(spark, town):
+    places, searches = town
+    filters = enumerate({"category": "bar", "country": "XA", "region": "XA-01"}.items())
+    chosen = (f"if(getbit(search_id, {bit}) = 1, '{value}', NULL) AS {name}" for bit, (name, value) in filters)
+    searches = searches.selectExpr("*", "string(NULL) AS division_id", *chosen)
+    with counting_rows(spark) as counted:
+        found = search_places(places, frame(spark, "major_areas", [area("x", square(0, 0, 1))]), searches).collect()
+    assert sorted(found) == [(n, 6400, "1010") for n in range(1200)]
+    assert counted["shuffled"] < 80_000
