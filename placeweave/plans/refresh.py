@@ -10,10 +10,12 @@ from placeweave.plans.cluster_study import build_clusterings
 from placeweave.plans.importer import THEMES, import_release
 from placeweave.plans.warehouse import CLUSTERINGS, Warehouse
 from placeweave.scratch import materialize, release
+from placeweave.sizing import lookup_table
 from placeweave.sources.releases import ReleaseStore
 
 PAIRS, REPORT, REFUSED = "place_divisions", "division_changes", "refused_releases"
 THRESHOLDS = (5_000, 10_000, 50_000, 100_000)
+PAIRS_PER_TASK = 1_000_000
 REPORT_SCHEMA = "release_name string, area_id string, previous_release string, total bigint, gained bigint, lost bigint"
 
 
@@ -59,8 +61,12 @@ def division_changes(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _changes(divisions: DataFrame, now: DataFrame, before: DataFrame) -> DataFrame:
+    """Pairs travel by place and with a number for their area, so a place's id is compressed once for all its pairs."""
+    areas = lookup_table(divisions.selectExpr("id AS area_id", "monotonically_increasing_id() AS area"))
     steps = now.withColumn("step", F.lit(1)).union(before.withColumn("step", F.lit(-1)))
-    per_pair = steps.groupBy("place_id", "area_id").agg(F.sum("step").alias("step"))
+    tasks = max(steps.count() // PAIRS_PER_TASK, now.sparkSession.sparkContext.defaultParallelism)
+    steps = steps.join(areas, "area_id").drop("area_id").repartition(tasks, "place_id")
+    per_pair = steps.groupBy("place_id", "area").agg(F.sum("step").alias("step"))
     counts = "count_if(step >= 0) AS total", "count_if(step > 0) AS gained", "count_if(step < 0) AS lost"
-    per_area = per_pair.groupBy("area_id").agg(*map(F.expr, counts))
-    return divisions.selectExpr("id AS area_id").join(per_area, "area_id", "left").fillna(0)
+    per_area = per_pair.groupBy("area").agg(*map(F.expr, counts))
+    return areas.join(per_area, "area", "left").drop("area").fillna(0)

@@ -118,4 +118,5 @@ def counting_rows(spark):
     ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
     counted["read"] = sum(stage.inputRecords() for stage in stages)
+    counted["shuffled_bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)
     counted["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)

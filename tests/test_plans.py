@@ -13,6 +13,7 @@ from placeweave.operators.cell_checks import boundary_mismatches
 from placeweave.operators.map_search import search_places
 from placeweave.operators.windows import search_windows, window_shares
 from placeweave.plans.importer import import_release
+from placeweave.plans.refresh import _changes
 from placeweave.plans.warehouse import Warehouse
 from placeweave.queries import areas, cells, quality, searching
 from placeweave.scratch import materialize
@@ -246,3 +247,11 @@ def test_places_are_not_shuffled_once_per_combination_of_filters(spark, town):
         found = search_places(places, frame(spark, "major_areas", [area("x", square(0, 0, 1))]), searches).collect()
     assert sorted(found) == [(n, 6400, "1010") for n in range(1200)]
     assert counted["shuffled"] < 80_000
+
+
+def test_comparing_releases_moves_less_than_one_id_per_pair(spark):
+    pairs = spark.range(80_000).selectExpr("md5(string(id div 8)) AS place_id", "md5(string(id % 400)) AS area_id")
+    with counting_rows(spark) as counted:
+        changes = _changes(spark.range(400).selectExpr("md5(string(id)) AS id"), pairs, pairs).collect()
+    assert Counter(row[1:] for row in changes) == {(200, 0, 0): 400}
+    assert counted["shuffled_bytes"] < 160_000 * 32
