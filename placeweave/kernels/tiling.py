@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 from placeweave.kernels.arrays import cross, envelopes, expand, floor, offsets, segment_distance
-from placeweave.kernels.wkb import Outlines
+from placeweave.kernels.wkb import Outlines, chunks
 
 WORLD = 1024.0
 SPLIT = 8
@@ -133,8 +133,12 @@ def locate(points: np.ndarray, bands: pa.Array, margins: list[float]) -> np.ndar
     """Test each point against the edges of its band; a null band gives 0.
 
     For outline ``v``, bit ``2 * v`` says that the point is inside a polygon, and the next bit that it is on an edge
-    or within the margin of one.
+    or within the margin of one. Bands are taken a chunk at a time, as a whole batch may lie on a detailed border.
     """
+    return np.concatenate([_locate(points[rows], bands[rows], margins) for rows in chunks(bands)])
+
+
+def _locate(points: np.ndarray, bands: pa.Array, margins: list[float]) -> np.ndarray:
     rows = np.flatnonzero(bands.is_valid())
     _, starts, packed = bands.take(rows).cast(pa.large_binary()).buffers()
     row = np.repeat(rows, np.diff(np.frombuffer(starts, np.int64, len(rows) + 1)) // _EDGE_RECORD.itemsize)
