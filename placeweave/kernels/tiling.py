@@ -157,7 +157,8 @@ def _locate(points: np.ndarray, bands: pa.Array, margins: list[float]) -> np.nda
 def _split(tiles: _Tiles, edges: _Edges, variant: np.ndarray) -> _Tiles:
     """Cut every tile into its children, and keep those that an edge reaches or a polygon covers."""
     slots = SPLIT * SPLIT
-    odd, reached, entry_child, entry = _overlay(tiles, edges, SPLIT)
+    odd, reached, first_child, last_child, entry = _overlay(tiles, edges, SPLIT)
+    visit, entry_child = expand(first_child, last_child)
     child_tile = (tiles.piece_tile[:, None] * slots + np.arange(slots)).ravel()
     inside = np.repeat(tiles.inside, slots)
     covered = np.flatnonzero(odd & ~reached)
@@ -175,14 +176,15 @@ def _split(tiles: _Tiles, edges: _Edges, variant: np.ndarray) -> _Tiles:
         tiles.piece_polygon[np.flatnonzero(reached) // slots],
         odd[reached],
         _ranks(reached)[entry_child],
-        tiles.entry_edge[entry],
+        tiles.entry_edge[entry[visit]],
     )
 
 
 def _overlay(tiles: _Tiles, edges: _Edges, split: int) -> tuple[np.ndarray, ...]:
     """Lay a grid of ``split`` by ``split`` squares over every piece.
 
-    Returns each square's parity and whether an edge reaches it, then the pairs of square and entry that meet.
+    Returns each square's parity and whether an edge reaches it, then for each row of squares that an entry
+    reaches the first square, the last square and the entry.
     """
     size, corner = side(tiles.level) / split, tiles.entry_corners()
     low, high, margin = (values[tiles.entry_edge] for values in edges)
@@ -210,13 +212,13 @@ def _overlay(tiles: _Tiles, edges: _Edges, split: int) -> tuple[np.ndarray, ...]
     odd = np.bitwise_xor.accumulate(flips[:, :split], axis=1).ravel()
     passing = (low.imag <= south) & (south < high.imag)
     np.bitwise_xor.at(odd, strip[passing], (1 << west[passing]) - 1)
-    odd = np.unpackbits(odd.astype(f"<u{split // 8}").view(np.uint8), bitorder="little").view(bool)
-
-    visit, column = expand(west, east)
-    square = strip[visit] * split + column
     reached = np.zeros_like(odd)
-    reached[square] = True
-    return odd, reached, square, entry[visit]
+    np.bitwise_or.at(reached, strip, (1 << np.maximum(east + 1, west)) - (1 << west))
+    odd, reached = (
+        np.unpackbits(masks.astype(f"<u{split // 8}").view(np.uint8), bitorder="little").view(bool)
+        for masks in (odd, reached)
+    )
+    return odd, reached, strip * split + west, strip * split + east, entry
 
 
 def _parity_flips(tiles: _Tiles, edges: _Edges) -> tuple[np.ndarray, np.ndarray]:

@@ -80,9 +80,9 @@ def decode_points(geometry: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return coordinates[:, 0], coordinates[:, 1]
 
 
-def chunks(geometry: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of rows with about ``CHUNK_BYTES`` of geometry each."""
-    cuts = np.flatnonzero(np.diff(offsets(_sizes(geometry))[:-1] // CHUNK_BYTES)) + 1
+def chunks(geometry: pa.Array, bytes_per_row: int = 0) -> Iterator[slice]:
+    """Cut a batch into runs of rows with about ``CHUNK_BYTES`` each: their geometry, and ``bytes_per_row`` on top."""
+    cuts = np.flatnonzero(np.diff(offsets(_sizes(geometry) + bytes_per_row)[:-1] // CHUNK_BYTES)) + 1
     bounds = [0, *cuts.tolist(), len(geometry)]
     return map(slice, bounds, bounds[1:])
 

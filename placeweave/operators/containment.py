@@ -28,6 +28,8 @@ from placeweave.skew import salted_join
 
 # In a shuffled join, a tile with more points than this is repeated, and its points are dealt over the copies.
 POINTS_PER_SHARE = 250_000
+# An outline of few vertices still fills several tiles, and counts as this much more when batches are cut up.
+_BYTES_PER_AREA = 2048
 _TILE_FIELDS = "tile long, inside int, raster array<long>, bands array<binary>"
 
 
@@ -129,7 +131,7 @@ def outline_tiles(areas: DataFrame, outlines: Sequence[Outline], carry: Sequence
 
     def cut_into_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in (batch[chunk] for chunk in chunks(batch["shape_0"])):
+            for rows in (batch[chunk] for chunk in chunks(batch["shape_0"], _BYTES_PER_AREA)):
                 drawn = [shape for row in zip(*(rows[name].to_pylist() for name in shape_columns)) for shape in row]
                 for area, tiles in cut(decode_outlines(drawn), margins):
                     yield pa.RecordBatch.from_arrays([rows[name].take(area) for name in carry] + tiles, names)

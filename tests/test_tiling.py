@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from placeweave.kernels.tiling import cut, locate
 from placeweave.kernels.wkb import decode_outlines
-from tests.builders import polygon, star
+from tests.builders import polygon, square, star
 
 
 def with_peak_bytes(function):
@@ -27,3 +27,10 @@ def test_a_batch_of_points_on_a_detailed_border_takes_little_memory():
     hits, peak = with_peak_bytes(lambda: locate(points, bands, [0.01]))
     assert hits.tolist() == [3, 3, 0] * 2000
     assert peak < 20 << 20
+
+
+def test_growing_small_outlines_does_not_list_every_pixel_of_their_margins():
+    outlines = decode_outlines([polygon(square(n / 10, 5, 0.015)) for n in range(1000)])
+    tiled, peak = with_peak_bytes(lambda: {area for areas, _ in cut(outlines, [0.01]) for area in areas})
+    assert tiled == set(range(1000))
+    assert peak < 30 << 20
