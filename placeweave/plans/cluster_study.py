@@ -29,9 +29,7 @@ def build_clusterings(places: DataFrame, thresholds: Sequence[int], store: Store
 
     The files of other thresholds are not touched.
     """
-    cells = adaptive_cells(leaf_counts(places), thresholds).withColumn("cell", cell_text("cell"))
-    store.put_each(cells, "threshold", thresholds)
-    return store.read(set(thresholds))
+    return _store_clusterings(leaf_counts(places), thresholds, store)
 
 
 class ClusterStudy:
@@ -87,14 +85,16 @@ class ClusterStudy:
         finished, done = self.summary.parts(), 0
         pending = [row.threshold for row in sorted(cases.collect()) if str(row.threshold) not in finished]
         self._on_progress(done, len(pending))
+        # Counts per leaf do not depend on the threshold, so all passes share them.
+        leaves = materialize(leaf_counts(places)) if len(pending) > cases_per_pass else leaf_counts(places)
         for thresholds in batched(pending, cases_per_pass):
-            self._run_pass(places, cases.where(F.col("threshold").isin(*thresholds)), thresholds)
+            self._run_pass(places, leaves, cases.where(F.col("threshold").isin(*thresholds)), thresholds)
             done += len(thresholds)
             self._on_progress(done, len(pending))
         return cases.join(self.summary.read(), "threshold").selectExpr("case_id", "* EXCEPT (case_id)")
 
-    def _run_pass(self, places: DataFrame, cases: DataFrame, thresholds: Sequence[int]) -> None:
-        stored = build_clusterings(places, thresholds, self._clusterings)
+    def _run_pass(self, places: DataFrame, leaves: DataFrame, cases: DataFrame, thresholds: Sequence[int]) -> None:
+        stored = _store_clusterings(leaves, thresholds, self._clusterings)
         cells = cell_checks.with_cell_ids(stored)
 
         def write(name: str, rows: DataFrame) -> None:
@@ -115,6 +115,11 @@ class ClusterStudy:
         write("summary", summary)
 
 
+def _store_clusterings(leaves: DataFrame, thresholds: Sequence[int], store: StoredTable) -> DataFrame:
+    store.put_each(adaptive_cells(leaves, thresholds).withColumn("cell", cell_text("cell")), "threshold", thresholds)
+    return store.read(set(thresholds))
+
+
 def _summarize(cases: DataFrame, cells: DataFrame, places: DataFrame) -> DataFrame:
     over = cells.groupBy("threshold").agg(F.expr("count_if(place_count > threshold) AS over_threshold_cells"))
     overlaps = cell_checks.overlaps(cells).select("threshold", "overlapping_pairs")

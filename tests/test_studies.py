@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from placeweave.operators import cell_stats
+from placeweave.operators.clustering import adaptive_cells
 from placeweave.operators.flatten import flatten_divisions
 from placeweave.plans.cluster_study import ClusterStudy, build_clusterings
 from placeweave.plans.containment_study import ContainmentStudy
@@ -13,7 +14,7 @@ from placeweave.queries import cells
 from placeweave.sources.store import StoredTable
 from placeweave.sources.tables import read_table
 from tests.brute_force import cluster
-from tests.builders import area, closed, frame, place, rows, scattered
+from tests.builders import area, closed, frame, place, plan_of, rows, scattered
 
 
 def disc(key, radius, points=1001, record_id="r1@1", name=None):
@@ -148,3 +149,18 @@ def test_continuing_completes_the_cluster_run_that_stopped(spark, tmp_path):
         ClusterStudy(*arguments, stopping_after(0)).run(later, resume=False)
     study.run(later, resume=True)
     assert [run.table("summary").read().first().total_places for run in study.runs()] == [1, 2]
+
+
+def test_the_passes_of_a_cluster_study_share_one_count_of_the_leaves(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def noting_the_plan(leaves, thresholds):
+        plans.append(plan_of(leaves))
+        return adaptive_cells(leaves, thresholds)
+
+    monkeypatch.setattr("placeweave.plans.cluster_study.adaptive_cells", noting_the_plan)
+    study = ClusterStudy(spark, tmp_path / "study", StoredTable(spark, tmp_path / "clusterings"))
+    study.choose_cases([1, 2])
+    summary = study.run(frame(spark, "raw_places", [place("a", 1, 1), place("b", 1.01, 1)]), cases_per_pass=1)
+    assert rows(summary.select("threshold", "total_cells")) == [(1, 2), (2, 1)]
+    assert len(plans) == 2 and not any("index_point" in plan for plan in plans)
