@@ -23,7 +23,7 @@ from placeweave.functions.tiles import level_of, pixel_of, tile_box, with_point_
 from placeweave.kernels.tiling import BANDS, MAX_OUTLINES, OUTLINE_LEVELS, PIXELS, UNDECIDED, cut, locate
 from placeweave.kernels.wkb import chunks, decode_outlines
 from placeweave.scratch import materialize, materialize_measured
-from placeweave.sizing import join_strategy, narrowed, row_bytes, spread
+from placeweave.sizing import join_strategy, row_bytes, spread
 from placeweave.skew import salted_join
 
 # In a shuffled join, a tile with more points than this is repeated, and its points are dealt over the copies.
@@ -112,7 +112,9 @@ class OutlineIndex:
             if strategy == "broadcast" or points.isStreaming:
                 met = filed.join(tiles.hint(strategy), keys)
             else:
-                met = _shuffled_join(filed, tiles, keys, strategy)
+                met = salted_join(
+                    filed, tiles, keys, spread_by=["lon", "lat"], rows_per_share=POINTS_PER_SHARE, strategy=strategy
+                )
             matches.append(_decided(met, self._outlines))
         return reduce(DataFrame.union, matches)
 
@@ -142,16 +144,6 @@ def outline_tiles(areas: DataFrame, outlines: Sequence[Outline], carry: Sequence
     return drawn.mapInArrow(cut_into_tiles, schema)
 
 
-def _shuffled_join(points: DataFrame, tiles: DataFrame, keys: Sequence[str], strategy: str) -> DataFrame:
-    """Tiles too large to broadcast mostly have keys that are not, so rows without a partner need not be moved."""
-    points = narrowed(points, tiles.select("tile"))
-    sizes = materialize(points.groupBy(*keys).count())
-    tiles = narrowed(tiles, sizes.select("tile"))
-    return salted_join(
-        points, tiles, keys, sizes=sizes, spread_by=["lon", "lat"], rows_per_share=POINTS_PER_SHARE, strategy=strategy
-    )
-
-
 def _decided(met: DataFrame, outlines: Sequence[Outline]) -> DataFrame:
     """Read each point's answer from the raster of its tile, and count edge crossings only for undecided pixels.
 
